@@ -10,13 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.session import configure
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:
-    """Read one table; ``columns`` prunes the scan to what the job uses."""
+    """Read one table; ``columns`` prunes the scan to what the job uses.
+
+    Jobs work in UTC, so this also applies ``tributary.session.configure``.
+    """
+    configure(spark)
     df = spark.read.parquet(table_path(base_dir, name))
     if columns:
         df = df.select(*columns)
@@ -29,6 +35,7 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_p
     The table's files are picked out of ``base_dir`` by name, so a folder that
     holds several tables can serve as the stream source.
     """
+    configure(spark)
     schema = spark.read.parquet(table_path(base_dir, name)).schema
     reader = spark.readStream.schema(schema).format("parquet")
     path = table_path(base_dir, name)
