@@ -195,3 +195,114 @@ def contactable_holders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holders with an email, in the contact shape (id and name required)."""
     df = rows.require_fields(holders(spark, tables_dir), ["email"])
     return rows.conform(df, CONTACT)
+
+
+# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+
+TOTAL_PER_ACCOUNT_CHECK_SQL = """
+SELECT accountId, SUM(amount)::DOUBLE AS totalAmount FROM account_txns GROUP BY accountId
+"""
+
+HIGH_VALUE_TOTAL_PER_ACCOUNT_CHECK_SQL = """
+SELECT accountId, SUM(amount)::DOUBLE AS totalAmount, COUNT(*)::BIGINT AS n
+FROM account_txns WHERE amount > 1000 GROUP BY accountId
+"""
+
+HIGH_VALUE_ROWS_CHECK_SQL = "SELECT * FROM account_txns WHERE amount > 1000"
+
+AMOUNT_SUMMARY_CHECK_SQL = """
+SELECT COUNT(*)::BIGINT AS n, COALESCE(SUM(amount), 0)::DOUBLE AS total,
+       (SUM(amount) / COUNT(*))::DOUBLE AS mean, MIN(amount) AS min_amount, MAX(amount) AS max_amount
+FROM account_txns
+"""
+
+AMOUNT_STATS_PER_ACCOUNT_CHECK_SQL = """
+SELECT accountId, COUNT(*)::BIGINT AS n, SUM(amount)::DOUBLE AS total, (SUM(amount) / COUNT(*))::DOUBLE AS mean,
+       MIN(amount) AS min_amount, MAX(amount) AS max_amount
+FROM account_txns GROUP BY accountId
+"""
+
+DAILY_SUM_PER_ACCOUNT_CHECK_SQL = """
+SELECT date_trunc('day', make_timestamp(timestamp * 1000)) AS window_start, accountId,
+       SUM(amount)::DOUBLE AS total, COUNT(*)::BIGINT AS n
+FROM account_txns GROUP BY 1, 2
+"""
+
+PARITY_COUNTS_CHECK_SQL = """
+SELECT CASE WHEN trunc(amount)::BIGINT % 2 = 0 THEN 'even' ELSE 'odd' END AS parity, COUNT(*)::BIGINT AS n
+FROM account_txns GROUP BY 1
+"""
+
+AMOUNTS_WITH_RATE_CHECK_SQL = """
+SELECT transactionId, amount, amount + amount * 0.18::DOUBLE AS gross FROM account_txns
+"""
+
+LARGEST_TRANSACTION_CHECK_SQL = """
+SELECT * FROM account_txns ORDER BY amount DESC, timestamp DESC, transactionId ASC LIMIT 1
+"""
+
+AMOUNT_LIST_PER_ACCOUNT_CHECK_SQL = """
+SELECT accountId, list_sort(list(amount)) AS amounts, COUNT(*)::BIGINT AS n FROM account_txns GROUP BY accountId
+"""
+
+BATCHES_PER_ACCOUNT_CHECK_SQL = """
+WITH numbered AS (
+  SELECT accountId, transactionId,
+         row_number() OVER (PARTITION BY accountId ORDER BY timestamp, transactionId) AS pos
+  FROM account_txns)
+SELECT accountId, ((pos - 1) // 50)::BIGINT AS batch_no,
+       list(transactionId ORDER BY pos) AS txn_ids, COUNT(*)::INTEGER AS size
+FROM numbered GROUP BY 1, 2
+"""
+
+TOP_TEN_AMOUNTS_CHECK_SQL = """
+SELECT row_number() OVER (ORDER BY amount DESC, transactionId)::INTEGER AS rank, transactionId, accountId, amount
+FROM account_txns ORDER BY amount DESC, transactionId LIMIT 10
+"""
+
+BOTTOM_TEN_AMOUNTS_CHECK_SQL = """
+SELECT row_number() OVER (ORDER BY amount, transactionId)::INTEGER AS rank, transactionId, accountId, amount
+FROM account_txns ORDER BY amount, transactionId LIMIT 10
+"""
+
+TWO_SMALLEST_PER_ACCOUNT_CHECK_SQL = """
+SELECT accountId, rank, transactionId, amount FROM (
+  SELECT accountId, row_number() OVER (PARTITION BY accountId ORDER BY amount, transactionId)::INTEGER AS rank,
+         transactionId, amount FROM account_txns)
+WHERE rank <= 2
+"""
+
+RUNNING_TOTAL_PER_MINUTE_CHECK_SQL = """
+SELECT accountId, date_trunc('minute', make_timestamp(timestamp * 1000)) AS window_start, transactionId, amount,
+       SUM(amount) OVER (PARTITION BY accountId, date_trunc('minute', make_timestamp(timestamp * 1000))
+                         ORDER BY timestamp, transactionId ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+FROM account_txns
+"""
+
+RUNNING_HISTORY_PER_MINUTE_CHECK_SQL = """
+SELECT accountId, date_trunc('minute', make_timestamp(timestamp * 1000)) AS window_start, transactionId,
+       list(transactionId) OVER (PARTITION BY accountId, date_trunc('minute', make_timestamp(timestamp * 1000))
+                                 ORDER BY timestamp, transactionId ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS history
+FROM account_txns
+"""
+
+HOLDER_NAME_PER_TRANSACTION_CHECK_SQL = """
+SELECT t.transactionId, t.accountId, t.amount, t.timestamp, t.currency, COALESCE(h.name, 'Unknown') AS holder_name
+FROM account_txns t LEFT JOIN holders h ON h.id = t.accountId
+"""
+
+ABOVE_CURRENCY_LIMIT_CHECK_SQL = """
+SELECT t.transactionId, t.accountId, t.amount, t.currency, COALESCE(l.min_amount, 0.0) AS "limit"
+FROM account_txns t LEFT JOIN currency_limits l ON l.currency = t.currency
+WHERE t.amount >= COALESCE(l.min_amount, 0.0)
+"""
+
+HOLDERS_AND_TRANSACTIONS_BY_ACCOUNT_CHECK_SQL = """
+WITH ids AS (SELECT id AS account_id FROM holders UNION SELECT accountId FROM account_txns),
+h AS (SELECT id, list_sort(list(name)) AS names FROM holders GROUP BY id),
+t AS (SELECT accountId, list_sort(list(transactionId)) AS txns FROM account_txns GROUP BY accountId)
+SELECT ids.account_id, COALESCE(h.names, []::VARCHAR[]) AS holder_names, COALESCE(t.txns, []::VARCHAR[]) AS txn_ids
+FROM ids LEFT JOIN h ON h.id = ids.account_id LEFT JOIN t ON t.accountId = ids.account_id
+"""
+
+CONTACTABLE_HOLDERS_CHECK_SQL = "SELECT id, name, email, age FROM holders WHERE email IS NOT NULL"

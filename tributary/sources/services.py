@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +39,7 @@ def post_rows(df: DataFrame, client_factory: Callable[[], Callable[[str], object
     """
     body_cols = cols or df.columns
     with_body = df.withColumn("_body", F.to_json(F.struct(*[F.col(c) for c in body_cols])))
-    schema = with_body.drop("_body").schema.add("posted", "boolean")
+    schema = StructType(with_body.drop("_body").schema.fields + [StructField("posted", BooleanType(), True)])
 
     def send(batches):
         client = _client(client_factory)
@@ -60,7 +61,7 @@ def post_rows(df: DataFrame, client_factory: Callable[[], Callable[[str], object
 
 def enrich_from_service(df: DataFrame, col: str, client_factory: Callable[[], Callable[[str], str]], name: str) -> DataFrame:
     """Add ``name`` = the service's answer for each value of ``col``."""
-    schema = df.schema.add(name, "string")
+    schema = StructType(df.schema.fields + [StructField(name, StringType(), True)])
 
     def call(batches):
         client = _client(client_factory)
