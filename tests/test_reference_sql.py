@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
-from tributary.plans import accounts, activity
+from tributary.plans import account_streams, accounts, activity, customers, documents, holders, ledger, messages, prose, salaries
 
 CASES = [
     (accounts.account_totals_job, accounts.TOTAL_PER_ACCOUNT_CHECK_SQL),
@@ -45,3 +45,55 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, tables, duck, job, sql):
     assert_same_rows(job(spark, tables), duck.sql(sql))
+
+
+
+
+MORE = [
+    (customers.active_customers_job, customers.ACTIVE_CUSTOMERS_CHECK_SQL),
+    (customers.email_check_customers_job, customers.EMAIL_FLAGS_CHECK_SQL),
+    (customers.enrich_customers_job, customers.ENRICHED_LINES_CHECK_SQL),
+    (customers.normalize_customers_job, customers.NORMALIZED_CUSTOMERS_CHECK_SQL),
+    (customers.quarantine_customers_job, customers.QUARANTINE_ROUTES_CHECK_SQL),
+    (customers.route_customers_job, customers.CUSTOMER_ROUTES_CHECK_SQL),
+    (customers.customer_route_summary_job, customers.ROUTE_COUNTS_PER_FILE_CHECK_SQL),
+    (customers.load_customers_job, customers.WAREHOUSE_CUSTOMERS_CHECK_SQL),
+    (ledger.validate_ledger_lines_job, ledger.LEDGER_LINE_VALIDITY_CHECK_SQL),
+    (ledger.load_ledger_job, ledger.LOADED_LEDGER_CHECK_SQL),
+    (ledger.ledger_totals_by_type_job, ledger.LEDGER_TOTALS_PER_TYPE_CHECK_SQL),
+    (ledger.account_balances_from_ledger_job, ledger.NET_FLOW_PER_ACCOUNT_CHECK_SQL),
+    (messages.parse_ledger_messages_job, messages.PARSED_MESSAGES_CHECK_SQL),
+    (messages.ledger_counts_per_window_job, messages.COUNTS_PER_15S_CHECK_SQL),
+    (messages.ledger_type_counts_per_window_job, messages.TYPE_COUNTS_PER_15S_CHECK_SQL),
+    (messages.account_outflow_per_window_job, messages.OUTFLOW_PER_ACCOUNT_PER_15S_CHECK_SQL),
+    (messages.region_counts_per_window_job, messages.REGION_COUNTS_PER_15S_CHECK_SQL),
+    (messages.forward_high_value_json_job, messages.HIGH_VALUE_FORWARDS_CHECK_SQL),
+    (messages.message_time_skew_check_job, messages.TIME_SKEW_ROUTES_CHECK_SQL),
+    (messages.distinct_ledger_messages_job, messages.FIRST_DELIVERIES_CHECK_SQL),
+    (messages.latest_transaction_per_account_job, messages.LATEST_PER_SOURCE_ACCOUNT_CHECK_SQL),
+    (prose.word_count_job, prose.LETTER_WORD_COUNTS_CHECK_SQL),
+    (prose.word_count_nonword_split_job, prose.NONWORD_TOKEN_COUNTS_CHECK_SQL),
+    (prose.max_word_length_job, prose.LONGEST_TOKEN_CHECK_SQL),
+    (prose.tokenize_prose_job, prose.WORD_POSITIONS_CHECK_SQL),
+    (prose.words_by_first_letter_job, prose.FIRST_LETTER_COUNTS_CHECK_SQL),
+    (prose.characters_per_file_job, prose.CHARACTERS_PER_FILE_CHECK_SQL),
+    (account_streams.longest_word_so_far_job, prose.LONGEST_WORD_CHECK_SQL),
+    (salaries.department_totals_job, salaries.SALARY_TOTALS_PER_DEPARTMENT_CHECK_SQL),
+    (salaries.top_paid_per_department_job, salaries.BEST_PAID_PER_DEPARTMENT_CHECK_SQL),
+    (salaries.sorted_salaries_job, salaries.SALARY_POSITIONS_CHECK_SQL),
+    (salaries.percentile_buckets_job, salaries.SCORE_BUCKETS_CHECK_SQL),
+    (account_streams.screen_transactions_job, account_streams.SCREENED_LINES_CHECK_SQL),
+    (account_streams.largest_amount_so_far_job, account_streams.LARGEST_SO_FAR_CHECK_SQL),
+    (account_streams.stream_running_total_job, accounts.RUNNING_TOTAL_PER_MINUTE_CHECK_SQL),
+    (account_streams.stream_running_history_job, accounts.RUNNING_HISTORY_PER_MINUTE_CHECK_SQL),
+    (holders.greet_holders_job, holders.GREETINGS_CHECK_SQL),
+    (documents.parse_profiles_job, documents.PARSED_PROFILES_CHECK_SQL),
+    (documents.profile_fields_untyped_job, documents.UNTYPED_PROFILE_FIELDS_CHECK_SQL),
+    (documents.explode_profile_lists_job, documents.EXPLODED_PROFILE_LISTS_CHECK_SQL),
+    (documents.validate_transfer_requests_job, documents.TRANSFER_VIOLATIONS_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_text_jobs_match_reference_sql(spark, tables, duck, job, sql):
+    assert_same_rows(job(spark, tables), duck.sql(sql))

@@ -85,3 +85,20 @@ def longest_word(lines: DataFrame) -> DataFrame:
 def longest_word_so_far_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table_stream(spark, tables_dir, "prose_files")
     return run_to_completion(longest_word(lines), "longest_word_so_far", output_mode="complete")
+
+
+# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+
+SCREENED_LINES_CHECK_SQL = """
+SELECT t.transactionId, t.accountId,
+       'User: ' || COALESCE(h.name, 'Unknown') || ' | Tx: ' || t.transactionId || ' | Amount: '
+       || round(t.amount::VARCHAR::DECIMAL(38,10), 2)::DECIMAL(38,2)::VARCHAR || ' ' || t.currency AS line
+FROM account_txns t LEFT JOIN currency_limits l ON l.currency = t.currency LEFT JOIN holders h ON h.id = t.accountId
+WHERE t.amount >= COALESCE(l.min_amount, 0.0)
+"""
+
+LARGEST_SO_FAR_CHECK_SQL = """
+SELECT (SELECT transactionId FROM account_txns ORDER BY amount DESC, transactionId LIMIT 1) AS transactionId,
+       MAX(amount) AS amount, make_timestamp(MAX(timestamp) * 1000) AS latest_time
+FROM account_txns
+"""

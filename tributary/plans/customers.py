@@ -266,3 +266,74 @@ def clean_customers_job(spark: SparkSession, tables_dir: str, sender=None) -> Da
         log.error("clean_customers: %d posts failed", failed)
     write_csv(staged.select(*CUSTOMER_COLUMNS), path + "/csv")
     return staged.drop("posted")
+
+
+# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+
+# Comma fields with trailing empty fields removed, as Java's String.split.
+_SPLIT = r"CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[] ELSE string_split(regexp_replace(line, ',+$', ''), ',') END"
+_TRIM = r"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+_IS_HEADER = "lower(line) = 'customer_id,first_name,last_name,email,country,status'"
+_SIX = "f[1] AS customer_id, f[2] AS first_name, f[3] AS last_name, f[4] AS email, f[5] AS country, f[6] AS status"
+
+ACTIVE_CUSTOMERS_CHECK_SQL = f"""
+WITH p AS (SELECT file_path, line_no, line, {_SPLIT} AS f FROM customer_files)
+SELECT file_path, line_no, {_SIX} FROM p
+WHERE NOT ({_IS_HEADER}) AND len(f) = 6 AND upper(f[6]) = 'ACTIVE'
+"""
+
+EMAIL_FLAGS_CHECK_SQL = rf"""
+WITH p AS (SELECT file_path, line_no, line, {_SPLIT} AS f FROM customer_files)
+SELECT file_path, line_no, f[1] AS customer_id, f[4] AS email,
+       regexp_full_match(f[4], '[A-Za-z0-9_.\-]+@[A-Za-z0-9_.\-]+\.[A-Za-z]{{2,6}}') AS strict_ok,
+       regexp_full_match(f[4], '[^@\s\x0B]+@[^@\s\x0B]+\.[^@.\s\x0B]+') AS loose_ok
+FROM p WHERE NOT ({_IS_HEADER}) AND len(f) = 6
+"""
+
+ENRICHED_LINES_CHECK_SQL = f"""
+WITH p AS (SELECT file_path, line_no, line, {_SPLIT} AS f FROM customer_files)
+SELECT file_path, line_no, f[1] || ',' || f[2] || ' ' || f[3] || ',' || f[4] || ',' || f[5] || ',' || f[6] || ',ENRICHED' AS line
+FROM p WHERE NOT ({_IS_HEADER}) AND len(f) = 6
+"""
+
+NORMALIZED_CUSTOMERS_CHECK_SQL = f"""
+WITH p AS (SELECT file_path, line_no, line,
+                  list_transform({_SPLIT}, lambda x: {_TRIM.format(x="x")}) AS f FROM customer_files)
+SELECT file_path, line_no, f[1] AS customer_id, f[2] || ' ' || f[3] AS full_name, f[4] AS email,
+       upper(f[5]) AS country, f[6] AS status
+FROM p WHERE NOT ({_IS_HEADER}) AND len(f) = 6
+"""
+
+QUARANTINE_ROUTES_CHECK_SQL = f"""
+WITH t AS (SELECT file_path, line_no, {_TRIM.format(x="line")} AS tl FROM customer_files WHERE line_no <> 1),
+p AS (SELECT file_path, line_no, tl, list_transform(string_split(tl, ','), lambda x: {_TRIM.format(x="x")}) AS f FROM t WHERE tl <> '')
+SELECT file_path, line_no, CASE WHEN len(f) = 6 THEN 'valid' ELSE 'invalid' END AS route,
+       CASE WHEN len(f) = 6 THEN f[1] END AS customer_id, CASE WHEN len(f) = 6 THEN f[2] END AS first_name,
+       CASE WHEN len(f) = 6 THEN f[3] END AS last_name, CASE WHEN len(f) = 6 THEN f[4] END AS email,
+       CASE WHEN len(f) = 6 THEN f[5] END AS country, CASE WHEN len(f) = 6 THEN f[6] END AS status,
+       CASE WHEN len(f) <> 6 THEN tl END AS raw_line
+FROM p
+"""
+
+CUSTOMER_ROUTES_CHECK_SQL = f"""
+WITH p AS (SELECT file_path, line_no, line, {_SPLIT} AS f FROM customer_files)
+SELECT file_path, line_no,
+       CASE WHEN len(f) <> 6 THEN 'invalid' WHEN upper(f[6]) = 'INACTIVE' THEN 'inactive' ELSE 'valid' END AS route, line
+FROM p WHERE NOT ({_IS_HEADER})
+"""
+
+ROUTE_COUNTS_PER_FILE_CHECK_SQL = f"""
+WITH p AS (SELECT file_path, line_no, line, {_SPLIT} AS f FROM customer_files)
+SELECT file_path,
+       CASE WHEN {_IS_HEADER} THEN 'header' WHEN len(f) <> 6 THEN 'invalid'
+            WHEN upper(f[6]) = 'INACTIVE' THEN 'inactive' ELSE 'valid' END AS route,
+       COUNT(*)::BIGINT AS n_lines
+FROM p GROUP BY 1, 2
+"""
+
+WAREHOUSE_CUSTOMERS_CHECK_SQL = f"""
+WITH p AS (SELECT line, list_transform({_SPLIT}, lambda x: {_TRIM.format(x="x")}) AS f FROM customer_files
+           WHERE NOT ({_IS_HEADER}) AND {_TRIM.format(x="line")} <> '')
+SELECT f[1] AS customer_id, f[2] || ' ' || f[3] AS name, f[4] AS email, upper(f[6]) <> 'INACTIVE' AS is_active
+FROM p WHERE len(f) >= 6
+"""

@@ -37,3 +37,8 @@ def greet_holders_job(spark: SparkSession, tables_dir: str, service=None) -> Dat
     """Ask the greeting service about each holder name, one client per worker."""
     df = holders(spark, tables_dir).select("id", "name")
     return enrich_from_service(df, "name", service or Greeter(), "greeting").select("id", "greeting")
+
+
+# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+
+GREETINGS_CHECK_SQL = "SELECT id, 'Hello ' || name AS greeting FROM holders"

@@ -211,3 +211,58 @@ def publish_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     write_topic(out, path=path)
     return messages.drop("value")
+
+
+# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+
+_LEDGER_CHECKED = r"""
+WITH p AS (
+  SELECT file_path, line_no, line,
+         CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[]
+              ELSE string_split(regexp_replace(line, ',+$', ''), ',') END AS f
+  FROM ledger_files WHERE line <> 'postingDate,type,fromAccount,toAccount,amount'),
+v AS (
+  SELECT *, COALESCE(len(f) = 5 AND f[2] <> '' AND f[5] <> '' AND
+         CASE WHEN f[2] = 'TRANSFER' THEN f[3] <> '' AND f[4] <> ''
+              WHEN f[2] IN ('DEPOSIT', 'INTEREST') THEN f[4] <> ''
+              WHEN f[2] IN ('WITHDRAWAL', 'FEE') THEN f[3] <> ''
+              ELSE false END, false) AS valid
+  FROM p)
+"""
+
+LEDGER_LINE_VALIDITY_CHECK_SQL = _LEDGER_CHECKED + "SELECT file_path, line_no, line, valid FROM v"
+
+_LEDGER_LOADED = _LEDGER_CHECKED + r""",
+l AS (
+  SELECT file_path, line_no, f,
+         CASE WHEN regexp_full_match(f[1], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+              THEN try_strptime(f[1], '%Y-%m-%d %H:%M:%S') END AS posting_time,
+         CASE WHEN regexp_full_match(f[5], '-?\d+(\.\d+)?') THEN TRY_CAST(f[5] AS DECIMAL(18,2)) END AS amount
+  FROM v WHERE valid),
+loaded AS (
+  SELECT (SELECT h[1:8] || '-' || h[9:12] || '-' || h[13:16] || '-' || h[17:20] || '-' || h[21:32]
+          FROM (SELECT md5(file_path || '#' || line_no::VARCHAR) AS h)) AS id,
+         file_path, line_no, posting_time, f[2] AS type,
+         NULLIF(f[3], '') AS from_account, NULLIF(f[4], '') AS to_account, amount
+  FROM l WHERE posting_time IS NOT NULL AND amount IS NOT NULL)
+"""
+
+LOADED_LEDGER_CHECK_SQL = _LEDGER_LOADED + "SELECT * FROM loaded"
+
+LEDGER_TOTALS_PER_TYPE_CHECK_SQL = _LEDGER_LOADED + """
+SELECT type, COUNT(*)::BIGINT AS n, SUM(amount)::DECIMAL(28,2) AS total,
+       COUNT(*) FILTER (WHERE from_account IS NULL)::BIGINT AS n_no_source,
+       COUNT(*) FILTER (WHERE amount > 1000)::BIGINT AS n_over_1000
+FROM loaded GROUP BY type
+"""
+
+NET_FLOW_PER_ACCOUNT_CHECK_SQL = _LEDGER_LOADED + """,
+legs AS (SELECT to_account AS account, true AS incoming, amount FROM loaded WHERE to_account IS NOT NULL
+         UNION ALL SELECT from_account, false, amount FROM loaded WHERE from_account IS NOT NULL)
+SELECT account,
+       COALESCE(SUM(amount) FILTER (WHERE incoming), 0)::DECIMAL(28,2) AS inflow,
+       COALESCE(SUM(amount) FILTER (WHERE NOT incoming), 0)::DECIMAL(28,2) AS outflow,
+       (COALESCE(SUM(amount) FILTER (WHERE incoming), 0) - COALESCE(SUM(amount) FILTER (WHERE NOT incoming), 0))::DECIMAL(28,2) AS net,
+       COUNT(*) FILTER (WHERE incoming)::BIGINT AS n_in, COUNT(*) FILTER (WHERE NOT incoming)::BIGINT AS n_out
+FROM legs GROUP BY account
+"""

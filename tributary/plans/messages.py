@@ -205,3 +205,96 @@ def latest_transaction_per_account_job(spark: SparkSession, tables_dir: str) ->
     order = [("event_time", False), ("message_time", False), ("partition", False), ("offset", False)]
     best = best_row_by_key(parsed, ["from_account"], order)
     return best.select("from_account", "partition", "offset", "id", "event_time", "amount", "type")
+
+
+# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+
+_DECODED = r"""
+WITH m AS (SELECT *, decode(value) AS txt FROM ledger_messages),
+v AS (SELECT *, CASE WHEN json_valid(txt) THEN txt END AS vt FROM m),
+j AS (SELECT * EXCLUDE (vt), CASE WHEN json_type(vt) = 'OBJECT' THEN vt END AS jt FROM v),
+k AS (
+  SELECT *, jt IS NOT NULL AS is_obj,
+    json_type(jt, '$.amount') AS amount_kind,
+    json_extract_string(jt, '$.amount') AS amount_text,
+    CASE WHEN json_type(jt, '$.type') = 'VARCHAR' THEN json_extract_string(jt, '$.type') END AS typ,
+    CASE WHEN json_type(jt, '$.timestamp') = 'VARCHAR' THEN json_extract_string(jt, '$.timestamp') END AS ts_text
+  FROM j),
+d AS (
+  SELECT *,
+    CASE WHEN amount_kind IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN amount_text::DOUBLE
+         WHEN amount_kind = 'VARCHAR' AND regexp_full_match(amount_text, '-?\d+(\.\d+)?') THEN amount_text::DOUBLE END AS amt,
+    CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN timezone('UTC', try_strptime(ts_text, '%Y-%m-%d %H:%M:%S')) END AS evt
+  FROM k),
+e AS (
+  SELECT *,
+    CASE WHEN NOT is_obj THEN 'not a JSON object'
+         WHEN NOT list_bool_and(list_transform(json_keys(jt), lambda x: x IN ('id', 'fromAccount', 'toAccount', 'amount', 'timestamp', 'type'))) THEN 'unknown field'
+         WHEN typ IS NULL OR typ NOT IN ('DEPOSIT', 'WITHDRAWAL', 'TRANSFER', 'FEE', 'INTEREST') THEN 'bad type'
+         WHEN amt IS NULL THEN 'bad amount'
+         WHEN evt IS NULL THEN 'bad timestamp' END AS error
+  FROM d),
+parsed AS (
+  SELECT topic, partition, "offset", timestamp AS message_time,
+    CASE WHEN error IS NULL THEN json_extract_string(jt, '$.id') END AS id,
+    CASE WHEN error IS NULL THEN json_extract_string(jt, '$.fromAccount') END AS from_account,
+    CASE WHEN error IS NULL THEN json_extract_string(jt, '$.toAccount') END AS to_account,
+    CASE WHEN error IS NULL THEN amt END AS amount,
+    CASE WHEN error IS NULL THEN evt END AS event_time,
+    CASE WHEN error IS NULL THEN typ END AS type,
+    COALESCE(decode(list_filter(headers, lambda h: h.key = 'region')[-1].value), 'UNKNOWN') AS region,
+    error
+  FROM e)
+"""
+
+PARSED_MESSAGES_CHECK_SQL = _DECODED + "SELECT * FROM parsed"
+
+_WINDOW_15S = "to_timestamp(floor(epoch(message_time) / 15) * 15)"
+
+COUNTS_PER_15S_CHECK_SQL = _DECODED + f"""
+SELECT {_WINDOW_15S} AS window_start, {_WINDOW_15S} + INTERVAL 15 SECOND AS window_end, COUNT(*)::BIGINT AS n
+FROM parsed WHERE error IS NULL GROUP BY 1, 2
+"""
+
+TYPE_COUNTS_PER_15S_CHECK_SQL = _DECODED + f"""
+SELECT {_WINDOW_15S} AS window_start, {_WINDOW_15S} + INTERVAL 15 SECOND AS window_end, type, COUNT(*)::BIGINT AS n
+FROM parsed WHERE error IS NULL GROUP BY 1, 2, 3
+"""
+
+OUTFLOW_PER_ACCOUNT_PER_15S_CHECK_SQL = _DECODED + f"""
+SELECT {_WINDOW_15S} AS window_start, {_WINDOW_15S} + INTERVAL 15 SECOND AS window_end, from_account,
+       SUM(amount) AS total, COUNT(*)::BIGINT AS n
+FROM parsed WHERE error IS NULL AND from_account IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+REGION_COUNTS_PER_15S_CHECK_SQL = _DECODED + f"""
+SELECT {_WINDOW_15S} AS window_start, {_WINDOW_15S} + INTERVAL 15 SECOND AS window_end, region, COUNT(*)::BIGINT AS n
+FROM parsed GROUP BY 1, 2, 3
+"""
+
+HIGH_VALUE_FORWARDS_CHECK_SQL = _DECODED + """
+SELECT partition, "offset", 'key' AS key, id, from_account, to_account, amount, epoch_ms(event_time)::BIGINT AS event_ms, type
+FROM parsed WHERE error IS NULL AND amount > 1000
+"""
+
+TIME_SKEW_ROUTES_CHECK_SQL = _DECODED + """
+SELECT partition, "offset", event_time,
+       (epoch(date_trunc('second', message_time)) - epoch(event_time))::BIGINT AS lag_seconds,
+       CASE WHEN epoch(date_trunc('second', message_time)) - epoch(event_time) <= 0 THEN 'ok' ELSE 'too_early' END AS route
+FROM parsed WHERE error IS NULL
+"""
+
+FIRST_DELIVERIES_CHECK_SQL = """
+SELECT topic, arg_min(partition, (partition, "offset")) AS partition, arg_min("offset", (partition, "offset")) AS "offset",
+       arg_min(timestamp, (partition, "offset")) AS timestamp, decode(value) AS value, COUNT(*)::BIGINT AS n_copies
+FROM ledger_messages GROUP BY topic, key, value, headers
+"""
+
+LATEST_PER_SOURCE_ACCOUNT_CHECK_SQL = _DECODED + """
+SELECT from_account, partition, "offset", id, event_time, amount, type FROM (
+  SELECT *, row_number() OVER (PARTITION BY from_account
+                               ORDER BY event_time DESC, message_time DESC, partition DESC, "offset" DESC) AS r
+  FROM parsed WHERE error IS NULL AND from_account IS NOT NULL)
+WHERE r = 1
+"""

@@ -75,3 +75,47 @@ def characters_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_lines"), F.sum(F.length("line")).cast("long").alias("n_chars")
     )
+
+
+# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+
+LETTER_WORD_COUNTS_CHECK_SQL = r"""
+SELECT word, COUNT(*)::BIGINT AS n FROM (SELECT unnest(regexp_extract_all(line, '\p{L}+')) AS word FROM prose_files)
+GROUP BY word
+"""
+
+NONWORD_TOKEN_COUNTS_CHECK_SQL = r"""
+SELECT word, COUNT(*)::BIGINT AS n FROM (
+  SELECT unnest(CASE WHEN regexp_full_match(line, '[^A-Za-z0-9_]+') THEN []::VARCHAR[]
+                     ELSE regexp_split_to_array(regexp_replace(line, '[^A-Za-z0-9_]+$', ''), '[^A-Za-z0-9_]+') END) AS word
+  FROM prose_files)
+GROUP BY word
+"""
+
+LONGEST_TOKEN_CHECK_SQL = r"""
+WITH t AS (SELECT unnest(regexp_split_to_array(line, '[ \t\n\x0B\f\r]+')) AS tok FROM prose_files)
+SELECT MAX(length(tok))::INTEGER AS max_length,
+       COUNT(*) FILTER (WHERE length(tok) = (SELECT MAX(length(tok)) FROM t))::BIGINT AS n_tokens
+FROM t WHERE tok <> ''
+"""
+
+WORD_POSITIONS_CHECK_SQL = r"""
+WITH w AS (SELECT file_path, line_no, regexp_extract_all(line, '\p{L}+') AS words FROM prose_files)
+SELECT file_path, line_no, (i - 1)::INTEGER AS pos, words[i] AS word
+FROM w, LATERAL (SELECT unnest(generate_series(1, len(words))) AS i)
+"""
+
+FIRST_LETTER_COUNTS_CHECK_SQL = r"""
+SELECT substr(word, 1, 1) AS first, COUNT(*)::BIGINT AS n
+FROM (SELECT unnest(regexp_extract_all(line, '\p{L}+')) AS word FROM prose_files) GROUP BY 1
+"""
+
+CHARACTERS_PER_FILE_CHECK_SQL = """
+SELECT file_path, COUNT(*)::BIGINT AS n_lines, SUM(length(line))::BIGINT AS n_chars FROM prose_files GROUP BY file_path
+"""
+
+LONGEST_WORD_CHECK_SQL = r"""
+SELECT tok AS word, length(tok)::INTEGER AS length
+FROM (SELECT unnest(regexp_split_to_array(line, '[ \t\n\x0B\f\r]+')) AS tok FROM prose_files)
+WHERE tok <> '' ORDER BY length(tok) DESC, tok LIMIT 1
+"""
