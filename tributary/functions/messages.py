@@ -35,55 +35,54 @@ def _is_numeric_kind(kind: Column) -> Column:
 def decode_ledger_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``id, from_account, to_account, amount, event_time, type, error``.
 
-    For an invalid payload the parsed fields are null and ``error`` names the
-    first failed check.
+    The payload is parsed once, into a map from field name to variant; the
+    key check and every field read work on that map.  For an invalid payload
+    the parsed fields are null and ``error`` names the first failed check.
     """
     text = F.decode(F.col(value), "UTF-8")
-    v = F.try_parse_json(text)
-    keys = F.json_object_keys(text)
-    allowed = F.array(*[F.lit(k) for k in LEDGER_PAYLOAD_FIELDS])
-    amount_v = F.try_variant_get(v, "$.amount", "variant")
-    amount_kind = F.schema_of_variant(amount_v)
-    amount_text = F.try_variant_get(v, "$.amount", "string")
-    amount = (
-        F.when(_is_numeric_kind(amount_kind), F.try_variant_get(v, "$.amount", "double"))
-        .when((amount_kind == "STRING") & whole_match(amount_text, PLAIN_DECIMAL), amount_text.try_cast("double"))
-    )
-    ts_text = F.when(F.schema_of_variant(F.try_variant_get(v, "$.timestamp", "variant")) == "STRING", F.try_variant_get(v, "$.timestamp", "string"))
-    event_time = F.when(whole_match(ts_text, EVENT_TIME_SHAPE), F.try_to_timestamp(ts_text, F.lit(EVENT_TIME_FORMAT)))
-    typ = F.when(F.schema_of_variant(F.try_variant_get(v, "$.type", "variant")) == "STRING", F.try_variant_get(v, "$.type", "string"))
-    parsed = df.withColumns(
+    fields = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    staged = df.withColumn("_m", fields)
+    m = F.col("_m")
+
+    def as_string(name: str) -> Column:
+        return F.try_variant_get(m[name], "$", "string")
+
+    kinds = staged.withColumns(
         {
-            "_keys": keys,
-            "_v": v,
-            "_amount": amount,
-            "_event_time": event_time,
-            "_type": typ,
+            "_amount_kind": F.schema_of_variant(m["amount"]),
+            "_type_kind": F.schema_of_variant(m["type"]),
+            "_ts_kind": F.schema_of_variant(m["timestamp"]),
         }
     )
+    amount_text = as_string("amount")
+    amount = (
+        F.when(_is_numeric_kind(F.col("_amount_kind")), F.try_variant_get(m["amount"], "$", "double"))
+        .when((F.col("_amount_kind") == "STRING") & whole_match(amount_text, PLAIN_DECIMAL), amount_text.try_cast("double"))
+    )
+    ts_text = F.when(F.col("_ts_kind") == "STRING", as_string("timestamp"))
+    event_time = F.when(whole_match(ts_text, EVENT_TIME_SHAPE), F.try_to_timestamp(ts_text, F.lit(EVENT_TIME_FORMAT)))
+    typ = F.when(F.col("_type_kind") == "STRING", as_string("type"))
+    parsed = kinds.withColumns({"_amount": amount, "_event_time": event_time, "_type": typ})
+    allowed = F.array(*[F.lit(k) for k in LEDGER_PAYLOAD_FIELDS])
     error = (
-        F.when(F.col("_v").isNull() | F.col("_keys").isNull(), F.lit("not a JSON object"))
-        .when(~F.forall("_keys", lambda k: F.array_contains(allowed, k)), F.lit("unknown field"))
+        F.when(m.isNull(), F.lit("not a JSON object"))
+        .when(~F.forall(F.map_keys(m), lambda k: F.array_contains(allowed, k)), F.lit("unknown field"))
         .when(F.col("_type").isNull() | ~F.col("_type").isin(TRANSACTION_TYPES), F.lit("bad type"))
         .when(F.col("_amount").isNull(), F.lit("bad amount"))
         .when(F.col("_event_time").isNull(), F.lit("bad timestamp"))
     )
     parsed = parsed.withColumn("error", error)
     ok = F.col("error").isNull()
-
-    def field(name: str) -> Column:
-        return F.when(ok, F.try_variant_get(F.col("_v"), f"$.{name}", "string"))
-
     return parsed.withColumns(
         {
-            "id": field("id"),
-            "from_account": field("fromAccount"),
-            "to_account": field("toAccount"),
+            "id": F.when(ok, as_string("id")),
+            "from_account": F.when(ok, as_string("fromAccount")),
+            "to_account": F.when(ok, as_string("toAccount")),
             "amount": F.when(ok, F.col("_amount")),
             "event_time": F.when(ok, F.col("_event_time")),
             "type": F.when(ok, F.col("_type")),
         }
-    ).drop("_keys", "_v", "_amount", "_event_time", "_type")
+    ).drop("_m", "_amount_kind", "_type_kind", "_ts_kind", "_amount", "_event_time", "_type")
 
 
 def parse_ledger_messages(messages: DataFrame) -> DataFrame:

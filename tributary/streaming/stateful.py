@@ -1,39 +1,50 @@
-"""Per-key streaming state: running totals and running histories.
-
-State is kept per (key, window start) with ``applyInPandasWithState``.  Each
-micro-batch hands a group's new rows to the function, which sorts them by
-event time and tiebreak, continues from the stored state, emits one row per
-input row and stores the new state.  An event-time timeout at the window's
-end clears the state once the watermark passes it; rows of a window the
-watermark has already passed are dropped.  State lives in the checkpoint, so
-a restarted query continues where it stopped.
-
-Within a micro-batch the rows are ordered by time; across micro-batches state
-sees arrival order, so the result equals the batch form when input arrives
-in event-time order.
+"""Per-key streaming state: running totals and running histories per window.
+
+State is kept per key with ``applyInPandasWithState``.  It holds the key's
+open windows only (window start -> total, or -> items so far), so its size is
+bounded by the lateness, not by the key's history.  Each micro-batch hands a
+key's new rows to one Python call, which
+
+* drops rows whose window the watermark has already closed (their state is
+  gone),
+* sorts the rest by window, event time and tiebreak, and continues each
+  window from the stored state (vectorised per window with pandas),
+* emits one row per input row and stores the still-open windows,
+* sets an event-time timeout at the end of the latest open window, after
+  which the whole state is removed.
+
+State lives in the checkpoint, so a restarted query continues where it
+stopped.  Within a micro-batch rows are ordered by time; across micro-batches
+state sees arrival order, so the result equals the batch form when input
+arrives in event-time order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-_MINUTE_MS = 60_000
+MINUTE_MS = 60_000
 
 
-def _ordered(rows: Iterator[pd.DataFrame], ts: str, tiebreak: str) -> pd.DataFrame:
-    pdf = pd.concat(list(rows), ignore_index=True)
-    return pdf.sort_values([ts, tiebreak], kind="stable", ignore_index=True)
+def _prepare(df: DataFrame, ts: str, window_ms: int, lateness: str) -> DataFrame:
+    out = df.withColumn("window_start", F.window(F.col(ts), f"{window_ms // 1000} seconds")["start"])
+    out = out.withColumn("_start_ms", F.unix_millis("window_start"))
+    return out.withWatermark(ts, lateness) if df.isStreaming else out
 
 
-def _windowed(df: DataFrame, ts: str, size: str, lateness: str) -> DataFrame:
-    out = df.withColumn("window_start", F.window(F.col(ts), size)["start"])
-    return out.withWatermark(ts, lateness) if df.isStreaming else out
+def _open_rows(rows: Iterator[pd.DataFrame], state: GroupState, window_ms: int, ts: str, item: str) -> pd.DataFrame:
+    """This batch's rows of the key whose windows are still open, in order."""
+    pdf = pd.concat(list(rows), ignore_index=True)
+    watermark = state.getCurrentWatermarkMs()
+    pdf = pdf[pdf["_start_ms"] + window_ms > watermark]
+    return pdf.sort_values(["_start_ms", ts, item], kind="stable", ignore_index=True)
 
 
 def stream_running_total(
@@ -42,7 +53,7 @@ def stream_running_total(
     item: str,
     value: str,
     ts: str,
-    window_ms: int = _MINUTE_MS,
+    window_ms: int = MINUTE_MS,
     lateness: str = "2 minutes",
 ) -> DataFrame:
     """Emit, for every row, the key's total of ``value`` so far in its window.
@@ -50,7 +61,6 @@ def stream_running_total(
     Output: key, window_start, item, value, running_total.  ``lateness``
     (the watermark delay) must be at least one window.
     """
-    size = f"{window_ms // 1000} seconds"
     out_schema = StructType(
         [
             StructField(key, StringType()),
@@ -60,29 +70,45 @@ def stream_running_total(
             StructField("running_total", DoubleType()),
         ]
     )
-    state_schema = StructType([StructField("total", DoubleType())])
+    state_schema = StructType(
+        [StructField("starts", ArrayType(LongType())), StructField("totals", ArrayType(DoubleType()))]
+    )
 
     def step(group_key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        k, window_start = group_key
-        end_ms = int(pd.Timestamp(window_start).value // 1_000_000) + window_ms
-        if end_ms <= state.getCurrentWatermarkMs():
-            for _ in rows:
-                pass
-            return
-        pdf = _ordered(rows, ts, item)
-        before = state.get[0] if state.exists else 0.0
-        totals = before + pdf[value].astype("float64").cumsum()
-        state.update((float(totals.iloc[-1]),))
-        state.setTimeoutTimestamp(end_ms)
-        yield pd.DataFrame(
-            {key: k, "window_start": window_start, item: pdf[item], value: pdf[value], "running_total": totals}
-        )
+        pdf = _open_rows(rows, state, window_ms, ts, item)
+        watermark = state.getCurrentWatermarkMs()
+        saved = dict(zip(*state.get)) if state.exists else {}
+        saved = {s: t for s, t in saved.items() if s + window_ms > watermark}
+        if not pdf.empty:
+            amounts = pdf[value].astype("float64")
+            running = amounts.groupby(pdf["_start_ms"]).cumsum()
+            base = pdf["_start_ms"].map(lambda s: saved.get(s, 0.0)).astype("float64")
+            totals = running + base
+            last = totals.groupby(pdf["_start_ms"]).last()
+            saved.update({int(s): float(t) for s, t in last.items()})
+            yield pd.DataFrame(
+                {
+                    key: group_key[0],
+                    "window_start": pdf["window_start"],
+                    item: pdf[item],
+                    value: amounts,
+                    "running_total": totals,
+                }
+            )
+        if saved:
+            starts = sorted(saved)
+            state.update((starts, [saved[s] for s in starts]))
+            state.setTimeoutTimestamp(max(starts) + window_ms)
+        elif state.exists:
+            state.remove()
 
-    grouped = _windowed(df.select(key, item, value, ts), ts, size, lateness).groupBy(key, "window_start")
-    return grouped.applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+    prepared = _prepare(df.select(key, item, value, ts), ts, window_ms, lateness)
+    return prepared.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+    )
 
 
 def stream_running_history(
@@ -90,14 +116,13 @@ def stream_running_history(
     key: str,
     item: str,
     ts: str,
-    window_ms: int = _MINUTE_MS,
+    window_ms: int = MINUTE_MS,
     lateness: str = "2 minutes",
 ) -> DataFrame:
     """Emit, for every row, the key's items so far in its window, itself last.
 
     Output: key, window_start, item, history.
     """
-    size = f"{window_ms // 1000} seconds"
     out_schema = StructType(
         [
             StructField(key, StringType()),
@@ -106,27 +131,35 @@ def stream_running_history(
             StructField("history", ArrayType(StringType())),
         ]
     )
-    state_schema = StructType([StructField("items", ArrayType(StringType())), StructField("n", LongType())])
+    state_schema = StructType(
+        [StructField("starts", ArrayType(LongType())), StructField("items", ArrayType(ArrayType(StringType())))]
+    )
 
     def step(group_key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        k, window_start = group_key
-        end_ms = int(pd.Timestamp(window_start).value // 1_000_000) + window_ms
-        if end_ms <= state.getCurrentWatermarkMs():
-            for _ in rows:
-                pass
-            return
-        pdf = _ordered(rows, ts, item)
-        items = list(state.get[0]) if state.exists else []
-        histories = []
-        for v in pdf[item]:
-            items.append(v)
-            histories.append(list(items))
-        state.update((items, len(items)))
-        state.setTimeoutTimestamp(end_ms)
-        yield pd.DataFrame({key: k, "window_start": window_start, item: pdf[item], "history": histories})
-
-    grouped = _windowed(df.select(key, item, ts), ts, size, lateness).groupBy(key, "window_start")
-    return grouped.applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+        pdf = _open_rows(rows, state, window_ms, ts, item)
+        watermark = state.getCurrentWatermarkMs()
+        saved = {s: list(i) for s, i in zip(*state.get)} if state.exists else {}
+        saved = {s: i for s, i in saved.items() if s + window_ms > watermark}
+        if not pdf.empty:
+            histories = []
+            for start, value in zip(pdf["_start_ms"].to_numpy(dtype=np.int64), pdf[item]):
+                items = saved.setdefault(int(start), [])
+                items.append(value)
+                histories.append(list(items))
+            yield pd.DataFrame(
+                {key: group_key[0], "window_start": pdf["window_start"], item: pdf[item], "history": histories}
+            )
+        if saved:
+            starts = sorted(saved)
+            state.update((starts, [saved[s] for s in starts]))
+            state.setTimeoutTimestamp(max(starts) + window_ms)
+        elif state.exists:
+            state.remove()
+
+    prepared = _prepare(df.select(key, item, ts), ts, window_ms, lateness)
+    return prepared.groupBy(key).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
+    )
