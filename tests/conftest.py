@@ -46,13 +46,13 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def tables():
-    return data_dir("sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request):
+    """The sf0.01 tables, and the small copy with nulls, repeated rows and keys."""
+    return data_dir(request.param)
 
 
-@pytest.fixture(scope="session")
-def duck(tables):
+def duck_views(tables):
     import duckdb
 
     con = duckdb.connect()
@@ -64,6 +64,11 @@ def duck(tables):
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(tables):
+    return duck_views(tables)
+
+
 def _norm(v):
     if v is None:
         return None

@@ -225,16 +225,21 @@ def load_customers_job(spark: SparkSession, tables_dir: str, table: str | None =
 
 # --- clean: quote-aware CSV, post, write -------------------------------------------------
 
-# Seven string columns: six expected fields plus one that is only set when a
-# line has more than six.
-_CSV_PROBE_SCHEMA = ", ".join(f"c{i} string" for i in range(7))
-# A null marker that never occurs in text, so empty fields stay empty strings.
-_NO_NULL = "\u0000"
+# A comma outside double quotes: followed by an even number of quotes.
+_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 
 
 def quoted_fields(line: Column) -> Column:
-    """Parse one line as quote-aware CSV into seven nullable string fields."""
-    return F.from_csv(line, _CSV_PROBE_SCHEMA, {"nullValue": _NO_NULL, "escape": '"', "mode": "PERMISSIVE"})
+    """Split one line as quote-aware CSV: commas inside double quotes do not
+    separate, surrounding quotes are removed and doubled quotes unescaped.
+    Empty fields stay empty strings, trailing ones included."""
+    raw = F.split(line, _UNQUOTED_COMMA, -1)
+    return F.transform(
+        raw,
+        lambda f: F.when(
+            f.rlike(r'\A"[\s\S]*"\z'), F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
+        ).otherwise(f),
+    )
 
 
 def clean_customers(lines: DataFrame) -> DataFrame:
@@ -242,9 +247,8 @@ def clean_customers(lines: DataFrame) -> DataFrame:
     ACTIVE ignoring case (untrimmed) and whose e-mail is strictly valid."""
     body = lines.filter((F.col("line_no") != 1) & (java_trim("line") != ""))
     parsed = body.withColumn("_c", quoted_fields(F.col("line")))
-    six = F.col("_c.c5").isNotNull() & F.col("_c.c6").isNull()
-    fields = [F.col(f"_c.c{i}").alias(c) for i, c in enumerate(CUSTOMER_COLUMNS)]
-    df = parsed.filter(six).select(*KEY, *fields)
+    fields = [F.get(F.col("_c"), i).alias(c) for i, c in enumerate(CUSTOMER_COLUMNS)]
+    df = parsed.filter(F.size("_c") == 6).select(*KEY, *fields)
     return df.filter((F.upper("status") == "ACTIVE") & F.coalesce(whole_match("email", STRICT_EMAIL), F.lit(False)))
 
 
