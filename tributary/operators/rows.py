@@ -191,3 +191,17 @@ def header_value(headers_col, name: str) -> Column:
 
 def with_header(df: DataFrame, name: str, default: str = "UNKNOWN", headers: str = "headers", alias: str | None = None) -> DataFrame:
     return df.withColumn(alias or name, F.coalesce(header_value(headers, name), F.lit(default)))
+
+
+def render_lines(df: DataFrame, template: str, cols: list[str], name: str = "line") -> DataFrame:
+    """Rows to report lines with a printf template, e.g. ``"%s: %d"``.
+
+    ``format_string`` prints a null as ``null``, with no quoting.
+    """
+    return df.withColumn(name, F.format_string(template, *[F.col(c) for c in cols]))
+
+
+def with_arrival_time(df: DataFrame, source: str | None = "timestamp", name: str = "arrival_time") -> DataFrame:
+    """Expose the element's own time as data: the message time column when
+    given, else the processing time."""
+    return df.withColumn(name, F.col(source) if source else F.current_timestamp())

@@ -112,3 +112,20 @@ def write_records(df: DataFrame, path: str, schema: StructType, fmt: str = AVRO,
 
         writer = writer.option("avroSchema", avro_schema_json(schema))
     writer.save(path)
+
+
+def literal_table(spark: SparkSession, rows: list, schema) -> DataFrame:
+    """A small literal table, e.g. a lookup or a parameter row."""
+    return spark.createDataFrame(rows, schema)
+
+
+def sequence_source(spark: SparkSession, start: int, end: int, rows_per_second: int | None = None) -> DataFrame:
+    """Integers in ``[start, end)`` as column ``value``.
+
+    Without a rate this is a bounded range; with one it is a paced stream
+    (Spark's rate source) cut off at ``end``.
+    """
+    if rows_per_second is None:
+        return spark.range(start, end).withColumnRenamed("id", "value")
+    stream = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    return stream.select((F.col("value") + start).alias("value"), "timestamp").filter(F.col("value") < end)
