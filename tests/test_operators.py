@@ -342,3 +342,11 @@ def test_sessions_match_brute_force(spark):
             n += 1
         want.append((u, ts(start), ts(last + 1800), n))
     assert got == sorted(want)
+
+
+def test_null_keys_are_kept_by_ordinals_and_sessions(spark):
+    df = spark.createDataFrame([(None, ts(0), "a"), (None, ts(5), "b"), ("k", ts(1), "c")], "k string, t timestamp, id string")
+    got = sorted((r.k or "", r.ordinal) for r in ranking.ordinal_by_time(df, ["k"], "t", ["id"]).collect())
+    assert got == [("", 1), ("", 2), ("k", 1)]
+    sess = sorted((r.k or "", r.n) for r in windows.sessions(df, ["k"], "t", 30).collect())
+    assert sess == [("", 2), ("k", 1)]

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tributary.operators.ranking import join_null_safe
+
 
 
 def with_event_time(df: DataFrame, expr: Column, name: str = "event_time") -> DataFrame:
@@ -61,43 +63,51 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int) -> DataF
     Output: keys, session_start (first event), session_end (last event plus
     the gap), n (events).
 
-    The work is split so no task holds a whole key:
-
-    1. rows are pre-aggregated per (key, event time), so repeats cost nothing;
-    2. event times are cut into gap-wide buckets; an event's predecessor is
-       either earlier in its own bucket or the last event of the previous
-       bucket, so ``lag`` runs inside (key, bucket) groups;
-    3. the session start that reaches into a bucket is carried forward over a
-       table with one row per active (key, bucket);
-    4. events are grouped by (key, session start).
+    The work is split so no task holds a whole key.  Event times are cut into
+    gap-wide buckets and the rows are hash-partitioned once by (key, bucket);
+    every later step on the rows reuses that partitioning:
+
+    1. repeated (key, time) rows are counted together inside each bucket;
+    2. an event whose predecessor lies in the same bucket is a session start
+       when the gap to it is at least ``gap_seconds`` (a ``lag`` inside the
+       bucket), and the latest such start up to each event is kept;
+    3. a bucket-level table (one row per active key and bucket: first and
+       last event, latest inner start) decides whether a bucket's first event
+       starts a session and carries the open session start forward;
+    4. events are grouped by (key, session start), partially aggregated
+       before the final shuffle.
     """
-    t = F.col(ts)
     gap_us = int(gap_seconds) * 1_000_000
-    per_time = (
-        df.select(*keys, t.alias("_t"))
-        .groupBy(*keys, "_t")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_us", F.unix_micros("_t"))
+    us = F.unix_micros(F.col(ts))
+    bucketed = (
+        df.select(*keys, us.alias("_us"))
         .withColumn("_b", F.floor(F.col("_us") / gap_us).cast("long"))
+        .repartition(*[F.col(k) for k in keys], F.col("_b"))
     )
-    bucket_last = per_time.groupBy(*keys, "_b").agg(F.max("_us").alias("_prev_bucket_last")).withColumn("_b", F.col("_b") + 1)
+    per_time = bucketed.groupBy(*keys, "_b", "_us").agg(F.count(F.lit(1)).alias("_c"))
     in_bucket = Window.partitionBy(*keys, "_b").orderBy("_us")
-    marked = (
-        per_time.withColumn("_prev_in", F.lag("_us").over(in_bucket))
-        .join(bucket_last, [*keys, "_b"], "left")
-        .withColumn("_prev", F.coalesce("_prev_in", "_prev_bucket_last"))
-        .withColumn("_is_start", F.col("_prev").isNull() | (F.col("_us") - F.col("_prev") >= gap_us))
-        .withColumn(
-            "_start_here",
-            F.max(F.when(F.col("_is_start"), F.col("_us"))).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        )
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag("_us").over(in_bucket)
+    inner_start = F.when(prev.isNotNull() & (F.col("_us") - prev >= gap_us), F.col("_us"))
+    events = per_time.withColumn("_inner", inner_start).withColumn("_inner_so_far", F.max("_inner").over(so_far))
+
+    buckets = events.groupBy(*keys, "_b").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.max("_inner").alias("_last_inner")
     )
-    # Latest session start at or before the end of each active bucket, carried forward.
-    bucket_starts = marked.groupBy(*keys, "_b").agg(F.max(F.when(F.col("_is_start"), F.col("_us"))).alias("_bs"))
-    carry_w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = bucket_starts.withColumn("_carry", F.max("_bs").over(carry_w)).select(*keys, "_b", "_carry")
-    assigned = marked.join(carried, [*keys, "_b"]).withColumn("_session", F.coalesce("_start_here", "_carry"))
-    out = assigned.groupBy(*keys, "_session").agg(F.sum("_c").alias("n"), F.max("_us").alias("_last"))
+    by_bucket = Window.partitionBy(*keys).orderBy("_b")
+    prev_last = F.when(F.lag("_b").over(by_bucket) == F.col("_b") - 1, F.lag("_last").over(by_bucket))
+    first_starts = prev_last.isNull() | (F.col("_first") - prev_last >= gap_us)
+    buckets = buckets.withColumn("_first_starts", first_starts).withColumn(
+        "_latest_start", F.coalesce("_last_inner", F.when(F.col("_first_starts"), F.col("_first")))
+    )
+    carry_w = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("_carry", F.max("_latest_start").over(carry_w)).select(
+        *keys, "_b", "_first", "_first_starts", "_carry"
+    )
+
+    joined = join_null_safe(events, buckets, [*keys, "_b"])
+    session = F.coalesce("_inner_so_far", F.when(F.col("_first_starts"), F.col("_first")), "_carry")
+    out = joined.groupBy(*keys, session.alias("_session")).agg(F.sum("_c").alias("n"), F.max("_us").alias("_last"))
     return out.select(
         *keys,
         F.timestamp_micros("_session").alias("session_start"),
