@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import whole_match
-from tributary.operators.rows import header_value
+from tributary.operators.rows import header_value, with_column_once
 from tributary.schemas import LEDGER_PAYLOAD_FIELDS, TRANSACTION_TYPES
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -41,7 +41,9 @@ def decode_ledger_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """
     text = F.decode(F.col(value), "UTF-8")
     fields = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
-    staged = df.withColumn("_m", fields)
+    # Evaluated once per row: filters on the decoded fields cannot be pushed
+    # below these steps, so the JSON is parsed and checked once.
+    staged = with_column_once(df, "_m", fields)
     m = F.col("_m")
 
     def as_string(name: str) -> Column:
@@ -66,23 +68,23 @@ def decode_ledger_payload(df: DataFrame, value: str = "value") -> DataFrame:
     allowed = F.array(*[F.lit(k) for k in LEDGER_PAYLOAD_FIELDS])
     error = (
         F.when(m.isNull(), F.lit("not a JSON object"))
-        .when(~F.forall(F.map_keys(m), lambda k: F.array_contains(allowed, k)), F.lit("unknown field"))
+        .when(F.size(F.array_except(F.map_keys(m), allowed)) > 0, F.lit("unknown field"))
         .when(F.col("_type").isNull() | ~F.col("_type").isin(TRANSACTION_TYPES), F.lit("bad type"))
         .when(F.col("_amount").isNull(), F.lit("bad amount"))
         .when(F.col("_event_time").isNull(), F.lit("bad timestamp"))
     )
-    parsed = parsed.withColumn("error", error)
-    ok = F.col("error").isNull()
-    return parsed.withColumns(
-        {
-            "id": F.when(ok, as_string("id")),
-            "from_account": F.when(ok, as_string("fromAccount")),
-            "to_account": F.when(ok, as_string("toAccount")),
-            "amount": F.when(ok, F.col("_amount")),
-            "event_time": F.when(ok, F.col("_event_time")),
-            "type": F.when(ok, F.col("_type")),
-        }
-    ).drop("_m", "_amount_kind", "_type_kind", "_ts_kind", "_amount", "_event_time", "_type")
+    ok = error.isNull()
+    decoded = F.struct(
+        F.when(ok, as_string("id")).alias("id"),
+        F.when(ok, as_string("fromAccount")).alias("from_account"),
+        F.when(ok, as_string("toAccount")).alias("to_account"),
+        F.when(ok, F.col("_amount")).alias("amount"),
+        F.when(ok, F.col("_event_time")).alias("event_time"),
+        F.when(ok, F.col("_type")).alias("type"),
+        error.alias("error"),
+    )
+    out = with_column_once(parsed, "_d", decoded)
+    return out.select(*df.columns, "_d.*")
 
 
 def parse_ledger_messages(messages: DataFrame) -> DataFrame:

@@ -171,7 +171,7 @@ def split_records(
     fields = split_keep_trailing(line) if keep_trailing else split_drop_trailing(line)
     if trim_fields:
         fields = F.transform(fields, lambda f: java_trim(f))
-    out = lines.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
+    out = with_column_once(lines, "fields", fields).withColumn("n_fields", F.size("fields"))
     out = out.withColumn(
         "is_header",
         F.lower(line) == header.lower() if header is not None else F.lit(False),
@@ -205,3 +205,14 @@ def with_arrival_time(df: DataFrame, source: str | None = "timestamp", name: str
     """Expose the element's own time as data: the message time column when
     given, else the processing time."""
     return df.withColumn(name, F.col(source) if source else F.current_timestamp())
+
+
+def with_column_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``name`` = ``expr`` so that ``expr`` is evaluated once per row.
+
+    Catalyst pushes filters below projections by substituting column
+    definitions, which repeats an expensive expression (a JSON parse, a
+    regex split) inside the filter.  Producing the value from a one-element
+    generator stops that: filters on it stay above the generator.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))

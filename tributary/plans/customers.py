@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import LOOSE_EMAIL, STRICT_EMAIL, java_trim, split_keep_trailing, whole_match
-from tributary.operators.rows import route_column, split_records
+from tributary.operators.rows import route_column, split_records, with_column_once
 from tributary.schemas import CUSTOMER_COLUMNS, CUSTOMER_HEADER, WAREHOUSE_CUSTOMER
 from tributary.session import output_dir
 from tributary.sources.files import write_csv, write_lines
@@ -121,7 +121,7 @@ def quarantine_customers(lines: DataFrame) -> DataFrame:
     trimmed line keeping trailing empty fields; six trimmed fields are valid,
     anything else is quarantined with the trimmed line."""
     trimmed = java_trim("line")
-    df = lines.filter(F.col("line_no") != 1).withColumn("_t", trimmed).filter(F.col("_t") != "")
+    df = with_column_once(lines.filter(F.col("line_no") != 1), "_t", trimmed).filter(F.col("_t") != "")
     df = df.withColumn("_f", split_keep_trailing("_t"))
     ok = F.size("_f") == 6
     cols = [F.when(ok, java_trim(F.get(F.col("_f"), i))).alias(c) for i, c in enumerate(CUSTOMER_COLUMNS)]
@@ -246,7 +246,7 @@ def clean_customers(lines: DataFrame) -> DataFrame:
     """Skip each file's first line; quote-aware six-field rows whose status is
     ACTIVE ignoring case (untrimmed) and whose e-mail is strictly valid."""
     body = lines.filter((F.col("line_no") != 1) & (java_trim("line") != ""))
-    parsed = body.withColumn("_c", quoted_fields(F.col("line")))
+    parsed = with_column_once(body, "_c", quoted_fields(F.col("line")))
     fields = [F.get(F.col("_c"), i).alias(c) for i, c in enumerate(CUSTOMER_COLUMNS)]
     df = parsed.filter(F.size("_c") == 6).select(*KEY, *fields)
     return df.filter((F.upper("status") == "ACTIVE") & F.coalesce(whole_match("email", STRICT_EMAIL), F.lit(False)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import split_drop_trailing, whole_match
-from tributary.operators.rows import route_column
+from tributary.operators.rows import route_column, with_column_once
 from tributary.schemas import LEDGER_HEADER
 from tributary.session import output_dir
 from tributary.sources.topics import write_topic
@@ -51,7 +51,7 @@ def validate_ledger_lines(lines: DataFrame) -> DataFrame:
     DEPOSIT and INTEREST the target, WITHDRAWAL and FEE the source; other
     types (in any case) fail.  Adds the five fields for valid lines.
     """
-    df = lines.filter(F.col("line") != LEDGER_HEADER).withColumn("_f", split_drop_trailing("line"))
+    df = with_column_once(lines.filter(F.col("line") != LEDGER_HEADER), "_f", split_drop_trailing("line"))
     f = [F.get(F.col("_f"), i) for i in range(5)]
     posting, typ, src, dst, amount = f
     rule = (
