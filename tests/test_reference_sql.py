@@ -91,6 +91,8 @@ MORE = [
     (documents.profile_fields_untyped_job, documents.UNTYPED_PROFILE_FIELDS_CHECK_SQL),
     (documents.explode_profile_lists_job, documents.EXPLODED_PROFILE_LISTS_CHECK_SQL),
     (documents.validate_transfer_requests_job, documents.TRANSFER_VIOLATIONS_CHECK_SQL),
+    (customers.customer_latest_state_job, customers.LATEST_CUSTOMER_STATE_CHECK_SQL),
+    (messages.ledger_daily_net_flow_job, messages.DAILY_NET_FLOW_CHECK_SQL),
 ]
 
 

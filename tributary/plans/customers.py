@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import LOOSE_EMAIL, STRICT_EMAIL, java_trim, split_keep_trailing, whole_match
+from tributary.operators.aggregates import best_row_by_key
 from tributary.operators.rows import route_column, split_records, with_column_once
 from tributary.schemas import CUSTOMER_COLUMNS, CUSTOMER_HEADER, WAREHOUSE_CUSTOMER
 from tributary.session import output_dir
@@ -272,6 +273,40 @@ def clean_customers_job(spark: SparkSession, tables_dir: str, sender=None) -> Da
     return staged.drop("posted")
 
 
+# --- latest state per customer ----------------------------------------------------------
+
+
+def customer_latest_state(lines: DataFrame) -> DataFrame:
+    """One row per customer id: the fields of its latest six-field line.
+
+    Fields are trimmed; "latest" is the greatest (file_path, line_no), so a
+    later line marking a customer INACTIVE wins.  ``n_lines`` counts all of
+    the id's lines.  The latest line is picked with a per-key group limit
+    (partial before the shuffle) and the counts are partially aggregated, so
+    a customer with many lines never gathers them in one task.
+    """
+    parsed = parse_plain(lines, trim_fields=True).filter(~F.col("is_header") & (F.col("n_fields") == 6))
+    rows = parsed.select("customer_id", *KEY, *CUSTOMER_COLUMNS[1:])
+    latest = best_row_by_key(rows, ["customer_id"], [("file_path", False), ("line_no", False)])
+    counts = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_lines"))
+    out = latest.join(counts, "customer_id")
+    return out.select(
+        "customer_id",
+        *KEY,
+        "first_name",
+        "last_name",
+        "email",
+        F.upper("country").alias("country"),
+        F.upper("status").alias("status"),
+        (F.upper("status") != "INACTIVE").alias("is_active"),
+        "n_lines",
+    )
+
+
+def customer_latest_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_latest_state(customer_lines(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
 
 # Comma fields with trailing empty fields removed, as Java's String.split.
@@ -341,3 +376,14 @@ WITH p AS (SELECT line, list_transform({_SPLIT}, lambda x: {_TRIM.format(x="x")}
 SELECT f[1] AS customer_id, f[2] || ' ' || f[3] AS name, f[4] AS email, upper(f[6]) <> 'INACTIVE' AS is_active
 FROM p WHERE len(f) >= 6
 """
+
+LATEST_CUSTOMER_STATE_CHECK_SQL = f"""
+WITH p AS (SELECT file_path, line_no, line, list_transform({_SPLIT}, lambda x: {_TRIM.format(x="x")}) AS f FROM customer_files),
+c AS (SELECT f[1] AS customer_id, file_path, line_no, f[2] AS first_name, f[3] AS last_name, f[4] AS email,
+             f[5] AS country, f[6] AS status FROM p WHERE NOT ({_IS_HEADER}) AND len(f) = 6),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY file_path DESC, line_no DESC) AS rn,
+             COUNT(*) OVER (PARTITION BY customer_id) AS n_lines FROM c)
+SELECT customer_id, file_path, line_no, first_name, last_name, email, upper(country) AS country, upper(status) AS status,
+       upper(status) <> 'INACTIVE' AS is_active, n_lines::BIGINT AS n_lines
+FROM r WHERE rn = 1
+"""

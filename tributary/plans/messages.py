@@ -207,6 +207,37 @@ def latest_transaction_per_account_job(spark: SparkSession, tables_dir: str) ->
     return best.select("from_account", "partition", "offset", "id", "event_time", "amount", "type")
 
 
+# --- daily net flow per account -----------------------------------------------------------
+
+
+def daily_net_flow(messages_df: DataFrame) -> DataFrame:
+    """Money in and out per account and UTC day of the payload event time.
+
+    Re-delivered copies (byte-identical topic, key, value and headers) count
+    once; a transfer counts for both accounts.  Aggregated with map-side
+    combining, so busy accounts are pre-summed in every task.
+    """
+    unique = messages_df.dropDuplicates(["topic", "key", "value", "headers"])
+    valid = valid_transactions(parse_ledger_messages(unique))
+    legs = F.array(
+        F.struct(F.col("to_account").alias("account"), F.lit(True).alias("incoming")),
+        F.struct(F.col("from_account").alias("account"), F.lit(False).alias("incoming")),
+    )
+    flows = valid.select(F.date_trunc("day", "event_time").alias("window_start"), "amount", F.inline(legs))
+    flows = flows.filter(F.col("account").isNotNull())
+    out = flows.groupBy("window_start", "account").agg(
+        F.coalesce(F.sum(F.when(F.col("incoming"), F.col("amount"))), F.lit(0.0)).alias("inflow"),
+        F.coalesce(F.sum(F.when(~F.col("incoming"), F.col("amount"))), F.lit(0.0)).alias("outflow"),
+        F.count(F.when(F.col("incoming"), 1)).alias("n_in"),
+        F.count(F.when(~F.col("incoming"), 1)).alias("n_out"),
+    )
+    return out.select("window_start", "account", "inflow", "outflow", (F.col("inflow") - F.col("outflow")).alias("net"), "n_in", "n_out")
+
+
+def ledger_daily_net_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_net_flow(messages(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
 
 _DECODED = r"""
@@ -298,3 +329,23 @@ SELECT from_account, partition, "offset", id, event_time, amount, type FROM (
   FROM parsed WHERE error IS NULL AND from_account IS NOT NULL)
 WHERE r = 1
 """
+
+DAILY_NET_FLOW_CHECK_SQL = _DECODED.replace(
+    "WITH m AS (SELECT *, decode(value) AS txt FROM ledger_messages)",
+    """WITH u AS (SELECT arg_min(topic, "offset") AS topic, arg_min(partition, "offset") AS partition,
+                      MIN("offset") AS "offset", arg_min(timestamp, "offset") AS timestamp, value, arg_min(headers, "offset") AS headers
+               FROM ledger_messages GROUP BY topic, key, value, headers),
+m AS (SELECT *, decode(value) AS txt FROM u)""",
+) + """,
+legs AS (SELECT date_trunc('day', event_time) AS window_start, to_account AS account, true AS incoming, amount
+         FROM parsed WHERE error IS NULL AND to_account IS NOT NULL
+         UNION ALL
+         SELECT date_trunc('day', event_time), from_account, false, amount
+         FROM parsed WHERE error IS NULL AND from_account IS NOT NULL)
+SELECT window_start, account,
+       COALESCE(SUM(amount) FILTER (WHERE incoming), 0) AS inflow,
+       COALESCE(SUM(amount) FILTER (WHERE NOT incoming), 0) AS outflow,
+       COALESCE(SUM(amount) FILTER (WHERE incoming), 0) - COALESCE(SUM(amount) FILTER (WHERE NOT incoming), 0) AS net,
+       COUNT(*) FILTER (WHERE incoming)::BIGINT AS n_in, COUNT(*) FILTER (WHERE NOT incoming)::BIGINT AS n_out
+FROM legs GROUP BY 1, 2
+"""
