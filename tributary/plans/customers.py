@@ -158,13 +158,14 @@ def route_customers(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("route", route_column(rules, "valid"))
 
 
-def route_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each route to its own single-file text output.
-
-    The routes are written in one pass: rows are hash-partitioned by route so
-    each route's file is produced by one task.  Valid rows are written as
-    ``customer_id,first_name last_name,email,country,status``; the others as
-    the raw line.
+def route_customers_job(spark: SparkSession, tables_dir: str, single_file: bool = True) -> DataFrame:
+    """Write each route to its own text output, in one pass.
+
+    With ``single_file`` (the default) rows are hash-partitioned by route so
+    each route's output is one file written by one task; for large inputs
+    pass ``single_file=False`` to write every route with full parallelism.
+    Valid rows are written as ``customer_id,first_name last_name,email,
+    country,status``; the others as the raw line.
     """
     routed = route_customers(customer_lines(spark, tables_dir))
     path = output_dir(spark, "route_customers")
@@ -172,12 +173,10 @@ def route_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         ",", "customer_id", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")), "email", "country", "status"
     )
     out_line = F.when(F.col("route") == "valid", valid_line).otherwise(F.col("line"))
-    (
-        routed.select("route", out_line.alias("value"))
-        .repartition("route")
-        .write.partitionBy("route")
-        .text(path)
-    )
+    out = routed.select("route", out_line.alias("value"))
+    if single_file:
+        out = out.repartition("route")
+    out.write.partitionBy("route").text(path)
     return routed.select(*KEY, "route", "line")
 
 
