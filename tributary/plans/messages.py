@@ -43,10 +43,9 @@ def parse_ledger_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Decode every message; invalid ones go with their error to a reject output."""
     parsed = parse_ledger_messages(messages(spark, tables_dir))
     path = output_dir(spark, "parse_ledger_messages")
-    parsed.write.parquet(path + "/all")
-    result = spark.read.parquet(path + "/all")
-    result.filter(F.col("error").isNotNull()).write.parquet(path + "/rejects")
-    return result
+    outcome = F.when(F.col("error").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    parsed.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    return spark.read.parquet(path).drop("outcome")
 
 
 # --- windowed counts (streaming) -------------------------------------------------------
