@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files tributary.zip -m tributary <job> <tables_dir> <output_dir> [--format parquet]
+    spark-submit --py-files tributary.zip tributary/__main__.py <job> <tables_dir> <output_dir> [--format parquet]
     python -m tributary <job> <tables_dir> <output_dir>
 
 ``job`` is a job name such as ``account_totals`` or ``user_sessions`` (see
