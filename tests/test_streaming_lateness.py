@@ -47,3 +47,21 @@ def test_top_k_per_window_ascending(spark):
     counts = df.groupBy(F.window("t", "15 seconds")["start"].alias("window_start"), "item").agg(F.count("*").alias("n"))
     top = top_k_per_window(counts, 3, ascending=True).first().top
     assert [(t["item"], t["n"]) for t in top] == [("orange", 3), ("apple", 4), ("banana", 5)]
+
+
+def test_decode_error_modes(spark):
+    from tributary.functions.messages import parse_ledger_messages
+
+    # Made-up topic messages for the test: one valid payload, one truncated.
+    good = b'{"id":"x","fromAccount":"A","toAccount":null,"amount":"12.50","timestamp":"2025-06-01 12:00:01","type":"FEE"}'
+    rows = [("t", 0, 0, T0, None, good, []), ("t", 0, 1, T0, None, b'{"id":', [])]
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary, headers array<struct<key:string,value:binary>>"
+    df = spark.createDataFrame(rows, schema)
+    routed = {r.offset: r for r in parse_ledger_messages(df).collect()}
+    assert routed[0].error is None and routed[0].amount == 12.5 and routed[0].event_time.hour == 12
+    assert routed[1].error == "not a JSON object" and routed[1].amount is None
+    assert "error" not in parse_ledger_messages(df, "null").columns
+    import pytest
+
+    with pytest.raises(Exception):
+        parse_ledger_messages(df, "fail").collect()

@@ -87,11 +87,23 @@ def decode_ledger_payload(df: DataFrame, value: str = "value") -> DataFrame:
     return out.select(*df.columns, "_d.*")
 
 
-def parse_ledger_messages(messages: DataFrame) -> DataFrame:
+def parse_ledger_messages(messages: DataFrame, on_error: str = "route") -> DataFrame:
     """One row per message: its position, message time, decoded fields,
-    ``region`` (last ``region`` header, else UNKNOWN) and ``error``."""
+    ``region`` (last ``region`` header, else UNKNOWN) and ``error``.
+
+    ``on_error``: ``route`` keeps invalid messages with their error (for a
+    reject output), ``null`` keeps them with null fields and no error
+    column, ``fail`` stops the job at the first invalid message.
+    """
+    if on_error not in ("route", "null", "fail"):
+        raise ValueError("on_error must be route, null or fail")
     decoded = decode_ledger_payload(messages)
-    return decoded.select(
+    if on_error == "fail":
+        decoded = decoded.withColumn(
+            "error",
+            F.when(F.col("error").isNotNull(), F.raise_error(F.concat(F.lit("undecodable message: "), F.col("error")))),
+        )
+    out = decoded.select(
         "topic",
         "partition",
         "offset",
@@ -105,3 +117,4 @@ def parse_ledger_messages(messages: DataFrame) -> DataFrame:
         F.coalesce(header_value("headers", "region"), F.lit("UNKNOWN")).alias("region"),
         "error",
     )
+    return out.drop("error") if on_error == "null" else out

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import whitespace_tokens
 from tributary.operators.joins import filter_by_threshold, lookup
+from tributary.streaming.best import best_so_far
 from tributary.streaming.runner import run_to_completion
 from tributary.streaming.stateful import stream_running_history, stream_running_total
 from tributary.tables import read_table, read_table_stream
@@ -54,9 +55,7 @@ def screen_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def largest_so_far(txns: DataFrame) -> DataFrame:
     """The greatest amount so far (ties to the smallest id) and the latest
     event time seen overall."""
-    best = F.min_by(F.struct("transactionId", "amount"), F.struct(-F.col("amount"), F.col("transactionId")))
-    out = txns.agg(best.alias("_b"), F.max("event_time").alias("latest_time"))
-    return out.select(F.col("_b.transactionId").alias("transactionId"), F.col("_b.amount").alias("amount"), "latest_time")
+    return best_so_far(txns, ["transactionId", "amount"], [-F.col("amount"), F.col("transactionId")], ts="event_time")
 
 
 def largest_amount_so_far_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,8 +77,7 @@ def stream_running_history_job(spark: SparkSession, tables_dir: str) -> DataFram
 def longest_word(lines: DataFrame) -> DataFrame:
     """Longest whitespace token so far (code points), ties to the smallest token."""
     tokens = lines.select(F.explode(whitespace_tokens("line")).alias("word")).withColumn("length", F.length("word"))
-    best = F.min_by(F.struct("word", "length"), F.struct(-F.col("length"), F.col("word")))
-    return tokens.agg(best.alias("_b")).select("_b.word", F.col("_b.length").cast("int").alias("length"))
+    return best_so_far(tokens, ["word", "length"], [-F.col("length"), F.col("word")])
 
 
 def longest_word_so_far_job(spark: SparkSession, tables_dir: str) -> DataFrame:

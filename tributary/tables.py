@@ -32,8 +32,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> D
 def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger=None) -> DataFrame:
     """Read one table as a file stream with its stored schema.
 
-    The table's files are picked out of ``base_dir`` by name, so a folder that
-    holds several tables can serve as the stream source.
+    A table stored as a folder (always the case on object stores) is the
+    stream source; a single local file is picked out of ``base_dir`` by name.
     """
     configure(spark)
     schema = spark.read.parquet(table_path(base_dir, name)).schema
@@ -41,7 +41,7 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_p
     path = table_path(base_dir, name)
 
 
-    if os.path.isdir(path):
+    if "://" in path or os.path.isdir(path):
         source = path
     else:
         source = base_dir
