@@ -1,4 +1,4 @@
-"""Each job compared with reference SQL run by DuckDB over the same tables."""
+"""Each job compared with SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables, duck, job, sql):
+def test_matches_duckdb_sql(spark, tables, duck, job, sql):
     assert_same_rows(job(spark, tables), duck.sql(sql))
 
 
@@ -97,5 +97,5 @@ MORE = [
 
 
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
-def test_text_jobs_match_reference_sql(spark, tables, duck, job, sql):
+def test_text_jobs_match_duckdb_sql(spark, tables, duck, job, sql):
     assert_same_rows(job(spark, tables), duck.sql(sql))

@@ -85,7 +85,7 @@ def longest_word_so_far_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_to_completion(longest_word(lines), "longest_word_so_far", output_mode="complete")
 
 
-# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+# --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 SCREENED_LINES_CHECK_SQL = """
 SELECT t.transactionId, t.accountId,

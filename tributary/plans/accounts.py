@@ -197,7 +197,7 @@ def contactable_holders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.conform(df, CONTACT)
 
 
-# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+# --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 TOTAL_PER_ACCOUNT_CHECK_SQL = """
 SELECT accountId, SUM(amount)::DOUBLE AS totalAmount FROM account_txns GROUP BY accountId

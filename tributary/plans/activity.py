@@ -103,7 +103,7 @@ def sample_events_per_type_job(spark: SparkSession, tables_dir: str, n: int = 5,
     return sample.select("userId", "eventType", "timestamp")
 
 
-# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+# --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 EVENT_TYPE_COUNTS_CHECK_SQL = "SELECT eventType, COUNT(*)::BIGINT AS n FROM user_events GROUP BY eventType"
 

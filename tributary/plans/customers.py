@@ -306,7 +306,7 @@ def customer_latest_state_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return customer_latest_state(customer_lines(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+# --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 # Comma fields with trailing empty fields removed, as Java's String.split.
 _SPLIT = r"CASE WHEN regexp_full_match(line, ',+') THEN []::VARCHAR[] ELSE string_split(regexp_replace(line, ',+$', ''), ',') END"

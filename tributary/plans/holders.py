@@ -39,6 +39,6 @@ def greet_holders_job(spark: SparkSession, tables_dir: str, service=None) -> Dat
     return enrich_from_service(df, "name", service or Greeter(), "greeting").select("id", "greeting")
 
 
-# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+# --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 GREETINGS_CHECK_SQL = "SELECT id, 'Hello ' || name AS greeting FROM holders"

@@ -213,7 +213,7 @@ def publish_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.drop("value")
 
 
-# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+# --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 _LEDGER_CHECKED = r"""
 WITH p AS (

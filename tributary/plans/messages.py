@@ -237,7 +237,7 @@ def ledger_daily_net_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return daily_net_flow(messages(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+# --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 _DECODED = r"""
 WITH m AS (SELECT *, decode(value) AS txt FROM ledger_messages),

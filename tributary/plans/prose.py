@@ -77,7 +77,7 @@ def characters_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) over the same tables, used by the tests ------------------------
+# --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 LETTER_WORD_COUNTS_CHECK_SQL = r"""
 SELECT word, COUNT(*)::BIGINT AS n FROM (SELECT unnest(regexp_extract_all(line, '\p{L}+')) AS word FROM prose_files)
