@@ -81,35 +81,41 @@ def region_counts(messages_df: DataFrame, lateness: str = DEFAULT_LATENESS) -> D
     return tumbling_agg(df, "message_time", WINDOW, ["region"])
 
 
-def _run_windowed(spark, tables_dir, job, build, keys):
+def _run_windowed(spark, tables_dir, job, build, keys, output_mode):
     stream = build(messages_stream(spark, tables_dir))
-    return run_to_completion(stream, job, output_mode="update", keys=keys)
+    return run_to_completion(stream, job, output_mode=output_mode, keys=keys)
 
 
-def ledger_counts_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Windowed jobs take ``output_mode``: ``update`` (default) emits every change
+# to a window's result, so a run over a bounded input ends with every window
+# final; ``append`` emits each window once, when the watermark passes its
+# end, which is the mode for a live topic.
+
+
+def ledger_counts_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
     return _run_windowed(
         spark, tables_dir, "ledger_counts_per_window",
-        lambda m: counts_per_window(parse_ledger_messages(m)), ["window_start"],
+        lambda m: counts_per_window(parse_ledger_messages(m)), ["window_start"], output_mode,
     )
 
 
-def ledger_type_counts_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_type_counts_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
     return _run_windowed(
         spark, tables_dir, "ledger_type_counts_per_window",
-        lambda m: counts_per_window(parse_ledger_messages(m), ["type"]), ["window_start", "type"],
+        lambda m: counts_per_window(parse_ledger_messages(m), ["type"]), ["window_start", "type"], output_mode,
     )
 
 
-def account_outflow_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def account_outflow_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
     return _run_windowed(
         spark, tables_dir, "account_outflow_per_window",
-        lambda m: outflow_per_window(parse_ledger_messages(m)), ["window_start", "from_account"],
+        lambda m: outflow_per_window(parse_ledger_messages(m)), ["window_start", "from_account"], output_mode,
     )
 
 
-def region_counts_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_counts_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
     return _run_windowed(
-        spark, tables_dir, "region_counts_per_window", region_counts, ["window_start", "region"]
+        spark, tables_dir, "region_counts_per_window", region_counts, ["window_start", "region"], output_mode
     )
 
 
