@@ -27,6 +27,7 @@ PURE_JVM = [
     salaries.sorted_salaries_job,
     documents.parse_profiles_job,
     holders.export_holders_xml_job,
+    transfers.forward_high_value_binary_job,
 ]
 
 
@@ -42,8 +43,6 @@ def test_no_python_in_plan(spark, tables, job):
 
 def test_python_where_needed(spark, tables):
     assert any(n in _plan(holders.greet_holders_job(spark, tables)) for n in PYTHON_NODES)
-    decoded = transfers.decode_transfers(spark.read.parquet(f"{tables}/transfer_records.parquet"))
-    assert "ArrowEvalPython" in _plan(decoded)
 
 
 def test_scan_is_pruned_and_filter_pushed(spark, tables):

@@ -54,12 +54,19 @@ def test_decode_error_modes(spark):
 
     # Made-up topic messages for the test: one valid payload, one truncated.
     good = b'{"id":"x","fromAccount":"A","toAccount":null,"amount":"12.50","timestamp":"2025-06-01 12:00:01","type":"FEE"}'
-    rows = [("t", 0, 0, T0, None, good, []), ("t", 0, 1, T0, None, b'{"id":', [])]
+    cut = '{"id":"é'.encode()[:-1]
+    rows = [
+        ("t", 0, 0, T0, None, good, [("region", b"east")]),
+        ("t", 0, 1, T0, None, b'{"id":', [("region", b"\xff")]),
+        ("t", 0, 2, T0, None, cut, []),
+    ]
     schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary, headers array<struct<key:string,value:binary>>"
     df = spark.createDataFrame(rows, schema)
     routed = {r.offset: r for r in parse_ledger_messages(df).collect()}
     assert routed[0].error is None and routed[0].amount == 12.5 and routed[0].event_time.hour == 12
     assert routed[1].error == "not a JSON object" and routed[1].amount is None
+    assert routed[2].error == "not a JSON object"
+    assert (routed[0].region, routed[1].region, routed[2].region) == ("east", "\ufffd", "UNKNOWN")
     assert "error" not in parse_ledger_messages(df, "null").columns
     import pytest
 

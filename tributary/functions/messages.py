@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tributary.functions.text import whole_match
+from tributary.functions.text import utf8_text, whole_match
 from tributary.operators.rows import header_value, with_column_once
 from tributary.schemas import LEDGER_PAYLOAD_FIELDS, TRANSACTION_TYPES
 
@@ -39,7 +39,7 @@ def decode_ledger_payload(df: DataFrame, value: str = "value") -> DataFrame:
     key check and every field read work on that map.  For an invalid payload
     the parsed fields are null and ``error`` names the first failed check.
     """
-    text = F.decode(F.col(value), "UTF-8")
+    text = utf8_text(F.col(value))
     fields = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
     # Evaluated once per row: filters on the decoded fields cannot be pushed
     # below these steps, so the JSON is parsed and checked once.

@@ -101,3 +101,18 @@ def whitespace_tokens(c) -> Column:
 def code_point_length(c) -> Column:
     """Length in Unicode code points (Spark's ``length``)."""
     return F.length(col_of(c))
+
+
+def utf8_text(c) -> Column:
+    """Bytes read as UTF-8 text; null when the bytes are not valid UTF-8.
+
+    Spark's ``decode`` fails the whole job on malformed input, so message
+    bytes are cast instead and checked.
+    """
+    s = col_of(c).cast("string")
+    return F.when(F.is_valid_utf8(s), s)
+
+
+def utf8_text_lenient(c) -> Column:
+    """Bytes read as UTF-8 text, malformed sequences replaced by U+FFFD."""
+    return F.make_valid_utf8(col_of(c).cast("string"))

@@ -16,6 +16,7 @@ from tributary.functions.text import (
     java_trim,
     split_drop_trailing,
     split_keep_trailing,
+    utf8_text_lenient,
     whole_match,
 )
 
@@ -186,7 +187,7 @@ def header_value(headers_col, name: str) -> Column:
     """UTF-8 text of the last header named exactly ``name``, or null."""
     matches = F.filter(col_of(headers_col), lambda h: h["key"] == name)
     last = F.try_element_at(matches, F.lit(-1))
-    return F.when(F.size(matches) > 0, F.decode(last["value"], "UTF-8"))
+    return F.when(F.size(matches) > 0, utf8_text_lenient(last["value"]))
 
 
 def with_header(df: DataFrame, name: str, default: str = "UNKNOWN", headers: str = "headers", alias: str | None = None) -> DataFrame:

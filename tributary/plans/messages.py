@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.messages import parse_ledger_messages
+from tributary.functions.text import utf8_text_lenient
 from tributary.operators.aggregates import best_row_by_key
 from tributary.operators.rows import header_value
 from tributary.operators.windows import check_time_skew, tumbling_agg
@@ -196,7 +197,7 @@ def distinct_ledger_messages(messages_df: DataFrame) -> DataFrame:
         F.col("_first.partition").alias("partition"),
         F.col("_first.offset").alias("offset"),
         F.col("_first.timestamp").alias("timestamp"),
-        F.decode("value", "UTF-8").alias("value"),
+        utf8_text_lenient(F.col("value")).alias("value"),
         "n_copies",
     )
 

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.records import decode_transfer_values, encode_transfer_values
+from tributary.functions.records import decode_transfers as decode_records
+from tributary.functions.records import encode_transfer
 from tributary.session import output_dir
 from tributary.sources.topics import write_topic
 from tributary.tables import read_table
@@ -18,11 +19,10 @@ log = logging.getLogger(__name__)
 def decode_transfers(messages: DataFrame, failures: Observation | None = None) -> DataFrame:
     """Decoded records with their position; values that fail to decode are
     dropped and counted in ``failures``."""
-    df = messages.select("partition", "offset", decode_transfer_values("value").alias("_r"))
-    df = df.withColumn("_ok", F.col("_r.amount").isNotNull() | F.col("_r.from_account").isNotNull())
+    df = decode_records(messages.select("partition", "offset", "value"))
     if failures is not None:
-        df = df.observe(failures, F.count(F.when(~F.col("_ok"), 1)).alias("undecodable"))
-    return df.filter("_ok").select("partition", "offset", "_r.from_account", "_r.to_account", "_r.amount")
+        df = df.observe(failures, F.count(F.when(F.col("_transfer").isNull(), 1)).alias("undecodable"))
+    return df.filter(F.col("_transfer").isNotNull()).select("partition", "offset", "_transfer.*")
 
 
 def forward_high_value_binary_job(spark: SparkSession, tables_dir: str, limit: float = 100.0) -> DataFrame:
@@ -39,7 +39,7 @@ def forward_high_value_binary_job(spark: SparkSession, tables_dir: str, limit: f
         "to_account",
         "amount",
         F.lit(None).cast("binary").alias("key"),
-        encode_transfer_values("from_account", "to_account", "amount").alias("value"),
+        encode_transfer(F.col("from_account"), F.col("to_account"), F.col("amount")).alias("value"),
     )
     write_topic(out, topic="transfers-high-value", path=path)
     log.info("forward_high_value_binary: %s", failures.get)
