@@ -24,10 +24,25 @@ RECOMMENDED_CONF = {
 }
 
 
+# Streaming state: RocksDB keeps large per-key state off the JVM heap, and
+# changelog checkpointing uploads only the changes of each micro-batch.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs assume (time zone UTC, AQE on)."""
+    """Apply the runtime settings the jobs assume (time zone UTC, AQE on).
+
+    Streaming queries use the RocksDB state store unless the session already
+    names another provider; a restarted query keeps the provider recorded in
+    its checkpoint.
+    """
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if spark.conf.get(STATE_STORE_CONF, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return spark
 
 
