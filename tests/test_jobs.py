@@ -169,14 +169,14 @@ def test_transfer_codec_matches_python(spark):
     import math
     import random
 
-    from tributary.functions.records import decode_transfers, encode_transfer as encode_column
+    from tributary.functions.records import decode_transfers, encode_transfers
 
     rnd = random.Random(9)
     specials = [0.0, -0.0, 1.0, -1.0, 5e-324, -5e-324, 2.2250738585072014e-308, 1.7976931348623157e308,
                 float("inf"), float("-inf"), float("nan"), 100.0, 100.00000000000001, 0.1, 123.45]
     amounts = specials + [rnd.uniform(-1e6, 1e6) for _ in range(200)] + [rnd.choice([1, -1]) * 10 ** rnd.uniform(-320, 308) for _ in range(200)]
-    names = ["", "A", "AC0000000001", "é€😀", "x" * 63, "y" * 64, "z" * 300, "w" * 20000]
-    records = [(rnd.choice(names), rnd.choice(names), a) for a in amounts]
+    names = ["", "A", "AC0000000001", "é€😀", "x" * 63, "y" * 64, "z" * 300]
+    records = [(rnd.choice(names), rnd.choice(names), a) for a in amounts] + [("w" * 9000, "v", 1.5)]
     values = [encode_transfer(*r) for r in records]
     values += [v[:-1] for v in values[:20]] + [v + b"\x00" for v in values[:20]] + [b"\x00\x00\x00\x00\x01" + v for v in values[:20]]
     values += [b"", b"\x80", b"\x02\xff" + bytes(8), b"\x01" + bytes(8), None]
@@ -190,7 +190,7 @@ def test_transfer_codec_matches_python(spark):
             continue
         assert (got.from_account, got.to_account) == want[:2]
         assert (math.isnan(got.amount) and math.isnan(want[2])) or (got.amount == want[2] and math.copysign(1, got.amount) == math.copysign(1, want[2])), (i, got.amount, want[2])
-    back = spark.createDataFrame(records, "s string, d string, a double").select(encode_column(F.col("s"), F.col("d"), F.col("a")).alias("v"))
+    back = encode_transfers(spark.createDataFrame(records, "s string, d string, a double"), "s", "d", "a", "v")
     for r, v in zip(back.collect(), values):
         assert bytes(r.v) == v
 

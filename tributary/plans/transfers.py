@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.records import decode_transfers as decode_records
-from tributary.functions.records import encode_transfer
+from tributary.functions.records import encode_transfers
 from tributary.session import output_dir
 from tributary.sources.topics import write_topic
 from tributary.tables import read_table
@@ -32,15 +32,7 @@ def forward_high_value_binary_job(spark: SparkSession, tables_dir: str, limit: f
     decoded = decode_transfers(read_table(spark, tables_dir, "transfer_records"), failures)
     high = decoded.filter(F.col("amount") > limit)
     path = output_dir(spark, "forward_high_value_binary")
-    out = high.select(
-        "partition",
-        "offset",
-        "from_account",
-        "to_account",
-        "amount",
-        F.lit(None).cast("binary").alias("key"),
-        encode_transfer(F.col("from_account"), F.col("to_account"), F.col("amount")).alias("value"),
-    )
+    out = encode_transfers(high, "from_account", "to_account", "amount").withColumn("key", F.lit(None).cast("binary"))
     write_topic(out, topic="transfers-high-value", path=path)
     log.info("forward_high_value_binary: %s", failures.get)
     return spark.read.parquet(path).select("partition", "offset", "from_account", "to_account", "amount")
