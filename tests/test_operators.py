@@ -139,6 +139,7 @@ def test_with_scalar_requires_one_row(spark):
 
 
 def test_lookup_defaults_and_threshold_equal_passes(spark):
+    # Made-up accounts and holder names for the test.
     txns = spark.createDataFrame([("A1", 40.0, "USD"), ("A2", 70.0, "USD"), ("A3", 80.0, "EUR"), ("A4", 50.0, "USD"), ("A5", 1.0, "CHF")], "acct string, amount double, currency string")
     limits = spark.createDataFrame([("USD", 50.0), ("EUR", 60.0)], "currency string, min_amount double")
     names = spark.createDataFrame([("A2", "Bob"), ("A3", "Carol")], "id string, name string")
@@ -350,3 +351,8 @@ def test_null_keys_are_kept_by_ordinals_and_sessions(spark):
     assert got == [("", 1), ("", 2), ("k", 1)]
     sess = sorted((r.k or "", r.n) for r in windows.sessions(df, ["k"], "t", 30).collect())
     assert sess == [("", 2), ("k", 1)]
+
+
+def test_lengths_count_code_points(spark):
+    df = spark.createDataFrame([("😀a",), ("é",)], "s string")
+    assert [r[0] for r in df.select(F.length("s")).collect()] == [2, 1]

@@ -72,3 +72,26 @@ def test_decode_error_modes(spark):
 
     with pytest.raises(Exception):
         parse_ledger_messages(df, "fail").collect()
+
+
+def test_payload_rules(spark):
+    from tributary.functions.messages import parse_ledger_messages
+
+    # Made-up payloads for the test, one per rule.
+    bodies = {
+        0: '{"id":"a","fromAccount":"A","toAccount":"","amount":"10","timestamp":"2025-06-01 12:30:00","type":"WITHDRAWAL"}',
+        1: '{"id":"b","fromAccount":"A","amount":5,"timestamp":"2025-06-01 00:00:00","type":"FEE","memo":"x"}',
+        2: '{"id":"c","fromAccount":"A","amount":5,"timestamp":"2025-06-01T00:00:00Z","type":"FEE"}',
+        3: '{"id":"d","fromAccount":"A","amount":5,"timestamp":"2025-06-01 00:00:00","type":"fee"}',
+        4: '{"id":"e","fromAccount":"A","amount":"1e3","timestamp":"2025-06-01 00:00:00","type":"FEE"}',
+        5: '{"id":"f","toAccount":"B","amount":1e3,"timestamp":"2025-06-01 00:00:00","type":"DEPOSIT"}',
+    }
+    rows = [("t", 0, k, T0, None, v.encode(), []) for k, v in bodies.items()]
+    schema = "topic string, partition int, offset long, timestamp timestamp, key binary, value binary, headers array<struct<key:string,value:binary>>"
+    out = {r.offset: r for r in parse_ledger_messages(spark.createDataFrame(rows, schema)).collect()}
+    assert out[0].error is None and out[0].amount == 10.0 and out[0].to_account == "" and out[0].event_time.hour == 12
+    assert out[1].error == "unknown field"
+    assert out[2].error == "bad timestamp"
+    assert out[3].error == "bad type"
+    assert out[4].error == "bad amount"
+    assert out[5].error is None and out[5].amount == 1000.0 and out[5].from_account is None
