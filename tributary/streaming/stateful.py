@@ -41,10 +41,17 @@ def _prepare(df: DataFrame, ts: str, window_ms: int, lateness: str) -> DataFrame
 
 def _open_rows(rows: Iterator[pd.DataFrame], state: GroupState, window_ms: int, ts: str, item: str) -> pd.DataFrame:
     """This batch's rows of the key whose windows are still open, in order."""
-    pdf = pd.concat(list(rows), ignore_index=True)
-    watermark = state.getCurrentWatermarkMs()
-    pdf = pdf[pdf["_start_ms"] + window_ms > watermark]
-    return pdf.sort_values(["_start_ms", ts, item], kind="stable", ignore_index=True)
+    chunks = list(rows)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    starts = pdf["_start_ms"].to_numpy(dtype=np.int64)
+    keep = starts + window_ms > state.getCurrentWatermarkMs()
+    if not keep.all():
+        pdf = pdf[keep]
+        starts = starts[keep]
+    if len(pdf) > 1:
+        order = np.lexsort((pdf[item].to_numpy(dtype=object), pdf[ts].to_numpy(), starts))
+        pdf = pdf.iloc[order]
+    return pdf.reset_index(drop=True)
 
 
 def stream_running_total(
@@ -83,12 +90,17 @@ def stream_running_total(
         saved = dict(zip(*state.get)) if state.exists else {}
         saved = {s: t for s, t in saved.items() if s + window_ms > watermark}
         if not pdf.empty:
-            amounts = pdf[value].astype("float64")
-            running = amounts.groupby(pdf["_start_ms"]).cumsum()
-            base = pdf["_start_ms"].map(lambda s: saved.get(s, 0.0)).astype("float64")
-            totals = running + base
-            last = totals.groupby(pdf["_start_ms"]).last()
-            saved.update({int(s): float(t) for s, t in last.items()})
+            amounts = pdf[value].to_numpy(dtype=np.float64)
+            starts = pdf["_start_ms"].to_numpy(dtype=np.int64)
+            # Segments of equal window start; a running sum restarts in each.
+            first = np.flatnonzero(np.r_[True, starts[1:] != starts[:-1]])
+            lengths = np.diff(np.r_[first, len(starts)])
+            base = np.array([saved.get(int(starts[i]), 0.0) for i in first])
+            cumulative = np.cumsum(amounts)
+            before = np.r_[0.0, cumulative[:-1]][first]
+            totals = cumulative - np.repeat(before, lengths) + np.repeat(base, lengths)
+            for i, n in zip(first, lengths):
+                saved[int(starts[i])] = float(totals[i + n - 1])
             yield pd.DataFrame(
                 {
                     key: group_key[0],
