@@ -93,6 +93,7 @@ MORE = [
     (documents.validate_transfer_requests_job, documents.TRANSFER_VIOLATIONS_CHECK_SQL),
     (customers.customer_latest_state_job, customers.LATEST_CUSTOMER_STATE_CHECK_SQL),
     (messages.ledger_daily_net_flow_job, messages.DAILY_NET_FLOW_CHECK_SQL),
+    (messages.message_lateness_profile_job, messages.LATENESS_PROFILE_CHECK_SQL),
 ]
 
 

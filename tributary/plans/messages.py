@@ -10,7 +10,7 @@ restarts.  Windows are 15 seconds on the message time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.messages import parse_ledger_messages
@@ -244,6 +244,43 @@ def ledger_daily_net_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return daily_net_flow(messages(spark, tables_dir))
 
 
+# --- lateness profile ---------------------------------------------------------------------
+
+# Lateness buckets (message time minus payload event time), for choosing a
+# watermark delay: upper bounds in milliseconds, in order.
+LATENESS_BUCKETS = [
+    ("early", 0),
+    ("0-2s", 2_000),
+    ("2-60s", 60_000),
+    ("1-60min", 3_600_000),
+    ("1-6h", 21_600_000),
+]
+LATENESS_LAST_BUCKET = ">=6h"
+
+
+def lateness_profile(parsed: DataFrame) -> DataFrame:
+    """Valid messages per lateness bucket, with their share and the largest
+    lag seen.  Aggregated with map-side combining; the share is computed over
+    the handful of bucket rows."""
+    lag = F.unix_millis("message_time") - F.unix_millis("event_time")
+    bucket = None
+    for name, upper in LATENESS_BUCKETS:
+        bucket = F.when(lag < upper, F.lit(name)) if bucket is None else bucket.when(lag < upper, F.lit(name))
+    bucket = bucket.otherwise(F.lit(LATENESS_LAST_BUCKET))
+    counts = (
+        valid_transactions(parsed)
+        .select(bucket.alias("bucket"), (lag / 1000.0).alias("lag_seconds"))
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("lag_seconds").alias("max_lag_seconds"))
+    )
+    total = F.sum("n").over(Window.partitionBy(F.lit(0)))
+    return counts.select("bucket", "n", (F.col("n") / total).alias("share"), "max_lag_seconds")
+
+
+def message_lateness_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lateness_profile(parse_ledger_messages(messages(spark, tables_dir)))
+
+
 # --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 _DECODED = r"""
@@ -355,3 +392,12 @@ SELECT window_start, account,
        COUNT(*) FILTER (WHERE incoming)::BIGINT AS n_in, COUNT(*) FILTER (WHERE NOT incoming)::BIGINT AS n_out
 FROM legs GROUP BY 1, 2
 """
+
+LATENESS_PROFILE_CHECK_SQL = _DECODED + """,
+l AS (SELECT epoch_ms(message_time) - epoch_ms(event_time) AS lag FROM parsed WHERE error IS NULL),
+b AS (SELECT CASE WHEN lag < 0 THEN 'early' WHEN lag < 2000 THEN '0-2s' WHEN lag < 60000 THEN '2-60s'
+                  WHEN lag < 3600000 THEN '1-60min' WHEN lag < 21600000 THEN '1-6h' ELSE '>=6h' END AS bucket, lag
+      FROM l)
+SELECT bucket, COUNT(*)::BIGINT AS n, COUNT(*) / SUM(COUNT(*)) OVER () AS share, MAX(lag) / 1000.0 AS max_lag_seconds
+FROM b GROUP BY bucket
+"""
