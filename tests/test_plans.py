@@ -53,6 +53,9 @@ def test_scan_is_pruned_and_filter_pushed(spark, tables):
     assert re.search(r"ReadSchema: struct<amount:double>", plan)
 
 
-def test_per_key_top_uses_group_limit(spark, tables):
-    assert "WindowGroupLimit" in _plan(accounts.top_k_per_account_job(spark, tables))
-    assert "WindowGroupLimit" in _plan(messages.latest_transaction_per_account_job(spark, tables))
+def test_per_key_top_limits_before_the_shuffle(spark, tables):
+    for job in (accounts.top_k_per_account_job, messages.latest_transaction_per_account_job):
+        df = job(spark, tables)
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+        assert re.search(r"WindowGroupLimit .*Partial", plan) and re.search(r"WindowGroupLimit .*Final", plan)

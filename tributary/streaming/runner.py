@@ -49,10 +49,11 @@ def read_result(spark: SparkSession, path: str, output_mode: str = "append", key
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             raise RuntimeError(f"the streaming query wrote no batch to {path}") from exc
         raise
-    if output_mode == "complete":
+    if output_mode == "complete" or not keys:
+        # The whole result is in the last batch.
         last = df.agg(F.max("batch_id")).first()[0]
         return df.filter(F.col("batch_id") == last).drop("batch_id")
-    w = Window.partitionBy(*(keys or [])).orderBy(F.col("batch_id").desc())
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
 
 
