@@ -356,3 +356,21 @@ def test_null_keys_are_kept_by_ordinals_and_sessions(spark):
 def test_lengths_count_code_points(spark):
     df = spark.createDataFrame([("😀a",), ("é",)], "s string")
     assert [r[0] for r in df.select(F.length("s")).collect()] == [2, 1]
+
+
+def test_split_survives_long_separator_runs(spark):
+    import time
+
+    line = "-" * 5000 + "a" + "," * 5000 + "b" + "-" * 3000
+    df = spark.createDataFrame([(line,)], "s string")
+    t0 = time.time()
+    out = df.select(nonword_split("s").alias("w"), split_drop_trailing("s").alias("c")).first()
+    assert out.w == ["", "a", "b"]
+    assert len(out.c) == 5001 and out.c[-1] == "b" + "-" * 3000
+    assert time.time() - t0 < 30
+
+
+def test_running_history_last_n(spark):
+    df = spark.createDataFrame([("A", ts(i), f"t{i}") for i in range(5)], "a string, t timestamp, id string")
+    got = [tuple(r.history) for r in ranking.running_history(df, ["a"], "id", "t", ["id"], last_n=2).orderBy("t").collect()]
+    assert got == [("t0",), ("t0", "t1"), ("t1", "t2"), ("t2", "t3"), ("t3", "t4")]

@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters Java's String.trim removes: U+0000 through U+0020.
-_JAVA_TRIM = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+_JAVA_TRIM_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def col_of(c) -> Column:
@@ -27,7 +27,7 @@ def col_of(c) -> Column:
 
 def java_trim(c) -> Column:
     """Strip characters up to U+0020 from both ends (Java ``String.trim``)."""
-    return F.regexp_replace(col_of(c), _JAVA_TRIM, "")
+    return F.trim(col_of(c), F.lit(_JAVA_TRIM_CHARS))
 
 
 def split_keep_trailing(c, sep: str = ",") -> Column:
@@ -35,19 +35,27 @@ def split_keep_trailing(c, sep: str = ",") -> Column:
     return F.split(col_of(c), re.escape(sep), -1)
 
 
+def java_split(c, pattern: str) -> Column:
+    """Split at every match of the regex ``pattern`` with Java's rules.
+
+    Trailing empty strings are removed; an input made only of separators
+    gives no field; an empty input gives one empty field; a separator at the
+    start gives a leading empty field.
+    """
+    s = col_of(c)
+    # Possessive repetition: a long separator run cannot make the regex backtrack.
+    stripped = F.regexp_replace(s, f"(?:{pattern})++\\z", "")
+    only_separators = s.rlike(f"\\A(?:{pattern})++\\z")
+    return F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(stripped, pattern, -1))
+
+
 def split_drop_trailing(c, sep: str = ",") -> Column:
     """Split at every literal ``sep`` and drop trailing empty fields.
 
     Matches Java's ``String.split(sep)``: ``"a,b,,"`` gives ``[a, b]``,
     ``",,"`` gives ``[]`` and ``""`` gives ``[""]``.
     """
-    s = col_of(c)
-    esc = re.escape(sep)
-    stripped = F.regexp_replace(s, f"(?:{esc})+\\z", "")
-    only_separators = s.rlike(f"\\A(?:{esc})+\\z")
-    return F.when(only_separators, F.array().cast("array<string>")).otherwise(
-        F.split(stripped, esc, -1)
-    )
+    return java_split(c, re.escape(sep))
 
 
 def whole_match(c, pattern: str) -> Column:
@@ -81,12 +89,7 @@ def nonword_split(c) -> Column:
     tokens are dropped, an empty line gives one empty token and a line of
     separators only gives none.
     """
-    s = col_of(c)
-    stripped = F.regexp_replace(s, r"[^A-Za-z0-9_]+\z", "")
-    only_separators = s.rlike(r"\A[^A-Za-z0-9_]+\z")
-    return F.when(only_separators, F.array().cast("array<string>")).otherwise(
-        F.split(stripped, r"[^A-Za-z0-9_]+", -1)
-    )
+    return java_split(c, r"[^A-Za-z0-9_]+")
 
 
 # ASCII white space as Java's \s: space, tab, LF, VT, FF, CR.

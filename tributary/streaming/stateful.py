@@ -130,10 +130,12 @@ def stream_running_history(
     ts: str,
     window_ms: int = MINUTE_MS,
     lateness: str = "2 minutes",
+    last_n: int | None = None,
 ) -> DataFrame:
     """Emit, for every row, the key's items so far in its window, itself last.
 
-    Output: key, window_start, item, history.
+    Output: key, window_start, item, history.  ``last_n`` keeps only the
+    latest ``n`` items in state and output.
     """
     out_schema = StructType(
         [
@@ -160,6 +162,8 @@ def stream_running_history(
             for start, value in zip(pdf["_start_ms"].to_numpy(dtype=np.int64), pdf[item]):
                 items = saved.setdefault(int(start), [])
                 items.append(value)
+                if last_n is not None and len(items) > last_n:
+                    del items[: len(items) - last_n]
                 histories.append(list(items))
             yield pd.DataFrame(
                 {key: group_key[0], "window_start": pdf["window_start"], item: pdf[item], "history": histories}
