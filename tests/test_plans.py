@@ -59,3 +59,11 @@ def test_per_key_top_limits_before_the_shuffle(spark, tables):
         df.write.format("noop").mode("overwrite").save()
         plan = _plan(df)
         assert re.search(r"WindowGroupLimit .*Partial", plan) and re.search(r"WindowGroupLimit .*Final", plan)
+
+
+def test_no_cross_products(spark, tables):
+    for job in (activity.approx_distinct_users_job, accounts.amounts_with_rate_job, accounts.cogroup_holders_txns_job):
+        df = job(spark, tables)
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan

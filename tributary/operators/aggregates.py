@@ -127,8 +127,9 @@ def distinct_sketch(df: DataFrame, col: str, keys: list[str] | None = None, k: i
         smallest = hashed.orderBy("_h").limit(k)
         sketch = smallest.agg(F.count(F.lit(1)).alias("_c"), F.max("_h").alias("_hk"))
         exact = hashed.agg(F.count(F.lit(1)).alias("exact"))
-        # Both sides are exactly one row.
-        joined = sketch.withColumn("_one", F.lit(1)).join(exact.withColumn("_one", F.lit(1)), "_one")
+        # Two one-row results side by side, without a join.
+        both = sketch.unionByName(exact, allowMissingColumns=True)
+        joined = both.agg(F.max("_c").alias("_c"), F.max("_hk").alias("_hk"), F.max("exact").alias("exact"))
     scaled = (F.col("_hk").cast("double") + F.lit(2.0**63)) / F.lit(_TWO_64)
     approx = F.when(F.col("_c") < k, F.col("_c").cast("double")).otherwise(F.lit(float(k - 1)) / scaled)
     return joined.select(*keys, approx.alias("approx"), F.col("exact"))
