@@ -46,7 +46,7 @@ def main(argv=None) -> None:
         parser.error("give a known job, a tables folder and an output folder")
     spark = SparkSession.builder.appName(f"tributary-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
-    result.write.mode("overwrite").format(args.format).save(args.output_dir)
+    result.write.format(args.format).save(args.output_dir)
 
 
 if __name__ == "__main__":

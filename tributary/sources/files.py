@@ -68,7 +68,7 @@ def read_records(spark: SparkSession, path, schema: StructType, fmt: str = AVRO)
     return conform(df, schema)
 
 
-def write_lines(df: DataFrame, path: str, col: str = "line", shards: int | None = None, header: str | None = None, suffix: str = "", mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, path: str, col: str = "line", shards: int | None = None, header: str | None = None, suffix: str = "", mode: str = "errorifexists") -> None:
     """Write one text line per row.  An optional header is written as the
     first line of every shard; ``suffix`` becomes the file extension."""
     out = df.select(F.col(col).alias("value"))
@@ -92,18 +92,18 @@ def write_lines(df: DataFrame, path: str, col: str = "line", shards: int | None
     writer.text(path)
 
 
-def write_csv(df: DataFrame, path: str, shards: int | None = None, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, shards: int | None = None, mode: str = "errorifexists") -> None:
     """Write a CSV folder with a header line."""
     out = df.coalesce(1) if shards == 1 else (df.repartition(shards) if shards else df)
     out.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, schema: StructType | None = None, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, schema: StructType | None = None, mode: str = "errorifexists") -> None:
     """Write Parquet, converting rows to ``schema`` first when given."""
     (conform(df, schema) if schema is not None else df).write.mode(mode).parquet(path)
 
 
-def write_records(df: DataFrame, path: str, schema: StructType, fmt: str = AVRO, mode: str = "overwrite") -> None:
+def write_records(df: DataFrame, path: str, schema: StructType, fmt: str = AVRO, mode: str = "errorifexists") -> None:
     """Write record files (Avro by default) with a declared schema."""
     out = conform(df, schema)
     writer = out.write.mode(mode).format(fmt)

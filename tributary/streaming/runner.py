@@ -1,18 +1,23 @@
 """Running streaming queries to completion and reading their results.
 
-Sinks are exactly-once on restart:
+Sinks are exactly-once on restart and never delete anything:
 
 * append mode writes Spark's file sink (its log records committed batches);
-* update and complete modes use ``foreachBatch`` and write each micro-batch
-  to its own ``batch_id=N`` folder with overwrite, so a batch replayed after
-  a failure replaces its own output.  The current result is the last update
-  per key (update mode) or the last batch (complete mode).
+* update and complete modes use ``foreachBatch``: each micro-batch is
+  appended under ``batch_id=N`` with the id of the run that wrote it (ids
+  increase with time).  A batch replayed after a restart is written again by
+  the newer run, and readers keep only the newest run of each batch.  The
+  current result is the last update per key (update mode) or the last batch
+  (complete mode).
 
 Checkpoints and outputs live in the shared folder (``tributary.session``).
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +36,11 @@ def start(
     if output_mode == "append":
         writer = stream.writeStream.format("parquet").option("path", path)
     else:
+        run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+            tagged = batch.withColumn("_run", F.lit(run_id))
+            tagged.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
         writer = stream.writeStream.foreachBatch(write_batch)
     return writer.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -49,6 +56,9 @@ def read_result(spark: SparkSession, path: str, output_mode: str = "append", key
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             raise RuntimeError(f"the streaming query wrote no batch to {path}") from exc
         raise
+    # Keep the newest run of each batch (a replayed batch supersedes the old copy).
+    newest = df.groupBy("batch_id").agg(F.max("_run").alias("_newest"))
+    df = df.join(newest, "batch_id").filter(F.col("_run") == F.col("_newest")).drop("_run", "_newest")
     if output_mode == "complete" or not keys:
         # The whole result is in the last batch.
         last = df.agg(F.max("batch_id")).first()[0]
