@@ -59,3 +59,15 @@ def test_tap_counts_without_changing_rows(spark):
     tapped, obs = tap(df, "seen")
     assert tapped.count() == 7
     assert obs.get["rows"] == 7
+
+
+def test_folder_sender_paths():
+    import pytest
+
+    from tributary.sources.services import local_folder
+
+    assert local_folder("file:/tmp/x") == "/tmp/x"
+    assert local_folder("file:///tmp/x") == "/tmp/x"
+    assert local_folder("/tmp/x") == "/tmp/x"
+    with pytest.raises(ValueError):
+        local_folder("hdfs://nn/x")

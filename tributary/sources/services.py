@@ -72,16 +72,26 @@ def enrich_from_service(df: DataFrame, col: str, client_factory: Callable[[], Ca
     return df.mapInPandas(call, schema)
 
 
+def local_folder(uri: str) -> str:
+    """A local or mounted folder for ``uri`` (plain path or ``file:`` URI)."""
+    if uri.startswith("file:"):
+        rest = uri[len("file:"):]
+        return "/" + rest.lstrip("/")
+    if "://" in uri:
+        raise ValueError(f"{uri} is not a local or mounted folder")
+    return uri
+
+
 class FolderSender:
     """An in-process service that stores each request as one line of a file.
 
-    Every worker appends to its own file in ``folder`` (a shared location),
-    which makes posted requests visible for checking.
+    Every worker appends to its own file in ``folder``, which must be a local
+    or mounted shared folder; posted requests stay visible for checking.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
-        self.cache_key = ("folder", folder)
+        self.folder = local_folder(folder)
+        self.cache_key = ("folder", self.folder)
 
     def __call__(self):
         os.makedirs(self.folder, exist_ok=True)
