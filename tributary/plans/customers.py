@@ -257,7 +257,10 @@ def clean_customers_job(spark: SparkSession, tables_dir: str, sender=None) -> Da
     customer service and write them as CSV with a header.
 
     The posting step runs once: its output is staged as Parquet, and both
-    the CSV and the returned rows come from that stage.
+    the CSV and the returned rows come from that stage.  ``sender`` is a
+    factory of the service client (one client per worker); without one, the
+    requests are stored as JSON lines next to the outputs, which needs a
+    local or mounted output folder.
     """
     kept = clean_customers(customer_lines(spark, tables_dir))
     path = output_dir(spark, "clean_customers")
