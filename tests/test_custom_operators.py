@@ -71,3 +71,24 @@ def test_folder_sender_paths():
     assert local_folder("/tmp/x") == "/tmp/x"
     with pytest.raises(ValueError):
         local_folder("hdfs://nn/x")
+
+
+def test_read_numbered_lines_across_splits(spark):
+    import os
+    import tempfile
+
+    from tributary.sources.files import read_numbered_lines
+
+    folder = tempfile.mkdtemp(prefix="lines-")
+    want = []
+    for f, n in (("a.txt", 5), ("b.txt", 40000), ("c.txt", 0), ("d.txt", 3)):
+        lines = [f"{f} line {i} " + "x" * (i % 37) for i in range(1, n + 1)]
+        with open(os.path.join(folder, f), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + ("\n" if lines else ""))
+        want += [(f, i, line) for i, line in enumerate(lines, 1)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_numbered_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in got) == sorted(want)

@@ -7,7 +7,7 @@ the output through one task and is only for small outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -129,3 +129,29 @@ def sequence_source(spark: SparkSession, start: int, end: int, rows_per_second:
         return spark.range(start, end).withColumnRenamed("id", "value")
     stream = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
     return stream.select((F.col("value") + start).alias("value"), "timestamp").filter(F.col("value") < end)
+
+
+def read_numbered_lines(spark: SparkSession, path) -> DataFrame:
+    """Lines of text files as ``file_path, line_no, line`` (1-based per file).
+
+    Spark reads each file in byte-range splits, and every line belongs to
+    exactly one split, in file order.  A line's position inside its scan
+    partition comes from ``monotonically_increasing_id`` (stable for a file
+    scan); a table with one row per split (first id, line count) gives each
+    split's starting line number by a prefix sum in (file, split start)
+    order.  No file is ever held in one row or one task beyond its splits.
+    """
+    scan = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    blocks = scan.groupBy("file_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(
+        Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    blocks = blocks.withColumn("_start", F.coalesce(before, F.lit(0)) + 1).drop("_n")
+    numbered = scan.join(blocks, ["file_path", "_block"])
+    line_no = (F.col("_start") + F.col("_id") - F.col("_first")).cast("long")
+    return numbered.select("file_path", line_no.alias("line_no"), "line")
