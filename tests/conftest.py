@@ -56,7 +56,8 @@ def duck_views(tables):
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC session zone: the SQL must not depend on it.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for f in sorted(os.listdir(tables)):
         if f.endswith(".parquet"):
             name = f[: -len(".parquet")]

@@ -115,37 +115,37 @@ FROM user_events GROUP BY 1
 """
 
 LATEST_EVENT_CHECK_SQL = """
-SELECT userId, eventType, to_timestamp(timestamp)::TIMESTAMP AS event_time FROM user_events
+SELECT userId, eventType, timezone('UTC', to_timestamp(timestamp)) AS event_time FROM user_events
 ORDER BY timestamp DESC, userId DESC, eventType DESC LIMIT 1
 """
 
 LATEST_EVENT_PER_USER_CHECK_SQL = """
-SELECT userId, arg_max(eventType, (timestamp, eventType)) AS eventType, to_timestamp(MAX(timestamp))::TIMESTAMP AS event_time
+SELECT userId, arg_max(eventType, (timestamp, eventType)) AS eventType, timezone('UTC', to_timestamp(MAX(timestamp))) AS event_time
 FROM user_events GROUP BY userId
 """
 
 EVENTS_WITH_HOUR_CHECK_SQL = """
-SELECT userId, eventType, to_timestamp(timestamp)::TIMESTAMP AS event_time,
-       date_trunc('hour', to_timestamp(timestamp)::TIMESTAMP) AS window_start,
-       date_trunc('hour', to_timestamp(timestamp)::TIMESTAMP) + INTERVAL 1 HOUR AS window_end
+SELECT userId, eventType, timezone('UTC', to_timestamp(timestamp)) AS event_time,
+       date_trunc('hour', timezone('UTC', to_timestamp(timestamp))) AS window_start,
+       date_trunc('hour', timezone('UTC', to_timestamp(timestamp))) + INTERVAL 1 HOUR AS window_end
 FROM user_events
 """
 
 HOURLY_COUNTS_CHECK_SQL = """
-SELECT date_trunc('hour', to_timestamp(timestamp)::TIMESTAMP) AS window_start,
-       date_trunc('hour', to_timestamp(timestamp)::TIMESTAMP) + INTERVAL 1 HOUR AS window_end, COUNT(*)::BIGINT AS n
+SELECT date_trunc('hour', timezone('UTC', to_timestamp(timestamp))) AS window_start,
+       date_trunc('hour', timezone('UTC', to_timestamp(timestamp))) + INTERVAL 1 HOUR AS window_end, COUNT(*)::BIGINT AS n
 FROM user_events GROUP BY 1, 2
 """
 
 HOURLY_TYPE_COUNTS_CHECK_SQL = """
-SELECT date_trunc('hour', to_timestamp(timestamp)::TIMESTAMP) AS window_start,
-       date_trunc('hour', to_timestamp(timestamp)::TIMESTAMP) + INTERVAL 1 HOUR AS window_end,
+SELECT date_trunc('hour', timezone('UTC', to_timestamp(timestamp))) AS window_start,
+       date_trunc('hour', timezone('UTC', to_timestamp(timestamp))) + INTERVAL 1 HOUR AS window_end,
        eventType, COUNT(*)::BIGINT AS n
 FROM user_events GROUP BY 1, 2, 3
 """
 
 THREE_HOUR_SLIDING_COUNTS_CHECK_SQL = """
-WITH h AS (SELECT date_trunc('hour', to_timestamp(timestamp)::TIMESTAMP) AS hr FROM user_events),
+WITH h AS (SELECT date_trunc('hour', timezone('UTC', to_timestamp(timestamp))) AS hr FROM user_events),
 w AS (SELECT hr - INTERVAL (k) HOUR AS window_start FROM h, range(0, 3) AS r(k))
 SELECT window_start, window_start + INTERVAL 3 HOUR AS window_end, COUNT(*)::BIGINT AS n FROM w GROUP BY 1
 """
@@ -158,13 +158,13 @@ WITH ordered AS (
 numbered AS (
   SELECT userId, timestamp, SUM(starts) OVER (PARTITION BY userId ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS s
   FROM ordered)
-SELECT userId, to_timestamp(MIN(timestamp))::TIMESTAMP AS session_start,
-       to_timestamp(MAX(timestamp) + 1800)::TIMESTAMP AS session_end, COUNT(*)::BIGINT AS n
+SELECT userId, timezone('UTC', to_timestamp(MIN(timestamp))) AS session_start,
+       timezone('UTC', to_timestamp(MAX(timestamp) + 1800)) AS session_end, COUNT(*)::BIGINT AS n
 FROM numbered GROUP BY userId, s
 """
 
 FEWEST_TYPES_PER_HOUR_CHECK_SQL = """
-WITH c AS (SELECT date_trunc('hour', to_timestamp(timestamp)::TIMESTAMP) AS window_start, eventType, COUNT(*)::BIGINT AS n
+WITH c AS (SELECT date_trunc('hour', timezone('UTC', to_timestamp(timestamp))) AS window_start, eventType, COUNT(*)::BIGINT AS n
            FROM user_events GROUP BY 1, 2),
 r AS (SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY n, eventType)::INTEGER AS rank, eventType, n FROM c)
 SELECT * FROM r WHERE rank <= 3

@@ -299,7 +299,7 @@ d AS (
     CASE WHEN amount_kind IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT') THEN amount_text::DOUBLE
          WHEN amount_kind = 'VARCHAR' AND regexp_full_match(amount_text, '-?\d+(\.\d+)?') THEN amount_text::DOUBLE END AS amt,
     CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
-         THEN timezone('UTC', try_strptime(ts_text, '%Y-%m-%d %H:%M:%S')) END AS evt
+         THEN try_strptime(ts_text, '%Y-%m-%d %H:%M:%S') END AS evt
   FROM k),
 e AS (
   SELECT *,
@@ -310,7 +310,7 @@ e AS (
          WHEN evt IS NULL THEN 'bad timestamp' END AS error
   FROM d),
 parsed AS (
-  SELECT topic, partition, "offset", timestamp AS message_time,
+  SELECT topic, partition, "offset", timezone('UTC', timestamp) AS message_time,
     CASE WHEN error IS NULL THEN json_extract_string(jt, '$.id') END AS id,
     CASE WHEN error IS NULL THEN json_extract_string(jt, '$.fromAccount') END AS from_account,
     CASE WHEN error IS NULL THEN json_extract_string(jt, '$.toAccount') END AS to_account,
@@ -324,7 +324,7 @@ parsed AS (
 
 PARSED_MESSAGES_CHECK_SQL = _DECODED + "SELECT * FROM parsed"
 
-_WINDOW_15S = "to_timestamp(floor(epoch(message_time) / 15) * 15)"
+_WINDOW_15S = "timezone('UTC', to_timestamp(floor(epoch(message_time) / 15) * 15))"
 
 COUNTS_PER_15S_CHECK_SQL = _DECODED + f"""
 SELECT {_WINDOW_15S} AS window_start, {_WINDOW_15S} + INTERVAL 15 SECOND AS window_end, COUNT(*)::BIGINT AS n
@@ -361,7 +361,7 @@ FROM parsed WHERE error IS NULL
 
 FIRST_DELIVERIES_CHECK_SQL = """
 SELECT topic, arg_min(partition, (partition, "offset")) AS partition, arg_min("offset", (partition, "offset")) AS "offset",
-       arg_min(timestamp, (partition, "offset")) AS timestamp, decode(value) AS value, COUNT(*)::BIGINT AS n_copies
+       timezone('UTC', arg_min(timestamp, (partition, "offset"))) AS timestamp, decode(value) AS value, COUNT(*)::BIGINT AS n_copies
 FROM ledger_messages GROUP BY topic, key, value, headers
 """
 
