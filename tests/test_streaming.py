@@ -105,3 +105,28 @@ def test_longest_word_stream_equals_batch(spark, sf):
     lines = spark.read.parquet(os.path.join(sf, "prose_files.parquet"))
     want = account_streams.longest_word(lines).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
+
+
+def test_hourly_counts_stream_counts_late_rows(spark, sf):
+    from tributary.operators.windows import tumbling_count
+    from tributary.plans import activity
+
+    events = spark.read.parquet(os.path.join(sf, "user_events.parquet"))
+    # Arrival order is table order; split it into three files fed one by one.
+    ordered = events.withColumn("_pos", F.monotonically_increasing_id())
+    folder = _staged(spark, ordered, "_pos", 3)
+    work = tempfile.mkdtemp(prefix="stream-run-")
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+
+    def build():
+        s = _stream_of(spark, folder, ordered.schema).withColumn("event_time", F.timestamp_seconds("timestamp"))
+        return tumbling_count(s.withWatermark("event_time", "3 hours"), "event_time", "1 hour")
+
+    for stage in (1, 2, 3):
+        _feed(folder, stage)
+        q = start(build(), out, ckpt, "update")
+        q.awaitTermination()
+        assert q.exception() is None
+    got = read_result(spark, out, "update", ["window_start"])
+    want = activity.hourly_event_counts_job(spark, sf)
+    assert_same_rows(got, [r.asDict() for r in want.collect()])
