@@ -288,3 +288,21 @@ def test_transfer_violations(spark):
 
 def test_double_bytes_are_little_endian():
     assert encode_transfer("", "", 1.0)[2:] == struct.pack("<d", 1.0)
+
+
+def test_landing_files_round_trip_through_numbered_lines(spark, sf):
+    from tributary.sources.files import read_numbered_lines
+
+    table = spark.read.parquet(os.path.join(sf, "customer_files.parquet")).collect()
+    folder = tempfile.mkdtemp(prefix="landing-")
+    by_file = {}
+    for r in table:
+        by_file.setdefault(r.file_path, []).append((r.line_no, r.line))
+    names = {}
+    for i, (path, lines) in enumerate(sorted(by_file.items())):
+        names[path] = f"f{i:04d}.csv"
+        with open(os.path.join(folder, names[path]), "w", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for _, line in sorted(lines)))
+    got = sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in read_numbered_lines(spark, folder).collect())
+    want = sorted((names[r.file_path], r.line_no, r.line) for r in table)
+    assert got == want
