@@ -92,3 +92,35 @@ def test_read_numbered_lines_across_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in got) == sorted(want)
+
+
+def test_write_lines_keeps_lines_exact(spark):
+    import glob
+    import os
+    import tempfile
+
+    from tributary.sources.files import write_lines
+
+    folder = tempfile.mkdtemp(prefix="lines-out-")
+    df = spark.createDataFrame([("  padded  ",), ('a,"b"',), ("\ttab",)], "line string").coalesce(1)
+    write_lines(df, folder + "/h", header="x,y", suffix=".csv")
+    write_lines(df, folder + "/t")
+    (h,) = glob.glob(folder + "/h/part-*.csv")
+    assert open(h, encoding="utf-8").read() == 'x,y\n  padded  \na,"b"\n\ttab\n'
+    (t,) = [f for f in glob.glob(folder + "/t/part-*") if not f.endswith(".crc")]
+    assert open(t, encoding="utf-8").read() == '  padded  \na,"b"\n\ttab\n'
+    assert os.path.exists(folder + "/h/_SUCCESS")
+
+
+def test_write_csv_round_trips_untrimmed_fields(spark):
+    import tempfile
+
+    from tributary.sources.files import read_csv, write_csv
+
+    folder = tempfile.mkdtemp(prefix="csv-out-") + "/c"
+    rows = [("1", " CA", "a, b"), ("2", 'q"x', "  ")]
+    df = spark.createDataFrame(rows, "id string, country string, name string")
+    write_csv(df, folder)
+    back = spark.read.schema(df.schema).option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
+    assert read_csv(spark, folder, df.schema).count() == 2

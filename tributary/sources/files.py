@@ -69,8 +69,13 @@ def read_records(spark: SparkSession, path, schema: StructType, fmt: str = AVRO)
 
 
 def write_lines(df: DataFrame, path: str, col: str = "line", shards: int | None = None, header: str | None = None, suffix: str = "", mode: str = "errorifexists") -> None:
-    """Write one text line per row.  An optional header is written as the
-    first line of every shard; ``suffix`` becomes the file extension."""
+    """Write one text line per row, exactly as given.
+
+    An optional header is written as the first line of every shard (through
+    the CSV writer with quoting and trimming off; it skips empty lines, so
+    use a header only for outputs whose lines are never empty); ``suffix``
+    becomes the file extension.
+    """
     out = df.select(F.col(col).alias("value"))
     if shards:
         out = out.repartition(shards) if shards > 1 else out.coalesce(1)
@@ -82,6 +87,8 @@ def write_lines(df: DataFrame, path: str, col: str = "line", shards: int | None
         writer = (
             out.write.mode(mode).option("header", True).option("quote", "").option("escape", "")
             .option("quoteAll", False).option("escapeQuotes", False).option("sep", "\u0001")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("emptyValue", "").option("nullValue", "")
         )
         if suffix:
             writer = writer.option("extension", suffix.lstrip("."))
@@ -93,9 +100,17 @@ def write_lines(df: DataFrame, path: str, col: str = "line", shards: int | None
 
 
 def write_csv(df: DataFrame, path: str, shards: int | None = None, mode: str = "errorifexists") -> None:
-    """Write a CSV folder with a header line."""
+    """Write a CSV folder with a header line; values are written untrimmed
+    and quoted only where CSV needs it."""
     out = df.coalesce(1) if shards == 1 else (df.repartition(shards) if shards else df)
-    out.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    (
+        out.write.mode(mode)
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_parquet(df: DataFrame, path: str, schema: StructType | None = None, mode: str = "errorifexists") -> None:
