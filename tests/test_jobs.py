@@ -306,3 +306,27 @@ def test_landing_files_round_trip_through_numbered_lines(spark, sf):
     got = sorted((os.path.basename(r.file_path), r.line_no, r.line) for r in read_numbered_lines(spark, folder).collect())
     want = sorted((names[r.file_path], r.line_no, r.line) for r in table)
     assert got == want
+
+
+def test_clean_customers_posts_and_writes_every_row(spark, sf):
+    import glob
+
+    from tributary.session import OUTPUT_DIR_CONF
+
+    out_root = tempfile.mkdtemp(prefix="clean-out-")
+    spark.conf.set(OUTPUT_DIR_CONF, out_root)
+    try:
+        rows = customers.clean_customers_job(spark, sf).collect()
+    finally:
+        spark.conf.unset(OUTPUT_DIR_CONF)
+    (job_dir,) = glob.glob(os.path.join(out_root, "clean_customers", "*"))
+    want = sorted(tuple(r[c] for c in ["customer_id", "first_name", "last_name", "email", "country", "status"]) for r in rows)
+    posted = []
+    for f in glob.glob(os.path.join(job_dir, "posted", "*.jsonl")):
+        for line in open(f, encoding="utf-8"):
+            d = json.loads(line)
+            posted.append(tuple(d.get(c) for c in ["customer_id", "first_name", "last_name", "email", "country", "status"]))
+    assert sorted(posted) == want
+    schema = "customer_id string, first_name string, last_name string, email string, country string, status string"
+    written = spark.read.schema(schema).option("header", True).option("escape", '"').csv(os.path.join(job_dir, "csv"))
+    assert sorted(map(tuple, written.collect())) == want
