@@ -103,3 +103,28 @@ def test_reject_outputs(spark, sf):
 def test_holder_exports_written(spark, sf):
     rows, folder = _run(spark, holders.export_holders_json_job, sf, "export_holders_json")
     assert sorted(_lines(os.path.join(folder, "part-*"))) == sorted(r.json for r in rows)
+
+
+def test_quarantine_outputs(spark, sf):
+    rows, folder = _run(spark, customers.quarantine_customers_job, sf, "quarantine_customers")
+    assert sorted(_lines(os.path.join(folder, "route=invalid", "part-*"))) == sorted(r.raw_line for r in rows if r.route == "invalid")
+    valid = [r for r in rows if r.route == "valid"]
+    expected = sorted(",".join(r[c] for c in customers.CUSTOMER_COLUMNS) for r in valid)
+    assert sorted(_lines(os.path.join(folder, "route=valid", "part-*"))) == expected
+
+
+def test_skew_rejects_output(spark, sf):
+    rows, folder = _run(spark, messages.message_time_skew_check_job, sf, "message_time_skew_check")
+    rejected = spark.read.parquet(os.path.join(folder, "route=too_early")).count()
+    assert rejected == sum(1 for r in rows if r.route == "too_early")
+
+
+def test_forwarded_binary_values_equal_source(spark, sf):
+    from tributary.plans import transfers
+
+    rows, folder = _run(spark, transfers.forward_high_value_binary_job, sf, "forward_high_value_binary")
+    written = {(r.partition, r.offset): r for r in spark.read.parquet(folder).collect()}
+    source = {(r.partition, r.offset): bytes(r.value) for r in spark.read.parquet(os.path.join(sf, "transfer_records.parquet")).collect()}
+    assert len(written) == len(rows)
+    for pos, w in written.items():
+        assert w.key is None and bytes(w.value) == source[pos]
