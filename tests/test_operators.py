@@ -374,3 +374,13 @@ def test_running_history_last_n(spark):
     df = spark.createDataFrame([("A", ts(i), f"t{i}") for i in range(5)], "a string, t timestamp, id string")
     got = [tuple(r.history) for r in ranking.running_history(df, ["a"], "id", "t", ["id"], last_n=2).orderBy("t").collect()]
     assert got == [("t0",), ("t0", "t1"), ("t1", "t2"), ("t2", "t3"), ("t3", "t4")]
+
+
+def test_lists_keep_nulls(spark):
+    df = spark.createDataFrame([("a", 2.0), ("a", None), ("a", 1.0), ("b", None)], "k string, v double")
+    got = {r.k: r["values"] for r in agg.group_values(df, ["k"], "v").collect()}
+    assert got == {"a": [None, 1.0, 2.0], "b": [None]}
+    left = spark.createDataFrame([("a", None), ("a", "x")], "k string, v string")
+    right = spark.createDataFrame([("b", "y")], "k string, v string")
+    out = {r.key: (r.l, r.r) for r in joins.cogroup({"l": (left, "k", "v"), "r": (right, "k", "v")}).collect()}
+    assert out == {"a": ([None, "x"], []), "b": ([], ["y"])}

@@ -90,12 +90,14 @@ def latest(df: DataFrame, ts: str, tiebreak: list[str], keys: list[str] | None =
 
 
 def group_values(df: DataFrame, keys: list[str], col: str, name: str = "values") -> DataFrame:
-    """All values per key, duplicates kept, in ascending order.
+    """All values per key, duplicates and nulls kept, in ascending order (nulls first).
 
-    ``collect_list`` is partially aggregated in every task before the
-    shuffle; the final list of a key is by definition one row.
+    Values are collected inside a struct, which ``collect_list`` keeps even
+    when the value is null.  The list is partially aggregated in every task
+    before the shuffle; the final list of a key is by definition one row.
     """
-    return df.groupBy(*keys).agg(F.sort_array(F.collect_list(col)).alias(name))
+    items = F.sort_array(F.collect_list(F.struct(F.col(col).alias("v"))))
+    return df.groupBy(*keys).agg(F.transform(items, lambda s: s["v"]).alias(name))
 
 
 def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

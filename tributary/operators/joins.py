@@ -33,14 +33,17 @@ def cogroup(inputs: dict[str, tuple[DataFrame, str, Column | str]], key: str = "
     parts = []
     for name, (df, key_col, value) in inputs.items():
         v = F.col(value) if isinstance(value, str) else value
+        # Own values travel in a struct (kept even when null); other inputs' slots are null structs.
         cols = [F.col(key_col).alias(key)] + [
-            (v if n == name else F.lit(None)).cast("string").alias(f"_v_{n}") for n in names
+            (F.struct(v.cast("string").alias("v")) if n == name else F.lit(None).cast("struct<v:string>")).alias(f"_v_{n}")
+            for n in names
         ]
         parts.append(df.select(*cols))
     tagged = parts[0]
     for p in parts[1:]:
         tagged = tagged.unionByName(p)
-    return tagged.groupBy(key).agg(*[F.sort_array(F.collect_list(f"_v_{n}")).alias(n) for n in names])
+    lists = [F.transform(F.sort_array(F.collect_list(f"_v_{n}")), lambda s: s["v"]).alias(n) for n in names]
+    return tagged.groupBy(key).agg(*lists)
 
 
 def scalar_value(side: DataFrame, col: str):
