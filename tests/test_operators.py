@@ -384,3 +384,18 @@ def test_lists_keep_nulls(spark):
     right = spark.createDataFrame([("b", "y")], "k string, v string")
     out = {r.key: (r.l, r.r) for r in joins.cogroup({"l": (left, "k", "v"), "r": (right, "k", "v")}).collect()}
     assert out == {"a": ([None, "x"], []), "b": ([], ["y"])}
+
+
+def test_lookup_unique_check_and_skew_modes(spark):
+    import pytest
+
+    dim = spark.createDataFrame([("a", "x"), ("a", "y")], "id string, name string")
+    facts = spark.createDataFrame([("a",)], "k string")
+    with pytest.raises(ValueError):
+        joins.lookup(facts, dim, "k", "id", {"name": "?"}, check_unique=True)
+    times = spark.createDataFrame([(ts(10), ts(4)), (ts(10), ts(12))], "m timestamp, e timestamp")
+    zero = [r.route for r in windows.check_time_skew(times, F.col("m"), F.col("e")).collect()]
+    assert zero == ["too_early", "ok"]
+    year = [r.route for r in windows.check_time_skew(times, F.col("m"), F.col("e"), 365 * 86400).collect()]
+    assert year == ["ok", "ok"]
+    assert [r.route for r in windows.check_time_skew(times, F.col("m"), F.col("e"), None).collect()] == ["ok", "ok"]

@@ -66,13 +66,19 @@ def lookup(
     right_on: str,
     values: dict[str, object],
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    check_unique: bool = False,
 ) -> DataFrame:
     """Left-join ``dim`` on ``left_on == right_on`` and fill misses with defaults.
 
     ``values`` maps each dimension column to its default.  ``dim`` keys must
-    be unique, so the row count never changes.  Works on streams too (a
-    stream-static join).
+    be unique, so the row count never changes; ``check_unique`` verifies
+    that first (one aggregation over ``dim``) and raises on a repeated key.
+    Works on streams too (a stream-static join).
     """
+    if check_unique:
+        repeated = dim.groupBy(right_on).count().filter(F.col("count") > 1).limit(1).collect()
+        if repeated:
+            raise ValueError(f"lookup key {right_on} repeats: {repeated[0][0]!r}")
     side = dim.select(F.col(right_on).alias("_lk"), *[F.col(c) for c in values])
     side = maybe_broadcast(side, max_broadcast_rows)
     joined = df.join(side, df[left_on] == side["_lk"], "left").drop("_lk")

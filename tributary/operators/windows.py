@@ -132,9 +132,13 @@ def session_count(df: DataFrame, keys: list[str], ts: str, gap_seconds: int) ->
     )
 
 
-def check_time_skew(df: DataFrame, old: Column, new: Column, max_skew_seconds: int = 0, route: str = "route") -> DataFrame:
-    """Route rows whose new time moves back from ``old`` by more than the allowed skew."""
+def check_time_skew(df: DataFrame, old: Column, new: Column, max_skew_seconds: int | None = 0, route: str = "route") -> DataFrame:
+    """Route rows whose new time moves back from ``old`` by more than the allowed skew.
+
+    ``lag_seconds`` is ``old`` (cut to the second) minus ``new`` in whole
+    seconds; ``max_skew_seconds`` is 0 by default (no move back allowed) and
+    ``None`` allows any skew.
+    """
     lag = F.unix_seconds(F.date_trunc("second", old)) - F.unix_seconds(new)
-    return df.withColumn("lag_seconds", lag).withColumn(
-        route, F.when(F.col("lag_seconds") <= max_skew_seconds, F.lit("ok")).otherwise(F.lit("too_early"))
-    )
+    ok = F.lit(True) if max_skew_seconds is None else F.col("lag_seconds") <= max_skew_seconds
+    return df.withColumn("lag_seconds", lag).withColumn(route, F.when(ok, F.lit("ok")).otherwise(F.lit("too_early")))
