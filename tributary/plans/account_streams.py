@@ -44,6 +44,7 @@ def screen_transactions(txns: DataFrame, limits: DataFrame, holders: DataFrame)
 
 
 def screen_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: transactions at or above their currency's minimum, with holder name and a report line."""
     stream = screen_transactions(
         txn_stream(spark, tables_dir),
         read_table(spark, tables_dir, "currency_limits", ["currency", "min_amount"]),
@@ -65,11 +66,13 @@ def largest_amount_so_far_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_running_total_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: each transaction with its account's running total in its one-minute window."""
     stream = stream_running_total(txn_stream(spark, tables_dir), "accountId", "transactionId", "amount", "event_time")
     return run_to_completion(stream, "stream_running_total", output_mode="append")
 
 
 def stream_running_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: each transaction with its account's transaction ids so far in its one-minute window."""
     stream = stream_running_history(txn_stream(spark, tables_dir), "accountId", "transactionId", "event_time")
     return run_to_completion(stream, "stream_running_history", output_mode="append")
 
@@ -81,6 +84,7 @@ def longest_word(lines: DataFrame) -> DataFrame:
 
 
 def longest_word_so_far_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream: the longest whitespace-separated token seen so far, with its length."""
     lines = read_table_stream(spark, tables_dir, "prose_files")
     return run_to_completion(longest_word(lines), "longest_word_so_far", output_mode="complete")
 

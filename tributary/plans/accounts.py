@@ -58,29 +58,35 @@ def account_totals_job(spark: SparkSession, tables_dir: str, fmt: str = "parquet
 
 
 def high_value_account_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: total and count of transaction amounts above 1000."""
     records = txns(spark, tables_dir, ["accountId", "amount"])
     return agg.sql_query(spark, HIGH_VALUE_TOTALS_SQL, txns=records)
 
 
 def high_value_transactions_job(spark: SparkSession, tables_dir: str, limit: float = 1000.0) -> DataFrame:
+    """Transactions with an amount above ``limit`` (1000), unchanged."""
     return txns(spark, tables_dir).filter(F.col("amount") > limit)
 
 
 def amount_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: count, sum, mean, minimum and maximum of all amounts."""
     return agg.summary_stats(txns(spark, tables_dir, ["amount"]), "amount")
 
 
 def account_amount_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: count, sum, mean, minimum and maximum amount."""
     return agg.summary_stats(txns(spark, tables_dir, ["accountId", "amount"]), "amount", ["accountId"])
 
 
 def daily_account_sums_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and UTC day: total amount and transaction count."""
     df = txns(spark, tables_dir, ["accountId", "amount", "timestamp"]).withColumn("event_time", event_time())
     out = windows.tumbling_sum_by_key(df, ["accountId"], "amount", "event_time", "1 day")
     return out.select("window_start", "accountId", F.col("total").cast("double").alias("total"), "n")
 
 
 def amount_parity_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per parity label of the amount cut toward zero."""
     labelled = rows.label_parity(txns(spark, tables_dir, ["amount"]), "amount")
     return agg.count_by_key(labelled, ["parity"])
 
@@ -96,28 +102,33 @@ def amounts_with_rate_job(spark: SparkSession, tables_dir: str, rate: float = 0.
 
 
 def largest_txn_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The transaction with the greatest amount (ties: latest, then smallest id)."""
     order = [("amount", False), ("timestamp", False), ("transactionId", True)]
     return agg.best_row(txns(spark, tables_dir), order)
 
 
 def account_transaction_lists_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: every amount in ascending order, and how many."""
     lists = agg.group_values(txns(spark, tables_dir, ["accountId", "amount"]), ["accountId"], "amount", "amounts")
     return lists.withColumn("n", F.size("amounts").cast("long"))
 
 
 def account_batches_job(spark: SparkSession, tables_dir: str, size: int = 50) -> DataFrame:
+    """Per account: consecutive batches of at most ``size`` transaction ids in event-time order."""
     df = txns(spark, tables_dir, ["accountId", "transactionId", "timestamp"]).withColumn("event_time", event_time())
     out = ranking.batch_by_key(df, ["accountId"], "event_time", ["transactionId"], "transactionId", size)
     return out.select("accountId", "batch_no", F.col("items").alias("txn_ids"), F.col("size").cast("int"))
 
 
 def top_k_transactions_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` largest transactions by amount, ranked (ties by id)."""
     df = txns(spark, tables_dir, ["transactionId", "accountId", "amount"])
     out = ranking.top_k(df, [("amount", False), ("transactionId", True)], k)
     return out.select("rank", "transactionId", "accountId", "amount")
 
 
 def bottom_k_transactions_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` smallest transactions by amount, ranked (ties by id)."""
     df = txns(spark, tables_dir, ["transactionId", "accountId", "amount"])
     out = ranking.bottom_k(df, [("amount", False), ("transactionId", False)], k)
     return out.select("rank", "transactionId", "accountId", "amount")
@@ -132,6 +143,7 @@ def top_k_per_account_job(spark: SparkSession, tables_dir: str, k: int = 2, asce
 
 
 def approx_amount_quantiles_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """``n`` approximate cut points of the amounts, minimum and maximum exact."""
     out = agg.approx_quantiles(txns(spark, tables_dir, ["amount"]), "amount", n)
     return out.select(F.col("i").cast("int"), F.col("value").cast("double"))
 
@@ -145,12 +157,14 @@ def _minute_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_total_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction with its account's running total in its one-minute window."""
     df = _minute_windowed(spark, tables_dir)
     out = ranking.running_total(df, ["accountId", "window_start"], "amount", "event_time", ["transactionId"])
     return out.select("accountId", "window_start", "transactionId", "amount", "running_total")
 
 
 def running_history_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction with its account's transaction ids so far in its one-minute window."""
     df = _minute_windowed(spark, tables_dir)
     out = ranking.running_history(df, ["accountId", "window_start"], "transactionId", "event_time", ["transactionId"])
     return out.select("accountId", "window_start", "transactionId", "history")
@@ -164,6 +178,7 @@ def holders(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
 
 
 def txns_with_holder_name_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transaction with its holder's name, ``Unknown`` when there is none."""
     out = lookup(
         txns(spark, tables_dir),
         holders(spark, tables_dir, ["id", "name"]).withColumnRenamed("name", "holder_name"),
@@ -175,6 +190,7 @@ def txns_with_holder_name_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def txns_above_currency_limit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions whose amount reaches their currency's minimum (0.0 without one)."""
     limits = read_table(spark, tables_dir, "currency_limits", ["currency", "min_amount"])
     df = txns(spark, tables_dir, ["transactionId", "accountId", "amount", "currency"])
     out = filter_by_threshold(df, limits, "currency", "amount", "min_amount", default=0.0, name="limit")
@@ -182,6 +198,7 @@ def txns_above_currency_limit_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def cogroup_holders_txns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account id in either table: holder names and transaction ids as sorted lists."""
     return cogroup(
         {
             "holder_names": (holders(spark, tables_dir, ["id", "name"]), "id", "name"),

@@ -28,19 +28,23 @@ def timed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_type_frequencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per exact event type value."""
     return agg.count_by_value(events(spark, tables_dir, ["eventType"]))
 
 
 def distinct_user_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (user, event type) pairs."""
     return agg.distinct_rows(events(spark, tables_dir), ["userId", "eventType"])
 
 
 def event_type_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per label: ``action`` for purchase/click, else ``other``."""
     labelled = key_by_membership(events(spark, tables_dir, ["eventType"]), "eventType", ACTION_TYPES, "action", "other")
     return agg.count_by_key(labelled, ["label"])
 
 
 def latest_event_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event with the greatest time (ties: greatest user, then event type)."""
     best = agg.latest(events(spark, tables_dir), "timestamp", ["userId", "eventType"])
     return best.select("userId", "eventType", F.timestamp_seconds("timestamp").alias("event_time"))
 
@@ -57,23 +61,28 @@ def latest_event_per_user_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def events_with_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event with the one-hour window it falls in."""
     df = windows.assign_windows(timed_events(spark, tables_dir), "event_time", HOUR)
     return df.select("userId", "eventType", "event_time", "window_start", "window_end")
 
 
 def hourly_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per one-hour window."""
     return windows.tumbling_count(timed_events(spark, tables_dir), "event_time", HOUR)
 
 
 def hourly_type_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per one-hour window and event type."""
     return windows.tumbling_count_by_key(timed_events(spark, tables_dir), ["eventType"], "event_time", HOUR)
 
 
 def sliding_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per three-hour window starting every hour."""
     return windows.sliding_count(timed_events(spark, tables_dir), "event_time", "3 hours", "1 hour")
 
 
 def user_sessions_job(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per user: sessions split by ``gap_seconds`` without events, with event counts."""
     df = events(spark, tables_dir, ["userId", "timestamp"]).withColumn("event_time", F.timestamp_seconds("timestamp"))
     return windows.sessions(df, ["userId"], "event_time", gap_seconds)
 
@@ -87,17 +96,20 @@ def top_event_types_per_window_job(spark: SparkSession, tables_dir: str, k: int
 
 
 def approx_distinct_users_job(spark: SparkSession, tables_dir: str, k: int = 128, tolerance: float = 0.2) -> DataFrame:
+    """Estimated and exact distinct users, and whether the estimate is within bounds."""
     est = agg.distinct_sketch(events(spark, tables_dir, ["userId"]), "userId", k=k)
     within = F.abs(F.col("approx") - F.col("exact")) <= F.lit(tolerance) * F.col("exact")
     return est.select(F.col("approx").alias("approx_users"), F.col("exact").alias("exact_users"), within.alias("within"))
 
 
 def approx_distinct_users_per_type_job(spark: SparkSession, tables_dir: str, k: int = 128) -> DataFrame:
+    """Per event type: estimated and exact distinct users."""
     est = agg.distinct_sketch(events(spark, tables_dir, ["eventType", "userId"]), "userId", ["eventType"], k=k)
     return est.select("eventType", F.col("approx").alias("approx_users"), F.col("exact").alias("exact_users"))
 
 
 def sample_events_per_type_job(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
+    """Per event type: a seeded uniform sample of at most ``n`` events."""
     df = events(spark, tables_dir).withColumn("_row", agg.file_row_id())
     sample = agg.sample_by_key(df, ["eventType"], n, seed, F.col("_row"))
     return sample.select("userId", "eventType", "timestamp")

@@ -61,6 +61,7 @@ def email_checks(df: DataFrame, col: str = "email") -> DataFrame:
 
 
 def email_check_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer line: strict and loose e-mail validity."""
     df = email_checks(six_field_customers(customer_lines(spark, tables_dir)))
     return df.select(*KEY, "customer_id", "email", "strict_ok", "loose_ok")
 
@@ -83,6 +84,7 @@ def enrich_customers(customers: DataFrame) -> DataFrame:
 
 
 def enrich_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer line: the enriched report line."""
     return enrich_customers(six_field_customers(customer_lines(spark, tables_dir))).select(*KEY, "line")
 
 
@@ -306,6 +308,7 @@ def customer_latest_state(lines: DataFrame) -> DataFrame:
 
 
 def customer_latest_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer id: the fields of its latest line, active flag and line count."""
     return customer_latest_state(customer_lines(spark, tables_dir))
 
 

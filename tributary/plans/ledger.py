@@ -132,6 +132,7 @@ def load_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_totals_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction type: count, exact total, rows without source, rows over 1000."""
     loaded = load_ledger(ledger_lines(spark, tables_dir))
     return loaded.groupBy("type").agg(
         F.count(F.lit(1)).alias("n"),
@@ -159,6 +160,7 @@ def account_balances(loaded: DataFrame) -> DataFrame:
 
 
 def account_balances_from_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: money in, money out, net and leg counts from the loaded ledger."""
     return account_balances(load_ledger(ledger_lines(spark, tables_dir)))
 
 

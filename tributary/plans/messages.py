@@ -94,6 +94,7 @@ def _run_windowed(spark, tables_dir, job, build, keys, output_mode):
 
 
 def ledger_counts_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
+    """Stream: valid transactions per 15-second message-time window."""
     return _run_windowed(
         spark, tables_dir, "ledger_counts_per_window",
         lambda m: counts_per_window(parse_ledger_messages(m)), ["window_start"], output_mode,
@@ -101,6 +102,7 @@ def ledger_counts_per_window_job(spark: SparkSession, tables_dir: str, output_mo
 
 
 def ledger_type_counts_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
+    """Stream: valid transactions per 15-second window and type."""
     return _run_windowed(
         spark, tables_dir, "ledger_type_counts_per_window",
         lambda m: counts_per_window(parse_ledger_messages(m), ["type"]), ["window_start", "type"], output_mode,
@@ -108,6 +110,7 @@ def ledger_type_counts_per_window_job(spark: SparkSession, tables_dir: str, outp
 
 
 def account_outflow_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
+    """Stream: outgoing total and count per source account and 15-second window."""
     return _run_windowed(
         spark, tables_dir, "account_outflow_per_window",
         lambda m: outflow_per_window(parse_ledger_messages(m)), ["window_start", "from_account"], output_mode,
@@ -115,6 +118,7 @@ def account_outflow_per_window_job(spark: SparkSession, tables_dir: str, output_
 
 
 def region_counts_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
+    """Stream: messages per region header and 15-second window."""
     return _run_windowed(
         spark, tables_dir, "region_counts_per_window", region_counts, ["window_start", "region"], output_mode
     )
@@ -203,10 +207,12 @@ def distinct_ledger_messages(messages_df: DataFrame) -> DataFrame:
 
 
 def distinct_ledger_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per group of re-delivered copies: the first delivery and the copy count."""
     return distinct_ledger_messages(messages(spark, tables_dir))
 
 
 def latest_transaction_per_account_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source account: the valid transaction with the latest payload time."""
     parsed = valid_transactions(parse_ledger_messages(messages(spark, tables_dir))).filter(F.col("from_account").isNotNull())
     order = [("event_time", False), ("message_time", False), ("partition", False), ("offset", False)]
     best = best_row_by_key(parsed, ["from_account"], order)
@@ -241,6 +247,7 @@ def daily_net_flow(messages_df: DataFrame) -> DataFrame:
 
 
 def ledger_daily_net_flow_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and UTC day: money in, money out and net from the topic, copies once."""
     return daily_net_flow(messages(spark, tables_dir))
 
 
@@ -278,6 +285,7 @@ def lateness_profile(parsed: DataFrame) -> DataFrame:
 
 
 def message_lateness_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid messages per lateness bucket, with share and largest lag."""
     return lateness_profile(parse_ledger_messages(messages(spark, tables_dir)))
 
 

@@ -57,12 +57,14 @@ def max_word_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize_prose_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per letter word of each line, with its position."""
     df = prose_lines(spark, tables_dir)
     out = df.select("file_path", "line_no", F.posexplode(letter_words("line")).alias("pos", "word"))
     return out.select("file_path", "line_no", F.col("pos").cast("int"), "word")
 
 
 def words_by_first_letter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Letter words per first character."""
     words = prose_lines(spark, tables_dir).select(F.explode(letter_words("line")).alias("w"))
     first = F.substring("w", 1, 1)
     return words.groupBy(first.alias("first")).agg(F.count(F.lit(1)).alias("n"))
