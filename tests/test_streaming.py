@@ -130,3 +130,25 @@ def test_hourly_counts_stream_counts_late_rows(spark, sf):
     got = read_result(spark, out, "update", ["window_start"])
     want = activity.hourly_event_counts_job(spark, sf)
     assert_same_rows(got, [r.asDict() for r in want.collect()])
+
+
+def test_stream_sessions_equal_batch_sessions(spark, sf):
+    from tributary.operators.windows import session_count, sessions
+
+    events = spark.read.parquet(os.path.join(sf, "user_events.parquet")).select("userId", "timestamp")
+    work = tempfile.mkdtemp(prefix="sessions-")
+    src = os.path.join(work, "input")
+    events.coalesce(1).write.parquet(os.path.join(src, "b0"))
+    # A marker event far past the data closes every open session; it is removed from the output.
+    marker_user = -1
+    last = events.agg(F.max("timestamp")).first()[0]
+    spark.createDataFrame([(marker_user, last + 10 * 86400)], events.schema).write.parquet(os.path.join(src, "b1"))
+
+    stream = spark.readStream.schema(events.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(src)
+    timed = stream.withColumn("event_time", F.timestamp_seconds("timestamp")).withWatermark("event_time", "0 seconds")
+    q = start(session_count(timed, ["userId"], "event_time", 1800), os.path.join(work, "out"), os.path.join(work, "ckpt"), "append")
+    q.awaitTermination()
+    assert q.exception() is None
+    got = read_result(spark, os.path.join(work, "out")).filter(F.col("userId") != marker_user)
+    want = sessions(events.withColumn("event_time", F.timestamp_seconds("timestamp")), ["userId"], "event_time", 1800)
+    assert_same_rows(got.select("userId", "session_start", "session_end", "n"), [r.asDict() for r in want.collect()])
