@@ -123,8 +123,22 @@ def test_forwarded_binary_values_equal_source(spark, sf):
     from tributary.plans import transfers
 
     rows, folder = _run(spark, transfers.forward_high_value_binary_job, sf, "forward_high_value_binary")
-    written = {(r.partition, r.offset): r for r in spark.read.parquet(folder).collect()}
+    written = {(r.partition, r.offset): r for r in spark.read.parquet(os.path.join(folder, "topic")).collect()}
     source = {(r.partition, r.offset): bytes(r.value) for r in spark.read.parquet(os.path.join(sf, "transfer_records.parquet")).collect()}
     assert len(written) == len(rows)
     for pos, w in written.items():
         assert w.key is None and bytes(w.value) == source[pos]
+
+
+def test_reject_counts_reconcile(spark, sf):
+    rows, folder = _run(spark, ledger.load_ledger_job, sf, "load_ledger")
+    counts = spark.read.json(os.path.join(folder, "rejects")).first().asDict()
+    lines = spark.read.parquet(os.path.join(sf, "ledger_files.parquet"))
+    non_header = lines.filter("line != 'postingDate,type,fromAccount,toAccount,amount'").count()
+    assert len(rows) + counts["invalid_line"] + counts["bad_time"] + counts["bad_amount"] == non_header
+
+    from tributary.plans import transfers
+
+    rows, folder = _run(spark, transfers.forward_high_value_binary_job, sf, "forward_high_value_binary")
+    counts = spark.read.json(os.path.join(folder, "rejects")).first().asDict()
+    assert counts["undecodable"] >= 0

@@ -19,7 +19,7 @@ from tributary.functions.text import LOOSE_EMAIL, STRICT_EMAIL, java_trim, split
 from tributary.operators.aggregates import best_row_by_key
 from tributary.operators.rows import route_column, split_records, with_column_once
 from tributary.schemas import CUSTOMER_COLUMNS, CUSTOMER_HEADER, WAREHOUSE_CUSTOMER
-from tributary.session import output_dir
+from tributary.session import output_dir, write_counts
 from tributary.sources.files import write_csv, write_lines
 from tributary.sources.services import FolderSender, post_rows
 from tributary.sources.tables import append_table
@@ -220,8 +220,9 @@ def load_customers_job(spark: SparkSession, tables_dir: str, table: str | None =
     rows = warehouse_rows(customer_lines(spark, tables_dir), rejected)
     path = output_dir(spark, "load_customers")
     name = table or "tributary_customers_" + path.rsplit("/", 1)[-1][:12]
-    append_table(rows, name, WAREHOUSE_CUSTOMER, path=path)
+    append_table(rows, name, WAREHOUSE_CUSTOMER, path=path + "/table")
     log.info("load_customers: %s rejected lines", rejected.get.get("rejected_lines"))
+    write_counts(spark, path + "/rejects", rejected.get)
     return spark.read.table(name)
 
 

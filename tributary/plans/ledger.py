@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tributary.functions.text import split_drop_trailing, whole_match
 from tributary.operators.rows import route_column, with_column_once
 from tributary.schemas import LEDGER_HEADER
-from tributary.session import output_dir
+from tributary.session import output_dir, write_counts
 from tributary.sources.topics import write_topic
 from tributary.tables import read_table
 
@@ -126,9 +126,10 @@ def load_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = Observation("ledger_rejects")
     loaded = load_ledger(ledger_lines(spark, tables_dir), rejected)
     path = output_dir(spark, "load_ledger")
-    loaded.write.parquet(path)
+    loaded.write.parquet(path + "/rows")
     log.info("load_ledger rejects: %s", rejected.get)
-    return spark.read.parquet(path)
+    write_counts(spark, path + "/rejects", rejected.get)
+    return spark.read.parquet(path + "/rows")
 
 
 def ledger_totals_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.records import decode_transfers as decode_records
 from tributary.functions.records import encode_transfers
-from tributary.session import output_dir
+from tributary.session import output_dir, write_counts
 from tributary.sources.topics import write_topic
 from tributary.tables import read_table
 
@@ -33,6 +33,7 @@ def forward_high_value_binary_job(spark: SparkSession, tables_dir: str, limit: f
     high = decoded.filter(F.col("amount") > limit)
     path = output_dir(spark, "forward_high_value_binary")
     out = encode_transfers(high, "from_account", "to_account", "amount").withColumn("key", F.lit(None).cast("binary"))
-    write_topic(out, topic="transfers-high-value", path=path)
+    write_topic(out, topic="transfers-high-value", path=path + "/topic")
     log.info("forward_high_value_binary: %s", failures.get)
-    return spark.read.parquet(path).select("partition", "offset", "from_account", "to_account", "amount")
+    write_counts(spark, path + "/rejects", failures.get)
+    return spark.read.parquet(path + "/topic").select("partition", "offset", "from_account", "to_account", "amount")

@@ -75,3 +75,9 @@ def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` in the shared location."""
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or shared_dir(spark) + "/outputs"
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def write_counts(spark: SparkSession, path: str, counts: dict) -> None:
+    """Write a small record of counts (e.g. rejected lines by reason) as JSON."""
+    row = {k: int(v) for k, v in counts.items()}
+    spark.createDataFrame([row]).coalesce(1).write.json(path)
