@@ -274,6 +274,7 @@ def clean_customers_job(spark: SparkSession, tables_dir: str, sender=None) -> Da
     failed = staged.filter(~F.col("posted")).count()
     if failed:
         log.error("clean_customers: %d posts failed", failed)
+    write_counts(spark, path + "/post_failures", {"failed_posts": failed})
     write_csv(staged.select(*CUSTOMER_COLUMNS), path + "/csv")
     return staged.drop("posted")
 
