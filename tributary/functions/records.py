@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StringType, StructField, StructType
 
+from tributary.session import ship_package
+
 TRANSFER_RECORD = StructType(
     [
         StructField("from_account", StringType(), True),
@@ -126,6 +128,7 @@ def _encode_values(src: pd.Series, dst: pd.Series, amount: pd.Series) -> pd.Seri
 def decode_transfers(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``_transfer`` = struct(from_account, to_account, amount), null when
     the value does not decode."""
+    ship_package(df.sparkSession)
     decoded = df.withColumn("_r", _decode_values(F.col(value)))
     record = F.struct(
         F.col("_r.from_account").alias("from_account"),
@@ -138,4 +141,5 @@ def decode_transfers(df: DataFrame, value: str = "value") -> DataFrame:
 
 def encode_transfers(df: DataFrame, src: str, dst: str, amount: str, name: str = "value") -> DataFrame:
     """Add ``name`` = the binary record for three columns (the decoder's inverse)."""
+    ship_package(df.sparkSession)
     return df.withColumn(name, _encode_values(F.col(src), F.col(dst), F.col(amount)))

@@ -19,9 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tributary.session import ship_package
+
 
 def map_with(df: DataFrame, col: str, fn: Callable[[pd.Series], pd.Series], return_type: str, name: str | None = None) -> DataFrame:
     """Apply ``fn`` (Series -> Series) to ``col`` in Arrow batches."""
+    ship_package(df.sparkSession)
     udf = F.pandas_udf(fn, return_type)
     return df.withColumn(name or col, udf(F.col(col)))
 
@@ -35,6 +38,8 @@ def expand_with(
     """Zero or more rows per input row: ``fn(batch, resource)`` returns the
     output rows of a batch; ``setup`` builds the resource once per task."""
 
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         resource = setup() if setup else None
         for pdf in batches:
@@ -62,6 +67,8 @@ def combine_with(
     rows are split among tasks.
     """
 
+    ship_package(df.sparkSession)
+
     def pre(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf):

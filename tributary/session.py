@@ -8,8 +8,10 @@ such setting gets a fresh temporary folder, which is what tests use.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -31,13 +33,40 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tributary`` importable by the Python workers of this application.
+
+    The package's source files are zipped on the driver and added with
+    ``addPyFile`` (Spark copies the file to every executor), once per
+    application.  Steps that run Python on executors call this, so a job
+    works wherever the driver was started from.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="tributary-pkg-"), "tributary.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("tributary", os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume (time zone UTC, AQE on).
 
     Streaming queries use the RocksDB state store unless the session already
     names another provider; a restarted query keeps the provider recorded in
-    its checkpoint.
+    its checkpoint.  The package is shipped to the Python workers.
     """
+    ship_package(spark)
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     if spark.conf.get(STATE_STORE_CONF, DEFAULT_PROVIDER) == DEFAULT_PROVIDER:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from tributary.session import ship_package
+
 log = logging.getLogger(__name__)
 
 _CLIENTS: dict[object, Callable] = {}
@@ -37,6 +39,7 @@ def post_rows(df: DataFrame, client_factory: Callable[[], Callable[[str], object
 
     A failed post is logged and marked ``posted = false``; the job goes on.
     """
+    ship_package(df.sparkSession)
     body_cols = cols or df.columns
     with_body = df.withColumn("_body", F.to_json(F.struct(*[F.col(c) for c in body_cols])))
     schema = StructType(with_body.drop("_body").schema.fields + [StructField("posted", BooleanType(), True)])
@@ -61,6 +64,7 @@ def post_rows(df: DataFrame, client_factory: Callable[[], Callable[[str], object
 
 def enrich_from_service(df: DataFrame, col: str, client_factory: Callable[[], Callable[[str], str]], name: str) -> DataFrame:
     """Add ``name`` = the service's answer for each value of ``col``."""
+    ship_package(df.sparkSession)
     schema = StructType(df.schema.fields + [StructField(name, StringType(), True)])
 
     def call(batches):

@@ -30,10 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
+from tributary.session import ship_package
+
 MINUTE_MS = 60_000
 
 
 def _prepare(df: DataFrame, ts: str, window_ms: int, lateness: str) -> DataFrame:
+    ship_package(df.sparkSession)
     out = df.withColumn("window_start", F.window(F.col(ts), f"{window_ms // 1000} seconds")["start"])
     out = out.withColumn("_start_ms", F.unix_millis("window_start"))
     return out.withWatermark(ts, lateness) if df.isStreaming else out
