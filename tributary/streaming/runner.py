@@ -24,14 +24,36 @@ from pyspark.sql import functions as F
 from tributary.session import output_dir
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def start(
     stream: DataFrame,
     path: str,
     checkpoint: str,
     output_mode: str = "append",
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ):
-    """Start writing ``stream`` to ``path``; returns the running query."""
+    """Start writing ``stream`` to ``path``; returns the running query.
+
+    A new query's state is split into ``state_partitions`` partitions, by
+    default the session's shuffle partitions capped at the cluster's cores
+    (more partitions than cores only adds idle state stores).  The session
+    setting is restored right after the start; a restarted query keeps the
+    count recorded in its checkpoint.
+    """
+    spark = stream.sparkSession
+    current = spark.conf.get(SHUFFLE_PARTITIONS)
+    wanted = state_partitions or min(int(current), spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(wanted))
+    try:
+        return _start(stream, path, checkpoint, output_mode, trigger)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, current)
+
+
+def _start(stream: DataFrame, path: str, checkpoint: str, output_mode: str, trigger: dict | None):
     trigger = trigger or {"availableNow": True}
     if output_mode == "append":
         writer = stream.writeStream.format("parquet").option("path", path)
