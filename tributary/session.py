@@ -44,7 +44,12 @@ def ship_package(spark: SparkSession) -> None:
     application.  Steps that run Python on executors call this, so a job
     works wherever the driver was started from.
     """
-    app = spark.sparkContext.applicationId
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) use the installed package.
+        return
+    app = sc.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
@@ -55,7 +60,7 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.join("tributary", os.path.relpath(full, package_dir)))
-    spark.sparkContext.addPyFile(target)
+    sc.addPyFile(target)
     _SHIPPED.add(app)
 
 
