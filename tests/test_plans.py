@@ -67,3 +67,28 @@ def test_no_cross_products(spark, tables):
         df.write.format("noop").mode("overwrite").save()
         plan = _plan(df)
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def _all_jobs():
+    import importlib
+    import pkgutil
+
+    import tributary.plans as plans
+
+    jobs = []
+    for info in pkgutil.iter_modules(plans.__path__):
+        module = importlib.import_module(f"tributary.plans.{info.name}")
+        jobs += [getattr(module, n) for n in sorted(dir(module)) if n.endswith("_job") and not n.startswith("_")]
+    return jobs
+
+
+# Jobs whose results come from Python steps: a service call and per-key streaming state.
+PYTHON_JOBS = {"greet_holders_job", "stream_running_total_job", "stream_running_history_job"}
+
+
+@pytest.mark.parametrize("job", [j for j in _all_jobs() if j.__name__ not in PYTHON_JOBS], ids=lambda j: j.__name__)
+def test_every_other_job_stays_on_the_jvm(spark, job):
+    from tests.conftest import data_dir
+
+    plan = _plan(job(spark, data_dir("sf0.01")))
+    assert not any(node in plan for node in PYTHON_NODES), job.__name__
