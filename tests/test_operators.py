@@ -399,3 +399,28 @@ def test_lookup_unique_check_and_skew_modes(spark):
     year = [r.route for r in windows.check_time_skew(times, F.col("m"), F.col("e"), 365 * 86400).collect()]
     assert year == ["ok", "ok"]
     assert [r.route for r in windows.check_time_skew(times, F.col("m"), F.col("e"), None).collect()] == ["ok", "ok"]
+
+
+def test_basic_row_and_aggregate_api(spark):
+    from tributary.sources.taps import print_rows
+
+    # Made-up products for the test.
+    df = spark.createDataFrame([("Laptop", 1200, "a@x.io"), ("Sofa", 500, "bad%@x"), ("Lamp", 30, None)], "name string, price int, email string")
+    assert [r.u for r in rows.project(df, u=F.upper("name")).orderBy("u").collect()] == ["LAMP", "LAPTOP", "SOFA"]
+    words = rows.flat_map(df, F.split("name", ""), "ch", keep=["name"])
+    assert words.filter(F.col("name") == "Lamp").count() == 4
+    assert rows.filter_rows(df, F.col("price") > 100).count() == 2
+    assert [r.name for r in rows.filter_regex(df, "name", "L.*").orderBy("name").collect()] == ["Lamp", "Laptop"]
+    assert [r.name for r in rows.filter_valid_email(df, "email").collect()] == ["Laptop"]
+    keyed = rows.with_key(df, F.substring("name", 1, 1), "first")
+    assert sorted(r.first for r in rows.keys(keyed, "first").collect()) == ["L", "L", "S"]
+    pairs = spark.createDataFrame([("k", "v")], "key string, value string")
+    assert tuple(rows.swap_pair(pairs).first()) == ("v", "k")
+    assert agg.count_all(df).first().n == 3
+    assert {r.name: r.total for r in agg.sum_by_key(df, ["name"], "price").collect()}["Sofa"] == 500
+    assert [r.name for r in ranking.sort_rows(df, [("price", False), ("name", True)]).collect()] == ["Laptop", "Sofa", "Lamp"]
+    timed = windows.with_event_time(spark.createDataFrame([(1717200000,)], "s long"), F.timestamp_seconds("s"))
+    assert timed.first().event_time == dt.datetime(2024, 6, 1, 0, 0)
+    assert rows.with_arrival_time(timed, "event_time").first().arrival_time == timed.first().event_time
+    assert rows.with_arrival_time(timed, None).first().arrival_time is not None
+    print_rows(df, 2)

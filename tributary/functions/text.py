@@ -63,11 +63,6 @@ def whole_match(c, pattern: str) -> Column:
     return col_of(c).rlike(f"\\A(?:{pattern})\\z")
 
 
-def equals_ignore_case(c, text: str) -> Column:
-    """Case-blind equality with no trimming."""
-    return F.upper(col_of(c)) == F.lit(text.upper())
-
-
 # Valid e-mail: ASCII word characters, dots or hyphens on both sides of "@",
 # then a dot and a 2 to 6 letter ASCII suffix.
 STRICT_EMAIL = r"[A-Za-z0-9_.\-]+@[A-Za-z0-9_.\-]+\.[A-Za-z]{2,6}"
@@ -101,11 +96,6 @@ def whitespace_tokens(c) -> Column:
     return F.filter(F.split(col_of(c), ASCII_SPACE + "+", -1), lambda t: t != "")
 
 
-def code_point_length(c) -> Column:
-    """Length in Unicode code points (Spark's ``length``)."""
-    return F.length(col_of(c))
-
-
 def utf8_text(c) -> Column:
     """Bytes read as UTF-8 text; null when the bytes are not valid UTF-8.
 

@@ -19,10 +19,6 @@ def with_event_time(df: DataFrame, expr: Column, name: str = "event_time") -> Da
     return df.withColumn(name, expr.cast("timestamp"))
 
 
-def window_bounds(win: Column, prefix: str = "window") -> list[Column]:
-    return [win["start"].alias(f"{prefix}_start"), win["end"].alias(f"{prefix}_end")]
-
-
 def assign_windows(df: DataFrame, ts: str, size: str) -> DataFrame:
     """Tag every row with its fixed window, without aggregating."""
     w = F.window(F.col(ts), size)

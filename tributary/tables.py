@@ -8,7 +8,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tributary.session import configure
 
@@ -49,13 +48,3 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str, max_files_p
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(source)
-
-
-def epoch_millis_to_ts(col):
-    """Epoch milliseconds as a UTC timestamp."""
-    return F.timestamp_millis(col)
-
-
-def epoch_seconds_to_ts(col):
-    """Epoch seconds as a UTC timestamp."""
-    return F.timestamp_seconds(col)
