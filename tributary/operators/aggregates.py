@@ -37,16 +37,27 @@ def count_by_value(df: DataFrame, cols: list[str] | None = None, name: str = "n"
     return df.groupBy(*(cols or df.columns)).agg(F.count(F.lit(1)).alias(name))
 
 
-def summary_stats(df: DataFrame, col: str, keys: list[str] | None = None) -> DataFrame:
+def exact_sum(col, scale: int = 10) -> Column:
+    """Sum of a double column computed exactly as a decimal, returned as double.
+
+    A floating-point sum depends on the order in which partial sums meet;
+    summing decimals (money has few decimal places) gives the same result
+    however the rows are partitioned.
+    """
+    return F.sum(col_of(col).cast(f"decimal(38,{scale})")).cast("double")
+
+
+def summary_stats(df: DataFrame, col: str, keys: list[str] | None = None, exact: bool = False) -> DataFrame:
     """Count, sum, mean, minimum and maximum of ``col``.
 
     Globally, an empty input gives one row with n = 0 and total = 0.0 and
     null mean, minimum and maximum.  Per key, each key with rows gets one row.
+    ``exact`` sums through decimals (see ``exact_sum``).
     """
     v = F.col(col)
     aggs = [
         F.count(F.lit(1)).alias("n"),
-        F.sum(v).alias("total"),
+        (exact_sum(v) if exact else F.sum(v)).alias("total"),
         F.min(v).alias("min_amount"),
         F.max(v).alias("max_amount"),
     ]

@@ -22,11 +22,15 @@ from tributary.sources.files import read_records, write_parquet
 from tributary.tables import read_table, table_path
 
 # Sum per account, as one SQL query over the transaction records.
-ACCOUNT_TOTALS_SQL = "SELECT accountId, SUM(amount) AS totalAmount FROM {txns} GROUP BY accountId"
+# Money is summed exactly as a decimal and returned as a double.
+ACCOUNT_TOTALS_SQL = (
+    "SELECT accountId, CAST(SUM(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS totalAmount FROM {txns} GROUP BY accountId"
+)
 
 # The filtered variant: only amounts above 1000.
 HIGH_VALUE_TOTALS_SQL = (
-    "SELECT accountId, SUM(amount) AS totalAmount, COUNT(*) AS n FROM {txns} WHERE amount > 1000 GROUP BY accountId"
+    "SELECT accountId, CAST(SUM(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS totalAmount, COUNT(*) AS n"
+    " FROM {txns} WHERE amount > 1000 GROUP BY accountId"
 )
 
 
@@ -70,19 +74,20 @@ def high_value_transactions_job(spark: SparkSession, tables_dir: str, limit: flo
 
 def amount_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: count, sum, mean, minimum and maximum of all amounts."""
-    return agg.summary_stats(txns(spark, tables_dir, ["amount"]), "amount")
+    return agg.summary_stats(txns(spark, tables_dir, ["amount"]), "amount", exact=True)
 
 
 def account_amount_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: count, sum, mean, minimum and maximum amount."""
-    return agg.summary_stats(txns(spark, tables_dir, ["accountId", "amount"]), "amount", ["accountId"])
+    return agg.summary_stats(txns(spark, tables_dir, ["accountId", "amount"]), "amount", ["accountId"], exact=True)
 
 
 def daily_account_sums_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and UTC day: total amount and transaction count."""
     df = txns(spark, tables_dir, ["accountId", "amount", "timestamp"]).withColumn("event_time", event_time())
-    out = windows.tumbling_sum_by_key(df, ["accountId"], "amount", "event_time", "1 day")
-    return out.select("window_start", "accountId", F.col("total").cast("double").alias("total"), "n")
+    aggs = [agg.exact_sum("amount").alias("total"), F.count(F.lit(1)).alias("n")]
+    out = windows.tumbling_agg(df, "event_time", "1 day", ["accountId"], aggs)
+    return out.select("window_start", "accountId", "total", "n")
 
 
 def amount_parity_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,31 +222,32 @@ def contactable_holders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 TOTAL_PER_ACCOUNT_CHECK_SQL = """
-SELECT accountId, SUM(amount)::DOUBLE AS totalAmount FROM account_txns GROUP BY accountId
+SELECT accountId, SUM(amount::DECIMAL(38,10))::DOUBLE AS totalAmount FROM account_txns GROUP BY accountId
 """
 
 HIGH_VALUE_TOTAL_PER_ACCOUNT_CHECK_SQL = """
-SELECT accountId, SUM(amount)::DOUBLE AS totalAmount, COUNT(*)::BIGINT AS n
+SELECT accountId, SUM(amount::DECIMAL(38,10))::DOUBLE AS totalAmount, COUNT(*)::BIGINT AS n
 FROM account_txns WHERE amount > 1000 GROUP BY accountId
 """
 
 HIGH_VALUE_ROWS_CHECK_SQL = "SELECT * FROM account_txns WHERE amount > 1000"
 
 AMOUNT_SUMMARY_CHECK_SQL = """
-SELECT COUNT(*)::BIGINT AS n, COALESCE(SUM(amount), 0)::DOUBLE AS total,
-       (SUM(amount) / COUNT(*))::DOUBLE AS mean, MIN(amount) AS min_amount, MAX(amount) AS max_amount
+SELECT COUNT(*)::BIGINT AS n, COALESCE(SUM(amount::DECIMAL(38,10))::DOUBLE, 0) AS total,
+       SUM(amount::DECIMAL(38,10))::DOUBLE / COUNT(*) AS mean, MIN(amount) AS min_amount, MAX(amount) AS max_amount
 FROM account_txns
 """
 
 AMOUNT_STATS_PER_ACCOUNT_CHECK_SQL = """
-SELECT accountId, COUNT(*)::BIGINT AS n, SUM(amount)::DOUBLE AS total, (SUM(amount) / COUNT(*))::DOUBLE AS mean,
+SELECT accountId, COUNT(*)::BIGINT AS n, SUM(amount::DECIMAL(38,10))::DOUBLE AS total,
+       SUM(amount::DECIMAL(38,10))::DOUBLE / COUNT(*) AS mean,
        MIN(amount) AS min_amount, MAX(amount) AS max_amount
 FROM account_txns GROUP BY accountId
 """
 
 DAILY_SUM_PER_ACCOUNT_CHECK_SQL = """
 SELECT date_trunc('day', make_timestamp(timestamp * 1000)) AS window_start, accountId,
-       SUM(amount)::DOUBLE AS total, COUNT(*)::BIGINT AS n
+       SUM(amount::DECIMAL(38,10))::DOUBLE AS total, COUNT(*)::BIGINT AS n
 FROM account_txns GROUP BY 1, 2
 """
 

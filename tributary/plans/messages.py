@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.messages import parse_ledger_messages
 from tributary.functions.text import utf8_text_lenient
-from tributary.operators.aggregates import best_row_by_key
+from tributary.operators.aggregates import best_row_by_key, exact_sum
 from tributary.operators.rows import header_value
 from tributary.operators.windows import check_time_skew, tumbling_agg
 from tributary.session import output_dir
@@ -66,7 +66,7 @@ def outflow_per_window(parsed: DataFrame, lateness: str = DEFAULT_LATENESS) -> D
     if df.isStreaming:
         df = df.withWatermark("message_time", lateness)
     out = tumbling_agg(
-        df, "message_time", WINDOW, ["from_account"], [F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")]
+        df, "message_time", WINDOW, ["from_account"], [exact_sum("amount").alias("total"), F.count(F.lit(1)).alias("n")]
     )
     return out.select("window_start", "window_end", "from_account", "total", "n")
 
@@ -238,8 +238,8 @@ def daily_net_flow(messages_df: DataFrame) -> DataFrame:
     flows = valid.select(F.date_trunc("day", "event_time").alias("window_start"), "amount", F.inline(legs))
     flows = flows.filter(F.col("account").isNotNull())
     out = flows.groupBy("window_start", "account").agg(
-        F.coalesce(F.sum(F.when(F.col("incoming"), F.col("amount"))), F.lit(0.0)).alias("inflow"),
-        F.coalesce(F.sum(F.when(~F.col("incoming"), F.col("amount"))), F.lit(0.0)).alias("outflow"),
+        F.coalesce(exact_sum(F.when(F.col("incoming"), F.col("amount"))), F.lit(0.0)).alias("inflow"),
+        F.coalesce(exact_sum(F.when(~F.col("incoming"), F.col("amount"))), F.lit(0.0)).alias("outflow"),
         F.count(F.when(F.col("incoming"), 1)).alias("n_in"),
         F.count(F.when(~F.col("incoming"), 1)).alias("n_out"),
     )
@@ -346,7 +346,7 @@ FROM parsed WHERE error IS NULL GROUP BY 1, 2, 3
 
 OUTFLOW_PER_ACCOUNT_PER_15S_CHECK_SQL = _DECODED + f"""
 SELECT {_WINDOW_15S} AS window_start, {_WINDOW_15S} + INTERVAL 15 SECOND AS window_end, from_account,
-       SUM(amount) AS total, COUNT(*)::BIGINT AS n
+       SUM(amount::DECIMAL(38,10))::DOUBLE AS total, COUNT(*)::BIGINT AS n
 FROM parsed WHERE error IS NULL AND from_account IS NOT NULL GROUP BY 1, 2, 3
 """
 
@@ -394,9 +394,10 @@ legs AS (SELECT date_trunc('day', event_time) AS window_start, to_account AS acc
          SELECT date_trunc('day', event_time), from_account, false, amount
          FROM parsed WHERE error IS NULL AND from_account IS NOT NULL)
 SELECT window_start, account,
-       COALESCE(SUM(amount) FILTER (WHERE incoming), 0) AS inflow,
-       COALESCE(SUM(amount) FILTER (WHERE NOT incoming), 0) AS outflow,
-       COALESCE(SUM(amount) FILTER (WHERE incoming), 0) - COALESCE(SUM(amount) FILTER (WHERE NOT incoming), 0) AS net,
+       COALESCE(SUM(amount::DECIMAL(38,10)) FILTER (WHERE incoming), 0)::DOUBLE AS inflow,
+       COALESCE(SUM(amount::DECIMAL(38,10)) FILTER (WHERE NOT incoming), 0)::DOUBLE AS outflow,
+       COALESCE(SUM(amount::DECIMAL(38,10)) FILTER (WHERE incoming), 0)::DOUBLE
+         - COALESCE(SUM(amount::DECIMAL(38,10)) FILTER (WHERE NOT incoming), 0)::DOUBLE AS net,
        COUNT(*) FILTER (WHERE incoming)::BIGINT AS n_in, COUNT(*) FILTER (WHERE NOT incoming)::BIGINT AS n_out
 FROM legs GROUP BY 1, 2
 """
