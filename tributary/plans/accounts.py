@@ -164,7 +164,7 @@ def _minute_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_total_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction with its account's running total in its one-minute window."""
     df = _minute_windowed(spark, tables_dir)
-    out = ranking.running_total(df, ["accountId", "window_start"], "amount", "event_time", ["transactionId"])
+    out = ranking.running_total(df, ["accountId", "window_start"], "amount", "event_time", ["transactionId"], exact_scale=10)
     return out.select("accountId", "window_start", "transactionId", "amount", "running_total")
 
 
@@ -297,8 +297,8 @@ WHERE rank <= 2
 
 RUNNING_TOTAL_PER_MINUTE_CHECK_SQL = """
 SELECT accountId, date_trunc('minute', make_timestamp(timestamp * 1000)) AS window_start, transactionId, amount,
-       SUM(amount) OVER (PARTITION BY accountId, date_trunc('minute', make_timestamp(timestamp * 1000))
-                         ORDER BY timestamp, transactionId ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+       SUM(amount::DECIMAL(38,10)) OVER (PARTITION BY accountId, date_trunc('minute', make_timestamp(timestamp * 1000))
+                         ORDER BY timestamp, transactionId ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE AS running_total
 FROM account_txns
 """
 

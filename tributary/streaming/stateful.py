@@ -22,6 +22,7 @@ arrives in event-time order.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,15 @@ from tributary.session import ship_package
 
 MINUTE_MS = 60_000
 
+# Amounts are added exactly at this many decimal places (as Spark's decimal(38,10) cast does).
+_QUANTUM = Decimal(1).scaleb(-10)
+_ZERO = Decimal(0)
+
+
+def _exact(amount: float) -> Decimal:
+    """A double as the decimal Spark's cast gives: its shortest text, rounded half up to 10 places."""
+    return Decimal(repr(amount)).quantize(_QUANTUM, rounding=ROUND_HALF_UP)
+
 
 def _prepare(df: DataFrame, ts: str, window_ms: int, lateness: str) -> DataFrame:
     ship_package(df.sparkSession)
@@ -80,8 +90,10 @@ def stream_running_total(
             StructField("running_total", DoubleType()),
         ]
     )
+    # Totals are kept as exact decimal text, so a total carried across
+    # micro-batches loses nothing.
     state_schema = StructType(
-        [StructField("starts", ArrayType(LongType())), StructField("totals", ArrayType(DoubleType()))]
+        [StructField("starts", ArrayType(LongType())), StructField("totals", ArrayType(StringType()))]
     )
 
     def step(group_key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -90,20 +102,16 @@ def stream_running_total(
             return
         pdf = _open_rows(rows, state, window_ms, ts, item)
         watermark = state.getCurrentWatermarkMs()
-        saved = dict(zip(*state.get)) if state.exists else {}
+        saved = {s: Decimal(t) for s, t in zip(*state.get)} if state.exists else {}
         saved = {s: t for s, t in saved.items() if s + window_ms > watermark}
         if not pdf.empty:
             amounts = pdf[value].to_numpy(dtype=np.float64)
             starts = pdf["_start_ms"].to_numpy(dtype=np.int64)
-            # Segments of equal window start; a running sum restarts in each.
-            first = np.flatnonzero(np.r_[True, starts[1:] != starts[:-1]])
-            lengths = np.diff(np.r_[first, len(starts)])
-            base = np.array([saved.get(int(starts[i]), 0.0) for i in first])
-            cumulative = np.cumsum(amounts)
-            before = np.r_[0.0, cumulative[:-1]][first]
-            totals = cumulative - np.repeat(before, lengths) + np.repeat(base, lengths)
-            for i, n in zip(first, lengths):
-                saved[int(starts[i])] = float(totals[i + n - 1])
+            totals = []
+            for start, amount in zip(starts.tolist(), amounts.tolist()):
+                total = saved.get(start, _ZERO) + _exact(amount)
+                saved[start] = total
+                totals.append(float(total))
             yield pd.DataFrame(
                 {
                     key: group_key[0],
@@ -115,7 +123,7 @@ def stream_running_total(
             )
         if saved:
             starts = sorted(saved)
-            state.update((starts, [saved[s] for s in starts]))
+            state.update((starts, [str(saved[s]) for s in starts]))
             state.setTimeoutTimestamp(max(starts) + window_ms)
         elif state.exists:
             state.remove()
