@@ -76,7 +76,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(f"{v:.17g}")
     if isinstance(v, Decimal):
         return float(f"{float(v):.12g}")
     if isinstance(v, datetime):
