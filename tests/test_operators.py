@@ -424,3 +424,21 @@ def test_basic_row_and_aggregate_api(spark):
     assert rows.with_arrival_time(timed, "event_time").first().arrival_time == timed.first().event_time
     assert rows.with_arrival_time(timed, None).first().arrival_time is not None
     print_rows(df, 2)
+
+
+def test_exact_sums_survive_values_outside_decimal_range(spark):
+    import math
+
+    from tributary.streaming.stateful import _add, _exact
+
+    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", 1e300), ("b", 1.0), ("c", float("inf")), ("c", 1.0)], "k string, v double")
+    got = {r.k: r.total for r in df.groupBy("k").agg(agg.exact_sum("v").alias("total")).collect()}
+    assert got["a"] == 0.3 and got["b"] == 1e300 and math.isinf(got["c"])
+    t0 = dt.datetime(2024, 1, 1)
+    timed = df.withColumn("t", F.lit(t0)).withColumn("id", F.monotonically_increasing_id().cast("string"))
+    totals = {r.k: r.running_total for r in ranking.running_total(timed, ["k"], "v", "t", ["id"], exact_scale=10).collect()}
+    assert set(totals) == {"a", "b", "c"}
+    total = _ZERO_TOTAL = _exact(0.0)
+    for v in (0.1, 0.2, 1e300, float("inf"), float("-inf")):
+        total = _add(total, _exact(v))
+    assert math.isnan(float(total)) and float(_add(_ZERO_TOTAL, _exact(0.1)) + _exact(0.2)) == 0.3

@@ -42,9 +42,15 @@ def exact_sum(col, scale: int = 10) -> Column:
 
     A floating-point sum depends on the order in which partial sums meet;
     summing decimals (money has few decimal places) gives the same result
-    however the rows are partitioned.
+    however the rows are partitioned.  A group holding a value that does not
+    fit ``decimal(38, scale)`` (or whose total does not) falls back to the
+    plain double sum instead of failing.
     """
-    return F.sum(col_of(col).cast(f"decimal(38,{scale})")).cast("double")
+    v = col_of(col)
+    dec = v.try_cast(f"decimal(38,{scale})")
+    exact = F.try_sum(dec)
+    fits = (F.count(v) == F.count(dec)) & (exact.isNotNull() | (F.count(dec) == 0))
+    return F.when(fits, exact.cast("double")).otherwise(F.sum(v))
 
 
 def summary_stats(df: DataFrame, col: str, keys: list[str] | None = None, exact: bool = False) -> DataFrame:

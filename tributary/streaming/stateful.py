@@ -22,7 +22,7 @@ arrives in event-time order.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 import numpy as np
 import pandas as pd
@@ -36,13 +36,21 @@ from tributary.session import ship_package
 MINUTE_MS = 60_000
 
 # Amounts are added exactly at this many decimal places (as Spark's decimal(38,10) cast does).
+# The context holds any double exactly and never raises: infinities and NaN
+# follow IEEE rules instead of stopping the query.
 _QUANTUM = Decimal(1).scaleb(-10)
 _ZERO = Decimal(0)
+_CONTEXT = Context(prec=400, rounding=ROUND_HALF_UP, traps=[])
 
 
 def _exact(amount: float) -> Decimal:
     """A double as the decimal Spark's cast gives: its shortest text, rounded half up to 10 places."""
-    return Decimal(repr(amount)).quantize(_QUANTUM, rounding=ROUND_HALF_UP)
+    d = Decimal(repr(amount))
+    return d.quantize(_QUANTUM, context=_CONTEXT) if d.is_finite() else d
+
+
+def _add(total: Decimal, amount: Decimal) -> Decimal:
+    return _CONTEXT.add(total, amount)
 
 
 def _prepare(df: DataFrame, ts: str, window_ms: int, lateness: str) -> DataFrame:
@@ -109,7 +117,7 @@ def stream_running_total(
             starts = pdf["_start_ms"].to_numpy(dtype=np.int64)
             totals = []
             for start, amount in zip(starts.tolist(), amounts.tolist()):
-                total = saved.get(start, _ZERO) + _exact(amount)
+                total = _add(saved.get(start, _ZERO), _exact(amount))
                 saved[start] = total
                 totals.append(float(total))
             yield pd.DataFrame(
