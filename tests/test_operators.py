@@ -85,8 +85,9 @@ def test_routes_are_disjoint_and_complete(spark):
 
 
 def test_parity_cuts_toward_zero(spark):
-    df = spark.createDataFrame([(-3.7,), (2.9,), (-2.0,), (0.5,)], "a double")
-    assert [r[0] for r in df.select(rows.parity("a")).collect()] == ["odd", "even", "even", "even"]
+    df = spark.createDataFrame([(-3.7,), (2.9,), (-2.0,), (0.5,), (-0.5,), (7.0,), (1e300,), (-9007199254740993.0,)], "a double")
+    got = [r[0] for r in df.select(rows.parity("a")).collect()]
+    assert got == ["odd", "even", "even", "even", "even", "odd", "even", "even"]
 
 
 def test_conform_fails_on_null_required_field(spark):

@@ -83,9 +83,15 @@ def swap_pair(df: DataFrame, key: str = "key", value: str = "value") -> DataFram
 
 
 def parity(col) -> Column:
-    """'even' or 'odd' after cutting the number toward zero."""
-    whole = col_of(col).cast("double").cast("long")
-    return F.when(whole % 2 == 0, F.lit("even")).otherwise(F.lit("odd"))
+    """'even' or 'odd' after cutting the number toward zero.
+
+    The cut integer is even exactly when the remainder of division by 2 is
+    below 1 in magnitude; the floating-point remainder is exact, so no cast
+    is needed and no value can overflow (every double of magnitude 2^53 or
+    more is even).
+    """
+    remainder = F.abs(col_of(col).cast("double") % 2)
+    return F.when(remainder < 1, F.lit("even")).otherwise(F.lit("odd"))
 
 
 def label_parity(df: DataFrame, col: str, name: str = "parity") -> DataFrame:
