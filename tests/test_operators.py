@@ -443,3 +443,12 @@ def test_exact_sums_survive_values_outside_decimal_range(spark):
     for v in (0.1, 0.2, 1e300, float("inf"), float("-inf")):
         total = _add(total, _exact(v))
     assert math.isnan(float(total)) and float(_add(_ZERO_TOTAL, _exact(0.1)) + _exact(0.2)) == 0.3
+
+
+def test_out_of_range_epochs_give_null_times(spark):
+    from tributary.functions.time import from_epoch_millis, from_epoch_seconds
+
+    df = spark.createDataFrame([(1717200000,), (1700000000000000,), (-9223372036854775807,)], "s long")
+    flags = df.select(from_epoch_seconds("s").isNull().alias("s_null"), from_epoch_millis("s").isNull().alias("ms_null"))
+    assert [tuple(r) for r in flags.collect()] == [(False, False), (True, False), (True, True)]
+    assert df.select(from_epoch_seconds("s")).first()[0] == dt.datetime(2024, 6, 1)

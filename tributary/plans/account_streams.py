@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import whitespace_tokens
+from tributary.functions.time import from_epoch_millis
 from tributary.operators.joins import filter_by_threshold, lookup
 from tributary.streaming.best import best_so_far
 from tributary.streaming.runner import run_to_completion
@@ -20,7 +21,7 @@ from tributary.tables import read_table, read_table_stream
 
 def txn_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = read_table_stream(spark, tables_dir, "account_txns")
-    return df.withColumn("event_time", F.timestamp_millis("timestamp"))
+    return df.withColumn("event_time", from_epoch_millis("timestamp"))
 
 
 def amount_text(amount) -> F.Column:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.time import from_epoch_millis
 from tributary.operators import aggregates as agg
 from tributary.operators import ranking, rows, windows
 from tributary.operators.joins import cogroup, filter_by_threshold, lookup, with_scalar
@@ -40,7 +41,7 @@ def txns(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
 
 def event_time(col: str = "timestamp"):
     """Epoch milliseconds as a UTC timestamp."""
-    return F.timestamp_millis(F.col(col))
+    return from_epoch_millis(F.col(col))
 
 
 # --- totals -----------------------------------------------------------------

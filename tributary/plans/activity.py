@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.time import from_epoch_seconds
 from tributary.operators import aggregates as agg
 from tributary.operators import ranking, windows
 from tributary.operators.rows import key_by_membership
@@ -24,7 +25,7 @@ def events(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
 
 
 def timed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events(spark, tables_dir).withColumn("event_time", F.timestamp_seconds("timestamp"))
+    return events(spark, tables_dir).withColumn("event_time", from_epoch_seconds("timestamp"))
 
 
 def event_type_frequencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def event_type_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_event_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event with the greatest time (ties: greatest user, then event type)."""
     best = agg.latest(events(spark, tables_dir), "timestamp", ["userId", "eventType"])
-    return best.select("userId", "eventType", F.timestamp_seconds("timestamp").alias("event_time"))
+    return best.select("userId", "eventType", from_epoch_seconds("timestamp").alias("event_time"))
 
 
 def latest_event_per_user_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def latest_event_per_user_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     df = events(spark, tables_dir)
     best = df.groupBy("userId").agg(F.max_by(F.struct("timestamp", "eventType"), F.struct("timestamp", "eventType")).alias("_b"))
-    return best.select("userId", F.col("_b.eventType").alias("eventType"), F.timestamp_seconds("_b.timestamp").alias("event_time"))
+    return best.select("userId", F.col("_b.eventType").alias("eventType"), from_epoch_seconds("_b.timestamp").alias("event_time"))
 
 
 def events_with_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def sliding_event_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_sessions_job(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Per user: sessions split by ``gap_seconds`` without events, with event counts."""
-    df = events(spark, tables_dir, ["userId", "timestamp"]).withColumn("event_time", F.timestamp_seconds("timestamp"))
+    df = events(spark, tables_dir, ["userId", "timestamp"]).withColumn("event_time", from_epoch_seconds("timestamp"))
     return windows.sessions(df, ["userId"], "event_time", gap_seconds)
 
 
