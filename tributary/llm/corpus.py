@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,19 @@ def pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
     yield text[start:] if start else text
 
 
+def gathered(texts: Iterable[bytes], size: int = 4 * PIECE_BYTES) -> Iterator[list[bytes]]:
+    """The texts in lists of about ``size`` bytes each."""
+    held, length = [], 0
+    for text in texts:
+        held.append(text)
+        length += len(text) + 1
+        if length >= size:
+            yield held
+            held, length = [], 0
+    if held:
+        yield held
+
+
 @functools.cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64."""
@@ -77,7 +90,12 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 def _word_hashes(text: bytes) -> np.ndarray:
     letters = np.frombuffer(text, np.uint8)
-    return span_hashes(letters, *runs(_IN_WORD[letters]))
+    return span_hashes(letters, *runs(word_marks(letters)))
+
+
+def word_marks(letters: np.ndarray) -> np.ndarray:
+    """True for the bytes that belong to words."""
+    return _IN_WORD[letters]
 
 
 def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
