@@ -24,6 +24,8 @@ MAX_REPEATED_PERCENT = 50
 MIN_PROBABILITY = 0.5
 # At most about this many labelled texts train and calibrate the model.
 LABELLED_LIMIT = 4000
+# Training goes through the texts in parts of this many, to keep the driver's memory low.
+PART_TEXTS = 200
 
 _SPACE = b" \t\n\x0b\x0c\r"
 _CONTINUATION = bytes(range(0x80, 0xC0))
@@ -54,12 +56,14 @@ def train(sample: list, epochs: int = 60, step: float = 3.0, decay: float = 1e-6
     fitted, held = [r for i, r in enumerate(sample) if i % 4], sample[::4]
     if len({r[1] for r in fitted}) < 2 or len({r[1] for r in held}) < 2:
         return QualityModel(np.zeros(size, np.float32), 0.0, 0.0)
-    rows, buckets, shares, labels = _flattened(fitted)
+    parts = [_flattened(fitted[i : i + PART_TEXTS]) for i in range(0, len(fitted), PART_TEXTS)]
     weights, mean, spread = np.zeros(size), np.zeros(size), np.zeros(size)
     for epoch in range(1, epochs + 1):
-        odds = np.bincount(rows, weights[buckets] * shares, len(labels))
-        error = (1 / (1 + np.exp(-odds)) - labels) / len(labels)
-        slope = np.bincount(buckets, error[rows] * shares, size) + decay * weights
+        slope = decay * weights
+        for rows, buckets, shares, labels in parts:
+            odds = np.bincount(rows, weights[buckets] * shares, len(labels))
+            error = (1 / (1 + np.exp(-odds)) - labels) / len(fitted)
+            slope += np.bincount(buckets, error[rows] * shares, size)
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope**2
         weights -= step * (mean / (1 - 0.9**epoch)) / (np.sqrt(spread / (1 - 0.99**epoch)) + 1e-8)
@@ -69,8 +73,8 @@ def train(sample: list, epochs: int = 60, step: float = 3.0, decay: float = 1e-6
 
 
 def _flattened(sample: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    rows = np.repeat(np.arange(len(sample)), [len(r[2]) for r in sample])
-    shares = np.concatenate([r[3] / r[3].sum() for r in sample])
+    rows = np.repeat(np.arange(len(sample), dtype=np.int32), [len(r[2]) for r in sample])
+    shares = np.concatenate([(r[3] / r[3].sum()).astype(np.float32) for r in sample])
     return rows, np.concatenate([r[2] for r in sample]), shares, np.array([r[1] for r in sample], float)
 
 
