@@ -84,8 +84,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
             )
 
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, label int, buckets binary, counts binary"
-    rows = texts.mapInArrow(count, schema).collect()
-    return [
-        (r.doc_id, r.label, np.frombuffer(r.buckets, np.int32), np.frombuffer(r.counts, np.int32))
-        for r in sorted(rows, key=lambda r: r.doc_id)
-    ]
+    # One partition after the other, so that the driver's JVM never holds all rows.
+    rows = texts.mapInArrow(count, schema).toLocalIterator()
+    found = [(r.doc_id, r.label, np.frombuffer(r.buckets, np.int32), np.frombuffer(r.counts, np.int32)) for r in rows]
+    return sorted(found, key=lambda r: r[0])

@@ -56,11 +56,11 @@ def train(sample: list, epochs: int = 60, step: float = 3.0, decay: float = 1e-6
     fitted, held = [r for i, r in enumerate(sample) if i % 4], sample[::4]
     if len({r[1] for r in fitted}) < 2 or len({r[1] for r in held}) < 2:
         return QualityModel(np.zeros(size, np.float32), 0.0, 0.0)
-    parts = [_flattened(fitted[i : i + PART_TEXTS]) for i in range(0, len(fitted), PART_TEXTS)]
     weights, mean, spread = np.zeros(size), np.zeros(size), np.zeros(size)
     for epoch in range(1, epochs + 1):
         slope = decay * weights
-        for rows, buckets, shares, labels in parts:
+        for start in range(0, len(fitted), PART_TEXTS):
+            rows, buckets, shares, labels = _flattened(fitted[start : start + PART_TEXTS])
             odds = np.bincount(rows, weights[buckets] * shares, len(labels))
             error = (1 / (1 + np.exp(-odds)) - labels) / len(fitted)
             slope += np.bincount(buckets, error[rows] * shares, size)
