@@ -71,7 +71,7 @@ def gathered(texts: Iterable[bytes], size: int = 4 * PIECE_BYTES) -> Iterator[li
         yield held
 
 
-@functools.cache
+@functools.lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64."""
     base = np.uint64(0x5851F42D4C957F2D)
@@ -107,8 +107,19 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes in each span, the same wherever the span stands."""
-    powers, inverses = _powers(1 << max(12, len(letters).bit_length()))
+    """A 64-bit hash of the bytes in each span, the same wherever the span stands; spans are in order."""
+    hashes = [np.empty(0, np.uint64)]
+    at = 0
+    while at < len(starts):
+        base = starts[at]
+        stop = int(np.searchsorted(starts, base + PIECE_BYTES))
+        hashes.append(_span_hashes(letters[base : ends[stop - 1]], starts[at:stop] - base, ends[at:stop] - base))
+        at = stop
+    return np.concatenate(hashes)
+
+
+def _span_hashes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    powers, inverses = _powers(max(2 * PIECE_BYTES, 1 << len(letters).bit_length()))
     sums = np.zeros(len(letters) + 1, np.uint64)
     np.cumsum((letters + np.uint64(1)) * powers[: len(letters)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
