@@ -30,7 +30,7 @@ TOKENIZER = "byte_bpe_50k.json"
 # About so many pieces are packed together in one task.
 GROUP_PIECES = 100_000
 # This share of a group's rests, the smallest, fills gaps instead of keeping them even.
-FILLING_SHARE = 0.4
+FILLING_SHARE = 0.5
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Longer texts are encoded in parts of about this length, cut where a word ends before a single space.
