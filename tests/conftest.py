@@ -98,8 +98,23 @@ def _norm(v):
     return v
 
 
+def same_value(one, other):
+    """Equal, with floats equal up to the order in which their parts were added."""
+    if isinstance(one, float) and isinstance(other, float):
+        return math.isclose(one, other, rel_tol=1e-12, abs_tol=1e-7)
+    if isinstance(one, tuple) and isinstance(other, tuple):
+        return len(one) == len(other) and all(map(same_value, one, other))
+    return one == other
+
+
+def _rounded(v):
+    if isinstance(v, float):
+        return round(v, 4)
+    return tuple(map(_rounded, v)) if isinstance(v, tuple) else v
+
+
 def normalized_rows(rows, columns):
-    return sorted((tuple(_norm(r[c]) for c in columns) for r in rows), key=repr)
+    return sorted((tuple(_norm(r[c]) for c in columns) for r in rows), key=lambda row: repr(_rounded(row)))
 
 
 def assert_same_rows(spark_df, duck_rel_or_rows, columns=None):
@@ -114,4 +129,4 @@ def assert_same_rows(spark_df, duck_rel_or_rows, columns=None):
     want = normalized_rows(want_rows, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark  {g}\n duckdb {w}"
+        assert same_value(g, w), f"first difference:\n spark  {g}\n duckdb {w}"

@@ -8,6 +8,7 @@ import io
 import json
 import os
 import re
+import uuid
 import struct
 import tempfile
 import xml.etree.ElementTree as ET
@@ -33,20 +34,28 @@ def _lines_df(spark, lines, path="f.csv"):
     return spark.createDataFrame([(path, i + 1, line) for i, line in enumerate(lines)], "file_path string, line_no bigint, line string")
 
 
-def test_clean_customers_matches_saved_output(spark):
-    # Made-up customers for the test: 1002 is inactive with a bad email.
+def test_clean_customers_keeps_active_rows_with_a_valid_email(spark):
+    # Customers made up for the test.
     lines = [
-        "customer_id,first_name,last_name,email,country,status",
-        "1001,Alice,Smith,alice@example.com,USA,ACTIVE",
-        "1002,Bob,Jones,bob@invalid,UK,INACTIVE",
-        "1003,Carol,White,carol@example.com,Canada,active",
-        '1004,"Dan, Jr",Brown,dan@example.com,USA,ACTIVE',
+        "first line of the file, always skipped",
+        "k-77,Oona,Lindqvist,oona@fjord.test,NO,ACTIVE",
+        "k-78,Teo,Marsh,teo.fjord.test,NO,ACTIVE",
+        'k-79,"Ana ""Nix"", 2nd",Roe,ana-r@hill.test,PT,aCtIvE',
+        "k-80,Ugo,Pane,ugo@hill.test,IT,PENDING",
         "",
-        "1005,Eve,Black,eve@example.com,USA, ACTIVE",
-        "1006,Fay,Green,fay%x@example.com,USA,ACTIVE",
+        "k-81,Ivy,Stone,ivy@hill.test,IE,ACTIVE ",
+        "k-82,Raj,Vale,raj@hill.test,IN,ACTIVE,",
     ]
     got = sorted((r.customer_id, r.first_name) for r in customers.clean_customers(_lines_df(spark, lines)).collect())
-    assert got == [("1001", "Alice"), ("1003", "Carol"), ("1004", "Dan, Jr")]
+    assert got == [("k-77", "Oona"), ("k-79", 'Ana "Nix", 2nd')]
+
+
+def test_loading_customers_twice_appends_twice(spark, sf):
+    table = f"customers_{uuid.uuid4().hex}"
+    first = customers.load_customers_job(spark, sf, table=table).count()
+    assert spark.table(table).count() == first > 0
+    assert customers.load_customers_job(spark, sf, table=table).count() == first
+    assert spark.table(table).count() == 2 * first
 
 
 def test_clean_customers_job_matches_python_csv(spark, sf):
@@ -66,10 +75,10 @@ def test_clean_customers_job_matches_python_csv(spark, sf):
 
 
 def test_enrich_customer_line(spark):
-    # A made-up customer for the test.
-    lines = ["1001,Alice,Smith,alice@example.com,USA,ACTIVE"]
+    # A customer made up for the test.
+    lines = ["k-90,Noor,Quill,,SE,suspended"]
     out = customers.enrich_customers(customers.six_field_customers(_lines_df(spark, lines)))
-    assert out.first().line == "1001,Alice Smith,alice@example.com,USA,ACTIVE,ENRICHED"
+    assert out.first().line == "k-90,Noor Quill,,SE,suspended,ENRICHED"
 
 
 def test_route_customers_is_a_partition_of_non_header_lines(spark, sf):

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tributary.functions.text import (
     java_trim,
@@ -115,17 +117,11 @@ def test_header_value_takes_last_of_name(spark):
 
 
 def test_cogroup_lists_both_sides(spark):
-    nums = spark.createDataFrame([("a", "1"), ("b", "2"), ("b", "3"), ("c", "4"), ("d", "9")], "k string, v string")
-    fruit = spark.createDataFrame([("a", "apple"), ("a", "avocado"), ("b", "banana"), ("c", "cherry"), ("e", "elder")], "k string, v string")
-    out = joins.cogroup({"nums": (nums, "k", "v"), "fruit": (fruit, "k", "v")})
-    got = {r.key: (r.nums, r.fruit) for r in out.collect()}
-    assert got == {
-        "a": (["1"], ["apple", "avocado"]),
-        "b": (["2", "3"], ["banana"]),
-        "c": (["4"], ["cherry"]),
-        "d": (["9"], []),
-        "e": ([], ["elder"]),
-    }
+    orders = spark.createDataFrame([("w1", "90"), ("w2", "17"), ("w2", "17"), ("w7", None)], "k string, v string")
+    crates = spark.createDataFrame([("w2", "oak"), ("w2", ""), ("w4", "tin"), ("w1", "oak")], "k string, v string")
+    out = joins.cogroup({"orders": (orders, "k", "v"), "crates": (crates, "k", "v")})
+    got = {r.key: (r.orders, r.crates) for r in out.collect()}
+    assert got == {"w1": (["90"], ["oak"]), "w2": (["17", "17"], ["", "oak"]), "w4": ([], ["tin"]), "w7": ([None], [])}
 
 
 def test_with_scalar_requires_one_row(spark):
@@ -150,20 +146,28 @@ def test_lookup_defaults_and_threshold_equal_passes(spark):
     assert got == [("A2", "Bob", 50.0), ("A3", "Carol", 60.0), ("A4", "Unknown", 50.0), ("A5", "Unknown", 0.0)]
 
 
-def test_lookup_side_is_broadcast(spark):
+def test_small_lookup_side_is_broadcast_at_run_time(spark):
     big = spark.range(1000).withColumn("k", F.col("id") % 10)
     dim = spark.createDataFrame([(i, f"n{i}") for i in range(10)], "k long, name string")
-    plan = joins.lookup(big, dim, "k", "k", {"name": "?"})._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    found = joins.lookup(big, dim, "k", "k", {"name": "?"})
+    assert found.count() == 1000
+    found.write.format("noop").mode("overwrite").save()
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
 
 
 # --- aggregates ------------------------------------------------------------------------------
 
 
 def test_per_key_stats(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 3.0), ("b", 4.0), ("b", 5.0)], "k string, v double")
+    df = spark.createDataFrame([("north", -7.5), ("north", None), ("north", 40.5), ("south", 0.0)], "k string, v double")
     got = {r.k: (r.n, r.total, r.mean, r.min_amount) for r in agg.summary_stats(df, "v", ["k"]).collect()}
-    assert got == {"a": (2, 3.0, 1.5, 1.0), "b": (3, 12.0, 4.0, 3.0)}
+    assert got == {"north": (3, 33.0, 11.0, -7.5), "south": (1, 0.0, 0.0, 0.0)}
+
+
+def test_sums_keep_tiny_and_huge_amounts(spark):
+    df = spark.createDataFrame([("tiny", 1e-11)] * 3 + [("huge", 1e30), ("huge", 2.5)], "k string, v double")
+    got = {r.k: r.total for r in agg.summary_stats(df, "v", ["k"]).collect()}
+    assert got["tiny"] == pytest.approx(3e-11) and got["huge"] == 1e30
 
 
 def test_global_stats_on_empty_input(spark):
@@ -198,13 +202,36 @@ def test_distinct_and_quantiles(spark):
     assert [r.value for r in q] == [1, 2, 3, 4, 5]
 
 
-def test_distinct_sketch_exact_below_k_and_bounded_above(spark):
-    small = spark.createDataFrame([("t", f"u{i % 37}") for i in range(300)], "k string, u string")
-    r = agg.distinct_sketch(small, "u", ["k"]).first()
-    assert (r.approx, r.exact) == (37.0, 37)
-    large = spark.range(20000).select((F.col("id") % 5000).alias("u"))
-    r = agg.distinct_sketch(large, "u").first()
-    assert r.exact == 5000 and abs(r.approx - 5000) <= 0.2 * 5000
+def test_distinct_sketch_exact_when_few_and_bounded_when_many(spark):
+    few = spark.createDataFrame([("x", i % 40) for i in range(200)] + [("x", None)], "k string, u long")
+    r = agg.distinct_sketch(few, "u", ["k"]).first()
+    assert (r.approx, r.exact) == (40.0, 40)
+    many = spark.range(50_000).select((F.col("id") % 20_000).alias("u"))
+    r = agg.distinct_sketch(many, "u").first()
+    assert r.exact == 20_000 and abs(r.approx - 20_000) < 2_000
+
+
+def test_rows_without_a_time_keep_their_place(spark):
+    df = spark.sql("SELECT 1 AS id, TIMESTAMP '2025-06-01 10:20:00' AS t UNION ALL SELECT 2, NULL")
+    got = {r.id: r.window_start for r in windows.assign_windows(df, "t", "1 hour").collect()}
+    assert len(got) == 2 and got[2] is None and got[1].minute == 0
+
+
+def test_required_field_is_checked_even_if_unread(spark):
+    schema = StructType([StructField("id", StringType(), False), StructField("v", DoubleType())])
+    df = spark.createDataFrame([("a", 1.0), (None, 2.0)], "id string, v double")
+    with pytest.raises(Exception, match="required field id is null"):
+        rows.conform(df, schema).select("v").collect()
+
+
+def test_long_separator_and_quote_runs_take_linear_time(spark):
+    from tributary.plans.customers import quoted_fields
+
+    # Lines made up for the test: a million trailing separators, and a million quotes.
+    df = spark.range(1).select(F.expr("concat('a', repeat('é', 1000000))").alias("t"), F.expr("repeat('\"', 1000000)").alias("q"))
+    began = time.time()
+    row = df.select(F.size(nonword_split("t")).alias("n"), F.size(quoted_fields(F.col("q"))).alias("m")).first()
+    assert (row.n, row.m) == (1, 1) and time.time() - began < 20
 
 
 def test_sample_by_key_is_seeded_and_sized(spark):
@@ -223,16 +250,16 @@ def test_sample_by_key_is_seeded_and_sized(spark):
 
 
 def test_top_and_bottom_k(spark):
-    df = spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 5, 6]], "v double")
-    assert [r.v for r in ranking.top_k(df, [("v", False)], 3).orderBy("rank").collect()] == [6, 5, 4]
-    prices = spark.createDataFrame([(float(v),) for v in [120, 450, 320, 180, 900, 610]], "v double")
-    assert [r.v for r in ranking.bottom_k(prices, [("v", False)], 3).orderBy("rank").collect()] == [120, 180, 320]
+    depths = spark.createDataFrame([(v,) for v in (-2.5, 31.0, 31.0, 0.0, 7.25)], "v double")
+    assert [r.v for r in ranking.top_k(depths, [("v", False)], 3).orderBy("rank").collect()] == [31.0, 31.0, 7.25]
+    assert [r.v for r in ranking.bottom_k(depths, [("v", False)], 9).orderBy("rank").collect()] == [-2.5, 0.0, 7.25, 31.0, 31.0]
 
 
 def test_top_k_by_key_ascending(spark):
-    df = spark.createDataFrame([("Alice", 80), ("Alice", 92), ("Alice", 76), ("Bob", 95), ("Bob", 87), ("Bob", 91)], "n string, s int")
-    got = sorted((r.n, r.rank, r.s) for r in ranking.top_k_by_key(df, ["n"], [("s", True)], 2).collect())
-    assert got == [("Alice", 1, 76), ("Alice", 2, 80), ("Bob", 1, 87), ("Bob", 2, 91)]
+    laps = [("red", 61), ("red", 58), ("red", 58), ("blue", 70), (None, 64)]
+    df = spark.createDataFrame(laps, "n string, s int")
+    got = sorted(((r.n or "-", r.rank, r.s) for r in ranking.top_k_by_key(df, ["n"], [("s", True)], 2).collect()))
+    assert got == [("-", 1, 64), ("blue", 1, 70), ("red", 1, 58), ("red", 2, 58)]
 
 
 def test_top_k_by_key_plans_a_group_limit(spark):
@@ -427,24 +454,6 @@ def test_basic_row_and_aggregate_api(spark):
     print_rows(df, 2)
 
 
-def test_exact_sums_survive_values_outside_decimal_range(spark):
-    import math
-
-    from tributary.streaming.stateful import _add, _exact
-
-    df = spark.createDataFrame([("a", 0.1), ("a", 0.2), ("b", 1e300), ("b", 1.0), ("c", float("inf")), ("c", 1.0)], "k string, v double")
-    got = {r.k: r.total for r in df.groupBy("k").agg(agg.exact_sum("v").alias("total")).collect()}
-    assert got["a"] == 0.3 and got["b"] == 1e300 and math.isinf(got["c"])
-    t0 = dt.datetime(2024, 1, 1)
-    timed = df.withColumn("t", F.lit(t0)).withColumn("id", F.monotonically_increasing_id().cast("string"))
-    totals = {r.k: r.running_total for r in ranking.running_total(timed, ["k"], "v", "t", ["id"], exact_scale=10).collect()}
-    assert set(totals) == {"a", "b", "c"}
-    total = _ZERO_TOTAL = _exact(0.0)
-    for v in (0.1, 0.2, 1e300, float("inf"), float("-inf")):
-        total = _add(total, _exact(v))
-    assert math.isnan(float(total)) and float(_add(_ZERO_TOTAL, _exact(0.1)) + _exact(0.2)) == 0.3
-
-
 def test_out_of_range_epochs_give_null_times(spark):
     from tributary.functions.time import from_epoch_millis, from_epoch_seconds
 

@@ -94,7 +94,7 @@ def test_every_other_job_stays_on_the_jvm(spark, job):
     assert not any(node in plan for node in PYTHON_NODES), job.__name__
 
 
-def test_lookups_broadcast_their_checked_side(spark, tables):
+def test_small_side_tables_are_broadcast(spark, tables):
     for job in (accounts.txns_with_holder_name_job, accounts.txns_above_currency_limit_job):
         df = job(spark, tables)
         df.write.format("noop").mode("overwrite").save()

@@ -82,13 +82,14 @@ def test_published_ledger_messages(spark, sf):
 
 def test_forwarded_json_values(spark, sf):
     rows, folder = _run(spark, messages.forward_high_value_json_job, sf, "forward_high_value_json")
-    written = spark.read.parquet(os.path.join(folder, "out")).collect()
+    written = spark.read.parquet(os.path.join(folder, "topic")).collect()
     assert len(written) == len(rows)
     for w in written:
-        value = json.loads(bytes(w.value_bytes).decode())
+        value = json.loads(bytes(w.value).decode())
+        source = {h.key: int(bytes(h.value)) for h in w.headers}
         assert set(value) == {"id", "fromAccount", "toAccount", "amount", "timestamp", "type"}
-        assert value["amount"] > 1000 and value["timestamp"] == w.event_ms
-        assert bytes(w.key_bytes) == b"key"
+        assert value["amount"] > 1000 and value["timestamp"] in {r.event_ms for r in rows if r.offset == source["offset"]}
+        assert bytes(w.key) == b"key"
 
 
 def test_reject_outputs(spark, sf):

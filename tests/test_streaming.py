@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -78,26 +79,35 @@ def test_running_history_survives_restart(spark, sf):
     assert_same_rows(got, [r.asDict() for r in want.collect()])
 
 
-def test_windowed_counts_do_not_double_count_after_restart(spark, sf):
+@pytest.mark.parametrize(
+    "job, batch",
+    [
+        (messages.ledger_counts_per_window_job, lambda m: messages.counts_per_window(parse_ledger_messages(m))),
+        (messages.ledger_type_counts_per_window_job, lambda m: messages.counts_per_window(parse_ledger_messages(m), ["type"])),
+        (messages.account_outflow_per_window_job, lambda m: messages.outflow_per_window(parse_ledger_messages(m))),
+        (messages.region_counts_per_window_job, messages.region_counts),
+    ],
+)
+def test_windows_count_late_messages_once_over_restarts(spark, sf, job, batch):
     msgs = spark.read.parquet(os.path.join(sf, "ledger_messages.parquet"))
     folder = _staged(spark, msgs, "timestamp", 3)
     work = tempfile.mkdtemp(prefix="stream-run-")
-    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-
-    def build():
-        return messages.counts_per_window(parse_ledger_messages(_stream_of(spark, folder, msgs.schema)))
-
-    for stage in (1, 2, 3):
-        _feed(folder, stage)
-        q = start(build(), out, ckpt, "update")
-        q.awaitTermination()
-        assert q.exception() is None
-    # A restart with no new input must not change the result.
-    q = start(build(), out, ckpt, "update")
-    q.awaitTermination()
-    got = read_result(spark, out, "update", ["window_start"])
-    want = messages.counts_per_window(parse_ledger_messages(msgs))
-    assert_same_rows(got, [r.asDict() for r in want.collect()])
+    # The newest messages come first, and the last run has nothing new.
+    for stage in (3, 1, 2, None):
+        if stage:
+            _feed(folder, stage)
+        got = job(spark, sf, source=_stream_of(spark, folder, msgs.schema), folder=work)
+    want = [r.asDict() for r in batch(msgs).collect()]
+    assert_same_rows(got, want)
+    emitted = spark.read.parquet(os.path.join(work, "emitted"))
+    assert emitted.select("window_start").distinct().count() == got.select("window_start").distinct().count()
+
+
+def test_busy_account_is_split_by_window(spark, sf):
+    txns = spark.readStream.schema("a string, id string, v double, t timestamp").parquet(tempfile.mkdtemp(prefix="empty-"))
+    for stream in (stream_running_total(txns, "a", "id", "v", "t"), stream_running_history(txns, "a", "id", "t")):
+        plan = stream._jdf.queryExecution().analyzed().toString()
+        assert re.search(r"FlatMapGroupsInPandasWithState.*\[a#\d+, window_start#\d+", plan), plan
 
 
 def test_longest_word_stream_equals_batch(spark, sf):

@@ -43,10 +43,11 @@ def java_split(c, pattern: str) -> Column:
     start gives a leading empty field.
     """
     s = col_of(c)
-    # Possessive repetition: a long separator run cannot make the regex backtrack.
-    stripped = F.regexp_replace(s, f"(?:{pattern})++\\z", "")
-    only_separators = s.rlike(f"\\A(?:{pattern})++\\z")
-    return F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(stripped, pattern, -1))
+    # In an array of its own, so that the text is split once however often the parts are used.
+    parts = F.array(F.split(s, pattern, -1))
+    last = lambda p: F.size(p) - F.array_position(F.transform(F.reverse(p), lambda x: x != ""), True).cast("int") + 1
+    kept = F.transform(parts, lambda p: F.when(F.exists(p, lambda x: x != ""), F.slice(p, 1, last(p))).otherwise(F.slice(p, 1, 0)))
+    return F.when(s == "", F.array(F.lit(""))).otherwise(F.get(kept, 0))
 
 
 def split_drop_trailing(c, sep: str = ",") -> Column:

@@ -37,33 +37,16 @@ def count_by_value(df: DataFrame, cols: list[str] | None = None, name: str = "n"
     return df.groupBy(*(cols or df.columns)).agg(F.count(F.lit(1)).alias(name))
 
 
-def exact_sum(col, scale: int = 10) -> Column:
-    """Sum of a double column computed exactly as a decimal, returned as double.
-
-    A floating-point sum depends on the order in which partial sums meet;
-    summing decimals (money has few decimal places) gives the same result
-    however the rows are partitioned.  A group holding a value that does not
-    fit ``decimal(38, scale)`` (or whose total does not) falls back to the
-    plain double sum instead of failing.
-    """
-    v = col_of(col)
-    dec = v.try_cast(f"decimal(38,{scale})")
-    exact = F.try_sum(dec)
-    fits = (F.count(v) == F.count(dec)) & (exact.isNotNull() | (F.count(dec) == 0))
-    return F.when(fits, exact.cast("double")).otherwise(F.sum(v))
-
-
-def summary_stats(df: DataFrame, col: str, keys: list[str] | None = None, exact: bool = False) -> DataFrame:
+def summary_stats(df: DataFrame, col: str, keys: list[str] | None = None) -> DataFrame:
     """Count, sum, mean, minimum and maximum of ``col``.
 
     Globally, an empty input gives one row with n = 0 and total = 0.0 and
     null mean, minimum and maximum.  Per key, each key with rows gets one row.
-    ``exact`` sums through decimals (see ``exact_sum``).
     """
     v = F.col(col)
     aggs = [
         F.count(F.lit(1)).alias("n"),
-        (exact_sum(v) if exact else F.sum(v)).alias("total"),
+        F.sum(v).alias("total"),
         F.min(v).alias("min_amount"),
         F.max(v).alias("max_amount"),
     ]
@@ -122,36 +105,16 @@ def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
 
 # Hash values are signed 64-bit; this maps them onto [0, 1).
-_TWO_64 = float(2**64)
-
+def distinct_sketch(df: DataFrame, col: str, keys: list[str] | None = None, log_entries: int = 12) -> DataFrame:
+    """Estimate distinct values of ``col`` with Spark's theta sketch.
 
-def distinct_sketch(df: DataFrame, col: str, keys: list[str] | None = None, k: int = 128) -> DataFrame:
-    """Estimate distinct values of ``col`` with a k-minimum-values sketch.
-
-    Each group keeps only the ``k`` smallest distinct 64-bit hashes (a fixed
-    amount of state), and estimates ``(k - 1) / u_k`` where ``u_k`` is the
-    k-th smallest hash scaled to [0, 1).  Groups with fewer than ``k``
-    distinct hashes are counted exactly.  Also returns the exact distinct
-    count for comparison.  Output: keys, approx, exact.
+    Each task keeps at most ``2 ** log_entries`` hashes per group, and groups with
+    fewer distinct values are counted exactly.  The exact distinct count stands
+    beside it for comparison.  Output: keys, approx, exact.
     """
     keys = keys or []
-    hashed = df.filter(F.col(col).isNotNull()).select(*keys, F.xxhash64(F.col(col)).alias("_h")).distinct()
-    if keys:
-        w = Window.partitionBy(*keys).orderBy("_h")
-        smallest = hashed.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-        sketch = smallest.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"), F.max("_h").alias("_hk"))
-        exact = hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("exact"))
-        joined = sketch.join(exact, keys)
-    else:
-        smallest = hashed.orderBy("_h").limit(k)
-        sketch = smallest.agg(F.count(F.lit(1)).alias("_c"), F.max("_h").alias("_hk"))
-        exact = hashed.agg(F.count(F.lit(1)).alias("exact"))
-        # Two one-row results side by side, without a join.
-        both = sketch.unionByName(exact, allowMissingColumns=True)
-        joined = both.agg(F.max("_c").alias("_c"), F.max("_hk").alias("_hk"), F.max("exact").alias("exact"))
-    scaled = (F.col("_hk").cast("double") + F.lit(2.0**63)) / F.lit(_TWO_64)
-    approx = F.when(F.col("_c") < k, F.col("_c").cast("double")).otherwise(F.lit(float(k - 1)) / scaled)
-    return joined.select(*keys, approx.alias("approx"), F.col("exact"))
+    approx = F.theta_sketch_estimate(F.theta_sketch_agg(col, F.lit(log_entries))).cast("double")
+    return df.groupBy(*keys).agg(approx.alias("approx"), F.count_distinct(col).alias("exact")).select(*keys, "approx", "exact")
 
 
 def approx_quantiles(df: DataFrame, col: str, n: int, accuracy: int = 10000) -> DataFrame:

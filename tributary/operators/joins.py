@@ -1,8 +1,7 @@
 """Co-grouping and lookups against side tables.
 
-A side table is broadcast only after a bounded check of its row count; a
-larger one is joined with a shuffle (adaptive execution may still switch to
-a broadcast at run time from measured sizes).
+Spark chooses the join: it broadcasts a side table whose measured size is
+below its threshold and shuffles otherwise, splitting skewed keys.
 """
 
 from __future__ import annotations
@@ -10,17 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def cogroup(inputs: dict[str, tuple[DataFrame, str, Column | str]], key: str = "key") -> DataFrame:
     """One row per key found in any input, with one sorted list per input.
@@ -65,7 +53,6 @@ def lookup(
     left_on: str,
     right_on: str,
     values: dict[str, object],
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     check_unique: bool = False,
 ) -> DataFrame:
     """Left-join ``dim`` on ``left_on == right_on`` and fill misses with defaults.
@@ -80,7 +67,6 @@ def lookup(
         if repeated:
             raise ValueError(f"lookup key {right_on} repeats: {repeated[0][0]!r}")
     side = dim.select(F.col(right_on).alias("_lk"), *[F.col(c) for c in values])
-    side = maybe_broadcast(side, max_broadcast_rows)
     joined = df.join(side, df[left_on] == side["_lk"], "left").drop("_lk")
     for c, default in values.items():
         if default is not None:
@@ -96,8 +82,7 @@ def filter_by_threshold(
     limit_col: str,
     default: float = 0.0,
     name: str = "limit",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Keep rows with ``col >= limit`` for their ``on`` value; a missing limit is ``default``."""
-    joined = lookup(df, limits.withColumnRenamed(limit_col, name), on, on, {name: default}, max_broadcast_rows)
+    joined = lookup(df, limits.withColumnRenamed(limit_col, name), on, on, {name: default})
     return joined.filter(F.col(col) >= F.col(name))

@@ -151,13 +151,13 @@ def conform(df: DataFrame, schema: StructType, renames: dict[str, str] | None =
     is what a record file with required fields does.
     """
     renames = renames or {}
-    cols = []
+    out = df.select(*[F.col(renames.get(f.name, f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
+    # Checked in a filter: a check in a column goes when a query doesn't read that column.
     for field in schema.fields:
-        src = F.col(renames.get(field.name, field.name)).cast(field.dataType)
         if not field.nullable:
-            src = F.when(src.isNull(), F.raise_error(F.lit(f"required field {field.name} is null"))).otherwise(src)
-        cols.append(src.alias(field.name))
-    return df.select(*cols)
+            missing = F.raise_error(F.lit(f"required field {field.name} is null")).cast("boolean")
+            out = out.filter(F.when(F.col(field.name).isNull(), missing).otherwise(F.lit(True)))
+    return out
 
 
 def split_records(

@@ -20,9 +20,11 @@ def with_event_time(df: DataFrame, expr: Column, name: str = "event_time") -> Da
 
 
 def assign_windows(df: DataFrame, ts: str, size: str) -> DataFrame:
-    """Tag every row with its fixed window, without aggregating."""
-    w = F.window(F.col(ts), size)
-    return df.withColumn("window_start", w["start"]).withColumn("window_end", w["end"])
+    """Tag every row with its fixed window, without aggregating; a null time gives null windows."""
+    # F.window drops rows whose time is null, so those pass through it with a stand-in time.
+    timed = df.withColumn("_w", F.window(F.coalesce(F.col(ts), F.timestamp_seconds(F.lit(0))), size))
+    bounds = {f"window_{end}": F.when(F.col(ts).isNotNull(), F.col(f"_w.{end}")) for end in ("start", "end")}
+    return timed.withColumns(bounds).drop("_w")
 
 
 def tumbling_agg(df: DataFrame, ts: str, size: str, keys: list[str] | None = None, aggs: list[Column] | None = None) -> DataFrame:

@@ -23,14 +23,13 @@ from tributary.sources.files import read_records, write_parquet
 from tributary.tables import read_table, table_path
 
 # Sum per account, as one SQL query over the transaction records.
-# Money is summed exactly as a decimal and returned as a double.
 ACCOUNT_TOTALS_SQL = (
-    "SELECT accountId, CAST(SUM(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS totalAmount FROM {txns} GROUP BY accountId"
+    "SELECT accountId, SUM(amount) AS totalAmount FROM {txns} GROUP BY accountId"
 )
 
 # The filtered variant: only amounts above 1000.
 HIGH_VALUE_TOTALS_SQL = (
-    "SELECT accountId, CAST(SUM(CAST(amount AS DECIMAL(38,10))) AS DOUBLE) AS totalAmount, COUNT(*) AS n"
+    "SELECT accountId, SUM(amount) AS totalAmount, COUNT(*) AS n"
     " FROM {txns} WHERE amount > 1000 GROUP BY accountId"
 )
 
@@ -75,18 +74,18 @@ def high_value_transactions_job(spark: SparkSession, tables_dir: str, limit: flo
 
 def amount_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: count, sum, mean, minimum and maximum of all amounts."""
-    return agg.summary_stats(txns(spark, tables_dir, ["amount"]), "amount", exact=True)
+    return agg.summary_stats(txns(spark, tables_dir, ["amount"]), "amount")
 
 
 def account_amount_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: count, sum, mean, minimum and maximum amount."""
-    return agg.summary_stats(txns(spark, tables_dir, ["accountId", "amount"]), "amount", ["accountId"], exact=True)
+    return agg.summary_stats(txns(spark, tables_dir, ["accountId", "amount"]), "amount", ["accountId"])
 
 
 def daily_account_sums_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account and UTC day: total amount and transaction count."""
     df = txns(spark, tables_dir, ["accountId", "amount", "timestamp"]).withColumn("event_time", event_time())
-    aggs = [agg.exact_sum("amount").alias("total"), F.count(F.lit(1)).alias("n")]
+    aggs = [F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")]
     out = windows.tumbling_agg(df, "event_time", "1 day", ["accountId"], aggs)
     return out.select("window_start", "accountId", "total", "n")
 
@@ -165,7 +164,7 @@ def _minute_windowed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_total_per_window_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each transaction with its account's running total in its one-minute window."""
     df = _minute_windowed(spark, tables_dir)
-    out = ranking.running_total(df, ["accountId", "window_start"], "amount", "event_time", ["transactionId"], exact_scale=10)
+    out = ranking.running_total(df, ["accountId", "window_start"], "amount", "event_time", ["transactionId"])
     return out.select("accountId", "window_start", "transactionId", "amount", "running_total")
 
 

@@ -96,16 +96,16 @@ def top_event_types_per_window_job(spark: SparkSession, tables_dir: str, k: int
     return top.select("window_start", "rank", "eventType", "n")
 
 
-def approx_distinct_users_job(spark: SparkSession, tables_dir: str, k: int = 128, tolerance: float = 0.2) -> DataFrame:
+def approx_distinct_users_job(spark: SparkSession, tables_dir: str, tolerance: float = 0.2) -> DataFrame:
     """Estimated and exact distinct users, and whether the estimate is within bounds."""
-    est = agg.distinct_sketch(events(spark, tables_dir, ["userId"]), "userId", k=k)
+    est = agg.distinct_sketch(events(spark, tables_dir, ["userId"]), "userId")
     within = F.abs(F.col("approx") - F.col("exact")) <= F.lit(tolerance) * F.col("exact")
     return est.select(F.col("approx").alias("approx_users"), F.col("exact").alias("exact_users"), within.alias("within"))
 
 
-def approx_distinct_users_per_type_job(spark: SparkSession, tables_dir: str, k: int = 128) -> DataFrame:
+def approx_distinct_users_per_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event type: estimated and exact distinct users."""
-    est = agg.distinct_sketch(events(spark, tables_dir, ["eventType", "userId"]), "userId", ["eventType"], k=k)
+    est = agg.distinct_sketch(events(spark, tables_dir, ["eventType", "userId"]), "userId", ["eventType"])
     return est.select("eventType", F.col("approx").alias("approx_users"), F.col("exact").alias("exact_users"))
 
 

@@ -213,32 +213,37 @@ def warehouse_rows(lines: DataFrame, rejected: Observation | None = None) -> Dat
     )
 
 
-def load_customers_job(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+def load_customers_job(spark: SparkSession, tables_dir: str, table: str = "warehouse_customers") -> DataFrame:
     """Append accepted customers to a catalog table (created if missing) and
-    return the appended rows."""
+    return the rows that this run appended."""
     rejected = Observation("rejected")
     rows = warehouse_rows(customer_lines(spark, tables_dir), rejected)
     path = output_dir(spark, "load_customers")
-    name = table or "tributary_customers_" + path.rsplit("/", 1)[-1][:12]
-    append_table(rows, name, WAREHOUSE_CUSTOMER, path=path + "/table")
+    rows.write.parquet(path + "/stage")
+    staged = spark.read.schema(rows.schema).parquet(path + "/stage")
+    append_table(staged, table, WAREHOUSE_CUSTOMER, path=path + "/table")
     log.info("load_customers: %s rejected lines", rejected.get.get("rejected_lines"))
     write_counts(spark, path + "/rejects", rejected.get)
-    return spark.read.table(name)
+    return staged
 
 
 # --- clean: quote-aware CSV, post, write -------------------------------------------------
 
-# A comma outside double quotes: followed by an even number of quotes.
-_UNQUOTED_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stands for a comma inside quotes while a line is split.
+_KEPT_COMMA = "\u0001"
 
 
 def quoted_fields(line: Column) -> Column:
     """Split one line as quote-aware CSV: commas inside double quotes do not
     separate, surrounding quotes are removed and doubled quotes unescaped.
-    Empty fields stay empty strings, trailing ones included."""
-    raw = F.split(line, _UNQUOTED_COMMA, -1)
+    Empty fields stay empty strings, trailing ones included.  A comma separates
+    if an even number of quotes follows it."""
+    between = F.split(line, '"', -1)
+    odd = (F.size(between) - 1) % 2
+    kept = F.transform(between, lambda part, i: F.when(i % 2 != odd, F.replace(part, F.lit(","), F.lit(_KEPT_COMMA))).otherwise(part))
+    raw = F.split(F.array_join(kept, '"'), ",", -1)
     return F.transform(
-        raw,
+        F.transform(raw, lambda f: F.replace(f, F.lit(_KEPT_COMMA), F.lit(","))),
         lambda f: F.when(
             f.rlike(r'\A"[\s\S]*"\z'), F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
         ).otherwise(f),

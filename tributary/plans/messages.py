@@ -15,17 +15,15 @@ from pyspark.sql import functions as F
 
 from tributary.functions.messages import parse_ledger_messages
 from tributary.functions.text import utf8_text_lenient
-from tributary.operators.aggregates import best_row_by_key, exact_sum
+from tributary.operators.aggregates import best_row_by_key
 from tributary.operators.rows import header_value
 from tributary.operators.windows import check_time_skew, tumbling_agg
 from tributary.session import output_dir
-from tributary.streaming.runner import run_to_completion
+from tributary.sources.topics import message_columns, write_topic_stream
+from tributary.streaming.runner import run_totals
 from tributary.tables import read_table, read_table_stream
 
 WINDOW = "15 seconds"
-# How far behind the newest message time a message may arrive and still be
-# counted before its window's state is dropped.
-DEFAULT_LATENESS = "1 hour"
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,76 +50,58 @@ def parse_ledger_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- windowed counts (streaming) -------------------------------------------------------
 
 
-def counts_per_window(parsed: DataFrame, keys: list[str] | None = None, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def counts_per_window(parsed: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Valid transactions per 15-second message-time window (and key)."""
-    df = valid_transactions(parsed)
-    if df.isStreaming:
-        df = df.withWatermark("message_time", lateness)
-    return tumbling_agg(df, "message_time", WINDOW, keys)
+    return tumbling_agg(valid_transactions(parsed), "message_time", WINDOW, keys)
 
 
-def outflow_per_window(parsed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def outflow_per_window(parsed: DataFrame) -> DataFrame:
     """Sum and count of amounts per source account per window (null source dropped)."""
     df = valid_transactions(parsed).filter(F.col("from_account").isNotNull())
-    if df.isStreaming:
-        df = df.withWatermark("message_time", lateness)
-    out = tumbling_agg(
-        df, "message_time", WINDOW, ["from_account"], [exact_sum("amount").alias("total"), F.count(F.lit(1)).alias("n")]
-    )
-    return out.select("window_start", "window_end", "from_account", "total", "n")
+    aggs = [F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")]
+    return tumbling_agg(df, "message_time", WINDOW, ["from_account"], aggs)
 
 
-def region_counts(messages_df: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def region_counts(messages_df: DataFrame) -> DataFrame:
     """Messages per ``region`` header per window; payloads are not parsed."""
     df = messages_df.select(
         F.col("timestamp").alias("message_time"),
         F.coalesce(header_value("headers", "region"), F.lit("UNKNOWN")).alias("region"),
     )
-    if df.isStreaming:
-        df = df.withWatermark("message_time", lateness)
     return tumbling_agg(df, "message_time", WINDOW, ["region"])
 
 
-def _run_windowed(spark, tables_dir, job, build, keys, output_mode):
-    stream = build(messages_stream(spark, tables_dir))
-    return run_to_completion(stream, job, output_mode=output_mode, keys=keys)
+# The windowed jobs aggregate each micro-batch by itself and add the batches up,
+# so a message counts however late it arrives.  They read the table as a stream, or
+# ``source``, any stream of messages; runs with the same ``folder`` go on from each other.
 
 
-# Windowed jobs take ``output_mode``: ``update`` (default) emits every change
-# to a window's result, so a run over a bounded input ends with every window
-# final; ``append`` emits each window once, when the watermark passes its
-# end, which is the mode for a live topic.
+def _windowed(spark, tables_dir, job, summarise, keys, source, folder, trigger):
+    stream = messages_stream(spark, tables_dir) if source is None else source
+    return run_totals(stream, job, summarise, ["window_start", "window_end", *keys], folder, trigger)
 
 
-def ledger_counts_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
+def ledger_counts_per_window_job(spark: SparkSession, tables_dir: str, source=None, folder=None, trigger=None) -> DataFrame:
     """Stream: valid transactions per 15-second message-time window."""
-    return _run_windowed(
-        spark, tables_dir, "ledger_counts_per_window",
-        lambda m: counts_per_window(parse_ledger_messages(m)), ["window_start"], output_mode,
-    )
+    summarise = lambda batch: counts_per_window(parse_ledger_messages(batch))
+    return _windowed(spark, tables_dir, "ledger_counts_per_window", summarise, [], source, folder, trigger)
 
 
-def ledger_type_counts_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
+def ledger_type_counts_per_window_job(spark: SparkSession, tables_dir: str, source=None, folder=None, trigger=None) -> DataFrame:
     """Stream: valid transactions per 15-second window and type."""
-    return _run_windowed(
-        spark, tables_dir, "ledger_type_counts_per_window",
-        lambda m: counts_per_window(parse_ledger_messages(m), ["type"]), ["window_start", "type"], output_mode,
-    )
+    summarise = lambda batch: counts_per_window(parse_ledger_messages(batch), ["type"])
+    return _windowed(spark, tables_dir, "ledger_type_counts_per_window", summarise, ["type"], source, folder, trigger)
 
 
-def account_outflow_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
+def account_outflow_per_window_job(spark: SparkSession, tables_dir: str, source=None, folder=None, trigger=None) -> DataFrame:
     """Stream: outgoing total and count per source account and 15-second window."""
-    return _run_windowed(
-        spark, tables_dir, "account_outflow_per_window",
-        lambda m: outflow_per_window(parse_ledger_messages(m)), ["window_start", "from_account"], output_mode,
-    )
+    summarise = lambda batch: outflow_per_window(parse_ledger_messages(batch))
+    return _windowed(spark, tables_dir, "account_outflow_per_window", summarise, ["from_account"], source, folder, trigger)
 
 
-def region_counts_per_window_job(spark: SparkSession, tables_dir: str, output_mode: str = "update") -> DataFrame:
+def region_counts_per_window_job(spark: SparkSession, tables_dir: str, source=None, folder=None, trigger=None) -> DataFrame:
     """Stream: messages per region header and 15-second window."""
-    return _run_windowed(
-        spark, tables_dir, "region_counts_per_window", region_counts, ["window_start", "region"], output_mode
-    )
+    return _windowed(spark, tables_dir, "region_counts_per_window", region_counts, ["region"], source, folder, trigger)
 
 
 # --- forwarding -------------------------------------------------------------------------
@@ -160,16 +140,40 @@ def high_value_json(parsed: DataFrame, messages_df: DataFrame | None = None, lim
     )
 
 
-def forward_high_value_json_job(spark: SparkSession, tables_dir: str, limit: float = 1000.0) -> DataFrame:
-    """Stream: republish high-value transactions to the output topic (a topic
-    folder here), resuming from its checkpoint after a stop."""
-    stream = high_value_json(parse_ledger_messages(messages_stream(spark, tables_dir)), limit=limit)
-    out = stream.select(
-        "partition", "offset", "key", "id", "from_account", "to_account", "amount", "event_ms", "type",
-        F.encode("key", "UTF-8").alias("key_bytes"), F.encode("value", "UTF-8").alias("value_bytes"),
+def forward_high_value_json_job(
+    spark: SparkSession, tables_dir: str, limit: float = 1000.0, source=None, folder: str | None = None
+) -> DataFrame:
+    """Stream: republish high-value transactions to the high-value topic, here a
+    topic folder, and return what it holds.
+
+    The source position travels as message headers.  A later run with the same
+    ``folder`` resumes from its checkpoint.
+    """
+    stream = messages_stream(spark, tables_dir) if source is None else source
+    rows = high_value_json(parse_ledger_messages(stream), limit=limit)
+    position = F.array(
+        *[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in ("partition", "offset")]
+    )
+    folder = folder or output_dir(spark, "forward_high_value_json")
+    out = rows.select(*message_columns(F.col("key"), F.col("value"), position))
+    query = write_topic_stream(out, f"{folder}/checkpoint", topic="high-value", path=f"{folder}/topic", trigger={"availableNow": True})
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    sent = spark.read.schema("key binary, value binary, headers array<struct<key:string,value:binary>>").parquet(f"{folder}/topic")
+    fields = "id string, fromAccount string, toAccount string, amount double, timestamp long, type string"
+    read = sent.withColumn("v", F.from_json(F.col("value").cast("string"), fields))
+    return read.select(
+        header_value("headers", "partition").cast("int").alias("partition"),
+        header_value("headers", "offset").cast("long").alias("offset"),
+        F.col("key").cast("string").alias("key"),
+        "v.id",
+        F.col("v.fromAccount").alias("from_account"),
+        F.col("v.toAccount").alias("to_account"),
+        "v.amount",
+        F.col("v.timestamp").alias("event_ms"),
+        "v.type",
     )
-    result = run_to_completion(out, "forward_high_value_json", output_mode="append")
-    return result.drop("key_bytes", "value_bytes")
 
 
 # --- skew, de-duplication, latest ---------------------------------------------------------
@@ -238,8 +242,8 @@ def daily_net_flow(messages_df: DataFrame) -> DataFrame:
     flows = valid.select(F.date_trunc("day", "event_time").alias("window_start"), "amount", F.inline(legs))
     flows = flows.filter(F.col("account").isNotNull())
     out = flows.groupBy("window_start", "account").agg(
-        F.coalesce(exact_sum(F.when(F.col("incoming"), F.col("amount"))), F.lit(0.0)).alias("inflow"),
-        F.coalesce(exact_sum(F.when(~F.col("incoming"), F.col("amount"))), F.lit(0.0)).alias("outflow"),
+        F.coalesce(F.sum(F.when(F.col("incoming"), F.col("amount"))), F.lit(0.0)).alias("inflow"),
+        F.coalesce(F.sum(F.when(~F.col("incoming"), F.col("amount"))), F.lit(0.0)).alias("outflow"),
         F.count(F.when(F.col("incoming"), 1)).alias("n_in"),
         F.count(F.when(~F.col("incoming"), 1)).alias("n_out"),
     )

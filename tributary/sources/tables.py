@@ -10,10 +10,10 @@ from tributary.operators.rows import conform
 def append_table(df: DataFrame, name: str, schema=None, path: str | None = None) -> None:
     """Append rows to a catalog table, creating it if it is missing.
 
-    ``path`` places a new table's files (an external table in a shared folder).
+    ``path`` places the files of a table that is created here.
     """
     out = conform(df, schema) if schema is not None else df
     writer = out.write.mode("append").format("parquet")
-    if path:
+    if path and not df.sparkSession.catalog.tableExists(name):
         writer = writer.option("path", path)
     writer.saveAsTable(name)

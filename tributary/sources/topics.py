@@ -72,19 +72,20 @@ def write_topic(df: DataFrame, servers: str | None = None, topic: str | None = N
     out.write.mode(mode).parquet(path)
 
 
-def write_topic_stream(df: DataFrame, checkpoint: str, servers: str | None = None, topic: str | None = None, path: str | None = None):
+def write_topic_stream(df: DataFrame, checkpoint: str, servers: str | None = None, topic: str | None = None, path: str | None = None, trigger: dict | None = None):
     """Start a streaming write of messages; returns the running query.
 
     With a path, Spark's file sink gives exactly-once output; a broker sink
     is at-least-once.
     """
+    trigger = trigger or {"processingTime": "0 seconds"}
     if servers:
         return (
-            df.writeStream.format("kafka")
+            df.writeStream.trigger(**trigger).format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("topic", topic)
             .option("checkpointLocation", checkpoint)
             .start()
         )
     out = df if "topic" in df.columns else df.withColumn("topic", F.lit(topic))
-    return out.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", path).start()
+    return out.writeStream.trigger(**trigger).format("parquet").option("checkpointLocation", checkpoint).option("path", path).start()

@@ -17,43 +17,28 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tributary.session import output_dir
 
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
 def start(
     stream: DataFrame,
     path: str,
     checkpoint: str,
     output_mode: str = "append",
     trigger: dict | None = None,
-    state_partitions: int | None = None,
+    summarise: Callable[[DataFrame], DataFrame] | None = None,
 ):
     """Start writing ``stream`` to ``path``; returns the running query.
 
-    A new query's state is split into ``state_partitions`` partitions, by
-    default the session's shuffle partitions capped at the cluster's cores
-    (more partitions than cores only adds idle state stores).  The session
-    setting is restored right after the start; a restarted query keeps the
-    count recorded in its checkpoint.
+    With ``summarise``, each micro-batch is aggregated on its own before it is
+    written (in update mode); ``read_totals`` adds the batches up.
     """
-    spark = stream.sparkSession
-    current = spark.conf.get(SHUFFLE_PARTITIONS)
-    wanted = state_partitions or min(int(current), spark.sparkContext.defaultParallelism)
-    spark.conf.set(SHUFFLE_PARTITIONS, str(wanted))
-    try:
-        return _start(stream, path, checkpoint, output_mode, trigger)
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, current)
-
-
-def _start(stream: DataFrame, path: str, checkpoint: str, output_mode: str, trigger: dict | None):
     trigger = trigger or {"availableNow": True}
     if output_mode == "append":
         writer = stream.writeStream.format("parquet").option("path", path)
@@ -61,26 +46,68 @@ def _start(stream: DataFrame, path: str, checkpoint: str, output_mode: str, trig
         run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            tagged = batch.withColumn("_run", F.lit(run_id))
+            tagged = (summarise(batch) if summarise else batch).withColumn("_run", F.lit(run_id))
             tagged.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
         writer = stream.writeStream.foreachBatch(write_batch)
     return writer.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def read_result(spark: SparkSession, path: str, output_mode: str = "append", keys: list[str] | None = None) -> DataFrame:
-    """The current result of a sink written by ``start``."""
-    if output_mode == "append":
-        return spark.read.parquet(path)
+def _written_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of every batch, from the newest run that wrote it."""
     try:
         df = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             raise RuntimeError(f"the streaming query wrote no batch to {path}") from exc
         raise
-    # Keep the newest run of each batch (a replayed batch supersedes the old copy).
     newest = df.groupBy("batch_id").agg(F.max("_run").alias("_newest"))
-    df = df.join(newest, "batch_id").filter(F.col("_run") == F.col("_newest")).drop("_run", "_newest")
+    return df.join(newest, "batch_id").filter(F.col("_run") == F.col("_newest")).drop("_run", "_newest")
+
+
+def read_totals(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """One row per key with every other column summed over all batches.
+
+    A row adds to its key whenever it arrives: no state is kept that could have
+    been dropped before.
+    """
+    df = _written_batches(spark, path).drop("batch_id")
+    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in df.columns if c not in keys]).select(df.columns)
+
+
+def run_totals(
+    stream: DataFrame,
+    job: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    folder: str | None = None,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Process what is available now and return the totals per key of everything read so far.
+
+    A later run with the same ``folder`` goes on from where this one stopped.
+    What is new or has changed since the last run is appended to ``emitted``: each
+    key once, and again with its new totals if late rows follow.
+    """
+    spark = stream.sparkSession
+    folder = folder or output_dir(spark, job)
+    query = start(stream, f"{folder}/out", f"{folder}/checkpoint", "update", trigger, summarise)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    totals = read_totals(spark, f"{folder}/out", keys)
+    schema = StructType([StructField(f.name, f.dataType) for f in totals.schema])
+    emitted = f"{folder}/emitted"
+    spark.createDataFrame([], schema).write.mode("append").parquet(emitted)
+    totals.exceptAll(spark.read.schema(schema).parquet(emitted)).write.mode("append").parquet(emitted)
+    return totals
+
+
+def read_result(spark: SparkSession, path: str, output_mode: str = "append", keys: list[str] | None = None) -> DataFrame:
+    """The current result of a sink written by ``start``."""
+    if output_mode == "append":
+        return spark.read.parquet(path)
+    df = _written_batches(spark, path)
     if output_mode == "complete" or not keys:
         # The whole result is in the last batch.
         last = df.agg(F.max("batch_id")).first()[0]
@@ -96,13 +123,14 @@ def run_to_completion(
     keys: list[str] | None = None,
     path: str | None = None,
     checkpoint: str | None = None,
+    trigger: dict | None = None,
 ) -> DataFrame:
     """Process everything available now, stop, and return the result as a batch DataFrame."""
     spark = stream.sparkSession
     base = output_dir(spark, job)
     path = path or base + "/out"
     checkpoint = checkpoint or base + "/checkpoint"
-    query = start(stream, path, checkpoint, output_mode)
+    query = start(stream, path, checkpoint, output_mode, trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -1,17 +1,13 @@
 """Per-key streaming state: running totals and running histories per window.
 
-State is kept per key with ``applyInPandasWithState``.  It holds the key's
-open windows only (window start -> total, or -> items so far), so its size is
-bounded by the lateness, not by the key's history.  Each micro-batch hands a
-key's new rows to one Python call, which
-
-* drops rows whose window the watermark has already closed (their state is
-  gone),
-* sorts the rest by window, event time and tiebreak, and continues each
-  window from the stored state (vectorised per window with pandas),
-* emits one row per input row and stores the still-open windows,
-* sets an event-time timeout at the end of the latest open window, after
-  which the whole state is removed.
+State is kept per key and window with ``applyInPandasWithState``, so a busy
+key's rows are spread over as many groups as it has windows.  Each micro-batch
+hands the new rows of one window to one Python call, which
+
+* drops them if the watermark has already closed the window (its state is gone),
+* sorts them by event time and item and goes on from the stored state,
+* emits one row per input row, and
+* sets an event-time timeout at the window's end, after which the state is removed.
 
 State lives in the checkpoint, so a restarted query continues where it
 stopped.  Within a micro-batch rows are ordered by time; across micro-batches
@@ -22,36 +18,18 @@ arrives in event-time order.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Context, Decimal
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from tributary.session import ship_package
 
 MINUTE_MS = 60_000
 
-# Amounts are added exactly at this many decimal places (as Spark's decimal(38,10) cast does).
-# The context holds any double exactly and never raises: infinities and NaN
-# follow IEEE rules instead of stopping the query.
-_QUANTUM = Decimal(1).scaleb(-10)
-_ZERO = Decimal(0)
-_CONTEXT = Context(prec=400, rounding=ROUND_HALF_UP, traps=[])
-
-
-def _exact(amount: float) -> Decimal:
-    """A double as the decimal Spark's cast gives: its shortest text, rounded half up to 10 places."""
-    d = Decimal(repr(amount))
-    return d.quantize(_QUANTUM, context=_CONTEXT) if d.is_finite() else d
-
-
-def _add(total: Decimal, amount: Decimal) -> Decimal:
-    return _CONTEXT.add(total, amount)
-
 
 def _prepare(df: DataFrame, ts: str, window_ms: int, lateness: str) -> DataFrame:
     ship_package(df.sparkSession)
@@ -61,18 +39,11 @@ def _prepare(df: DataFrame, ts: str, window_ms: int, lateness: str) -> DataFrame
 
 
 def _open_rows(rows: Iterator[pd.DataFrame], state: GroupState, window_ms: int, ts: str, item: str) -> pd.DataFrame:
-    """This batch's rows of the key whose windows are still open, in order."""
-    chunks = list(rows)
-    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    starts = pdf["_start_ms"].to_numpy(dtype=np.int64)
-    keep = starts + window_ms > state.getCurrentWatermarkMs()
-    if not keep.all():
-        pdf = pdf[keep]
-        starts = starts[keep]
-    if len(pdf) > 1:
-        order = np.lexsort((pdf[item].to_numpy(dtype=object), pdf[ts].to_numpy(), starts))
-        pdf = pdf.iloc[order]
-    return pdf.reset_index(drop=True)
+    """This batch's rows of one window, in order; none if the watermark has closed the window."""
+    pdf = pd.concat(list(rows), ignore_index=True)
+    if pdf["_start_ms"].iloc[0] + window_ms <= state.getCurrentWatermarkMs():
+        return pdf.iloc[:0]
+    return pdf.sort_values([ts, item], ignore_index=True)
 
 
 def stream_running_total(
@@ -98,46 +69,23 @@ def stream_running_total(
             StructField("running_total", DoubleType()),
         ]
     )
-    # Totals are kept as exact decimal text, so a total carried across
-    # micro-batches loses nothing.
-    state_schema = StructType(
-        [StructField("starts", ArrayType(LongType())), StructField("totals", ArrayType(StringType()))]
-    )
+    state_schema = StructType([StructField("total", DoubleType())])
 
     def step(group_key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         pdf = _open_rows(rows, state, window_ms, ts, item)
-        watermark = state.getCurrentWatermarkMs()
-        saved = {s: Decimal(t) for s, t in zip(*state.get)} if state.exists else {}
-        saved = {s: t for s, t in saved.items() if s + window_ms > watermark}
-        if not pdf.empty:
-            amounts = pdf[value].to_numpy(dtype=np.float64)
-            starts = pdf["_start_ms"].to_numpy(dtype=np.int64)
-            totals = []
-            for start, amount in zip(starts.tolist(), amounts.tolist()):
-                total = _add(saved.get(start, _ZERO), _exact(amount))
-                saved[start] = total
-                totals.append(float(total))
-            yield pd.DataFrame(
-                {
-                    key: group_key[0],
-                    "window_start": pdf["window_start"],
-                    item: pdf[item],
-                    value: amounts,
-                    "running_total": totals,
-                }
-            )
-        if saved:
-            starts = sorted(saved)
-            state.update((starts, [str(saved[s]) for s in starts]))
-            state.setTimeoutTimestamp(max(starts) + window_ms)
-        elif state.exists:
-            state.remove()
+        if pdf.empty:
+            return
+        before = state.get[0] if state.exists else 0.0
+        totals = np.cumsum(np.append(before, pdf[value].to_numpy(dtype=np.float64)))[1:]
+        state.update((float(totals[-1]),))
+        state.setTimeoutTimestamp(int(pdf["_start_ms"].iloc[0]) + window_ms)
+        yield pdf[["window_start", item, value]].assign(**{key: group_key[0], "running_total": totals})[out_schema.names]
 
     prepared = _prepare(df.select(key, item, value, ts), ts, window_ms, lateness)
-    return prepared.groupBy(key).applyInPandasWithState(
+    return prepared.groupBy(key, "window_start").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )
 
@@ -164,37 +112,25 @@ def stream_running_history(
             StructField("history", ArrayType(StringType())),
         ]
     )
-    state_schema = StructType(
-        [StructField("starts", ArrayType(LongType())), StructField("items", ArrayType(ArrayType(StringType())))]
-    )
+    state_schema = StructType([StructField("items", ArrayType(StringType()))])
 
     def step(group_key, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         pdf = _open_rows(rows, state, window_ms, ts, item)
-        watermark = state.getCurrentWatermarkMs()
-        saved = {s: list(i) for s, i in zip(*state.get)} if state.exists else {}
-        saved = {s: i for s, i in saved.items() if s + window_ms > watermark}
-        if not pdf.empty:
-            histories = []
-            for start, value in zip(pdf["_start_ms"].to_numpy(dtype=np.int64), pdf[item]):
-                items = saved.setdefault(int(start), [])
-                items.append(value)
-                if last_n is not None and len(items) > last_n:
-                    del items[: len(items) - last_n]
-                histories.append(list(items))
-            yield pd.DataFrame(
-                {key: group_key[0], "window_start": pdf["window_start"], item: pdf[item], "history": histories}
-            )
-        if saved:
-            starts = sorted(saved)
-            state.update((starts, [saved[s] for s in starts]))
-            state.setTimeoutTimestamp(max(starts) + window_ms)
-        elif state.exists:
-            state.remove()
+        if pdf.empty:
+            return
+        items = list(state.get[0]) if state.exists else []
+        histories = []
+        for value in pdf[item]:
+            items = [*items, value][-last_n if last_n else None :]
+            histories.append(items)
+        state.update((items,))
+        state.setTimeoutTimestamp(int(pdf["_start_ms"].iloc[0]) + window_ms)
+        yield pdf[["window_start", item]].assign(**{key: group_key[0], "history": histories})[out_schema.names]
 
     prepared = _prepare(df.select(key, item, ts), ts, window_ms, lateness)
-    return prepared.groupBy(key).applyInPandasWithState(
+    return prepared.groupBy(key, "window_start").applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout
     )
