@@ -84,7 +84,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
             )
 
     schema = f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, label int, buckets binary, counts binary"
-    # One partition after the other, so that the driver's JVM never holds all rows.
-    rows = texts.mapInArrow(count, schema).toLocalIterator()
-    found = [(r.doc_id, r.label, np.frombuffer(r.buckets, np.int32), np.frombuffer(r.counts, np.int32)) for r in rows]
-    return sorted(found, key=lambda r: r[0])
+    # One partition after the other, so that the driver's JVM never holds all rows, into two growing arrays.
+    known, buckets, counts = [], bytearray(), bytearray()
+    for row in texts.mapInArrow(count, schema).toLocalIterator():
+        known.append((row.doc_id, row.label, len(buckets) // 4, (len(buckets) + len(row.buckets)) // 4))
+        buckets += row.buckets
+        counts += row.counts
+    every, times = np.frombuffer(buckets, np.int32), np.frombuffer(counts, np.int32)
+    return [(doc_id, label, every[a:b], times[a:b]) for doc_id, label, a, b in sorted(known)]
