@@ -150,8 +150,7 @@ def test_small_lookup_side_is_broadcast_at_run_time(spark):
     big = spark.range(1000).withColumn("k", F.col("id") % 10)
     dim = spark.createDataFrame([(i, f"n{i}") for i in range(10)], "k long, name string")
     found = joins.lookup(big, dim, "k", "k", {"name": "?"})
-    assert found.count() == 1000
-    found.write.format("noop").mode("overwrite").save()
+    assert len(found.collect()) == 1000
     assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
 
 
