@@ -100,3 +100,47 @@ def test_small_side_tables_are_broadcast(spark, tables):
         df.write.format("noop").mode("overwrite").save()
         plan = _plan(df)
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def _shuffled_sides(plan: str) -> list[str]:
+    """What lies right below each shuffle by key: partial aggregates or raw rows."""
+    lines = plan.splitlines()
+    return [lines[i + 1] for i, line in enumerate(lines[:-1]) if "Exchange hashpartitioning" in line]
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_sessions_shuffle_no_raw_rows(spark, tables, no_broadcast):
+    sides = _shuffled_sides(_plan(activity.user_sessions_job(spark, tables)))
+    assert sides and all("HashAggregate" in side for side in sides), sides
+
+
+def test_batches_shuffle_raw_rows_once_before_the_final_grouping(spark, tables, no_broadcast):
+    plan = _plan(accounts.account_batches_job(spark, tables))
+    # Only raw rows carry the transaction's id; the counts per account and minute don't.
+    raw = [side for side in _shuffled_sides(plan) if "transactionId" in side and "Aggregate" not in side]
+    assert "SortMergeJoin" in plan and len(raw) == 1, plan
+
+
+TWO_USES = [
+    customers.normalize_customers_job,
+    customers.quarantine_customers_job,
+    customers.route_customers_job,
+    ledger.validate_ledger_lines_job,
+    ledger.publish_ledger_job,
+    holders.export_holders_json_job,
+    holders.export_holders_xml_job,
+    prose.word_count_job,
+    prose.word_count_nonword_split_job,
+]
+
+
+@pytest.mark.parametrize("job", TWO_USES, ids=lambda j: j.__name__)
+def test_written_results_are_not_computed_again(spark, tables, job):
+    files = job(spark, tables).inputFiles()
+    assert files and not any(tables in f for f in files)

@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.operators.ranking import join_null_safe
-
-
 
 def with_event_time(df: DataFrame, expr: Column, name: str = "event_time") -> DataFrame:
     """Take event time from the payload as a timestamp column."""
@@ -61,56 +58,28 @@ def sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int) -> DataF
     Output: keys, session_start (first event), session_end (last event plus
     the gap), n (events).
 
-    The work is split so no task holds a whole key.  Event times are cut into
-    gap-wide buckets and the rows are hash-partitioned once by (key, bucket);
-    every later step on the rows reuses that partitioning:
-
-    1. repeated (key, time) rows are counted together inside each bucket;
-    2. an event whose predecessor lies in the same bucket is a session start
-       when the gap to it is at least ``gap_seconds`` (a ``lag`` inside the
-       bucket), and the latest such start up to each event is kept;
-    3. a bucket-level table (one row per active key and bucket: first and
-       last event, latest inner start) decides whether a bucket's first event
-       starts a session and carries the open session start forward;
-    4. events are grouped by (key, session start), partially aggregated
-       before the final shuffle.
+    Events that fall in the same gap-wide time bucket are always less than a
+    gap apart, so the rows are first reduced to one row per key and bucket, in
+    every task before the shuffle.  Sessions are then found over that table,
+    whose size per key is bounded by the time span.
     """
     gap_us = int(gap_seconds) * 1_000_000
     us = F.unix_micros(F.col(ts))
-    bucketed = (
+    buckets = (
         df.select(*keys, us.alias("_us"))
-        .withColumn("_b", F.floor(F.col("_us") / gap_us).cast("long"))
-        .repartition(*[F.col(k) for k in keys], F.col("_b"))
-    )
-    per_time = bucketed.groupBy(*keys, "_b", "_us").agg(F.count(F.lit(1)).alias("_c"))
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_us")
-    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prev = F.lag("_us").over(in_bucket)
-    inner_start = F.when(prev.isNotNull() & (F.col("_us") - prev >= gap_us), F.col("_us"))
-    events = per_time.withColumn("_inner", inner_start).withColumn("_inner_so_far", F.max("_inner").over(so_far))
-
-    buckets = events.groupBy(*keys, "_b").agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.max("_inner").alias("_last_inner")
-    )
-    by_bucket = Window.partitionBy(*keys).orderBy("_b")
-    prev_last = F.when(F.lag("_b").over(by_bucket) == F.col("_b") - 1, F.lag("_last").over(by_bucket))
-    first_starts = prev_last.isNull() | (F.col("_first") - prev_last >= gap_us)
-    buckets = buckets.withColumn("_first_starts", first_starts).withColumn(
-        "_latest_start", F.coalesce("_last_inner", F.when(F.col("_first_starts"), F.col("_first")))
+        .groupBy(*keys, (F.col("_us") - F.pmod("_us", F.lit(gap_us))).alias("_b"))
+        .agg(F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.count(F.lit(1)).alias("_n"))
     )
-    carry_w = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.withColumn("_carry", F.max("_latest_start").over(carry_w)).select(
-        *keys, "_b", "_first", "_first_starts", "_carry"
-    )
-
-    joined = join_null_safe(events, buckets, [*keys, "_b"])
-    session = F.coalesce("_inner_so_far", F.when(F.col("_first_starts"), F.col("_first")), "_carry")
-    out = joined.groupBy(*keys, session.alias("_session")).agg(F.sum("_c").alias("n"), F.max("_us").alias("_last"))
+    in_order = Window.partitionBy(*keys).orderBy("_b")
+    near = F.coalesce(F.col("_first") - F.lag("_last").over(in_order) < gap_us, F.lit(False))
+    session = F.max("_start").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    started = buckets.withColumn("_start", F.when(~near, F.col("_first"))).withColumn("_session", session)
+    out = started.groupBy(*keys, "_session").agg(F.sum("_n").alias("n"), F.max("_last").alias("_last"))
     return out.select(
         *keys,
         F.timestamp_micros("_session").alias("session_start"),
         F.timestamp_micros(F.col("_last") + gap_us).alias("session_end"),
-        F.col("n").cast("long").alias("n"),
+        "n",
     )
 
 

@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import LOOSE_EMAIL, STRICT_EMAIL, java_trim, split_keep_trailing, whole_match
-from tributary.operators.aggregates import best_row_by_key
 from tributary.operators.rows import route_column, split_records, with_column_once
 from tributary.schemas import CUSTOMER_COLUMNS, CUSTOMER_HEADER, WAREHOUSE_CUSTOMER
-from tributary.session import output_dir, write_counts
+from tributary.session import output_dir, staged, write_counts
 from tributary.sources.files import write_csv, write_lines
-from tributary.sources.services import FolderSender, post_rows
+from tributary.sources.services import Acceptor, post_rows
 from tributary.sources.tables import append_table
 from tributary.tables import read_table
 
@@ -109,7 +108,7 @@ def normalize_customers(lines: DataFrame) -> DataFrame:
 
 def normalize_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalise customers and write them as CSV text lines with a header."""
-    out = normalize_customers(customer_lines(spark, tables_dir))
+    out = staged(normalize_customers(customer_lines(spark, tables_dir)), "normalize_customers")
     path = output_dir(spark, "normalize_customers")
     lines = out.select(F.concat_ws(",", *NORMALIZED_COLUMNS).alias("line"))
     write_lines(lines, path, header=",".join(NORMALIZED_COLUMNS), suffix=".csv")
@@ -139,7 +138,7 @@ def quarantine_customers(lines: DataFrame) -> DataFrame:
 def quarantine_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write valid customers as CSV lines and quarantined lines unchanged,
     each to its own output, in one pass partitioned by route."""
-    routed = quarantine_customers(customer_lines(spark, tables_dir))
+    routed = staged(quarantine_customers(customer_lines(spark, tables_dir)), "quarantine_customers")
     path = output_dir(spark, "quarantine_customers")
     out_line = F.when(F.col("route") == "valid", F.concat_ws(",", *CUSTOMER_COLUMNS)).otherwise(F.col("raw_line"))
     routed.select("route", out_line.alias("value")).write.partitionBy("route").text(path)
@@ -169,7 +168,8 @@ def route_customers_job(spark: SparkSession, tables_dir: str, single_file: bool
     Valid rows are written as ``customer_id,first_name last_name,email,
     country,status``; the others as the raw line.
     """
-    routed = route_customers(customer_lines(spark, tables_dir))
+    routed = route_customers(customer_lines(spark, tables_dir)).select(*KEY, "route", "line", *CUSTOMER_COLUMNS)
+    routed = staged(routed, "route_customers")
     path = output_dir(spark, "route_customers")
     valid_line = F.concat_ws(
         ",", "customer_id", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")), "email", "country", "status"
@@ -219,12 +219,11 @@ def load_customers_job(spark: SparkSession, tables_dir: str, table: str = "wareh
     rejected = Observation("rejected")
     rows = warehouse_rows(customer_lines(spark, tables_dir), rejected)
     path = output_dir(spark, "load_customers")
-    rows.write.parquet(path + "/stage")
-    staged = spark.read.schema(rows.schema).parquet(path + "/stage")
-    append_table(staged, table, WAREHOUSE_CUSTOMER, path=path + "/table")
+    accepted = staged(rows, "load_customers")
+    append_table(accepted, table, WAREHOUSE_CUSTOMER, path=path + "/table")
     log.info("load_customers: %s rejected lines", rejected.get.get("rejected_lines"))
     write_counts(spark, path + "/rejects", rejected.get)
-    return staged
+    return accepted
 
 
 # --- clean: quote-aware CSV, post, write -------------------------------------------------
@@ -266,22 +265,22 @@ def clean_customers_job(spark: SparkSession, tables_dir: str, sender=None) -> Da
 
     The posting step runs once: its output is staged as Parquet, and both
     the CSV and the returned rows come from that stage.  ``sender`` is a
-    factory of the service client (one client per worker); without one, the
-    requests are stored as JSON lines next to the outputs, which needs a
-    local or mounted output folder.
+    factory of the service client (one client per worker); without one, an
+    in-process service accepts every request, and the accepted requests are
+    written as JSON lines next to the other outputs.
     """
     kept = clean_customers(customer_lines(spark, tables_dir))
     path = output_dir(spark, "clean_customers")
-    sender = sender or FolderSender(path + "/posted")
-    posted = post_rows(kept, sender, cols=CUSTOMER_COLUMNS)
-    posted.write.parquet(path + "/stage")
-    staged = spark.read.parquet(path + "/stage")
-    failed = staged.filter(~F.col("posted")).count()
+    posted = staged(post_rows(kept, sender or Acceptor(), cols=CUSTOMER_COLUMNS), "clean_customers")
+    if sender is None:
+        requests = posted.select(F.to_json(F.struct(*CUSTOMER_COLUMNS)).alias("line"))
+        write_lines(requests, path + "/posted", suffix=".jsonl")
+    failed = posted.filter(~F.col("posted")).count()
     if failed:
         log.error("clean_customers: %d posts failed", failed)
     write_counts(spark, path + "/post_failures", {"failed_posts": failed})
-    write_csv(staged.select(*CUSTOMER_COLUMNS), path + "/csv")
-    return staged.drop("posted")
+    write_csv(posted.select(*CUSTOMER_COLUMNS), path + "/csv")
+    return posted.drop("posted")
 
 
 # --- latest state per customer ----------------------------------------------------------
@@ -292,16 +291,14 @@ def customer_latest_state(lines: DataFrame) -> DataFrame:
 
     Fields are trimmed; "latest" is the greatest (file_path, line_no), so a
     later line marking a customer INACTIVE wins.  ``n_lines`` counts all of
-    the id's lines.  The latest line is picked with a per-key group limit
-    (partial before the shuffle) and the counts are partially aggregated, so
-    a customer with many lines never gathers them in one task.
+    the id's lines.  Both come from one aggregate that every task applies to
+    its own lines first, so a customer with many lines never gathers them in
+    one task.
     """
     parsed = parse_plain(lines, trim_fields=True).filter(~F.col("is_header") & (F.col("n_fields") == 6))
-    rows = parsed.select("customer_id", *KEY, *CUSTOMER_COLUMNS[1:])
-    latest = best_row_by_key(rows, ["customer_id"], [("file_path", False), ("line_no", False)])
-    counts = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    out = latest.join(counts, "customer_id")
-    return out.select(
+    latest = F.max(F.struct(*KEY, *CUSTOMER_COLUMNS[1:])).alias("latest")
+    out = parsed.groupBy("customer_id").agg(latest, F.count(F.lit(1)).alias("n_lines"))
+    return out.select("customer_id", "latest.*", "n_lines").select(
         "customer_id",
         *KEY,
         "first_name",

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.session import output_dir
+from tributary.session import output_dir, staged
 from tributary.sources.services import Greeter, enrich_from_service
 from tributary.tables import read_table
 
@@ -19,7 +19,7 @@ def holders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_holders_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON object per holder, null fields left out; written as JSON lines."""
-    out = holders(spark, tables_dir).select("id", F.to_json(F.struct(*HOLDER_FIELDS)).alias("json"))
+    out = staged(holders(spark, tables_dir).select("id", F.to_json(F.struct(*HOLDER_FIELDS)).alias("json")), "export_holders_json")
     path = output_dir(spark, "export_holders_json")
     out.select(F.col("json").alias("value")).write.text(path)
     return out
@@ -27,7 +27,8 @@ def export_holders_json_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_holders_xml_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One ``holder`` element per holder with a child per non-null field."""
-    out = holders(spark, tables_dir).select("id", F.to_xml(F.struct(*HOLDER_FIELDS), {"rowTag": "holder"}).alias("xml"))
+    xml = F.to_xml(F.struct(*HOLDER_FIELDS), {"rowTag": "holder"}).alias("xml")
+    out = staged(holders(spark, tables_dir).select("id", xml), "export_holders_xml")
     path = output_dir(spark, "export_holders_xml")
     out.select(F.col("xml").alias("value")).write.text(path)
     return out

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tributary.functions.text import split_drop_trailing, whole_match
 from tributary.operators.rows import route_column, with_column_once
 from tributary.schemas import LEDGER_HEADER
-from tributary.session import output_dir, write_counts
+from tributary.session import output_dir, staged, write_counts
 from tributary.sources.topics import write_topic
 from tributary.tables import read_table
 
@@ -69,11 +69,12 @@ def validate_ledger_lines(lines: DataFrame) -> DataFrame:
 def validate_ledger_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write valid lines unchanged to the valid output and the rest to a
     reject output (one pass, partitioned by outcome)."""
-    checked = validate_ledger_lines(ledger_lines(spark, tables_dir))
+    checked = validate_ledger_lines(ledger_lines(spark, tables_dir)).select(*KEY, "line", "valid")
+    checked = staged(checked, "validate_ledger_lines")
     path = output_dir(spark, "validate_ledger_lines")
     outcome = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected")).alias("outcome")
     checked.select(outcome, F.col("line").alias("value")).write.partitionBy("outcome").text(path)
-    return checked.select(*KEY, "line", "valid")
+    return checked
 
 
 def line_id(file_path: Column, line_no: Column) -> Column:
@@ -203,7 +204,7 @@ def ledger_messages_from(loaded: DataFrame) -> DataFrame:
 def publish_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish loaded transactions to the ledger topic (a topic folder here)
     with key, value and one ``region`` header; returns the published fields."""
-    messages = ledger_messages_from(load_ledger(ledger_lines(spark, tables_dir)))
+    messages = staged(ledger_messages_from(load_ledger(ledger_lines(spark, tables_dir))), "publish_ledger")
     path = output_dir(spark, "publish_ledger")
     headers = F.array(F.struct(F.lit("region").alias("key"), F.encode("region", "UTF-8").alias("value")))
     out = messages.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.text import letter_words, nonword_split, whitespace_tokens
-from tributary.session import output_dir
+from tributary.session import output_dir, staged
 from tributary.sources.files import write_lines
 from tributary.tables import read_table
 
@@ -29,7 +29,7 @@ def word_count(lines: DataFrame, tokens) -> DataFrame:
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split at every non-letter, drop empty pieces, count, and write
     ``word: n`` lines."""
-    counts = word_count(prose_lines(spark, tables_dir), letter_words("line"))
+    counts = staged(word_count(prose_lines(spark, tables_dir), letter_words("line")), "word_count")
     path = output_dir(spark, "word_count")
     write_lines(counts.select(F.format_string("%s: %d", "word", "n").alias("line")), path)
     return counts
@@ -38,7 +38,7 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_nonword_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split at runs of non-word characters, keeping the empty tokens that
     Java's splitting yields; write ``word,n`` lines."""
-    counts = word_count(prose_lines(spark, tables_dir), nonword_split("line"))
+    counts = staged(word_count(prose_lines(spark, tables_dir), nonword_split("line")), "word_count_nonword_split")
     path = output_dir(spark, "word_count_nonword_split")
     write_lines(counts.select(F.format_string("%s,%d", "word", "n").alias("line")), path)
     return counts

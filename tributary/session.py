@@ -13,7 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "tributary.output.dir"
 
@@ -111,6 +111,17 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared location and read back.
+
+    For results that are used more than once, such as written to an output and
+    returned: each use then reads the rows instead of computing them again.
+    """
+    path = output_dir(df.sparkSession, f"{job}_rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_counts(spark: SparkSession, path: str, counts: dict) -> None:
     """Write a small record of counts (e.g. rejected lines by reason) as JSON."""
     row = {k: int(v) for k, v in counts.items()}

@@ -108,6 +108,15 @@ class FolderSender:
         return send
 
 
+class Acceptor:
+    """A service in process that accepts every request."""
+
+    cache_key = ("acceptor",)
+
+    def __call__(self):
+        return lambda body: None
+
+
 class Greeter:
     """The greeting service, in process: answers a name with 'Hello ' + name."""
 
