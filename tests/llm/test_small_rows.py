@@ -280,6 +280,22 @@ def test_paragraphs_repeat_exactly_and_nearly(spark):
     assert len({r.group_id for r in got}) == 1
 
 
+def test_variants_far_from_every_hub_are_still_joined(spark):
+    """A family of variants of one line, each with a twin that alone is similar to it."""
+    random_ = random.Random(21)
+    base, lines = words(20, 120).split(), []
+    for number, places in enumerate(itertools.combinations(range(0, 120, 5), 2)):
+        variant = list(base)
+        for place in places:
+            variant[place] = f"v{number}x{place}"
+        twin = list(variant)
+        twin[random_.choice([p for p in range(12, 108, 5) if p - 2 not in places])] = f"t{number}"
+        lines += [" ".join(variant), " ".join(twin)]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    group = {r.doc_id: r.group_id for r in paragraphs.repeats(df).collect()}
+    assert [i for i in range(0, len(lines), 2) if i not in group or group[i] != group.get(i + 1)] == []
+
+
 def test_bands_let_pairs_at_the_limit_meet():
     bands, rows = paragraphs.bands_for()
     assert bands * rows <= paragraphs.HASHES and 1 - (1 - 0.8**rows) ** bands >= paragraphs.RECALL

@@ -3,7 +3,8 @@
 A paragraph is a line of text.  Equal paragraphs are one text from the start.
 MinHash values over runs of five words are cut into bands; texts that agree in a
 band meet in a bucket, where each is compared with the bucket's hub by exact
-Jaccard similarity.  Components of similar texts are the groups of repeats.
+Jaccard similarity.  Texts of a bucket that this leaves in different groups are
+then compared with each other.  Components of similar texts are the groups of repeats.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ SIMILARITY = 0.8
 MIN_WORDS = 10
 HASHES = 30
 RECALL = 0.999
+# Texts of a bucket are compared in tiles of about so many texts and words.
+TILE = 256
+TILE_WORDS = 200_000
 
 
 def bands_for(similarity: float = SIMILARITY, hashes: int = HASHES, recall: float = RECALL) -> tuple[int, int]:
@@ -100,15 +104,101 @@ def jaccard(left: bytes, right: bytes) -> float:
     return common / max(1, len(one) + len(other) - common)
 
 
+def spanning_links(keys: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Links ``(key, key)`` that join whatever the symmetric matrix ``near`` joins, one for each key but the first of a group."""
+    label = np.arange(len(keys))
+    while True:
+        least = np.minimum(label, np.where(near, label, len(keys)).min(axis=1, initial=len(keys)))
+        if (least == label).all():
+            moved = label != np.arange(len(keys))
+            return np.stack([keys[moved], keys[label[moved]]], axis=1)
+        label = least
+
+
+def common_runs(texts: list[bytes], left: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many runs of five words each of the first ``left`` texts shares with each text, and how many each text has."""
+    sets = [np.unique(window_hashes(word_hashes(text), SHINGLE_WORDS)) for text in texts]
+    sizes = np.array([len(x) for x in sets])
+    _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(texts)), sizes), times[code] > 1
+    row, code = row[shared], np.unique(code[shared], return_inverse=True)[1]
+    order = np.argsort(code, kind="stable")
+    row, code = row[order], code[order]
+    common = np.zeros((left, len(texts)), np.float32)
+    width = 8192
+    for start in range(0, int(code[-1]) + 1 if len(code) else 0, width):
+        part = slice(*np.searchsorted(code, [start, start + width]))
+        held = np.zeros((len(texts), width), np.float32)
+        held[row[part], code[part] - start] = 1
+        common += held[:left] @ held.T
+    return common, sizes
+
+
+def tile_links(left: list[dict], right: list[dict], band: int, similarity: float) -> np.ndarray:
+    """Links between the similar texts of two tiles of a bucket, or within one tile if ``right`` is empty.
+
+    Left out are pairs that are in one group already (``root``) or that meet in
+    an earlier band, where they are compared.
+    """
+    members = left + right
+    keys, roots = (np.array([m[c] for m in members], np.int64) for c in ("key", "root"))
+    bands = np.array([m["bands"] for m in members], np.int32)
+    open_pairs = roots[: len(left), None] != roots[None, :]
+    if right:
+        open_pairs[:, : len(left)] = False
+    for earlier in range(band):
+        open_pairs &= bands[: len(left), None, earlier] != bands[None, :, earlier]
+    near = np.zeros((len(members), len(members)), bool)
+    if open_pairs.any():
+        common, sizes = common_runs([m["line"] for m in members], len(left))
+        either = sizes[: len(left), None] + sizes[None, :] - common
+        near[: len(left)] = open_pairs & (common / np.maximum(either, 1) >= similarity)
+    return spanning_links(keys, near | near.T)
+
+
+def links_within_buckets(buckets: DataFrame, lines: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between similar texts that share a bucket but that ``links`` leaves in different groups."""
+    roots = connected_components(links).select(F.col("node").alias("key"), "root")
+    rooted = buckets.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    # In a bucket of two texts, one is the hub.
+    mixed = (
+        rooted.groupBy("band", "value")
+        .agg(F.count("*").alias("texts"), F.sum("words").alias("words"), F.min("root").alias("least"), F.max("root").alias("most"))
+        .where("texts > 2 and least < most")
+        .select("band", "value", F.ceil(F.greatest(F.col("texts") / TILE, F.col("words") / TILE_WORDS)).alias("tiles"))
+    )
+    member = F.struct("key", "root", "bands", "line")
+    tiles = written(
+        rooted.drop("words").join(mixed, ["band", "value"])
+        .join(lines.select("key", F.col("line").cast("binary").alias("line")), "key")
+        .groupBy("band", "value", F.pmod(F.xxhash64("key"), "tiles").alias("tile"))
+        .agg(F.collect_list(member).alias("members")),
+        "paragraph_tiles",
+    )
+    other = tiles.select("band", "value", F.col("tile").alias("other_tile"), F.col("members").alias("others"))
+    pairs = tiles.join(other, ["band", "value"]).where("tile <= other_tile")
+    others = F.when(F.col("tile") < F.col("other_tile"), F.col("others")).otherwise(F.array())
+
+    def compare(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                left, right, band = (batch.column(c)[i].as_py() for c in ("members", "others", "band"))
+                found = tile_links(left, right, band, similarity)
+                yield pa.record_batch({"a": pa.array(found[:, 0]), "b": pa.array(found[:, 1])})
+
+    return pairs.select("band", "members", others.alias("others")).mapInArrow(compare, "a long, b long")
+
+
 def similar_texts(documents: DataFrame, marks: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links ``(a, b)`` between the keys of different lines whose similarity reaches the limit.
 
     A bucket's hub is the text found most often: copies with small changes are
     closer to what they were copied from than to each other.  Ties fall
-    differently in each band, so every pair has several chances to meet.
+    differently in each band, so every pair has several chances to meet.  Variants
+    that are close to each other but not to a hub are found in a second pass.
     """
-    texts = marks.groupBy("key").agg(F.count("*").alias("copies"), F.first("bands").alias("bands"))
-    buckets = written(texts, "paragraph_texts").select("key", "copies", F.posexplode("bands").alias("band", "value"))
+    texts = marks.groupBy("key").agg(F.count("*").alias("copies"), F.first("words").alias("words"), F.first("bands").alias("bands"))
+    buckets = written(texts, "paragraph_texts").select("key", "copies", "words", "bands", F.posexplode("bands").alias("band", "value"))
     rank = F.struct("copies", F.xxhash64("key", "band").alias("tie"), "key")
     hubs = (
         buckets.groupBy("band", "value")
@@ -117,7 +207,7 @@ def similar_texts(documents: DataFrame, marks: DataFrame, similarity: float = SI
         .select("band", "value", "hub")
     )
     pairs = written(
-        buckets.join(hubs, ["band", "value"]).where(F.col("key") != F.col("hub")).select("key", "hub").distinct(), "pairs"
+        buckets.select("key", "band", "value").join(hubs, ["band", "value"]).where(F.col("key") != F.col("hub")).select("key", "hub").distinct(), "pairs"
     )
     wanted = pairs.select("key").unionAll(pairs.select("hub")).distinct()
     lines = documents.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("key", F.xxhash64("line"))
@@ -129,12 +219,14 @@ def similar_texts(documents: DataFrame, marks: DataFrame, similarity: float = SI
             good = pa.array([jaccard(*pair) >= similarity for pair in both], pa.bool_())
             yield pa.record_batch({c: batch.column(c).filter(good) for c in ("a", "b")})
 
-    return (
+    links = written(
         pairs.join(found.select("key", F.col("line").cast("binary").alias("left")), "key")
         .join(found.select(F.col("key").alias("hub"), F.col("line").cast("binary").alias("right")), "hub")
         .select(F.col("key").alias("a"), F.col("hub").alias("b"), "left", "right")
-        .mapInArrow(verify, "a long, b long")
+        .mapInArrow(verify, "a long, b long"),
+        "hub_links",
     )
+    return links.unionAll(links_within_buckets(buckets.drop("copies"), found, links, similarity))
 
 
 def repeats(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
