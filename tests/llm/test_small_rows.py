@@ -177,6 +177,17 @@ def test_asked_again_with_other_values(spark):
     assert {(r.doc_id, r.changed_values > 0) for r in found.collect()} == {(1, False), (2, True)}
 
 
+def test_asked_again_with_longer_names_and_added_words(spark):
+    # Questions made up for the test.
+    start = "In the small village by the river a patient old baker called "
+    end = " bakes fresh bread every morning and sells all of it before lunch today."
+    question = f"{start}Tom Reed{end}"
+    texts = [f"{start}Ludwig van Berg{end}", f"{start}Tom Reed nearly always{end}", f"{start}no one."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_questions(docs, spark.createDataFrame([(7, question)], "item_id long, text string"))
+    assert {(r.doc_id, r.changed_values, r.position) for r in found.collect()} == {(0, 1, 0), (1, 0, 0)}
+
+
 def test_packing_loses_nothing_and_wastes_little():
     lengths = np.random.default_rng(2).integers(1, 1025, 3000)
     sequence, offset = packing.pack(lengths)

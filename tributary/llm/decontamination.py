@@ -2,12 +2,14 @@
 
 Texts are turned into templates: numbers, names and units become placeholders.
 Windows of template words are looked up by hash, and a document holds a question
-if enough of the question's windows follow each other there and every value of
-the question was replaced by the same value throughout.
+if enough of the question's windows follow each other there, give or take a few
+words between them, and every value of the question was replaced by the same
+value throughout.
 """
 
 from __future__ import annotations
 
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,8 @@ WINDOW = 8
 LITERAL_WORDS = 4
 # A document holds a question if it has at least this share of its windows, in order.
 MIN_SHARE = 0.5
+# Between two windows that follow each other, so many words may have come in or gone, as with a longer name.
+MAX_SHIFT = 4
 # The filter of question windows that each task gets: 2 MB, whatever the number of questions.
 FILTER_BITS = 24
 
@@ -113,11 +117,14 @@ def template_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, Template]:
 
 
 def _window_rows(table: DataFrame, key: str, wanted=None) -> DataFrame:
-    """``key, text_key, window, position, windows, slots`` for each window of each text that the filter lets through."""
+    """``key, text_key, window, position, windows, slots, places`` for each window of each text that the filter lets through.
+
+    ``slots`` are the values of the window's placeholders, ``places`` where in the template they stand.
+    """
 
     def rows(batches):
         for batch in batches:
-            which, hashes, positions, totals, slots = [], [], [], [], []
+            which, hashes, positions, totals, slots, places = [], [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 window, at, found = template_windows(text)
                 total = len(window)
@@ -130,8 +137,9 @@ def _window_rows(table: DataFrame, key: str, wanted=None) -> DataFrame:
                 positions.append(at)
                 totals += [total] * len(at)
                 for start in at:
-                    part = slice(start, start + WINDOW)
-                    slots.append(found.values[part][found.words[part] <= UNIT].view(np.int64))
+                    filled = start + np.flatnonzero(found.words[start : start + WINDOW] <= UNIT)
+                    slots.append(found.values[filled].view(np.int64))
+                    places.append(filled)
             yield pa.record_batch(
                 {
                     key: batch.column(key).take(pa.array(which, pa.int64())),
@@ -140,11 +148,12 @@ def _window_rows(table: DataFrame, key: str, wanted=None) -> DataFrame:
                     "position": pa.array(np.concatenate([np.empty(0, np.int64), *positions])),
                     "windows": pa.array(totals, pa.int64()),
                     "slots": pa.array(slots, pa.list_(pa.int64())),
+                    "places": pa.array(places, pa.list_(pa.int64())),
                 }
             )
 
     kind = table.schema[key].dataType.simpleString()
-    schema = f"{key} {kind}, text_key long, window long, position long, windows long, slots array<long>"
+    schema = f"{key} {kind}, text_key long, window long, position long, windows long, slots array<long>, places array<long>"
     texts = table.select(key, F.xxhash64("text").alias("text_key"), text_bytes().alias("text"))
     return texts.mapInArrow(rows, schema)
 
@@ -162,6 +171,52 @@ def _window_filter(questions: DataFrame) -> np.ndarray:
     return found
 
 
+def chains(matches: list[dict], least: float) -> list[list[dict]]:
+    """The longest runs of at least so many matches that follow each other in the question and in the document.
+
+    From one match to the next, the offset between the two texts changes by at
+    most ``MAX_SHIFT``.  There is one run for each offset at which it can end.
+    """
+    best: dict[int, tuple[int, tuple]] = {}
+    for _, same in groupby(sorted(matches, key=lambda m: m["item_position"]), key=lambda m: m["item_position"]):
+        longer = {}
+        for match in same:
+            offset = match["position"] - match["item_position"]
+            near = [offset + d for d in sorted(range(-MAX_SHIFT, MAX_SHIFT + 1), key=abs)]
+            length, before = max((best[o] for o in near if o in best), key=lambda x: x[0], default=(0, None))
+            longer[offset] = (length + 1, (match, before))
+        best.update(longer)
+    found = []
+    for length, link in best.values():
+        if length >= least:
+            run = []
+            while link:
+                run.append(link[0])
+                link = link[1]
+            found.append(run[::-1])
+    return found
+
+
+def replaced_values(run: list[dict]) -> int | None:
+    """How many values of the question have others in the document, or None if one was not replaced alike throughout.
+
+    A value may have become several, as a name of two parts; what is seen at one
+    place of the question counts as one replacement.
+    """
+    seen: dict[int, dict[int, set[int]]] = {}
+    for match in run:
+        for place, old, new in zip(match["places"], match["item_slots"], match["slots"]):
+            seen.setdefault(old, {}).setdefault(place, set()).add(new)
+    for places in seen.values():
+        groups: list[set[int]] = []
+        for values in places.values():
+            apart = [g for g in groups if not g & values]
+            groups = [*apart, values.union(*(g for g in groups if g & values))]
+        if len(groups) > 1:
+            return None
+    return sum(any(values != {old} for values in places.values()) for old, places in seen.items())
+
+
 def find_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, text_key, share, changed_values, position``, a row for each question a document holds.
 
@@ -174,22 +229,43 @@ def find_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     questions = written(_window_rows(benchmark, "item_id"), "question_windows")
     wanted = documents.sparkSession.sparkContext.broadcast(_window_filter(questions))
     theirs = questions.select(
-        "item_id", F.col("text_key").alias("item_key"), "window", F.col("position").alias("item_position"), "windows", F.col("slots").alias("item_slots")
+        "item_id", F.col("text_key").alias("item_key"), "window", F.col("position").alias("item_position"), "windows", F.col("slots").alias("item_slots"), "places"
     )
-    found = _window_rows(documents, "doc_id", wanted).drop("windows").join(theirs, "window")
-    pairs = F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("item_slots", "slots"))))
-    aligned = (
-        found.withColumn("start", F.col("position") - F.col("item_position"))
-        .groupBy("doc_id", "text_key", "item_id", "item_key", "start")
-        .agg(F.count_distinct("item_position").alias("found"), F.first("windows").alias("windows"), pairs.alias("pairs"))
+    match = F.struct("position", "item_position", "places", "item_slots", "slots")
+    candidates = (
+        _window_rows(documents, "doc_id", wanted).drop("windows", "places").join(theirs, "window")
+        .groupBy("doc_id", "text_key", "item_id", "item_key")
+        .agg(F.count_distinct("item_position").alias("found"), F.first("windows").alias("windows"), F.collect_set(match).alias("matches"))
+        .where(F.col("found") >= MIN_SHARE * F.col("windows"))
     )
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item_slots")))
-    changed = F.size(F.filter("pairs", lambda p: p["item_slots"] != p["slots"]))
-    best = F.struct(F.col("share"), -F.col("changed_values"), -F.col("start"))
+
+    def judge(batches):
+        for batch in batches:
+            rows, best = [], []
+            for i, (windows, matches) in enumerate(zip(batch.column("windows").to_pylist(), batch.column("matches").to_pylist())):
+                held = []
+                for run in chains(matches, MIN_SHARE * windows):
+                    changed = replaced_values(run)
+                    if changed is not None:
+                        held.append((len(run) / windows, -changed, run[0]["item_position"] - run[0]["position"]))
+                if held:
+                    rows.append(i)
+                    best.append(max(held))
+            share, kept, start = np.array(best, float).reshape(-1, 3).T
+            yield pa.record_batch(
+                {
+                    **{c: batch.column(c).take(pa.array(rows, pa.int64())) for c in ("doc_id", "item_id", "text_key")},
+                    "share": pa.array(share),
+                    "changed_values": pa.array((-kept).astype(np.int32)),
+                    "position": pa.array((-start).astype(np.int64)),
+                }
+            )
+
+    kinds = (f"{c} {t.schema[c].dataType.simpleString()}" for t, c in ((documents, "doc_id"), (benchmark, "item_id")))
+    schema = f"{', '.join(kinds)}, text_key long, share double, changed_values int, position long"
+    best = F.struct(F.col("share"), -F.col("changed_values"), -F.col("position"))
     return (
-        aligned.withColumn("share", F.col("found") / F.col("windows"))
-        .where((F.col("share") >= MIN_SHARE) & consistent)
-        .withColumn("changed_values", changed)
+        candidates.select("doc_id", "item_id", "text_key", "windows", "matches").mapInArrow(judge, schema)
         .groupBy("doc_id", "text_key", "item_id")
         .agg(F.max(best).alias("best"))
         .select("doc_id", "item_id", "text_key", "best.share", (-F.col("best.col2")).alias("changed_values"), (-F.col("best.col3")).alias("position"))
