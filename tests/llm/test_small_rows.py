@@ -134,6 +134,14 @@ def test_random_strings_are_secrets_unless_allowed(spark):
     assert got == {1: [("entropy", "Zk3v9QxT7bLm2RsW8yNc5HdJ")], 2: []}
 
 
+def test_random_values_right_after_an_equals_sign(spark):
+    # Settings and an address made up for the test.
+    value = "Zx8kQ2mN7vB4tR9wL1pY6sD3"
+    texts = [f"DB_PASS={value}", f"A_RATHER_LONG_SETTING_NAME={value}", f"http://host.test/a?sig={value}&b=1", f"auth='{value}'"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [[s.value for s in r.secrets] for r in secrets.with_secrets(df).collect()] == [[value]] * 4
+
+
 def test_near_copies_equal_all_pairs(spark):
     random_ = random.Random(3)
     texts = []

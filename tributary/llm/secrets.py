@@ -26,7 +26,7 @@ KNOWN_SHAPES = (
 )
 MIN_ASSIGNED = 6
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+={0,2}"
 WINDOW = 20
 # Class of characters, what a string of the class looks like, least bits per character of its best window.
 CLASSES = (
