@@ -142,6 +142,15 @@ def test_random_values_right_after_an_equals_sign(spark):
     assert [[s.value for s in r.secrets] for r in secrets.with_secrets(df).collect()] == [[value]] * 4
 
 
+def test_random_strings_of_every_class_are_secrets(spark):
+    # Strings made up for the test; the last three are ordinary names and a long word.
+    found = ["k7x2qz9mw4tb8rvn3pjc6hsd", "JBSWY3DPEHPK4PXQ7MZT2LRV", "qXvTzKbWmRpLdHsYcNfGjEuA", "q7-xv+tz_kb/wm9rp3ld5hs2"]
+    plain = ["a-walk-in-the-woods-in-2015", "AWS_SECRET_ACCESS_KEY_ID", "Rechtsschutzversicherungsgesellschaften"]
+    df = spark.createDataFrame([(f"see {t} there",) for t in found + plain], "text string")
+    got = [[s.value for s in r.secrets] for r in secrets.with_secrets(df).collect()]
+    assert got == [[t] for t in found] + [[]] * 3
+
+
 def test_near_copies_equal_all_pairs(spark):
     random_ = random.Random(3)
     texts = []

@@ -33,6 +33,12 @@ CLASSES = (
     ("hexadecimal", r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.8),
     ("alphanumeric", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9]+$", 3.6),
     ("base64", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+=*$", 3.8),
+    ("lower case with digits", r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+=*$", 3.5),
+    ("upper case with digits", r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+=*$", 3.45),
+    # Long words of ordinary language reach 3.6.
+    ("letters", r"^[A-Za-z]+=*$", 3.75),
+    # Names and addresses joined by signs; digits alone never get here.
+    ("other", r"", 3.9),
 )
 # Values that documentation uses as examples, identifiers and paths.
 ALLOWED = (
