@@ -308,6 +308,15 @@ def test_paragraphs_repeat_exactly_and_nearly(spark):
     assert len({r.group_id for r in got}) == 1
 
 
+def test_passages_repeat_inside_different_lines(spark):
+    passage = words(31, 50)
+    lines = [f"{words(32, 90)} {passage} {words(33, 7)}", f"{words(34, 20)}\n{words(35, 3)} {passage} {words(36, 200)}", f"{words(37, 70)} {passage[:-9]}"]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    got = paragraphs.repeats(df).collect()
+    assert sorted((r.doc_id, r.paragraph, r.first_word, r.words, r.copies, r.removed) for r in got) == [(0, 0, 90, 50, 2, False), (1, 1, 3, 50, 2, True)]
+    assert len({r.group_id for r in got}) == 1
+
+
 def test_variants_far_from_every_hub_are_still_joined(spark):
     """A family of variants of one line, each with a twin that alone is similar to it."""
     random_ = random.Random(21)

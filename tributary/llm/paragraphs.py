@@ -5,6 +5,9 @@ MinHash values over runs of five words are cut into bands; texts that agree in a
 band meet in a bucket, where each is compared with the bucket's hub by exact
 Jaccard similarity.  Texts of a bucket that this leaves in different groups are
 then compared with each other.  Components of similar texts are the groups of repeats.
+
+In the lines that are left, passages of fifty or more words that stand elsewhere
+too are found word for word, wherever in a line they begin.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.components import connected_components
@@ -27,6 +30,9 @@ RECALL = 0.999
 # Texts of a bucket are compared in tiles of about so many texts and words.
 TILE = 256
 TILE_WORDS = 200_000
+# The shortest repeated passage inside lines, and the runs of words by which lines that may hold one are found.
+PASSAGE_WORDS = 50
+ANCHOR_WORDS = 25
 
 
 def bands_for(similarity: float = SIMILARITY, hashes: int = HASHES, recall: float = RECALL) -> tuple[int, int]:
@@ -61,26 +67,28 @@ def band_values(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return long, words[long], (values >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def numbered_lines(texts: list[bytes]):
+    """Lists of lines of a few MB, each with an array of the text and the number in it of every line."""
+    place: list[tuple[int, int]] = []
+
+    def lines():
+        for row, text in enumerate(texts):
+            for number, line in enumerate(text.split(b"\n")):
+                place.append((row, number))
+                yield line
+
+    for some in gathered(lines()):
+        at = np.array(place[: len(some)])
+        del place[: len(some)]
+        yield some, at
+
+
 def marked_paragraphs(documents: DataFrame) -> DataFrame:
     """``doc_id, paragraph, words, key, bands`` for each line with enough words; lines count from 0."""
 
     def mark(batches):
         for batch in batches:
-            lines = (
-                (row, number, line)
-                for row, text in enumerate(batch.column("text").to_pylist())
-                for number, line in enumerate(text.split(b"\n"))
-            )
-            place: list[tuple[int, int]] = []
-
-            def texts():
-                for row, number, line in lines:
-                    place.append((row, number))
-                    yield line
-
-            for some in gathered(texts()):
-                at = np.array(place[: len(some)])
-                del place[: len(some)]
+            for some, at in numbered_lines(batch.column("text").to_pylist()):
                 long, words, bands = band_values(some)
                 yield pa.record_batch(
                     {
@@ -229,21 +237,126 @@ def similar_texts(documents: DataFrame, marks: DataFrame, similarity: float = SI
     return links.unionAll(links_within_buckets(buckets.drop("copies"), found, links, similarity))
 
 
+def _sliding(extreme: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The least or greatest of each ``size`` neighbouring values."""
+    width = 1
+    while 2 * width <= size:
+        values = extreme(values[:-width], values[width:])
+        width *= 2
+    rest = size - width
+    return extreme(values[:-rest], values[rest:]) if rest else values
+
+
+def anchors(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of chosen runs of words, and the line of each.
+
+    Of all runs within any ``PASSAGE_WORDS`` words of a line, the one with the least
+    hash is chosen, so lines that share such a passage share an anchor.
+    """
+    letters = np.frombuffer(b"\n".join(lines), np.uint8)
+    starts, ends = runs(word_marks(letters))
+    line = np.searchsorted(np.cumsum([len(text) + 1 for text in lines]), starts, side="right")
+    long = np.bincount(line, minlength=len(lines))[line] >= PASSAGE_WORDS
+    if not long.any():
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    line, hashes = line[long], window_hashes(span_hashes(letters, starts, ends)[long], ANCHOR_WORDS)
+    near = PASSAGE_WORDS - ANCHOR_WORDS + 1
+    least = _sliding(np.minimum, hashes, near)
+    least[line[: len(least)] != line[PASSAGE_WORDS - 1 :]] = 0
+    edge = np.zeros(near - 1, np.uint64)
+    chosen = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), near) == hashes)
+    return hashes[chosen], line[chosen]
+
+
+def repeated_passages(documents: DataFrame, removed: DataFrame) -> DataFrame:
+    """Passages of at least ``PASSAGE_WORDS`` words that stand more than once in the lines that are not ``removed``."""
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    texts = documents.select("doc_id", text_bytes().alias("text"))
+
+    def choose(batches):
+        for batch in batches:
+            for some, at in numbered_lines(batch.column("text").to_pylist()):
+                found, line = anchors(some)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch.column("doc_id").take(pa.array(at[line, 0])),
+                        "paragraph": pa.array(at[line, 1].astype(np.int32)),
+                        "anchor": pa.array(found.view(np.int64)),
+                    }
+                )
+
+    gone = removed.select(F.col("doc_id").alias("gone_id"), F.col("paragraph").alias("gone"))
+    chosen = texts.mapInArrow(choose, f"doc_id {kind}, paragraph int, anchor long")
+    kept = written(
+        chosen.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("paragraph") == F.col("gone")), "left_anti"), "anchors"
+    )
+    shared = kept.groupBy("anchor").count().where("count > 1").select("anchor")
+    wanted = (
+        kept.join(shared, "anchor").select(F.col("doc_id").alias("wanted_id"), "paragraph").distinct()
+        .groupBy("wanted_id").agg(F.collect_list("paragraph").alias("paragraphs"))
+    )
+
+    def windows(batches):
+        for batch in batches:
+            for i, (text, paragraphs) in enumerate(zip(batch.column("text").to_pylist(), batch.column("paragraphs").to_pylist())):
+                lines = text.split(b"\n")
+                for number in paragraphs:
+                    words = word_hashes(lines[number]) if number < len(lines) else []
+                    if len(words) >= PASSAGE_WORDS:
+                        found = window_hashes(words, PASSAGE_WORDS)
+                        yield pa.record_batch(
+                            {
+                                "doc_id": batch.column("doc_id").take(pa.array(np.full(len(found), i))),
+                                "paragraph": pa.array(np.full(len(found), number, np.int32)),
+                                "start": pa.array(np.arange(len(found), dtype=np.int32)),
+                                "window": pa.array(found.view(np.int64)),
+                            }
+                        )
+
+    held = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("doc_id", "text", "paragraphs")
+    found = written(held.mapInArrow(windows, f"doc_id {kind}, paragraph int, start int, window long").distinct(), "passage_windows")
+    # Neighbouring windows that first stand in one line make one group.
+    first = found.groupBy("window").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "paragraph", "start")).alias("first"))
+    in_first = Window.partitionBy("first.doc_id", "first.paragraph").orderBy("first.start")
+    groups = first.where("times > 1").select(
+        "window", "first",
+        F.xxhash64("first.doc_id", "first.paragraph", F.col("first.start") - F.row_number().over(in_first)).alias("group_id"),
+    )
+    place = F.struct("doc_id", "paragraph", "start")
+    placed = found.join(groups, "window").select(
+        "doc_id", "paragraph", "start", "group_id", (F.col("start") - F.col("first.start")).alias("shift"), (~place.eqNullSafe(F.col("first"))).alias("removed")
+    )
+    copy = ["doc_id", "paragraph", "group_id", "shift", "removed"]
+    spans = (
+        placed.withColumn("run", F.col("start") - F.row_number().over(Window.partitionBy(*copy).orderBy("start")))
+        .groupBy(*copy, "run")
+        .agg(F.min("start").alias("first_word"), (F.count("*") + PASSAGE_WORDS - 1).cast("int").alias("words"))
+    )
+    spans = written(spans, "passages")
+    return spans.join(spans.groupBy("group_id").agg(F.count("*").alias("copies")), "group_id").select(
+        "doc_id", "paragraph", "words", "group_id", "copies", "removed", "first_word"
+    )
+
+
 def repeats(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, paragraph, words, group_id, copies, removed`` for each paragraph that is found more than once.
+    """``doc_id, paragraph, words, group_id, copies, removed, first_word`` for each paragraph that is found more than once.
 
     ``group_id`` names the group of equal and similar paragraphs, ``copies`` is its
-    size.  All but the first one, by doc_id and place, are to be removed.  Null and
-    empty texts have no paragraphs.
+    size.  All but the first one, by doc_id and place, are to be removed.  Passages
+    that repeat inside the lines left then have rows of their own: ``words`` words
+    from ``first_word`` on, which is 0 for a whole paragraph.  Null and empty texts
+    have no paragraphs.
     """
     marks = written(marked_paragraphs(documents), "paragraphs")
     roots = connected_components(similar_texts(documents, marks, similarity)).select(F.col("node").alias("key"), "root")
     grouped = marks.drop("bands").join(roots, "key", "left").withColumn("group_id", F.coalesce("root", "key"))
     place = F.struct("doc_id", "paragraph")
     groups = grouped.groupBy("group_id").agg(F.count("*").alias("copies"), F.min(place).alias("first")).where("copies > 1")
-    return grouped.join(groups, "group_id").select(
-        "doc_id", "paragraph", "words", "group_id", "copies", (~place.eqNullSafe(F.col("first"))).alias("removed")
+    whole = grouped.join(groups, "group_id").select(
+        "doc_id", "paragraph", "words", "group_id", "copies", (~place.eqNullSafe(F.col("first"))).alias("removed"), F.lit(0).alias("first_word")
     )
+    whole = written(whole, "repeated_paragraphs")
+    return whole.unionByName(repeated_passages(documents, whole.where("removed")))
 
 
 def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
