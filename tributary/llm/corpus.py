@@ -46,11 +46,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
-    """The text in pieces of about ``size`` bytes, cut only at white space."""
+def pieces(text: bytes, size: int = PIECE_BYTES, border: re.Pattern[bytes] = _SPACE) -> Iterator[bytes]:
+    """The text in pieces of about ``size`` bytes, cut only at a ``border``: by default, white space."""
     start = 0
     while len(text) - start > size:
-        space = _SPACE.search(text, start + size)
+        space = border.search(text, start + size)
         if space is None:
             break
         yield text[start : space.start()]
