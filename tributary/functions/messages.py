@@ -33,7 +33,10 @@ def _is_numeric_kind(kind: Column) -> Column:
 
 
 def decode_ledger_payload(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``id, from_account, to_account, amount, event_time, type, error``.
+    """Add ``id, from_account, to_account, amount, exact_amount, event_time, type, error``.
+
+    ``exact_amount`` is the amount as written, rounded half away from zero to two
+    decimals; null if it has too many digits for ``decimal(18,2)``.
 
     The payload is parsed once, into a map from field name to variant; the
     key check and every field read work on that map.  For an invalid payload
@@ -79,6 +82,7 @@ def decode_ledger_payload(df: DataFrame, value: str = "value") -> DataFrame:
         F.when(ok, as_string("fromAccount")).alias("from_account"),
         F.when(ok, as_string("toAccount")).alias("to_account"),
         F.when(ok, F.col("_amount")).alias("amount"),
+        F.when(ok, amount_text.try_cast("decimal(18,2)")).alias("exact_amount"),
         F.when(ok, F.col("_event_time")).alias("event_time"),
         F.when(ok, F.col("_type")).alias("type"),
         error.alias("error"),
@@ -87,13 +91,14 @@ def decode_ledger_payload(df: DataFrame, value: str = "value") -> DataFrame:
     return out.select(*df.columns, "_d.*")
 
 
-def parse_ledger_messages(messages: DataFrame, on_error: str = "route") -> DataFrame:
+def parse_ledger_messages(messages: DataFrame, on_error: str = "route", keep: list[str] | None = None) -> DataFrame:
     """One row per message: its position, message time, decoded fields,
     ``region`` (last ``region`` header, else UNKNOWN) and ``error``.
 
     ``on_error``: ``route`` keeps invalid messages with their error (for a
     reject output), ``null`` keeps them with null fields and no error
-    column, ``fail`` stops the job at the first invalid message.
+    column, ``fail`` stops the job at the first invalid message.  ``keep`` names
+    columns of ``messages`` to carry along.
     """
     if on_error not in ("route", "null", "fail"):
         raise ValueError("on_error must be route, null or fail")
@@ -115,6 +120,7 @@ def parse_ledger_messages(messages: DataFrame, on_error: str = "route") -> DataF
         "event_time",
         "type",
         F.coalesce(header_value("headers", "region"), F.lit("UNKNOWN")).alias("region"),
+        *(keep or []),
         "error",
     )
     return out.drop("error") if on_error == "null" else out

@@ -10,7 +10,10 @@ restarts.  Windows are 15 seconds on the message time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.messages import parse_ledger_messages
@@ -20,7 +23,8 @@ from tributary.operators.rows import header_value
 from tributary.operators.windows import check_time_skew, tumbling_agg
 from tributary.session import output_dir
 from tributary.sources.topics import message_columns, write_topic_stream
-from tributary.streaming.runner import run_totals
+from tributary.sources.tables import append_table
+from tributary.streaming.runner import SEEN, finish, new_run_id, run_windows, write_batch
 from tributary.tables import read_table, read_table_stream
 
 WINDOW = "15 seconds"
@@ -50,58 +54,145 @@ def parse_ledger_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- windowed counts (streaming) -------------------------------------------------------
 
 
-def counts_per_window(parsed: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def counts_per_window(parsed: DataFrame, keys: list[str] | None = None, more: Sequence[Column] = ()) -> DataFrame:
     """Valid transactions per 15-second message-time window (and key)."""
-    return tumbling_agg(valid_transactions(parsed), "message_time", WINDOW, keys)
+    return tumbling_agg(valid_transactions(parsed), "message_time", WINDOW, keys, [F.count(F.lit(1)).alias("n"), *more])
 
 
-def outflow_per_window(parsed: DataFrame) -> DataFrame:
+def outflow_per_window(parsed: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
     """Sum and count of amounts per source account per window (null source dropped)."""
     df = valid_transactions(parsed).filter(F.col("from_account").isNotNull())
-    aggs = [F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")]
+    aggs = [F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n"), *more]
     return tumbling_agg(df, "message_time", WINDOW, ["from_account"], aggs)
 
 
-def region_counts(messages_df: DataFrame) -> DataFrame:
+def region_counts(messages_df: DataFrame, more: Sequence[Column] = ()) -> DataFrame:
     """Messages per ``region`` header per window; payloads are not parsed."""
     df = messages_df.select(
         F.col("timestamp").alias("message_time"),
         F.coalesce(header_value("headers", "region"), F.lit("UNKNOWN")).alias("region"),
     )
-    return tumbling_agg(df, "message_time", WINDOW, ["region"])
+    return tumbling_agg(df, "message_time", WINDOW, ["region"], [F.count(F.lit(1)).alias("n"), *more])
+
+
+def counts_with_lateness(parsed: DataFrame, size: str = "1 minute", allowed: str = "1 minute", more: Sequence[Column] = ()) -> DataFrame:
+    """Valid transactions per payload-time window, by when their message arrived.
+
+    On time is before the window's end, late is less than ``allowed`` after it,
+    and all others are too late for the final count ``n``.
+    """
+    df = valid_transactions(parsed).withColumn("_end", F.window("event_time", size)["end"])
+    arrived, last = F.col("message_time"), F.col("_end") + F.expr(f"INTERVAL {allowed}")
+    counts = [
+        F.count(F.when(arrived < F.col("_end"), 1)).alias("n_on_time"),
+        F.count(F.when((arrived >= F.col("_end")) & (arrived < last), 1)).alias("n_late"),
+        F.count(F.when(arrived >= last, 1)).alias("n_too_late"),
+        F.count(F.when(arrived < last, 1)).alias("n"),
+    ]
+    return tumbling_agg(df, "event_time", size, None, [*counts, *more])
+
 
+# The windowed jobs keep the totals of all windows in the query's state, so a message
+# counts however late it arrives.  They read the table as a stream, or ``source``, any
+# stream of messages; runs with the same ``folder`` go on from each other.  What has been
+# given out so far is in ``runner.emitted_windows(spark, folder)``: windows that have ended.
 
-# The windowed jobs aggregate each micro-batch by itself and add the batches up,
-# so a message counts however late it arrives.  They read the table as a stream, or
-# ``source``, any stream of messages; runs with the same ``folder`` go on from each other.
 
+def _arrived() -> list[Column]:
+    return [F.max("message_time").alias(SEEN)]
 
-def _windowed(spark, tables_dir, job, summarise, keys, source, folder, trigger):
+
+def _windowed(spark, tables_dir, job, count, keys, source, folder, trigger):
     stream = messages_stream(spark, tables_dir) if source is None else source
-    return run_totals(stream, job, summarise, ["window_start", "window_end", *keys], folder, trigger)
+    return run_windows(count(stream), job, ["window_start", "window_end", *keys], folder, trigger)
 
 
 def ledger_counts_per_window_job(spark: SparkSession, tables_dir: str, source=None, folder=None, trigger=None) -> DataFrame:
     """Stream: valid transactions per 15-second message-time window."""
-    summarise = lambda batch: counts_per_window(parse_ledger_messages(batch))
-    return _windowed(spark, tables_dir, "ledger_counts_per_window", summarise, [], source, folder, trigger)
+    count = lambda stream: counts_per_window(parse_ledger_messages(stream), more=_arrived())
+    return _windowed(spark, tables_dir, "ledger_counts_per_window", count, [], source, folder, trigger)
 
 
 def ledger_type_counts_per_window_job(spark: SparkSession, tables_dir: str, source=None, folder=None, trigger=None) -> DataFrame:
     """Stream: valid transactions per 15-second window and type."""
-    summarise = lambda batch: counts_per_window(parse_ledger_messages(batch), ["type"])
-    return _windowed(spark, tables_dir, "ledger_type_counts_per_window", summarise, ["type"], source, folder, trigger)
+    count = lambda stream: counts_per_window(parse_ledger_messages(stream), ["type"], _arrived())
+    return _windowed(spark, tables_dir, "ledger_type_counts_per_window", count, ["type"], source, folder, trigger)
 
 
 def account_outflow_per_window_job(spark: SparkSession, tables_dir: str, source=None, folder=None, trigger=None) -> DataFrame:
     """Stream: outgoing total and count per source account and 15-second window."""
-    summarise = lambda batch: outflow_per_window(parse_ledger_messages(batch))
-    return _windowed(spark, tables_dir, "account_outflow_per_window", summarise, ["from_account"], source, folder, trigger)
+    count = lambda stream: outflow_per_window(parse_ledger_messages(stream), _arrived())
+    return _windowed(spark, tables_dir, "account_outflow_per_window", count, ["from_account"], source, folder, trigger)
 
 
 def region_counts_per_window_job(spark: SparkSession, tables_dir: str, source=None, folder=None, trigger=None) -> DataFrame:
     """Stream: messages per region header and 15-second window."""
-    return _windowed(spark, tables_dir, "region_counts_per_window", region_counts, ["region"], source, folder, trigger)
+    count = lambda stream: region_counts(stream, _arrived())
+    return _windowed(spark, tables_dir, "region_counts_per_window", count, ["region"], source, folder, trigger)
+
+
+def ledger_counts_with_lateness_job(spark: SparkSession, tables_dir: str, source=None, folder=None, trigger=None) -> DataFrame:
+    """Stream: valid transactions per one-minute payload-time window: on time, up to a minute late, and too late."""
+    count = lambda stream: counts_with_lateness(parse_ledger_messages(stream), more=_arrived())
+    return _windowed(spark, tables_dir, "ledger_counts_with_lateness", count, [], source, folder, trigger)
+
+
+# --- a table of all transactions, each once ------------------------------------------------
+
+TRANSACTION_COLUMNS = ["id", "from_account", "to_account", "amount", "event_time", "type", "region", "event_date"]
+
+
+def message_digest() -> Column:
+    """A digest of topic, key, value and headers: equal only for copies of one message."""
+    shown = lambda c: F.coalesce(F.hex(c), F.lit("-"))
+    headers = F.transform("headers", lambda h: F.concat_ws(":", shown(h["key"]), shown(h["value"])))
+    return F.sha2(F.concat_ws("|", shown("topic"), shown("key"), shown("value"), F.coalesce(F.array_join(headers, ","), F.lit("-"))), 256)
+
+
+def add_new_transactions(batch: DataFrame, table: str, path: str | None = None) -> None:
+    """Append the batch's transactions to ``table``, partitioned by day, leaving out those it holds.
+
+    Copies of a message have the same payload and so belong to the same day: only
+    the digests of the days in the batch are read.
+    """
+    rows = batch.withColumn("event_date", F.to_date("event_time")).dropDuplicates(["event_date", "digest"])
+    rows = rows.select(*TRANSACTION_COLUMNS, "digest")
+    spark = batch.sparkSession
+    if spark.catalog.tableExists(table):
+        days = [r[0] for r in batch.select(F.to_date("event_time")).distinct().collect()]
+        held = spark.table(table).where(F.col("event_date").isin(days)).select("event_date", "digest")
+        rows = rows.join(held, ["event_date", "digest"], "left_anti").select(*TRANSACTION_COLUMNS, "digest")
+    append_table(rows.hint("rebalance", "event_date"), table, path=path, partition_by=["event_date"])
+
+
+def ledger_topic_ingest_job(
+    spark: SparkSession, tables_dir: str, source: DataFrame | None = None, table: str | None = None, folder: str | None = None, trigger: dict | None = None
+) -> DataFrame:
+    """Stream: take a ledger topic into a table partitioned by day, each valid message once.
+
+    ``source`` is any stream of messages, ``table`` the catalog table to add to (a
+    new one by default).  Invalid messages go with their error to ``rejects`` under
+    ``folder``; a later run with the same ``folder`` goes on from its checkpoint.
+    No message is added twice, however far apart its copies arrive, also when a run is
+    repeated from the start: each batch is compared with what the table holds.
+    """
+    stream = messages_stream(spark, tables_dir) if source is None else source
+    folder = folder or output_dir(spark, "ledger_topic_ingest")
+    table = table or f"ledger_transactions_{uuid.uuid4().hex}"
+    run_id = new_run_id()
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_ledger_messages(batch.withColumn("digest", message_digest()), keep=["digest"]).persist()
+        try:
+            add_new_transactions(valid_transactions(parsed), table, f"{folder}/table")
+            rejected = parsed.where(F.col("error").isNotNull()).select("topic", "partition", "offset", "message_time", "error")
+            write_batch(rejected, f"{folder}/rejects", batch_id, run_id)
+        finally:
+            parsed.unpersist()
+
+    writer = stream.writeStream.foreachBatch(add).option("checkpointLocation", f"{folder}/checkpoint")
+    finish(writer.trigger(**(trigger or {"availableNow": True})).start())
+    return spark.table(table).select(*TRANSACTION_COLUMNS)
 
 
 # --- forwarding -------------------------------------------------------------------------
@@ -156,10 +247,7 @@ def forward_high_value_json_job(
     )
     folder = folder or output_dir(spark, "forward_high_value_json")
     out = rows.select(*message_columns(F.col("key"), F.col("value"), position))
-    query = write_topic_stream(out, f"{folder}/checkpoint", topic="high-value", path=f"{folder}/topic", trigger={"availableNow": True})
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    finish(write_topic_stream(out, f"{folder}/checkpoint", topic="high-value", path=f"{folder}/topic", trigger={"availableNow": True}))
     sent = spark.read.schema("key binary, value binary, headers array<struct<key:string,value:binary>>").parquet(f"{folder}/topic")
     fields = "id string, fromAccount string, toAccount string, amount double, timestamp long, type string"
     read = sent.withColumn("v", F.from_json(F.col("value").cast("string"), fields))

@@ -17,46 +17,45 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tributary.session import output_dir
 
 
-def start(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    output_mode: str = "append",
-    trigger: dict | None = None,
-    summarise: Callable[[DataFrame], DataFrame] | None = None,
-):
-    """Start writing ``stream`` to ``path``; returns the running query.
-
-    With ``summarise``, each micro-batch is aggregated on its own before it is
-    written (in update mode); ``read_totals`` adds the batches up.
-    """
+def start(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "append", trigger: dict | None = None):
+    """Start writing ``stream`` to ``path``; returns the running query."""
     trigger = trigger or {"availableNow": True}
     if output_mode == "append":
         writer = stream.writeStream.format("parquet").option("path", path)
     else:
-        run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        run_id = new_run_id()
+        writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, path, batch_id, run_id))
+    return writer.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            tagged = (summarise(batch) if summarise else batch).withColumn("_run", F.lit(run_id))
-            tagged.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
-        writer = stream.writeStream.foreachBatch(write_batch)
-    return writer.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+def finish(query) -> None:
+    """Wait until a query has read all that is available; a failure is raised here."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def new_run_id() -> str:
+    """An id that is greater than those of all earlier runs."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
 
+def write_batch(batch: DataFrame, path: str, batch_id: int, run_id: str) -> None:
+    """Append one micro-batch; if an earlier run has written it before, readers keep this one."""
+    batch.withColumn("_run", F.lit(run_id)).write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
-def _written_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of every batch, from the newest run that wrote it."""
+
+def read_batches(spark: SparkSession, path: str, batch_id: int | str = "*") -> DataFrame:
+    """The rows of every batch, or of one, from the newest run that wrote it."""
     try:
-        df = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
+        df = spark.read.option("basePath", path).parquet(f"{path}/batch_id={batch_id}")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             raise RuntimeError(f"the streaming query wrote no batch to {path}") from exc
@@ -65,55 +64,72 @@ def _written_batches(spark: SparkSession, path: str) -> DataFrame:
     return df.join(newest, "batch_id").filter(F.col("_run") == F.col("_newest")).drop("_run", "_newest")
 
 
-def read_totals(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """One row per key with every other column summed over all batches.
+# Columns that the window results carry along: the newest arrival in a window, and in all windows.
+SEEN = "_seen"
+_CLOCK = "_clock"
+
 
-    A row adds to its key whenever it arrives: no state is kept that could have
-    been dropped before.
+def start_windows(totals: DataFrame, keys: list[str], folder: str, trigger: dict | None = None):
+    """Start writing the totals of a windowed aggregate; returns the running query.
+
+    ``totals`` has ``window_end``, the ``keys`` and, as ``SEEN``, the newest arrival
+    time among the rows of each window.  Each micro-batch hands over the windows
+    that it changed.  Those that have ended by the newest arrival of all are marked
+    as ended; the others wait, and are written again when they end.  Windows are kept in
+    the query's state, so a row counts however late it is, unless ``totals`` has
+    a watermark.
     """
-    df = _written_batches(spark, path).drop("batch_id")
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in df.columns if c not in keys]).select(df.columns)
+    spark, path, run_id = totals.sparkSession, f"{folder}/windows", new_run_id()
 
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.persist()
+        try:
+            rows = changed.withColumn(_CLOCK, F.col(SEEN))
+            if batch_id > 0:
+                before = read_batches(spark, path, batch_id - 1).where(~F.col("ended")).select(rows.columns)
+                rows = rows.unionByName(before.join(changed.select(keys), keys, "left_anti").select(rows.columns))
+            clock = rows.agg(F.max(_CLOCK)).first()[0]
+            rows = rows.withColumn(_CLOCK, F.lit(clock).cast(rows.schema[_CLOCK].dataType))
+            write_batch(rows.withColumn("ended", F.col("window_end") <= F.col(_CLOCK)), path, batch_id, run_id)
+        finally:
+            changed.unpersist()
+
+    writer = totals.writeStream.foreachBatch(write).outputMode("update")
+    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**(trigger or {"availableNow": True})).start()
 
-def run_totals(
-    stream: DataFrame,
-    job: str,
-    summarise: Callable[[DataFrame], DataFrame],
-    keys: list[str],
-    folder: str | None = None,
-    trigger: dict | None = None,
-) -> DataFrame:
-    """Process what is available now and return the totals per key of everything read so far.
+
+def emitted_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every result given out so far: each window once it has ended, and again after each batch that changed it."""
+    return read_batches(spark, f"{folder}/windows").where("ended").drop("ended", SEEN, _CLOCK)
+
+
+def run_windows(totals: DataFrame, job: str, keys: list[str], folder: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Read what is available now and return the newest totals of all windows, ended or not.
 
     A later run with the same ``folder`` goes on from where this one stopped.
-    What is new or has changed since the last run is appended to ``emitted``: each
-    key once, and again with its new totals if late rows follow.
     """
-    spark = stream.sparkSession
+    spark = totals.sparkSession
     folder = folder or output_dir(spark, job)
-    query = start(stream, f"{folder}/out", f"{folder}/checkpoint", "update", trigger, summarise)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    totals = read_totals(spark, f"{folder}/out", keys)
-    schema = StructType([StructField(f.name, f.dataType) for f in totals.schema])
-    emitted = f"{folder}/emitted"
-    spark.createDataFrame([], schema).write.mode("append").parquet(emitted)
-    totals.exceptAll(spark.read.schema(schema).parquet(emitted)).write.mode("append").parquet(emitted)
-    return totals
+    finish(start_windows(totals, keys, folder, trigger))
+    return latest_rows(read_batches(spark, f"{folder}/windows"), keys).select([c for c in totals.columns if c != SEEN])
+
+
+def latest_rows(batches: DataFrame, keys: list[str]) -> DataFrame:
+    """Of each key, the row of the last batch that has it."""
+    last = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return batches.withColumn("_r", F.row_number().over(last)).filter("_r = 1").drop("_r", "batch_id")
 
 
 def read_result(spark: SparkSession, path: str, output_mode: str = "append", keys: list[str] | None = None) -> DataFrame:
     """The current result of a sink written by ``start``."""
     if output_mode == "append":
         return spark.read.parquet(path)
-    df = _written_batches(spark, path)
+    df = read_batches(spark, path)
     if output_mode == "complete" or not keys:
         # The whole result is in the last batch.
         last = df.agg(F.max("batch_id")).first()[0]
         return df.filter(F.col("batch_id") == last).drop("batch_id")
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
+    return latest_rows(df, keys)
 
 
 def run_to_completion(
@@ -130,8 +146,5 @@ def run_to_completion(
     base = output_dir(spark, job)
     path = path or base + "/out"
     checkpoint = checkpoint or base + "/checkpoint"
-    query = start(stream, path, checkpoint, output_mode, trigger)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    finish(start(stream, path, checkpoint, output_mode, trigger))
     return read_result(spark, path, output_mode, keys)
