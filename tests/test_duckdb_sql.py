@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
-from tributary.plans import account_streams, accounts, activity, customers, documents, holders, ledger, messages, prose, salaries
+from tributary.plans import account_streams, accounts, activity, customer_history, customers, documents, holders, ledger, ledger_history, messages, prose, salaries
 
 CASES = [
     (accounts.account_totals_job, accounts.TOTAL_PER_ACCOUNT_CHECK_SQL),
@@ -94,6 +94,13 @@ MORE = [
     (customers.customer_latest_state_job, customers.LATEST_CUSTOMER_STATE_CHECK_SQL),
     (messages.ledger_daily_net_flow_job, messages.DAILY_NET_FLOW_CHECK_SQL),
     (messages.message_lateness_profile_job, messages.LATENESS_PROFILE_CHECK_SQL),
+    (messages.ledger_topic_ingest_job, messages.DISTINCT_TRANSACTIONS_CHECK_SQL),
+    (messages.ledger_counts_with_lateness_job, messages.COUNTS_WITH_LATENESS_CHECK_SQL),
+    (ledger_history.account_overdrafts_job, ledger_history.OVERDRAFTS_CHECK_SQL),
+    (ledger_history.ledger_message_reconciliation_job, ledger_history.RECONCILIATION_CHECK_SQL),
+    (customer_history.customer_history_job, customer_history.CUSTOMER_VERSIONS_CHECK_SQL),
+    (activity.purchase_funnel_job, activity.PURCHASE_FUNNEL_CHECK_SQL),
+    (prose.word_weights_per_file_job, prose.WORD_WEIGHTS_CHECK_SQL),
 ]
 
 

@@ -8,9 +8,9 @@ import io
 import json
 import os
 import re
-import uuid
 import struct
 import tempfile
+import uuid
 import xml.etree.ElementTree as ET
 
 import pytest
@@ -129,15 +129,18 @@ def test_publish_ledger_messages_round_trip(spark, sf):
 
 
 def test_account_totals_from_avro_records(spark):
-    # Made-up transactions for the test.
+    """Amounts of both signs, zero, a single row, and ids that differ in case only; all made up."""
     from tributary.schemas import ACCOUNT_TRANSACTION
     from tributary.sources.files import write_records
 
-    rows = [("t1", "acc100", 500.0, 1), ("t2", "acc100", 2500.0, 2), ("t3", "acc101", 1500.0, 3), ("t4", "acc101", 3000.0, 4), ("t5", "acc102", 700.0, 5)]
+    rows = [(f"r{i}", ("k", "K", "")[i % 3], (-1) ** i * i / 4, 0) for i in range(12)] + [("z", "zero", 0.0, -5)]
     folder = tempfile.mkdtemp(prefix="records-")
     write_records(spark.createDataFrame(rows, "transactionId string, accountId string, amount double, timestamp long"), folder + "/account_txns.parquet", ACCOUNT_TRANSACTION)
     out = accounts.account_totals_job(spark, folder, fmt="org.apache.spark.sql.avro.AvroFileFormat")
-    assert sorted(map(tuple, out.collect())) == [("acc100", 3000.0), ("acc101", 4500.0), ("acc102", 700.0)]
+    want = {}
+    for _, account, amount, _ in rows:
+        want[account] = want.get(account, 0.0) + amount
+    assert dict(map(tuple, out.collect())) == want
 
 
 def test_approx_quantiles_within_rank_bound(spark, sf):
@@ -317,25 +320,92 @@ def test_landing_files_round_trip_through_numbered_lines(spark, sf):
     assert got == want
 
 
+class Recorder:
+    """A customer service that keeps each request as a file, and fails for customers of one country."""
+
+    def __init__(self, folder, refused):
+        self.folder, self.refused = folder, refused
+        self.cache_key = ("recorder", folder)
+
+    def __call__(self):
+        folder, refused = self.folder, self.refused
+
+        def send(body):
+            if json.loads(body)["country"] == refused:
+                raise ConnectionError("refused")
+            with open(os.path.join(folder, uuid.uuid4().hex), "w", encoding="utf-8") as fh:
+                fh.write(body)
+
+        return send
+
+
 def test_clean_customers_posts_and_writes_every_row(spark, sf):
     import glob
 
     from tributary.session import OUTPUT_DIR_CONF
 
-    out_root = tempfile.mkdtemp(prefix="clean-out-")
+    fields = ["customer_id", "first_name", "last_name", "email", "country", "status"]
+    requests, out_root = tempfile.mkdtemp(prefix="requests-"), tempfile.mkdtemp(prefix="clean-out-")
     spark.conf.set(OUTPUT_DIR_CONF, out_root)
     try:
-        rows = customers.clean_customers_job(spark, sf).collect()
+        rows = customers.clean_customers_job(spark, sf, sender=Recorder(requests, "FR")).collect()
     finally:
         spark.conf.unset(OUTPUT_DIR_CONF)
     (job_dir,) = glob.glob(os.path.join(out_root, "clean_customers", "*"))
-    want = sorted(tuple(r[c] for c in ["customer_id", "first_name", "last_name", "email", "country", "status"]) for r in rows)
+    want = sorted(tuple(r[c] for c in fields) for r in rows)
     posted = []
-    for f in glob.glob(os.path.join(job_dir, "posted", "*.jsonl")):
-        for line in open(f, encoding="utf-8"):
-            d = json.loads(line)
-            posted.append(tuple(d.get(c) for c in ["customer_id", "first_name", "last_name", "email", "country", "status"]))
-    assert sorted(posted) == want
-    schema = "customer_id string, first_name string, last_name string, email string, country string, status string"
-    written = spark.read.schema(schema).option("header", True).option("escape", '"').csv(os.path.join(job_dir, "csv"))
+    for name in os.listdir(requests):
+        with open(os.path.join(requests, name), encoding="utf-8") as fh:
+            request = json.load(fh)
+        posted.append(tuple(request[c] for c in fields))
+    # A refused request is counted, and the job goes on.
+    assert sorted(posted) == [r for r in want if r[4] != "FR"] and len(posted) < len(want)
+    failures = spark.read.json(os.path.join(job_dir, "post_failures")).first()
+    assert failures.failed_posts == len(want) - len(posted)
+    written = spark.read.schema(", ".join(f"{c} string" for c in fields)).option("header", True).option("escape", '"').csv(os.path.join(job_dir, "csv"))
     assert sorted(map(tuple, written.collect())) == want
+
+
+def test_quoted_fields_keep_control_characters(spark):
+    lines = ['a,"b,c",d', 'x\x01y,"q\x01,r",', '"say ""hi"", you",,', "plain,,", '"open,end', ""]
+    got = [r.f for r in spark.createDataFrame(list(enumerate(lines)), "i int, line string").orderBy("i").select(customers.quoted_fields(F.col("line")).alias("f")).collect()]
+    assert got == [["a", "b,c", "d"], ["x\x01y", "q\x01,r", ""], ['say "hi", you', "", ""], ["plain", "", ""], ['"open', "end"], [""]]
+
+
+def test_archived_transfers_come_back_exactly(spark, tables):
+    """All decodable values are in the record files, bit for bit; all others are set aside unchanged."""
+    folder = tempfile.mkdtemp(prefix="archive-")
+    rows = transfers.archive_transfers_job(spark, tables, folder=folder).collect()
+    messages = spark.read.parquet(os.path.join(tables, "transfer_records.parquet"))
+    values = [bytes(r.value) if r.value is not None else None for r in messages.select("value").collect()]
+    want = [d for d in map(decode_transfer, values) if d is not None]
+    assert sorted(map(repr, map(tuple, rows))) == sorted(map(repr, want))
+    rejects = spark.read.parquet(os.path.join(folder, "rejects"))
+    assert rejects.columns == messages.columns and rejects.count() == len(values) - len(want) > 0
+    assert rejects.join(messages, messages.columns[:3]).count() == rejects.count()
+
+
+def test_customer_versions_do_not_depend_on_the_blocks(spark, tables):
+    """Blocks of three lines cut nearly every customer's lines apart."""
+    from tributary.plans import customer_history as history
+
+    rows = customers.warehouse_rows(customers.customer_lines(spark, tables), keep=customers.KEY)
+    small, large = (sorted(map(tuple, history.customer_history(rows, n).collect())) for n in (3, history.BLOCK_LINES))
+    assert small == large and len(small) > 0
+    assert sum(r[7] for r in small) == rows.count()
+
+
+def test_funnel_over_days(spark):
+    """Steps that only count in order, within a second, over midnight and over several days; made-up users."""
+    day = 86_400
+    users = {
+        1: [("view", 5), ("click", 5), ("purchase", 5)],
+        2: [("purchase", 1), ("click", 2), (" VIEW\t", 3), ("click", day + 1), ("purchase", day), ("purchase", 5 * day)],
+        3: [("click", 10), ("purchase", 20)],
+        4: [("view", day - 1), ("click", day), ("view", 3 * day), ("purchase", 3 * day)],
+        5: [("login", 1)],
+    }
+    want = {1: (5, 5, 5, 3), 2: (3, day + 1, 5 * day, 3), 3: (None, None, None, 0), 4: (day - 1, day, 3 * day, 3), 5: (None, None, None, 0)}
+    df = spark.createDataFrame([(u, k, t) for u, events in users.items() for k, t in events * 2], "userId long, eventType string, timestamp long")
+    found = activity.purchase_funnel(df).select("userId", *(F.unix_seconds(c) for c in ("viewed_at", "clicked_at", "purchased_at")), "steps")
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == want

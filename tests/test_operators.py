@@ -136,14 +136,16 @@ def test_with_scalar_requires_one_row(spark):
 
 
 def test_lookup_defaults_and_threshold_equal_passes(spark):
-    # Made-up accounts and holder names for the test.
-    txns = spark.createDataFrame([("A1", 40.0, "USD"), ("A2", 70.0, "USD"), ("A3", 80.0, "EUR"), ("A4", 50.0, "USD"), ("A5", 1.0, "CHF")], "acct string, amount double, currency string")
-    limits = spark.createDataFrame([("USD", 50.0), ("EUR", 60.0)], "currency string, min_amount double")
-    names = spark.createDataFrame([("A2", "Bob"), ("A3", "Carol")], "id string, name string")
-    kept = joins.filter_by_threshold(txns, limits, "currency", "amount", "min_amount")
-    named = joins.lookup(kept, names, "acct", "id", {"name": "Unknown"})
-    got = sorted((r.acct, r.name, r["limit"]) for r in named.collect())
-    assert got == [("A2", "Bob", 50.0), ("A3", "Carol", 60.0), ("A4", "Unknown", 50.0), ("A5", "Unknown", 0.0)]
+    """Amounts just below, at and above a limit, a kind without one, a null kind, and keys that differ in case."""
+    rows = [(f"{kind}{step}", 7.25 + step, kind) for kind in ("m", "M", None) for step in (-0.25, 0.0, 0.25)]
+    df = spark.createDataFrame(rows, "key string, v double, kind string")
+    limits = spark.createDataFrame([("m", 7.25)], "kind string, least double")
+    names = spark.createDataFrame([("m0.0", "found")], "id string, name string")
+    kept = joins.filter_by_threshold(df, limits, "kind", "v", "least")
+    named = joins.lookup(kept, names, "key", "id", {"name": "none"})
+    got = {r.key: (r.name, r["limit"]) for r in named.collect()}
+    others = {key: ("none", 0.0) for key, _, kind in rows if kind != "m"}
+    assert got == {"m0.0": ("found", 7.25), "m0.25": ("none", 7.25), **others}
 
 
 def test_small_lookup_side_is_broadcast_at_run_time(spark):
@@ -176,22 +178,18 @@ def test_global_stats_on_empty_input(spark):
 
 
 def test_best_row_by_key(spark):
-    products = spark.createDataFrame(
-        [("Electronics", "Laptop", 1200), ("Electronics", "Phone", 800), ("Furniture", "Sofa", 500), ("Furniture", "Chair", 300)],
-        "category string, name string, price int",
-    )
-    best = agg.best_row_by_key(products, ["category"], [("price", False), ("name", True)])
-    assert sorted(r.name for r in best.collect()) == ["Laptop", "Sofa"]
+    """Ties go to the smaller id, a null loses to any value, and a null key is a key."""
+    rows = [("p", 3, 9), ("p", 1, 9), ("p", 2, 8), ("q", 4, None), ("q", 5, -1), (None, 6, 0)]
+    best = agg.best_row_by_key(spark.createDataFrame(rows, "k string, id int, v int"), ["k"], [("v", False), ("id", True)])
+    assert {r.k: r.id for r in best.collect()} == {"p": 1, "q": 5, None: 6}
 
 
 def test_latest_overall_and_per_key(spark):
-    events = spark.createDataFrame(
-        [("user1", "login", ts(0)), ("user1", "purchase", ts(600)), ("user2", "view", ts(-300)), ("user2", "click", ts(300))],
-        "user string, action string, t timestamp",
-    )
-    assert agg.latest(events, "t", ["user"]).first().action == "purchase"
-    per_user = {r.user: r.action for r in agg.latest(events, "t", ["action"], keys=["user"]).collect()}
-    assert per_user == {"user1": "purchase", "user2": "click"}
+    """Rows out of order; of two at the same time, the one with the greater id."""
+    rows = [(i % 3, i, ts([50, 10, 90, 50, 20, 90, 0][i])) for i in range(7)]
+    df = spark.createDataFrame(rows, "k int, id int, t timestamp")
+    assert agg.latest(df, "t", ["id"]).first().id == 5
+    assert {r.k: r.id for r in agg.latest(df, "t", ["id"], keys=["k"]).collect()} == {0: 3, 1: 4, 2: 5}
 
 
 def test_distinct_and_quantiles(spark):
@@ -301,20 +299,20 @@ def test_ordinal_global_and_keyed_match_brute_force(spark):
 
 
 def test_batches_of_fixed_size(spark):
-    data = [("fall", 1), ("fall", 2), ("spring", 3), ("spring", 4), ("spring", 5), ("summer", 6), ("summer", 7), ("winter", 8), ("winter", 9)]
-    df = spark.createDataFrame([(k, ts(v), str(v)) for k, v in data], "k string, t timestamp, item string")
-    out = ranking.batch_by_key(df, ["k"], "t", ["item"], "item", 2).collect()
-    assert len(out) == 5
-    assert sorted(r["size"] for r in out if r.k == "spring") == [1, 2]
-    assert {tuple(r["items"]) for r in out if r.k == "spring"} == {("3", "4"), ("5",)}
+    """Keys with a whole number of batches, one row more, and fewer rows than a batch, over several minutes."""
+    sizes = {"even": 8, "over": 9, "few": 3}
+    rows = [(k, ts(47 * i), f"{k}{i:02d}") for k, n in sizes.items() for i in reversed(range(n))]
+    out = ranking.batch_by_key(spark.createDataFrame(rows, "k string, t timestamp, item string"), ["k"], "t", ["item"], "item", 4).collect()
+    got = {(r.k, r.batch_no): list(r["items"]) for r in out}
+    assert got == {(k, b): [f"{k}{i:02d}" for i in range(4 * b, min(4 * b + 4, n))] for k, n in sizes.items() for b in range((n + 3) // 4)}
 
 
 def test_running_total_and_history(spark):
-    df = spark.createDataFrame([("A1", 50.0, ts(1), "tx1"), ("A2", 25.0, ts(2), "tx2"), ("A1", 30.0, ts(3), "tx3")], "a string, v double, t timestamp, id string")
-    got = sorted((r.a, r.running_total) for r in ranking.running_total(df, ["a"], "v", "t", ["id"]).collect())
-    assert got == [("A1", 50.0), ("A1", 80.0), ("A2", 25.0)]
-    hist = sorted(tuple(r.history) for r in ranking.running_history(df, ["a"], "id", "t", ["id"]).collect())
-    assert hist == [("tx1",), ("tx1", "tx3"), ("tx2",)]
+    """Rows out of order, two at the same time, a negative and a null value."""
+    rows = [("k", -2.5, ts(9), "d"), ("k", 1.5, ts(4), "b"), ("k", None, ts(4), "c"), ("k", 8.0, ts(1), "a"), ("other", 0.5, ts(5), "x")]
+    df = spark.createDataFrame(rows, "k string, v double, t timestamp, id string")
+    assert {r.id: r.running_total for r in ranking.running_total(df, ["k"], "v", "t", ["id"]).collect()} == {"a": 8.0, "b": 9.5, "c": 9.5, "d": 7.0, "x": 0.5}
+    assert {"".join(r.history) for r in ranking.running_history(df, ["k"], "id", "t", ["id"]).collect()} == {"a", "ab", "abc", "abcd", "x"}
 
 
 # --- windows -------------------------------------------------------------------------------

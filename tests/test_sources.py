@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.schemas import CONTACT
-from tributary.sources.files import read_listed_files, read_records, write_records
+from tributary.sources.files import read_listed_files, read_records, write_lines, write_records
 from tributary.sources.tables import append_table
 from tributary.sources.topics import message_columns, read_topic, write_topic, write_topic_stream
 
@@ -40,13 +40,36 @@ def test_topic_folder_round_trip(spark):
 
 
 def test_read_listed_files(spark):
+    """Each way to end a line, empty lines, a last line without an end, an empty file and one not in the list."""
     folder = tempfile.mkdtemp(prefix="listed-")
-    for name, lines in (("a.txt", ["1", "2"]), ("b.txt", ["3"])):
-        with open(os.path.join(folder, name), "w") as fh:
-            fh.write("\n".join(lines) + "\n")
-    paths = spark.createDataFrame([(os.path.join(folder, "a.txt"),), (os.path.join(folder, "b.txt"),), (os.path.join(folder, "a.txt"),)], "path string")
-    got = sorted((os.path.basename(r.file_path), r.line) for r in read_listed_files(spark, paths).collect())
-    assert got == [("a.txt", "1"), ("a.txt", "2"), ("b.txt", "3")]
+    texts = {"a [1].txt": b"one\n\n two \r\nthree\rfour", "b%20.txt": b"\n", "empty.txt": b"", "other.txt": b"no", "long.txt": "é\u2028\x0b\n".encode() * 25_000}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(text)
+    paths = spark.createDataFrame([(os.path.join(folder, n), n) for n in texts if n != "other.txt"], "path string, name string")
+    found = read_listed_files(paths)
+    assert found.columns == ["path", "name", "line_no", "line"]
+    got = sorted((r.name, r.line_no, r.line) for r in found.where("name <> 'long.txt'").collect())
+    assert got == [("a [1].txt", 1, "one"), ("a [1].txt", 2, ""), ("a [1].txt", 3, " two "), ("a [1].txt", 4, "three"), ("a [1].txt", 5, "four"), ("b%20.txt", 1, "")]
+    long = found.where("name = 'long.txt'").agg(F.count_distinct("line_no").alias("n"), F.max("line_no").alias("last"), F.collect_set("line").alias("lines")).first()
+    assert (long.n, long.last, long.lines) == (25_000, 25_000, ["é\u2028\x0b"])
+
+
+def test_a_listed_file_that_is_missing_fails_the_job(spark):
+    paths = spark.createDataFrame([(tempfile.mkdtemp(prefix="listed-") + "/none.txt",)], "path string")
+    with pytest.raises(Exception, match="none.txt"):
+        read_listed_files(paths).collect()
+
+
+@pytest.mark.parametrize("header", [None, "a,b"])
+def test_lines_are_written_as_given_with_their_extension(spark, header):
+    folder = tempfile.mkdtemp(prefix="lines-") + "/out"
+    lines = [' "x", y ', "a\\b", "tab\tend\t", "'"]
+    write_lines(spark.createDataFrame([(x,) for x in lines], "line string"), folder, shards=1, header=header, suffix=".jsonl")
+    (name,) = [f for f in os.listdir(folder) if f.startswith("part-")]
+    assert name.endswith(".jsonl")
+    with open(os.path.join(folder, name), encoding="utf-8") as fh:
+        assert fh.read().splitlines() == ([header] if header else []) + lines
 
 
 def test_avro_records_with_required_fields(spark):

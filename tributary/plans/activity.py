@@ -6,9 +6,10 @@ bounded by time (see ``tributary.operators.windows.sessions``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.functions.text import java_trim
 from tributary.functions.time import from_epoch_seconds
 from tributary.operators import aggregates as agg
 from tributary.operators import ranking, windows
@@ -116,6 +117,62 @@ def sample_events_per_type_job(spark: SparkSession, tables_dir: str, n: int = 5,
     return sample.select("userId", "eventType", "timestamp")
 
 
+# --- from a view to a purchase ------------------------------------------------------------
+
+FUNNEL_STEPS = ["view", "click", "purchase"]
+
+
+def purchase_funnel(events_df: DataFrame) -> DataFrame:
+    """Per user: the first view, the first click from then on, and the first purchase from then on.
+
+    Each day of a user is summed up on its own, for a user who enters it with no
+    step, after a view, or after a click.  The days are then gone through in order, so
+    even the busiest user is split over tasks by day and needs few rows in the end.
+    """
+    kind = F.lower(java_trim("eventType"))
+    step = F.when(kind.isin(FUNNEL_STEPS), F.array_position(F.array(*map(F.lit, FUNNEL_STEPS)), kind).cast("int"))
+    rows = events_df.select("userId", F.floor(F.col("timestamp") / 86_400).alias("day"), F.struct("timestamp", step.alias("step")).alias("event"))
+    # Each second counts once per step, which bounds a day's list; events of one second are in the order of the steps.
+    days = rows.groupBy("userId", "day").agg(F.sort_array(F.collect_set(F.when(F.col("event.step").isNotNull(), F.col("event")))).alias("events"))
+
+    none = F.lit(None).cast("long")
+    found = ["view", "click_after_view", "purchase_after_view", "click", "purchase_after_click", "purchase"]
+    comes_after = {"click_after_view": "view", "purchase_after_view": "click_after_view", "purchase_after_click": "click"}
+
+    def add(day: Column, event: Column) -> Column:
+        def first(name: str) -> Column:
+            counts = event["step"] == FUNNEL_STEPS.index(name.split("_")[0]) + 1
+            if name in comes_after:
+                counts = counts & day[comes_after[name]].isNotNull()
+            return F.coalesce(day[name], F.when(counts, event["timestamp"])).alias(name)
+
+        return F.struct(*map(first, found))
+
+    days = days.select("userId", "day", F.aggregate("events", F.struct(*(none.alias(c) for c in found)), add).alias("found"))
+    users = days.groupBy("userId").agg(F.sort_array(F.collect_list(F.struct("day", "found"))).alias("days"))
+
+    def go_on(user: Column, day: Column) -> Column:
+        day, viewed, clicked = day["found"], user["viewed"].isNotNull(), user["clicked"].isNotNull()
+        return F.struct(
+            F.coalesce(user["viewed"], day["view"]).alias("viewed"),
+            F.coalesce(user["clicked"], F.when(viewed, day["click"]).otherwise(day["click_after_view"])).alias("clicked"),
+            F.coalesce(
+                user["purchased"],
+                F.when(clicked, day["purchase"]).when(viewed, day["purchase_after_click"]).otherwise(day["purchase_after_view"]),
+            ).alias("purchased"),
+        )
+
+    times = ["viewed", "clicked", "purchased"]
+    users = users.select("userId", F.aggregate("days", F.struct(*(none.alias(c) for c in times)), go_on).alias("t"))
+    reached = sum(F.col(f"t.{c}").isNotNull().cast("int") for c in times)
+    return users.select("userId", *(from_epoch_seconds(f"t.{c}").alias(f"{c}_at") for c in times), reached.alias("steps"))
+
+
+def purchase_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: how far they came from a view through a click to a purchase, and when."""
+    return purchase_funnel(events(spark, tables_dir))
+
+
 # --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 EVENT_TYPE_COUNTS_CHECK_SQL = "SELECT eventType, COUNT(*)::BIGINT AS n FROM user_events GROUP BY eventType"
@@ -187,3 +244,16 @@ EXACT_DISTINCT_USERS_PER_TYPE_CHECK_SQL = """
 SELECT eventType, COUNT(DISTINCT userId)::DOUBLE AS approx_users, COUNT(DISTINCT userId)::BIGINT AS exact_users
 FROM user_events GROUP BY eventType
 """
+
+PURCHASE_FUNNEL_CHECK_SQL = r"""
+WITH e AS (SELECT userId, timestamp AS t, lower(regexp_replace(eventType, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS kind FROM user_events),
+v AS (SELECT userId, MIN(t) FILTER (WHERE kind = 'view') AS viewed FROM e GROUP BY userId),
+c AS (SELECT v.userId, ANY_VALUE(viewed) AS viewed, MIN(t) AS clicked FROM v
+      LEFT JOIN e ON e.userId = v.userId AND kind = 'click' AND t >= viewed GROUP BY v.userId),
+p AS (SELECT c.userId, ANY_VALUE(viewed) AS viewed, ANY_VALUE(clicked) AS clicked, MIN(t) AS purchased FROM c
+      LEFT JOIN e ON e.userId = c.userId AND kind = 'purchase' AND t >= clicked GROUP BY c.userId)
+SELECT userId, make_timestamp(viewed * 1000000) AS viewed_at, make_timestamp(clicked * 1000000) AS clicked_at,
+       make_timestamp(purchased * 1000000) AS purchased_at,
+       (viewed IS NOT NULL)::INT + (clicked IS NOT NULL)::INT + (purchased IS NOT NULL)::INT AS steps
+FROM p
+"""

@@ -11,6 +11,7 @@ All jobs are narrow (no shuffle) except the per-file summary.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -197,9 +198,10 @@ def customer_route_summary_job(spark: SparkSession, tables_dir: str) -> DataFram
 # --- load into the warehouse table ----------------------------------------------------
 
 
-def warehouse_rows(lines: DataFrame, rejected: Observation | None = None) -> DataFrame:
+def warehouse_rows(lines: DataFrame, rejected: Observation | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Header and blank lines skipped; trimmed fields; fewer than six fields
-    rejected (counted in ``rejected``), extra fields ignored."""
+    rejected (counted in ``rejected``), extra fields ignored.  ``keep`` names
+    columns of ``lines`` to carry along."""
     parsed = parse_plain(lines, trim_fields=True).filter(~F.col("is_header") & (java_trim("line") != ""))
     if rejected is not None:
         parsed = parsed.observe(rejected, F.count(F.when(F.col("n_fields") < 6, 1)).alias("rejected_lines"))
@@ -210,6 +212,7 @@ def warehouse_rows(lines: DataFrame, rejected: Observation | None = None) -> Dat
         F.concat(F.get(f, 1), F.lit(" "), F.get(f, 2)).alias("name"),
         F.get(f, 3).alias("email"),
         (F.upper(F.get(f, 5)) != "INACTIVE").alias("is_active"),
+        *keep,
     )
 
 
@@ -228,21 +231,18 @@ def load_customers_job(spark: SparkSession, tables_dir: str, table: str = "wareh
 
 # --- clean: quote-aware CSV, post, write -------------------------------------------------
 
-# Stands for a comma inside quotes while a line is split.
-_KEPT_COMMA = "\u0001"
+# A comma that an even number of quotes follows, so that it stands outside quotes.
+_SEPARATOR = r',(?=[^"]*+(?:"[^"]*+"[^"]*+)*+\z)'
 
 
 def quoted_fields(line: Column) -> Column:
     """Split one line as quote-aware CSV: commas inside double quotes do not
     separate, surrounding quotes are removed and doubled quotes unescaped.
-    Empty fields stay empty strings, trailing ones included.  A comma separates
-    if an even number of quotes follows it."""
-    between = F.split(line, '"', -1)
-    odd = (F.size(between) - 1) % 2
-    kept = F.transform(between, lambda part, i: F.when(i % 2 != odd, F.replace(part, F.lit(","), F.lit(_KEPT_COMMA))).otherwise(part))
-    raw = F.split(F.array_join(kept, '"'), ",", -1)
+    Empty fields stay empty strings, trailing ones included."""
+    # Lines without quotes, nearly all, need no look ahead from each comma.
+    raw = F.when(F.contains(line, F.lit('"')), F.split(line, _SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
     return F.transform(
-        F.transform(raw, lambda f: F.replace(f, F.lit(_KEPT_COMMA), F.lit(","))),
+        raw,
         lambda f: F.when(
             f.rlike(r'\A"[\s\S]*"\z'), F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"')
         ).otherwise(f),

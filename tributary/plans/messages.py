@@ -502,3 +502,20 @@ b AS (SELECT CASE WHEN lag < 0 THEN 'early' WHEN lag < 2000 THEN '0-2s' WHEN lag
 SELECT bucket, COUNT(*)::BIGINT AS n, COUNT(*) / SUM(COUNT(*)) OVER () AS share, MAX(lag) / 1000.0 AS max_lag_seconds
 FROM b GROUP BY bucket
 """
+
+DISTINCT_TRANSACTIONS_CHECK_SQL = _DECODED.replace(
+    "FROM ledger_messages", "FROM (SELECT DISTINCT ON (topic, key, value, headers) * FROM ledger_messages)"
+) + """
+SELECT id, from_account, to_account, amount, event_time, type, region, event_time::DATE AS event_date FROM parsed WHERE error IS NULL
+"""
+
+COUNTS_WITH_LATENESS_CHECK_SQL = _DECODED + """,
+w AS (SELECT date_trunc('minute', event_time) AS window_start, message_time - date_trunc('minute', event_time) AS arrived
+      FROM parsed WHERE error IS NULL)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end,
+       COUNT(*) FILTER (WHERE arrived < INTERVAL 1 MINUTE)::BIGINT AS n_on_time,
+       COUNT(*) FILTER (WHERE arrived >= INTERVAL 1 MINUTE AND arrived < INTERVAL 2 MINUTE)::BIGINT AS n_late,
+       COUNT(*) FILTER (WHERE arrived >= INTERVAL 2 MINUTE)::BIGINT AS n_too_late,
+       COUNT(*) FILTER (WHERE arrived < INTERVAL 2 MINUTE)::BIGINT AS n
+FROM w GROUP BY window_start
+"""

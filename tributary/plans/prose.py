@@ -79,6 +79,28 @@ def characters_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def word_weights(lines: DataFrame) -> DataFrame:
+    """How typical each word is of its file: its share of the file's words times the
+    logarithm of how many times more files there are than files with the word.
+
+    The text is read into words once; all other figures come from the counts per
+    file and word.
+    """
+    words = lines.select("file_path", F.explode(letter_words("line")).alias("word"))
+    counts = staged(words.groupBy("file_path", "word").agg(F.count(F.lit(1)).alias("n")), "word_weights_per_file")
+    per_file = counts.groupBy("file_path").agg(F.sum("n").alias("in_file"))
+    per_word = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    files = lines.select("file_path").distinct().agg(F.count(F.lit(1)).alias("files"))
+    rows = counts.join(per_file, "file_path").join(per_word, "word").crossJoin(F.broadcast(files))  # one row
+    weight = F.col("n") / F.col("in_file") * F.log(F.col("files") / F.col("n_files"))
+    return rows.select("file_path", "word", "n", "n_files", weight.alias("weight"))
+
+
+def word_weights_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and word: occurrences, files with the word, and the word's weight in the file."""
+    return word_weights(prose_lines(spark, tables_dir))
+
+
 # --- DuckDB SQL over the same tables stating each result, used by the tests ------------------------
 
 LETTER_WORD_COUNTS_CHECK_SQL = r"""
@@ -121,3 +143,12 @@ SELECT tok AS word, length(tok)::INTEGER AS length
 FROM (SELECT unnest(regexp_split_to_array(line, '[ \t\n\x0B\f\r]+')) AS tok FROM prose_files)
 WHERE tok <> '' ORDER BY length(tok) DESC, tok LIMIT 1
 """
+
+WORD_WEIGHTS_CHECK_SQL = r"""
+WITH w AS (SELECT file_path, unnest(regexp_extract_all(line, '\p{L}+')) AS word FROM prose_files),
+c AS (SELECT file_path, word, COUNT(*)::BIGINT AS n FROM w GROUP BY ALL)
+SELECT file_path, word, n, COUNT(*) OVER (PARTITION BY word) AS n_files,
+       n / SUM(n) OVER (PARTITION BY file_path)
+       * ln((SELECT COUNT(DISTINCT file_path) FROM prose_files) / COUNT(*) OVER (PARTITION BY word)) AS weight
+FROM c
+"""

@@ -1,4 +1,4 @@
-"""Binary transfer record forwarding (``transfer_records``, message shape)."""
+"""Binary transfer records (``transfer_records``, message shape): forwarding and archiving."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tributary.functions.records import decode_transfers as decode_records
 from tributary.functions.records import encode_transfers
-from tributary.session import output_dir, write_counts
+from tributary.schemas import ARCHIVED_TRANSFER
+from tributary.session import output_dir, staged, write_counts
+from tributary.sources.files import read_records, write_records
 from tributary.sources.topics import write_topic
 from tributary.tables import read_table
 
@@ -37,3 +39,16 @@ def forward_high_value_binary_job(spark: SparkSession, tables_dir: str, limit: f
     log.info("forward_high_value_binary: %s", failures.get)
     write_counts(spark, path + "/rejects", failures.get)
     return spark.read.parquet(path + "/topic").select("partition", "offset", "from_account", "to_account", "amount")
+
+
+def archive_transfers_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Keep the decoded records as Avro files, whose schema requires all three fields, and return what they hold.
+
+    Messages that don't decode are written unchanged to ``rejects``, beside the
+    ``records``, under ``folder``.
+    """
+    folder = folder or output_dir(spark, "archive_transfers")
+    decoded = staged(decode_records(read_table(spark, tables_dir, "transfer_records")), "archive_transfers")
+    write_records(decoded.where(F.col("_transfer").isNotNull()).select("_transfer.*"), f"{folder}/records", ARCHIVED_TRANSFER)
+    decoded.where(F.col("_transfer").isNull()).drop("_transfer").write.parquet(f"{folder}/rejects")
+    return read_records(spark, f"{folder}/records", ARCHIVED_TRANSFER)

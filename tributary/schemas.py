@@ -19,6 +19,15 @@ ACCOUNT_TRANSACTION = T.StructType(
     ]
 )
 
+# Transfer records kept as files: every field required.
+ARCHIVED_TRANSFER = T.StructType(
+    [
+        T.StructField("from_account", T.StringType(), False),
+        T.StructField("to_account", T.StringType(), False),
+        T.StructField("amount", T.DoubleType(), False),
+    ]
+)
+
 # Per-account totals written as Parquet.
 ACCOUNT_TOTAL = T.StructType(
     [

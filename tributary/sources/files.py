@@ -7,11 +7,17 @@ the output through one task and is only for small outputs.
 
 from __future__ import annotations
 
+import io
+import itertools
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tributary.operators.rows import conform
+from tributary.session import ship_package
 
 # Spark's built-in Avro file format class; the short name "avro" needs the
 # separate connector package, the class name does not.
@@ -30,16 +36,46 @@ def read_lines(spark: SparkSession, path, with_source: bool = False) -> DataFram
     return df.select(F.col("value").alias("line"))
 
 
-def read_listed_files(spark: SparkSession, paths: DataFrame, path_col: str = "path") -> DataFrame:
-    """Lines of every file named in a table of paths.
+def _lines_of(path: str, batch_lines: int) -> Iterator[list[str]]:
+    """The lines of one file, some at a time; a missing file is an error."""
+    from pyarrow import fs
+
+    system, inside = fs.FileSystem.from_uri(path)
+    with system.open_input_stream(inside) as stream:
+        # Universal newlines: a line ends at a line feed, a carriage return or both together.
+        text = io.TextIOWrapper(io.BufferedReader(stream), encoding="utf-8", errors="replace", newline=None)
+        while lines := list(itertools.islice(text, batch_lines)):
+            yield [line.removesuffix("\n") for line in lines]
+
+
+def read_listed_files(paths: DataFrame, path_col: str = "path", batch_lines: int = 10_000) -> DataFrame:
+    """Every line of the files named in a table, with its number in the file.
 
-    Only the distinct paths reach the driver (to plan the scan); the files
-    are then read in parallel, split by byte ranges.
+    Output: the columns of ``paths``, ``line_no`` (from 1) and ``line``; a path
+    that is listed twice is read twice.  The table is spread over the tasks, and each
+    task reads its files line by line, so neither the list nor a file has to fit
+    in memory.  Paths are absolute or URIs (``file:///``, ``s3://``, ``hdfs://``).  The
+    job fails if a file does not exist.  One task reads a file from start to end: for
+    a few very large files use ``read_numbered_lines``, which splits them.
     """
-    listed = [r[0] for r in paths.select(path_col).distinct().collect()]
-    if not listed:
-        return spark.createDataFrame([], "file_path string, line string")
-    return read_lines(spark, listed, with_source=True)
+    ship_package(paths.sparkSession)
+    listed = paths.select(*(c for c in paths.columns if c not in ("line_no", "line")))
+    schema = StructType([*listed.schema.fields, StructField("line_no", LongType()), StructField("line", StringType())])
+    at = listed.columns.index(path_col)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                number = 1
+                for lines in _lines_of(batch.column(at)[row].as_py(), batch_lines):
+                    same = pa.array([row] * len(lines))
+                    numbers = pa.array(range(number, number + len(lines)), pa.int64())
+                    columns = [*(column.take(same) for column in batch.columns), numbers, pa.array(lines, pa.string())]
+                    yield pa.RecordBatch.from_arrays(columns, schema.names)
+                    number += len(lines)
+
+    spread = listed.repartition(int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.mapInArrow(read, schema)
 
 
 def read_csv(spark: SparkSession, path, schema: StructType, header: bool = True) -> DataFrame:
@@ -71,32 +107,23 @@ def read_records(spark: SparkSession, path, schema: StructType, fmt: str = AVRO)
 def write_lines(df: DataFrame, path: str, col: str = "line", shards: int | None = None, header: str | None = None, suffix: str = "", mode: str = "errorifexists") -> None:
     """Write one text line per row, exactly as given.
 
-    An optional header is written as the first line of every shard (through
-    the CSV writer with quoting and trimming off; it skips empty lines, so
-    use a header only for outputs whose lines are never empty); ``suffix``
-    becomes the file extension.
+    An optional ``header`` is written as the first line of every shard, and
+    ``suffix`` becomes the file extension (``.txt`` by default).  Both take the CSV
+    writer, with quoting and trimming off.  It skips empty lines, so use them only for
+    outputs whose lines are never empty.
     """
-    out = df.select(F.col(col).alias("value"))
+    out = df.select(F.col(col).alias(header or "line"))
     if shards:
         out = out.repartition(shards) if shards > 1 else out.coalesce(1)
-    writer = out.write.mode(mode)
-    if header is not None:
-        # A header line with no quoting: the CSV writer with a one-column
-        # schema named after the header, never quoting.
-        out = out.withColumnRenamed("value", header)
-        writer = (
-            out.write.mode(mode).option("header", True).option("quote", "").option("escape", "")
-            .option("quoteAll", False).option("escapeQuotes", False).option("sep", "\u0001")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("emptyValue", "").option("nullValue", "")
-        )
-        if suffix:
-            writer = writer.option("extension", suffix.lstrip("."))
-        writer.csv(path)
+    if header is None and not suffix:
+        out.write.mode(mode).text(path)
         return
-    if suffix:
-        writer = writer.option("extension", suffix.lstrip("."))
-    writer.text(path)
+    options = {
+        "header": header is not None, "extension": suffix.lstrip(".") or "txt", "sep": "\u0001", "quote": "", "escape": "",
+        "quoteAll": False, "escapeQuotes": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+        "emptyValue": "", "nullValue": "",
+    }
+    out.write.mode(mode).options(**options).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, shards: int | None = None, mode: str = "errorifexists") -> None:
