@@ -219,10 +219,9 @@ def test_packing_loses_nothing_and_wastes_little():
 def test_token_ids_equal_the_tokenizers_own():
     tokenizers = pytest.importorskip("tokenizers")
     own = tokenizers.Tokenizer.from_file(tokenizer())
-    own.encode_special_tokens = True
     with open(tokenizer(), "rb") as file:
         encoder = packing.Encoder(file.read())
-    texts = ["", " ", "a  b   c \n d\t\t e ", "it's 3.5% <|endoftext|> Grüße  日本 🙂", "\n\n x\n ", words(4, 400), "end  "]
+    texts = ["", " ", "a  b   c \n d\t\t e ", "it's 3.5% <|endoftext|> Grüße  日本 🙂", "\n\n x\n ", words(4, 400), "end  ", "<|endoftext|><|endoftext|>", "a <|endoftext|>b<|endoftext"]
     for text in texts:
         want = np.array(own.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         assert encoder.ids(text) == want == encoder.ids(text)
@@ -317,6 +316,50 @@ def test_passages_repeat_inside_different_lines(spark):
     assert len({r.group_id for r in got}) == 1
 
 
+def test_paragraph_groups_equal_comparing_all_pairs(spark):
+    """Copies with one to nine words changed, of a few lines, some of them found in large numbers."""
+    random_ = random.Random(41)
+    lines = []
+    for family in range(12):
+        base = words(500 + family, random_.randint(15, 90)).split()
+        for _ in range(random_.choice([1, 3, 40])):
+            copy = list(base)
+            for _ in range(random_.randint(0, 9)):
+                copy[random_.randrange(len(copy))] = random_.choice(["one", "two", "three"])
+            lines += [" ".join(copy)] * random_.choice([1, 1, 1, 6])
+    root = list(range(len(lines)))
+    runs_of = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, lines)]
+    for i, j in itertools.combinations(range(len(lines)), 2):
+        if root[i] != root[j] and len(runs_of[i] & runs_of[j]) >= 0.8 * len(runs_of[i] | runs_of[j]):
+            a, b = root[i], root[j]
+            root = [min(a, b) if r in (a, b) else r for r in root]
+    found = [r for r in paragraphs.repeats(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect() if r.words == len(lines[r.doc_id].split())]
+    groups = {}
+    for r in found:
+        groups.setdefault(r.group_id, set()).add(r.doc_id)
+    want = {}
+    for i, r in enumerate(root):
+        want.setdefault(r, set()).add(i)
+    assert sorted(map(sorted, groups.values())) == sorted(sorted(g) for g in want.values() if len(g) > 1)
+
+
+def test_an_id_on_two_texts_loses_none_of_them(spark):
+    one, other = words(61, 50), words(62, 50)
+    rows = [(1, one), (2, one), (2, other), (None, one), (None, words(63, 50)), (7, other)]
+    left = simhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(1, one), (2, other), (None, words(63, 50))], key=str)
+
+
+def test_short_questions_are_found_word_for_word(spark):
+    """Questions made up for the test: too short for a window, made of numbers, and too short to mean anything."""
+    questions = ["Who was Ada Stone's dog?", "1 2 3 4 5 6 7 8 9 10 11 12", "Why not?"]
+    texts = [f"{words(71, 20)} who was Ada Stone's dog {words(72, 9)}", f"{words(73, 9)}. Who was Ida Stone's dog?", " ".join(map(str, range(30))), "why not? " * 9, "2 3 4 5 6 7 8 9 10 11 12 13"]
+    found = decontamination.find_questions(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    )
+    assert sorted((r.doc_id, r.item_id, r.share, r.changed_values) for r in found.collect()) == [(0, 0, 1.0, 0), (2, 1, 1.0, 0)]
+
+
 def test_variants_far_from_every_hub_are_still_joined(spark):
     """A family of variants of one line, each with a twin that alone is similar to it."""
     random_ = random.Random(21)

@@ -9,6 +9,7 @@ value throughout.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -106,38 +107,68 @@ def _template(text: bytes) -> Template:
     return Template(words[alone], values[alone])
 
 
-def template_windows(text: bytes) -> tuple[np.ndarray, np.ndarray, Template]:
-    """Hashes and positions of the windows with enough plain words, and the template."""
-    found = template(text)
+class Windows(NamedTuple):
+    """Hashes of windows and where in the template they begin; ``whole`` has the size of those taken word for word, else 0."""
+
+    hashes: np.ndarray
+    at: np.ndarray
+    whole: np.ndarray
+
+
+def template_windows(found: Template) -> Windows:
+    """The windows with enough plain words."""
     if len(found.words) < WINDOW:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), found
+        return Windows(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))
     plain = np.concatenate([[0], np.cumsum(found.words > UNIT)])
     at = np.flatnonzero(plain[WINDOW:] - plain[:-WINDOW] >= LITERAL_WORDS)
-    return window_hashes(found.words, WINDOW)[at], at, found
+    return Windows(window_hashes(found.words, WINDOW)[at], at, np.zeros(len(at), np.int64))
+
 
+def whole_windows(found: Template, size: int) -> Windows:
+    """All windows of ``size`` words, with the values that stand in the text instead of placeholders."""
+    hashes = ~window_hashes(found.values, size) if len(found.values) >= size else np.empty(0, np.uint64)
+    return Windows(hashes, np.arange(len(hashes)), np.full(len(hashes), size))
 
-def _window_rows(table: DataFrame, key: str, wanted=None) -> DataFrame:
-    """``key, text_key, window, position, windows, slots, places`` for each window of each text that the filter lets through.
+
+def question_windows(found: Template) -> Windows:
+    """The windows by which a question is found: if none has enough plain words, the whole question as it stands."""
+    windows = template_windows(found)
+    if len(windows.at) or len(found.words) < LITERAL_WORDS:
+        return windows
+    return whole_windows(found, len(found.words))
+
+
+def _window_rows(table: DataFrame, key: str, wanted=None, sizes: Sequence[int] = ()) -> DataFrame:
+    """``key, text_key, window, position, windows, whole, slots, places`` for each window of each text that the filter lets through.
 
     ``slots`` are the values of the window's placeholders, ``places`` where in the template they stand.
+    Texts searched with a filter are also looked through for whole questions of these ``sizes``.
     """
 
+    def windows_of(found: Template) -> Windows:
+        if wanted is None:
+            return question_windows(found)
+        parts = [template_windows(found), *(whole_windows(found, size) for size in sizes)]
+        return Windows(*(np.concatenate(column) for column in zip(*parts)))
+
     def rows(batches):
         for batch in batches:
-            which, hashes, positions, totals, slots, places = [], [], [], [], [], []
+            which, hashes, positions, totals, wholes, slots, places = [], [], [], [], [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                window, at, found = template_windows(text)
+                found = template(text)
+                window, at, whole = windows_of(found)
                 total = len(window)
                 if wanted is not None:
                     bit = window >> np.uint64(64 - FILTER_BITS)
                     kept = wanted.value[(bit >> np.uint64(3)).astype(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
-                    window, at = window[kept], at[kept]
+                    window, at, whole = window[kept], at[kept], whole[kept]
                 which += [i] * len(at)
                 hashes.append(window)
                 positions.append(at)
                 totals += [total] * len(at)
-                for start in at:
-                    filled = start + np.flatnonzero(found.words[start : start + WINDOW] <= UNIT)
+                wholes.append(whole)
+                for start, exact in zip(at, whole):
+                    filled = start + np.flatnonzero(found.words[start : start + WINDOW] <= UNIT) if not exact else at[:0]
                     slots.append(found.values[filled].view(np.int64))
                     places.append(filled)
             yield pa.record_batch(
@@ -147,13 +178,14 @@ def _window_rows(table: DataFrame, key: str, wanted=None) -> DataFrame:
                     "window": pa.array(np.concatenate([np.empty(0, np.uint64), *hashes]).view(np.int64)),
                     "position": pa.array(np.concatenate([np.empty(0, np.int64), *positions])),
                     "windows": pa.array(totals, pa.int64()),
+                    "whole": pa.array(np.concatenate([np.empty(0, np.int64), *wholes])),
                     "slots": pa.array(slots, pa.list_(pa.int64())),
                     "places": pa.array(places, pa.list_(pa.int64())),
                 }
             )
 
     kind = table.schema[key].dataType.simpleString()
-    schema = f"{key} {kind}, text_key long, window long, position long, windows long, slots array<long>, places array<long>"
+    schema = f"{key} {kind}, text_key long, window long, position long, windows long, whole long, slots array<long>, places array<long>"
     texts = table.select(key, F.xxhash64("text").alias("text_key"), text_bytes().alias("text"))
     return texts.mapInArrow(rows, schema)
 
@@ -222,18 +254,20 @@ def find_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``share`` is the part of the question's windows found in order, ``changed_values``
     how many of its values were replaced, ``position`` the template word where it
-    begins (below 0 if the beginning is missing).  Questions with fewer than eight
-    template words are not looked for: so short a template says nothing.  Null
-    texts hold nothing; repeated rows count once.
+    begins (below 0 if the beginning is missing).  Questions of fewer than eight
+    template words, or with hardly any plain words, are found only word for word: so
+    short a template says nothing.  Those of fewer than four words are not looked
+    for.  Null texts hold nothing; repeated rows count once.
     """
     questions = written(_window_rows(benchmark, "item_id"), "question_windows")
     wanted = documents.sparkSession.sparkContext.broadcast(_window_filter(questions))
+    sizes = [row.whole for row in questions.select("whole").where("whole > 0").distinct().collect()]
     theirs = questions.select(
         "item_id", F.col("text_key").alias("item_key"), "window", F.col("position").alias("item_position"), "windows", F.col("slots").alias("item_slots"), "places"
     )
     match = F.struct("position", "item_position", "places", "item_slots", "slots")
     candidates = (
-        _window_rows(documents, "doc_id", wanted).drop("windows", "places").join(theirs, "window")
+        _window_rows(documents, "doc_id", wanted, sizes).drop("windows", "whole", "places").join(theirs, "window")
         .groupBy("doc_id", "text_key", "item_id", "item_key")
         .agg(F.count_distinct("item_position").alias("found"), F.first("windows").alias("windows"), F.collect_set(match).alias("matches"))
         .where(F.col("found") >= MIN_SHARE * F.col("windows"))

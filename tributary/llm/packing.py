@@ -55,13 +55,16 @@ class Encoder(dict):
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
         tokenizer = json.loads(tokenizer_json)
-        special = {t["content"] for t in tokenizer["added_tokens"]}
+        special = {t["content"]: array("I", [t["id"]]).tobytes() for t in tokenizer["added_tokens"]}
         ranks = {
             bytes(map(byte_of.get, token)): number
             for token, number in tokenizer["model"]["vocab"].items()
             if token not in special
         }
         self._ids = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        # A text that holds a special token is cut there; no special token, no match.
+        self._special = special
+        self._cut = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True)))})" if special else r"(?!)")
 
     def _encode(self, text: str) -> bytes:
         return array("I", self._ids(text)).tobytes()
@@ -73,6 +76,9 @@ class Encoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        return b"".join(self._special[part] if i % 2 else self._plain_ids(part) for i, part in enumerate(self._cut.split(text)))
+
+    def _plain_ids(self, text: str) -> bytes:
         parts, start = [], 0
         while len(text) - start > PART_CHARACTERS:
             cut = _WORD_END.search(text, start + PART_CHARACTERS)

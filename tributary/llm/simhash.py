@@ -48,15 +48,16 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the fingerprint of each row's text as a signed long."""
+    """``doc_id``, ``text_key`` (a hash of the text) and the fingerprint of each row's text as a signed long."""
 
     def compute(batches):
         for batch in batches:
             found = np.array([fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()], np.uint64)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "bits": pa.array(found.view(np.int64))})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "bits": pa.array(found.view(np.int64))})
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", text_bytes().alias("text")).mapInArrow(compute, f"doc_id {id_type}, bits long")
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), text_bytes().alias("text"))
+    return texts.mapInArrow(compute, f"doc_id {id_type}, text_key long, bits long")
 
 
 def _block_keys(radius: int) -> list:
@@ -165,35 +166,41 @@ def near_links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 
 def near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``documents``.
+    """``doc_id, fingerprint, component_id, text_key, group_key`` for every row of ``documents``.
 
     Documents are linked if their fingerprints differ in at most ``radius`` bits;
     ``component_id`` is the smallest doc_id that can be reached over links (null
     if no row there has an id).  Null texts count as empty, and texts without
-    words are linked to each other.  Repeated rows each get a row.
+    words are linked to each other.  Repeated rows each get a row.  ``text_key`` is a
+    hash of the text, and ``group_key`` is the same for all rows that are linked.
     """
     marked = written(with_fingerprints(documents, shingle_words), "fingerprints")
     groups = connected_components(near_links(marked, radius)).withColumnRenamed("node", "bits")
     least = marked.groupBy("bits").agg(F.min("doc_id").alias("doc_id"))
     rooted = least.join(groups, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
     of_root = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = rooted.join(of_root, "root").select("bits", "component_id")
+    found = rooted.join(of_root, "root").select("bits", "component_id", "root")
     return marked.join(found, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "text_key", F.col("root").alias("group_key")
     )
 
 
 def without_near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``documents`` with one document left of each group of near-copies, the one with the smallest doc_id.
+    """``documents`` with one text left of each group of near-copies, that of the smallest doc_id.
 
-    Rows without an id are kept, as they can't be told apart; rows equal in every
-    column count as one.
+    An id may stand on several texts: each is judged by its own group.  Rows
+    without an id are left only if no row of their group has one; rows equal in
+    every column count as one.
     """
     groups = near_copies(documents, shingle_words, radius)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").dropDuplicates()
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    kept = groups.groupBy("group_key").agg(F.min(order).alias("kept")).select("kept.doc_id", "kept.text_key")
+    rows = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"), F.struct("*").alias("document"))
+    chosen = kept.withColumnRenamed("text_key", "kept_key")
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.col("kept_key"))
+    return rows.join(chosen, same, "left_semi").select("document.*").dropDuplicates()
 
 
 def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and group of near-copies for every document."""
-    return near_copies(read_documents(spark, tables_dir, "doc_id", "text"))
+    return near_copies(read_documents(spark, tables_dir, "doc_id", "text")).select("doc_id", "fingerprint", "component_id")
