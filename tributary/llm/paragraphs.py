@@ -164,27 +164,56 @@ def tile_links(left: list[dict], right: list[dict], band: int, similarity: float
     return spanning_links(keys, near | near.T)
 
 
-def links_within_buckets(buckets: DataFrame, lines: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` between similar texts that share a bucket but that ``links`` leaves in different groups."""
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``bucket, key, is_hub`` for each text in each bucket that it shares with other texts.
+
+    ``texts`` has ``key``, ``copies`` and ``bands``.  Texts that agree in a band share
+    a bucket; most buckets hold one text, and are dropped by their counts alone.
+    """
+    number = F.shiftleft(F.col("band").cast("long"), 32) + F.col("value").cast("long").bitwiseAND(F.lit((1 << 32) - 1))
+    rows = texts.select("key", "copies", F.posexplode("bands").alias("band", "value")).select("key", "copies", number.alias("bucket"))
+    # The number of copies, then a hash that orders ties differently in each bucket.
+    rank = F.shiftleft(F.least("copies", F.lit(1 << 22)), 40) + F.shiftrightunsigned(F.xxhash64("key", "bucket"), 24)
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("texts"), F.max(rank).alias("top")).where("texts > 1").select("bucket", "top")
+    return rows.join(shared, "bucket").select("bucket", "key", (rank == F.col("top")).alias("is_hub"))
+
+
+def links_within_buckets(members: DataFrame, texts: DataFrame, lines: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between similar texts that share a bucket but that ``links`` leaves in different groups.
+
+    Texts of a bucket are laid in tiles, and large groups in tiles of their own, as
+    no two tiles of one group need comparing.
+    """
     roots = connected_components(links).select(F.col("node").alias("key"), "root")
-    rooted = buckets.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    rooted = members.join(roots, "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
+    rooted = written(rooted.join(texts.select("key", "words"), "key"), "paragraph_members")
+    tiles_for = lambda texts, words: F.ceil(F.greatest(texts / TILE, words / TILE_WORDS))
+    groups = rooted.groupBy("bucket", "root").agg(F.count("*").alias("texts"), F.sum("words").alias("words"))
+    groups = groups.withColumn("own_tiles", tiles_for(F.col("texts"), F.col("words")))
+    small = F.col("own_tiles") == 1
     # In a bucket of two texts, one is the hub.
     mixed = (
-        rooted.groupBy("band", "value")
-        .agg(F.count("*").alias("texts"), F.sum("words").alias("words"), F.min("root").alias("least"), F.max("root").alias("most"))
-        .where("texts > 2 and least < most")
-        .select("band", "value", F.ceil(F.greatest(F.col("texts") / TILE, F.col("words") / TILE_WORDS)).alias("tiles"))
+        groups.groupBy("bucket")
+        .agg(
+            F.count("*").alias("groups"), F.sum("texts").alias("all_texts"),
+            tiles_for(F.sum(F.when(small, F.col("texts"))), F.sum(F.when(small, F.col("words")))).alias("tiles"),
+        )
+        .where("groups > 1 and all_texts > 2")
     )
+    laid = groups.join(mixed, "bucket").select("bucket", "root", F.when(~small, F.col("root")).alias("own"), F.when(small, F.col("tiles")).otherwise(F.col("own_tiles")).alias("tiles"))
+    tile = F.struct("own", F.pmod(F.xxhash64(F.when(F.col("own").isNull(), F.col("root")).otherwise(F.col("key"))), "tiles").alias("number"))
     member = F.struct("key", "root", "bands", "line")
     tiles = written(
-        rooted.drop("words").join(mixed, ["band", "value"])
+        rooted.drop("words").join(laid, ["bucket", "root"])
+        .join(texts.select("key", "bands"), "key")
         .join(lines.select("key", F.col("line").cast("binary").alias("line")), "key")
-        .groupBy("band", "value", F.pmod(F.xxhash64("key"), "tiles").alias("tile"))
+        .groupBy("bucket", tile.alias("tile"))
         .agg(F.collect_list(member).alias("members")),
         "paragraph_tiles",
     )
-    other = tiles.select("band", "value", F.col("tile").alias("other_tile"), F.col("members").alias("others"))
-    pairs = tiles.join(other, ["band", "value"]).where("tile <= other_tile")
+    other = tiles.select("bucket", F.col("tile").alias("other_tile"), F.col("members").alias("others"))
+    one_group = F.coalesce(F.col("tile.own") == F.col("other_tile.own"), F.lit(False))
+    pairs = tiles.join(other, "bucket").where((F.col("tile") <= F.col("other_tile")) & ~one_group)
     others = F.when(F.col("tile") < F.col("other_tile"), F.col("others")).otherwise(F.array())
 
     def compare(batches):
@@ -194,7 +223,7 @@ def links_within_buckets(buckets: DataFrame, lines: DataFrame, links: DataFrame,
                 found = tile_links(left, right, band, similarity)
                 yield pa.record_batch({"a": pa.array(found[:, 0]), "b": pa.array(found[:, 1])})
 
-    return pairs.select("band", "members", others.alias("others")).mapInArrow(compare, "a long, b long")
+    return pairs.select(F.shiftright("bucket", 32).alias("band"), "members", others.alias("others")).mapInArrow(compare, "a long, b long")
 
 
 def similar_texts(documents: DataFrame, marks: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -205,18 +234,10 @@ def similar_texts(documents: DataFrame, marks: DataFrame, similarity: float = SI
     differently in each band, so every pair has several chances to meet.  Variants
     that are close to each other but not to a hub are found in a second pass.
     """
-    texts = marks.groupBy("key").agg(F.count("*").alias("copies"), F.first("words").alias("words"), F.first("bands").alias("bands"))
-    buckets = written(texts, "paragraph_texts").select("key", "copies", "words", "bands", F.posexplode("bands").alias("band", "value"))
-    rank = F.struct("copies", F.xxhash64("key", "band").alias("tie"), "key")
-    hubs = (
-        buckets.groupBy("band", "value")
-        .agg(F.max(rank)["key"].alias("hub"), F.min("key").alias("least"), F.max("key").alias("most"))
-        .where("least < most")
-        .select("band", "value", "hub")
-    )
-    pairs = written(
-        buckets.select("key", "band", "value").join(hubs, ["band", "value"]).where(F.col("key") != F.col("hub")).select("key", "hub").distinct(), "pairs"
-    )
+    texts = written(marks.groupBy("key").agg(F.count("*").alias("copies"), F.first("words").alias("words"), F.first("bands").alias("bands")), "paragraph_texts")
+    members = written(shared_buckets(texts), "paragraph_buckets")
+    hubs = members.where("is_hub").select("bucket", F.col("key").alias("hub"))
+    pairs = written(members.where("not is_hub").join(hubs, "bucket").select("key", "hub").distinct(), "pairs")
     wanted = pairs.select("key").unionAll(pairs.select("hub")).distinct()
     lines = documents.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("key", F.xxhash64("line"))
     found = written(lines.join(wanted, "key").dropDuplicates(["key"]), "paragraph_lines")
@@ -234,7 +255,7 @@ def similar_texts(documents: DataFrame, marks: DataFrame, similarity: float = SI
         .mapInArrow(verify, "a long, b long"),
         "hub_links",
     )
-    return links.unionAll(links_within_buckets(buckets.drop("copies"), found, links, similarity))
+    return links.unionAll(links_within_buckets(members, texts, found, links, similarity))
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
