@@ -180,11 +180,11 @@ def pack(lengths: np.ndarray, size: int = SEQUENCE_TOKENS) -> tuple[np.ndarray,
 def place(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; a sequence holds at most ``size`` tokens without gaps.
 
-    Pieces are dealt evenly into groups that are packed on their own; only the last
+    Pieces are dealt by where they stand, equal ones too, into groups that are packed on their own; only the last
     few sequences of a group stay partly empty.  ``pieces`` is read twice.
     """
     groups = max(1, round(pieces.count() / GROUP_PIECES))
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
     def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values([c for c in rows.columns if c != "_group"], ignore_index=True)

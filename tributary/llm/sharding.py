@@ -100,18 +100,18 @@ def minimax_cuts(groups: DataFrame, shards: int) -> list[int]:
     return [int(cells.low[c]) for c in cuts]
 
 
-def with_slots(rows: DataFrame, shard: str, order: str) -> DataFrame:
+def with_slots(rows: DataFrame, shard: str, order: str, row: str) -> DataFrame:
     """``rows`` with ``slot``, numbers from 0 without gaps in each shard.
 
-    Rows are numbered within parts that a hash of ``order`` deals out, so no task
-    sorts a whole shard.
+    Rows are numbered within parts that a hash of ``row``, different for each of
+    them, deals out, so no task sorts a whole shard or all rows of one id.
     """
     parts = max(PARTS, rows.count() // PART_ROWS)
-    rows = rows.withColumn("_part", F.pmod(F.xxhash64(order), F.lit(parts)))
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(row), F.lit(parts)))
     before = Window.partitionBy(shard).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy(shard, "_part").agg(F.count("*").alias("_rows"))
     starts = counts.select(shard, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy(shard, "_part").orderBy(order))
+    within = F.row_number().over(Window.partitionBy(shard, "_part").orderBy(order, row))
     return (
         rows.withColumn("_within", within)
         .join(starts, [shard, "_part"])
@@ -142,11 +142,12 @@ def sharded(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.xxhash64(text).alias("key"),
+            F.monotonically_increasing_id().alias("row"),
         ),
         "document_sizes",
     )
     cuts = minimax_cuts(rows.select("key", "size"), shards)
-    return with_slots(rows.withColumn("shard", shard_of(F.col("key"), cuts)).drop("key"), "shard", "doc_id")
+    return with_slots(rows.withColumn("shard", shard_of(F.col("key"), cuts)).drop("key"), "shard", "doc_id", "row").drop("row")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
