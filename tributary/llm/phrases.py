@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.llm.corpus import gathered, mixed, pieces, read_documents, runs, span_hashes, written
+from tributary.llm.corpus import PIECE_BYTES, gathered, mixed, pieces, read_documents, runs, span_hashes, written
 from tributary.session import ship_package
 
 MIN_COUNT = 10
 TOP = 2000
 SAMPLE = 1 / 8
 TABLE_BITS = 25
+BATCH_ROWS = 50_000
 
 _BORDER = re.compile(rb"[.,;:!?\n-\r]")
 _BORDERS = np.zeros(256, bool)
@@ -137,8 +138,10 @@ def _counts(documents: DataFrame, wanted: Marks | None = None, known: Marks | No
             for lang in langs.unique().to_pylist():
                 texts = batch.column(1).filter(pa.compute.equal(langs, lang))
                 parts = (part for text in texts for part in pieces(text.as_py(), border=_BORDER))
-                for some in gathered(parts):
-                    yield from count_phrases(b"\n".join(some), lang, wanted, known)
+                for some in gathered(parts, PIECE_BYTES):
+                    for counts in count_phrases(b"\n".join(some), lang, wanted, known):
+                        # In small batches, as Spark holds each of them outside its heap.
+                        yield from (counts.slice(at, BATCH_ROWS) for at in range(0, counts.num_rows, BATCH_ROWS))
 
     rows = documents.mapInArrow(read, _COUNTS)
     return rows.groupBy("words", "first", "last", "name").agg(F.sum("n").alias("n"))
