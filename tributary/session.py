@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "tributary.output.dir"
 
-# Settings every job relies on: UTC event times and adaptive execution.
+# Settings every job relies on: UTC event times, adaptive execution, and batches for
+# Python steps that stay small however long the texts in them are.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
 
