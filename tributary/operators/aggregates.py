@@ -104,7 +104,6 @@ def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return (df.select(*cols) if cols else df).distinct()
 
 
-# Hash values are signed 64-bit; this maps them onto [0, 1).
 def distinct_sketch(df: DataFrame, col: str, keys: list[str] | None = None, log_entries: int = 12) -> DataFrame:
     """Estimate distinct values of ``col`` with Spark's theta sketch.
 
