@@ -5,7 +5,23 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows
-from tributary.plans import account_streams, accounts, activity, customer_history, customers, documents, holders, ledger, ledger_history, messages, prose, salaries
+from tributary.plans import (
+    account_overview,
+    account_streams,
+    accounts,
+    activity,
+    customer_history,
+    customers,
+    documents,
+    engagement,
+    holders,
+    ledger,
+    ledger_history,
+    messages,
+    money_trails,
+    prose,
+    salaries,
+)
 
 CASES = [
     (accounts.account_totals_job, accounts.TOTAL_PER_ACCOUNT_CHECK_SQL),
@@ -101,6 +117,11 @@ MORE = [
     (customer_history.customer_history_job, customer_history.CUSTOMER_VERSIONS_CHECK_SQL),
     (activity.purchase_funnel_job, activity.PURCHASE_FUNNEL_CHECK_SQL),
     (prose.word_weights_per_file_job, prose.WORD_WEIGHTS_CHECK_SQL),
+    (account_overview.account_overview_job, account_overview.ACCOUNT_OVERVIEW_CHECK_SQL),
+    (documents.document_field_report_job, documents.FIELD_REPORT_CHECK_SQL),
+    (engagement.purchase_reminders_job, engagement.REMINDERS_CHECK_SQL),
+    (engagement.weekly_retention_job, engagement.WEEKLY_RETENTION_CHECK_SQL),
+    (money_trails.split_payments_job, money_trails.SPLIT_PAYMENTS_CHECK_SQL),
 ]
 
 

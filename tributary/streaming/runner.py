@@ -75,7 +75,8 @@ def start_windows(totals: DataFrame, keys: list[str], folder: str, trigger: dict
     ``totals`` has ``window_end``, the ``keys`` and, as ``SEEN``, the newest arrival
     time among the rows of each window.  Each micro-batch hands over the windows
     that it changed.  Those that have ended by the newest arrival of all are marked
-    as ended; the others wait, and are written again when they end.  Windows are kept in
+    as ended; the others wait, and are written again when they end.  A window without an end
+    neither ends nor waits.  Windows are kept in
     the query's state, so a row counts however late it is, unless ``totals`` has
     a watermark.
     """
@@ -85,10 +86,13 @@ def start_windows(totals: DataFrame, keys: list[str], folder: str, trigger: dict
         changed.persist()
         try:
             rows = changed.withColumn(_CLOCK, F.col(SEEN))
+            times = rows.select(_CLOCK)
             if batch_id > 0:
-                before = read_batches(spark, path, batch_id - 1).where(~F.col("ended")).select(rows.columns)
-                rows = rows.unionByName(before.join(changed.select(keys), keys, "left_anti").select(rows.columns))
-            clock = rows.agg(F.max(_CLOCK)).first()[0]
+                before = read_batches(spark, path, batch_id - 1)
+                times = times.union(before.select(_CLOCK))
+                waiting = before.where(~F.col("ended")).join(changed.select(keys), keys, "left_anti")
+                rows = rows.unionByName(waiting.select(rows.columns))
+            clock = times.agg(F.max(_CLOCK)).first()[0]
             rows = rows.withColumn(_CLOCK, F.lit(clock).cast(rows.schema[_CLOCK].dataType))
             write_batch(rows.withColumn("ended", F.col("window_end") <= F.col(_CLOCK)), path, batch_id, run_id)
         finally:
