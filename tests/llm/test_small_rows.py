@@ -253,7 +253,7 @@ def test_context_tree_equals_plain_recursion():
     """Code lengths against the mixture written out node by node."""
     text = [b"abab ", b"abba ", b"ab "]
     ends = np.cumsum([len(t) for t in text])
-    found, _ = context_tree.contexts(np.frombuffer(b"".join(text), np.uint8), np.append(0, ends[:-1]), ends)
+    found = context_tree.contexts(np.frombuffer(b"".join(text), np.uint8), np.append(0, ends[:-1]))
     keys, counts = np.unique(found, return_counts=True)
     levels = context_tree.levels(keys, counts.astype(float))
     nodes, where = np.unique(context_tree.parents(levels[-1].nodes), return_inverse=True)
@@ -288,6 +288,26 @@ def test_context_tree_equals_plain_recursion():
         assert got[key] == pytest.approx(length(context, byte), abs=1e-6)
 
 
+def test_contexts_are_the_same_in_any_slices(monkeypatch):
+    texts = [b"", b"One two", b"", b"a", b"three  \n four five six", b"xy"]
+    want = [int.from_bytes((bytes(5) + text.lower() + b"\xff")[i : i + 6][4::-1] + (text.lower() + b"\xff")[i : i + 1], "big") for text in texts for i in range(len(text) + 1)]
+    for size in (1, 2, 3, 7, 1000):
+        monkeypatch.setattr(text_scoring, "SLICE_BYTES", size)
+        parts = list(text_scoring.Block(texts).contexts())
+        assert [begin for begin, _ in parts] == list(range(0, len(want), size))
+        assert np.concatenate([found for _, found in parts]).tolist() == want
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    learned = [(i, "the cat sat on the mat and the dog ran to the cat", True) for i in range(20)]
+    held_out = [(100, "the cat sat on the mat", False), (101, "mat the on sat cat the", False), (102, "qqq zzz", False)]
+    df = spark.createDataFrame(learned + held_out, "doc_id long, text string, training boolean")
+    rows = {r.doc_id: r for r in text_scoring.scored(df, "training").collect()}
+    assert rows[100].base_score == pytest.approx(rows[101].base_score)
+    assert rows[100].score > rows[101].score + 2
+    assert rows[100].bits_per_byte < 1 < 5 < rows[102].bits_per_byte
+
+
 def test_word_counts_score_as_stated(spark):
     docs = [(1, "The cat", True), (2, "the\ndog the", True), (3, "a cat", False), (4, None, False)]
     df = spark.createDataFrame(docs, "doc_id long, text string, training boolean")

@@ -1,9 +1,9 @@
-"""Context-tree weighting over the bytes of words.
+"""Context-tree weighting over the bytes of texts.
 
 A byte is coded as eight binary decisions.  For each decision, contexts of no, one,
-two and up to ``DEPTH`` earlier bytes of the word each have a Krichevsky-Trofimov
+two and up to ``DEPTH`` earlier bytes of the text each have a Krichevsky-Trofimov
 estimate; every node of the tree of contexts mixes its own estimate with those of
-the longer contexts below it, by how well each would have coded the training words.
+the longer contexts below it, by how well each would have coded the training texts.
 
 A context and the byte after it are one number, the nearest byte of the context
 first.  The tree below each pair of nearest bytes can then be handled on its own.
@@ -23,20 +23,20 @@ _BYTE = np.uint64(8)
 _SEVEN = np.uint64(7)
 
 
-def contexts(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts with next byte, for each byte of each span and its place in it.
+def contexts(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each byte, the number of its context and itself.
 
-    Before a span's start, contexts hold zeros.  Returns the numbers and the span of each.
+    ``starts`` are the places where a text begins; before it, contexts hold zeros.
     """
-    lengths = ends - starts
-    span = np.repeat(np.arange(len(starts)), lengths)
-    place = np.arange(len(span)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at = np.repeat(starts, lengths) + place
-    found = letters[at].astype(np.uint64)
+    found = letters.astype(np.uint64)
     for back in range(1, DEPTH + 1):
-        earlier = np.where(place >= back, letters[np.maximum(at - back, 0)], 0).astype(np.uint64)
+        earlier = np.zeros(len(letters), np.uint64)
+        earlier[back:] = letters[:-back]
+        for place in range(back):
+            early = starts + place
+            earlier[early[early < len(letters)]] = 0
         found |= earlier << np.uint64(8 * (DEPTH - back + 1))
-    return found, span
+    return found
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:

@@ -1,15 +1,15 @@
-"""Score whole texts by how likely they are, given the words of the training texts.
+"""Score whole texts by how likely they are, given the training texts.
 
 Two models are used: plain word counts with add-one smoothing, and context-tree
-weighting over the bytes of each word.  Both are tables that grow with the
-training texts.  A text is scored from the distinct words of its block of
-documents, which are looked up once per block.
+weighting over the bytes of the text, across the borders of words.  Both are tables that
+grow with the training texts.  A text is scored from what its block of documents
+needs of these tables, which is looked up once per block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,91 +17,106 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import context_tree
-from tributary.llm.corpus import gathered, pieces, read_documents, runs, span_hashes, text_bytes, word_marks, written
+from tributary.llm.corpus import gathered, read_documents, runs, span_hashes, text_bytes, word_marks, written
 
-# Documents that share one look-up hold about this many bytes; vocabulary blocks about so many words.
-BLOCK_BYTES = 8 << 20
-BLOCK_WORDS = 200_000
+# Documents that share one look-up hold about this many bytes.
+BLOCK_BYTES = 16 << 20
+# Contexts are made for so many bytes at a time, and so many different keys are counted before they are handed on.
+SLICE_BYTES = 2 << 20
+HELD_KEYS = 2 << 20
 # About so many contexts are weighed in one task.
 TREE_CONTEXTS = 100_000
 
-END = b"\n"
-# Every word is coded with a space after it, the end of the text as this byte alone.
-END_KEY = int(span_hashes(np.frombuffer(END, np.uint8), np.array([0]), np.array([1])).view(np.int64)[0])
+# A byte that no UTF-8 text has closes each text.
+END = b"\xff"
+# Keys of words have the highest bit, those of contexts don't; the end of a text is a word of its own.
+WORD = np.uint64(1 << 63)
+END_KEY = WORD
 
 
-def _joined(texts: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"\n".join(texts).lower(), np.uint8)
+class Block:
+    """Some texts, lower-cased and joined, with the keys of their words and contexts."""
+
+    def __init__(self, texts: list[bytes]):
+        self.letters = np.frombuffer(END.join([*texts, b""]).lower(), np.uint8)
+        self.starts = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
+
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each word, and the text that it stands in."""
+        starts, ends = runs(word_marks(self.letters) & (self.letters != END[0]))
+        return span_hashes(self.letters, starts, ends) | WORD, np.searchsorted(self.starts, starts, side="right") - 1
+
+    def contexts(self) -> Iterator[tuple[int, np.ndarray]]:
+        """The keys of the bytes with their contexts, in slices, each with the place where it begins."""
+        for begin in range(0, len(self.letters), SLICE_BYTES):
+            before = max(0, begin - context_tree.DEPTH)
+            inside = slice(*np.searchsorted(self.starts, [before, begin + SLICE_BYTES]))
+            part = self.letters[before : begin + SLICE_BYTES]
+            yield begin, context_tree.contexts(part, self.starts[inside] - before)[begin - before :]
 
 
 def looked_up(items: DataFrame, keys: Callable, values: DataFrame, use: Callable, schema: str) -> DataFrame:
     """``use(items, values)`` for each ``block`` of items, with the values of the keys that the block needs.
 
-    ``keys`` gives the keys of a block's items; each distinct one crosses the
+    ``keys`` gives the different keys of a block's items; each crosses the
     network once per block, however many items of the block share it.
     """
 
     def wanted(table: pa.Table) -> pa.Table:
-        found = np.unique(keys(table)).view(np.int64)
+        found = keys(table).view(np.int64)
         return pa.table({"block": pa.repeat(table["block"][0], len(found)), "key": pa.array(found)})
 
     needed = items.groupBy("block").applyInArrow(wanted, "block long, key long").join(values, "key")
     return items.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(use, schema)
 
 
-def vocabulary(documents: DataFrame) -> DataFrame:
-    """``key, word, count`` for each distinct word and the end of text.
-
-    ``documents`` has ``text`` as bytes and a boolean ``training``; words that only
-    stand in other texts count 0.
-    """
-
-    def count(batches):
-        for batch in batches:
-            texts, training = batch.column("text").to_pylist(), np.array(batch.column("training").to_pylist(), bool)
-            for learned in (True, False):
-                chosen = [text for text, t in zip(texts, training) if t == learned]
-                for some in gathered(piece for text in chosen for piece in pieces(text)):
-                    letters = _joined(some)
-                    starts, ends = runs(word_marks(letters))
-                    keys, first, times = np.unique(
-                        span_hashes(letters, starts, ends), return_index=True, return_counts=True
-                    )
-                    whole = letters.tobytes()
-                    words = [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-                    yield rows(keys.view(np.int64), words, times * learned)
-                yield rows(np.array([END_KEY]), [END], np.array([len(chosen) * learned]))
-
-    def rows(keys: np.ndarray, words: list[bytes], times: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(
-            {"key": pa.array(keys), "word": pa.array(words, pa.binary()), "count": pa.array(times.astype(np.int64))}
-        )
+def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different key, in order, with the sum of its counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts[order], first)
 
-    found = documents.select("text", "training").mapInArrow(count, "key long, word binary, count long")
-    return found.groupBy("key", "word").agg(F.sum("count").alias("count"))
 
+def _different(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different key, in order, with how often it occurs."""
+    keys = np.sort(keys)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
+    return keys[first], np.diff(first, append=len(keys))
 
-def _coded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts with next byte of each word with its closing space, and the word each belongs to."""
-    closed = [word if word == END else word + b" " for word in words]
-    ends = np.cumsum([len(word) for word in closed])
-    starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-    return context_tree.contexts(np.frombuffer(b"".join(closed), np.uint8), starts, ends)
 
+def key_counts(documents: DataFrame) -> DataFrame:
+    """``key, count`` for each different word and context, and the end of text.
 
-def word_code_lengths(words: DataFrame) -> DataFrame:
-    """``words`` (``key, word, count``) with ``bits``, the code length of each word under the context tree."""
+    ``documents`` has ``text`` as bytes and a boolean ``training``; what only stands
+    in other texts counts 0.
+    """
 
     def count(batches):
+        held = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
         for batch in batches:
-            if batch.num_rows:
-                found, word = _coded(batch.column("word").to_pylist())
-                keys, where = np.unique(found, return_inverse=True)
-                times = np.bincount(where, batch.column("count").to_numpy()[word])
-                yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "count": pa.array(times.astype(np.int64))})
-
-    counts = words.select("word", "count").mapInArrow(count, "key long, count long")
-    counts = written(counts.groupBy("key").agg(F.sum("count").alias("count")), "contexts")
+            texts, training = batch.column("text").to_pylist(), np.array(batch.column("training").to_pylist(), bool)
+            for learned in (True, False):
+                for some in gathered(text for text, t in zip(texts, training) if t == learned):
+                    block = Block(some)
+                    held.append((np.array([END_KEY]), np.array([len(some) * learned])))
+                    for keys in (block.words()[0], *(found for _, found in block.contexts())):
+                        keys, times = _different(keys)
+                        held.append((keys, times * learned))
+                    held = [_added(*map(np.concatenate, zip(*held)))]
+                    if len(held[0][0]) > HELD_KEYS:
+                        yield rows(*held.pop())
+        yield from (rows(*some) for some in held)
+
+    def rows(keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"key": pa.array(keys.view(np.int64)), "count": pa.array(times.astype(np.int64))})
+
+    found = documents.select("text", "training").mapInArrow(count, "key long, count long")
+    return found.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def code_lengths(counts: DataFrame) -> DataFrame:
+    """``key, value``: the bits that coding a byte takes after its context, for contexts with their counts."""
     parts = max(1, counts.count() // TREE_CONTEXTS)
     near = F.shiftrightunsigned("key", 8 * (context_tree.DEPTH - 1))
     trees = counts.withColumn("part", F.pmod(F.xxhash64(near), F.lit(parts)))
@@ -123,31 +138,15 @@ def word_code_lengths(words: DataFrame) -> DataFrame:
         .groupBy("node").agg(*(F.sum(c).alias(c) for c in ("total", "ones", "weighted")))
         .orderBy("node").toPandas()
     )
-    above = words.sparkSession.sparkContext.broadcast(
+    above = counts.sparkSession.sparkContext.broadcast(
         context_tree.top(tops["node"].to_numpy().view(np.uint64), *(tops[c].to_numpy(float) for c in ("total", "ones", "weighted")))
     )
 
     def measure(table: pa.Table) -> pa.Table:
         keys, levels = sorted_contexts(table)
-        return pa.table({"key": pa.array(keys.view(np.int64)), "bits": pa.array(context_tree.code_lengths(keys, levels, above.value))})
-
-    lengths = trees.groupBy("part").applyInArrow(measure, "key long, bits double")
-    blocks = max(1, words.count() // BLOCK_WORDS)
-    blocked = words.withColumn("block", F.pmod("key", F.lit(blocks)))
+        return pa.table({"key": pa.array(keys.view(np.int64)), "value": pa.array(context_tree.code_lengths(keys, levels, above.value))})
 
-    def add(table: pa.Table, needed: pa.Table) -> pa.Table:
-        found, word = _coded(table["word"].to_pylist())
-        keys, bits = _sorted(needed, "bits")
-        total = np.bincount(word, bits[np.searchsorted(keys, found)], table.num_rows)
-        return table.select(["key", "count"]).append_column("bits", pa.array(total))
-
-    return looked_up(blocked, lambda t: _coded(t["word"].to_pylist())[0], lengths, add, "key long, count long, bits double")
-
-
-def _sorted(table: pa.Table, *columns: str) -> list[np.ndarray]:
-    keys = table["key"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return [keys[order], *(table[c].to_numpy()[order] for c in columns)]
+    return trees.groupBy("part").applyInArrow(measure, "key long, value double")
 
 
 def scored(documents: DataFrame, training: str) -> DataFrame:
@@ -156,46 +155,49 @@ def scored(documents: DataFrame, training: str) -> DataFrame:
     The rows where the boolean column ``training`` is true are learned from.
     ``base_score`` and ``score`` are logarithms to base 10 of the text's probability
     under the word counts and under the context tree; ``bits_per_byte`` is the
-    latter as code length over the bytes of the words with one separator each.
-    A null or empty text is its end alone.
+    latter as code length over the bytes of the text and its end.
+    Letters A to Z count as lower case.  A null or empty text is its end alone.
     """
     texts = documents.select("doc_id", F.col(training).alias("training"), text_bytes().alias("text"))
-    words = written(vocabulary(texts), "vocabulary")
-    tokens, distinct = words.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)
-    ).first()
-    lengths = written(word_code_lengths(words), "word_code_lengths")
+    counts = written(key_counts(texts), "text_keys")
+    words, contexts = counts.where(F.col("key") < 0), counts.where(F.col("key") >= 0)
+    tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    values = written(code_lengths(contexts).union(words.select("key", F.col("count").cast("double"))), "text_key_values")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, size // BLOCK_BYTES)
     blocked = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).repartition("block")
 
-    def word_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of the block's words, the row of each, and its length."""
-        texts = table["text"].to_pylist()
-        letters = _joined(texts)
-        starts, ends = runs(word_marks(letters))
-        row_ends = np.cumsum([len(t) + 1 for t in texts])
-        return span_hashes(letters, starts, ends), np.searchsorted(row_ends, starts, side="right"), ends - starts
+    def needed_keys(table: pa.Table) -> np.ndarray:
+        block = Block(table["text"].to_pylist())
+        found = [np.array([END_KEY]), _different(block.words()[0])[0]]
+        for _, keys in block.contexts():
+            found = [_different(np.concatenate([*found, keys]))[0]]
+        return found[0]
 
     def score(table: pa.Table, needed: pa.Table) -> pa.Table:
-        keys, counts, bits = _sorted(needed, "count", "bits")
-        found, rows, sizes = word_keys(table)
-        every = np.arange(table.num_rows)
-        at = np.searchsorted(keys, np.concatenate([found, np.full(len(every), END_KEY, np.int64).view(np.uint64)]))
-        rows = np.concatenate([rows, every])
-        total = lambda x: np.bincount(rows, x, len(every))
-        scale = math.log10(tokens + distinct + 1)
-        code, length = total(bits[at]), total(np.concatenate([sizes + 1, np.ones(len(every))]))
+        keys, values = needed["key"].to_numpy().view(np.uint64), needed["value"].to_numpy()
+        order = np.argsort(keys)
+        keys, values = keys[order], values[order]
+        block, n = Block(table["text"].to_pylist()), table.num_rows
+        found, rows = block.words()
+        # The end of each text is a token of its own.
+        times = values[np.searchsorted(keys, np.concatenate([found, np.full(n, END_KEY)]))]
+        rows = np.concatenate([rows, np.arange(n)])
+        code = np.zeros(n)
+        for begin, found in block.contexts():
+            inside = slice(np.searchsorted(block.starts, begin, side="right") - 1, np.searchsorted(block.starts, begin + len(found)))
+            cuts = np.maximum(block.starts[inside] - begin, 0)
+            code[inside] += np.add.reduceat(values[np.searchsorted(keys, found)], cuts)
         return pa.table(
             {
                 "doc_id": table["doc_id"],
                 "held_out": pa.array(~np.array(table["training"].to_pylist(), bool)),
-                "n_tokens": pa.array(total(None).astype(np.int64)),
-                "n_known": pa.array(total(counts[at] > 0).astype(np.int64)),
-                "train_tokens": pa.repeat(pa.scalar(tokens, pa.int64()), len(every)),
-                "base_score": pa.array(total(np.log10(counts[at] + 1) - scale)),
+                "n_tokens": pa.array(np.bincount(rows, minlength=n)),
+                "n_known": pa.array(np.bincount(rows, times > 0, n).astype(np.int64)),
+                "train_tokens": pa.repeat(pa.scalar(tokens, pa.int64()), n),
+                "base_score": pa.array(np.bincount(rows, np.log10(times + 1) - math.log10(tokens + distinct + 1), n)),
                 "score": pa.array(-code * math.log10(2)),
-                "bits_per_byte": pa.array(code / length),
+                "bits_per_byte": pa.array(code / np.diff(block.starts, append=len(block.letters))),
             }
         )
 
@@ -204,8 +206,7 @@ def scored(documents: DataFrame, training: str) -> DataFrame:
         f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double, bits_per_byte double"
     )
-    end = np.array([END_KEY], np.int64).view(np.uint64)
-    return looked_up(blocked, lambda t: np.concatenate([word_keys(t)[0], end]), lengths, score, schema)
+    return looked_up(blocked, needed_keys, values, score, schema)
 
 
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
