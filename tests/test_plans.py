@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tributary.plans import accounts, activity, customers, documents, holders, ledger, messages, prose, salaries, transfers
+from tributary.plans import account_overview, accounts, activity, customers, documents, holders, ledger, messages, prose, salaries, transfers
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonMapInArrow")
 
@@ -144,3 +144,11 @@ TWO_USES = [
 def test_written_results_are_not_computed_again(spark, tables, job):
     files = job(spark, tables).inputFiles()
     assert files and not any(tables in f for f in files)
+
+
+def test_account_overview_sorts_no_rows_to_add_them_up(spark, tables):
+    """A task that sorts its rows before it adds them up needs memory for all of them."""
+    plan = _plan(account_overview.account_overview_job(spark, tables))
+    sorted_up = [line for line in plan.splitlines() if "SortAggregate(" in line]
+    assert not [line for line in sorted_up if "sum(" in line or "first(" in line], plan
+    assert "HashAggregate(" in plan

@@ -17,41 +17,46 @@ MONEY = "decimal(28,2)"
 def account_overview(holders: DataFrame, transactions: DataFrame, loaded: DataFrame, messages_df: DataFrame) -> DataFrame:
     """Per account: its holder, how many transactions and messages it has, its ledger balance and when it was last active.
 
-    Each source is first brought to rows of one form, and one aggregate adds them
-    up.  Rows of one source so neither multiply nor hide those of another, and
-    a busy account is summed up in every task before the shuffle.
+    What the sources say of an account is first brought to rows of one form, and
+    one aggregate adds them up.  Rows of one source so neither multiply nor hide
+    those of another.  The sums have no text in them, so a task holds one small
+    entry for each account, not its rows; names and emails join them at the end.
     """
-    no_holder = F.lit(None).cast("struct<name:string,email:string>")
 
-    def rows(df: DataFrame, account, at=None, holder=None, transaction=0, change=None, message=0) -> DataFrame:
+    def rows(df: DataFrame, account, at, transaction=0, change=None, message=0) -> DataFrame:
         return df.select(
             account.alias("account"),
-            (no_holder if holder is None else holder).alias("holder"),
             F.lit(transaction).cast("long").alias("transaction"),
             (F.lit(0) if change is None else change).cast(MONEY).alias("change"),
             F.lit(message).cast("long").alias("message"),
-            (F.lit(None) if at is None else at).cast("timestamp").alias("at"),
+            at.cast("timestamp").alias("at"),
         )
 
-    people = rows(holders, F.col("id"), holder=F.struct("name", "email"))
     once = transactions.groupBy("accountId", "transactionId").agg(F.max("timestamp").alias("timestamp"))
     paid = rows(once, F.col("accountId"), from_epoch_millis("timestamp"), transaction=1)
     incoming = rows(loaded, F.col("to_account"), F.col("posting_time"), change=F.col("amount"))
     outgoing = rows(loaded, F.col("from_account"), F.col("posting_time"), change=-F.col("amount"))
-    parsed = valid_transactions(parse_ledger_messages(messages_df.withColumn("digest", message_digest()), keep=["digest"]))
+    parsed = valid_transactions(parse_ledger_messages(messages_df.withColumn("digest", F.unhex(message_digest())), keep=["digest"]))
     sides = F.array_distinct(F.array("from_account", "to_account"))
-    told = parsed.select("digest", "from_account", "to_account", "event_time").dropDuplicates(["digest"])
+    # Copies have the same digest and payload, and so are equal in all four columns.
+    told = parsed.select("digest", "from_account", "to_account", "event_time").distinct()
     told = rows(told.select("event_time", F.explode(sides).alias("side")), F.col("side"), F.col("event_time"), message=1)
 
-    every = people.unionByName(paid).unionByName(incoming).unionByName(outgoing).unionByName(told)
-    out = every.where(F.col("account") != "").groupBy("account").agg(
-        F.max("holder").alias("holder"),
+    every = paid.unionByName(incoming).unionByName(outgoing).unionByName(told)
+    totals = every.where(F.col("account") != "").groupBy("account").agg(
         F.sum("transaction").alias("n_txns"),
         F.sum("change").cast(MONEY).alias("ledger_net"),
         F.sum("message").alias("n_messages"),
         F.max("at").alias("last_active_at"),
     )
-    return out.select("account", "holder.name", "holder.email", "n_txns", "ledger_net", "n_messages", "last_active_at")
+    people = holders.where(F.col("id") != "").groupBy(F.col("id").alias("account")).agg(F.max(F.struct("name", "email")).alias("holder"))
+    return people.join(totals, "account", "full").select(
+        "account", "holder.name", "holder.email",
+        F.coalesce("n_txns", F.lit(0).cast("long")).alias("n_txns"),
+        F.coalesce("ledger_net", F.lit(0).cast(MONEY)).alias("ledger_net"),
+        F.coalesce("n_messages", F.lit(0).cast("long")).alias("n_messages"),
+        "last_active_at",
+    )
 
 
 def account_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
