@@ -336,6 +336,18 @@ def test_passages_repeat_inside_different_lines(spark):
     assert len({r.group_id for r in got}) == 1
 
 
+def test_passages_are_found_over_the_ends_of_lines_and_only_across_documents(spark):
+    passage, stock, own = words(81, 60).split(), words(82, 12), words(83, 55)
+    cut = lambda size: "\n".join(" ".join(passage[i : i + size]) for i in range(0, 60, size))
+    texts = [
+        f"{words(84, 30)}\n{words(85, 4)} {cut(20)}", f"{cut(30)} {words(86, 9)}", f"{words(87, 40)}\n{cut(20)}",
+        f"{stock}\n{words(88, 60)}", f"{words(89, 60)}\n{stock}", f"{own}\n{words(90, 8)} {own}",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = paragraphs.across_documents(paragraphs.repeats(df)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.first_word, r.words, r.removed) for r in got) == [(0, 1, 4, 60, False), (1, 0, 0, 60, True), (2, 1, 0, 60, True)]
+
+
 def test_paragraph_groups_equal_comparing_all_pairs(spark):
     """Copies with one to nine words changed, of a few lines, some of them found in large numbers."""
     random_ = random.Random(41)

@@ -6,8 +6,8 @@ band meet in a bucket, where each is compared with the bucket's hub by exact
 Jaccard similarity.  Texts of a bucket that this leaves in different groups are
 then compared with each other.  Components of similar texts are the groups of repeats.
 
-In the lines that are left, passages of fifty or more words that stand elsewhere
-too are found word for word, wherever in a line they begin.
+In the text that is left, passages of fifty or more words that stand elsewhere
+too are found word for word, wherever they begin and however they are cut into lines.
 """
 
 from __future__ import annotations
@@ -268,90 +268,105 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
     return extreme(values[:-rest], values[rest:]) if rest else values
 
 
-def anchors(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of chosen runs of words, and the line of each.
+def placed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word of the texts its hash, the number of its text, and the number of its line among all lines of the texts."""
+    letters = np.frombuffer(b"\n".join(texts), np.uint8)
+    starts, ends = runs(word_marks(letters))
+    text = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts, side="right")
+    return span_hashes(letters, starts, ends), text, np.searchsorted(np.flatnonzero(letters == ord("\n")), starts)
+
+
+def anchors(words: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Where chosen runs of words begin, and their hashes.
 
-    Of all runs within any ``PASSAGE_WORDS`` words of a line, the one with the least
-    hash is chosen, so lines that share such a passage share an anchor.
+    Of all runs within any ``PASSAGE_WORDS`` words of a text, the one with the least
+    hash is chosen, so texts that share such a passage share an anchor.
     """
-    letters = np.frombuffer(b"\n".join(lines), np.uint8)
-    starts, ends = runs(word_marks(letters))
-    line = np.searchsorted(np.cumsum([len(text) + 1 for text in lines]), starts, side="right")
-    long = np.bincount(line, minlength=len(lines))[line] >= PASSAGE_WORDS
-    if not long.any():
-        return np.empty(0, np.uint64), np.empty(0, np.int64)
-    line, hashes = line[long], window_hashes(span_hashes(letters, starts, ends)[long], ANCHOR_WORDS)
+    if len(words) < PASSAGE_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    hashes = window_hashes(words, ANCHOR_WORDS)
     near = PASSAGE_WORDS - ANCHOR_WORDS + 1
     least = _sliding(np.minimum, hashes, near)
-    least[line[: len(least)] != line[PASSAGE_WORDS - 1 :]] = 0
+    least[text[: len(least)] != text[PASSAGE_WORDS - 1 :]] = 0
     edge = np.zeros(near - 1, np.uint64)
     chosen = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), near) == hashes)
-    return hashes[chosen], line[chosen]
+    return chosen, hashes[chosen]
 
 
 def repeated_passages(documents: DataFrame, removed: DataFrame) -> DataFrame:
-    """Passages of at least ``PASSAGE_WORDS`` words that stand more than once in the lines that are not ``removed``."""
+    """Passages of at least ``PASSAGE_WORDS`` words that stand more than once, but for those in long lines that are ``removed``.
+
+    A passage may run over the ends of lines.  It is placed by the line and the word in it where it begins.
+    """
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", text_bytes().alias("text"))
 
     def choose(batches):
         for batch in batches:
-            for some, at in numbered_lines(batch.column("text").to_pylist()):
-                found, line = anchors(some)
+            row = 0
+            for some in gathered(batch.column("text").to_pylist()):
+                words, text, line = placed_words(some)
+                chosen, hashes = anchors(words, text)
+                first_line = np.cumsum([0] + [x.count(b"\n") + 1 for x in some])
                 yield pa.record_batch(
                     {
-                        "doc_id": batch.column("doc_id").take(pa.array(at[line, 0])),
-                        "paragraph": pa.array(at[line, 1].astype(np.int32)),
-                        "anchor": pa.array(found.view(np.int64)),
+                        "doc_id": batch.column("doc_id").take(pa.array(row + text[chosen])),
+                        "paragraph": pa.array((line - first_line[text])[chosen].astype(np.int32)),
+                        "place": pa.array((chosen - np.searchsorted(text, text[chosen])).astype(np.int32)),
+                        "anchor": pa.array(hashes.view(np.int64)),
                     }
                 )
+                row += len(some)
 
-    gone = removed.select(F.col("doc_id").alias("gone_id"), F.col("paragraph").alias("gone"))
-    chosen = texts.mapInArrow(choose, f"doc_id {kind}, paragraph int, anchor long")
+    # Shorter lines that are removed may be parts of a longer passage.
+    gone = removed.where(F.col("words") >= PASSAGE_WORDS).select(F.col("doc_id").alias("gone_id"), F.col("paragraph").alias("gone"))
+    chosen = texts.mapInArrow(choose, f"doc_id {kind}, paragraph int, place int, anchor long")
     kept = written(
         chosen.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("paragraph") == F.col("gone")), "left_anti"), "anchors"
     )
     shared = kept.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = (
-        kept.join(shared, "anchor").select(F.col("doc_id").alias("wanted_id"), "paragraph").distinct()
-        .groupBy("wanted_id").agg(F.collect_list("paragraph").alias("paragraphs"))
-    )
+    wanted = kept.join(shared, "anchor").groupBy(F.col("doc_id").alias("wanted_id")).agg(F.collect_list("place").alias("places"))
 
     def windows(batches):
         for batch in batches:
-            for i, (text, paragraphs) in enumerate(zip(batch.column("text").to_pylist(), batch.column("paragraphs").to_pylist())):
-                lines = text.split(b"\n")
-                for number in paragraphs:
-                    words = word_hashes(lines[number]) if number < len(lines) else []
-                    if len(words) >= PASSAGE_WORDS:
-                        found = window_hashes(words, PASSAGE_WORDS)
-                        yield pa.record_batch(
-                            {
-                                "doc_id": batch.column("doc_id").take(pa.array(np.full(len(found), i))),
-                                "paragraph": pa.array(np.full(len(found), number, np.int32)),
-                                "start": pa.array(np.arange(len(found), dtype=np.int32)),
-                                "window": pa.array(found.view(np.int64)),
-                            }
-                        )
-
-    held = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("doc_id", "text", "paragraphs")
-    found = written(held.mapInArrow(windows, f"doc_id {kind}, paragraph int, start int, window long").distinct(), "passage_windows")
-    # Neighbouring windows that first stand in one line make one group.
-    first = found.groupBy("window").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "paragraph", "start")).alias("first"))
-    in_first = Window.partitionBy("first.doc_id", "first.paragraph").orderBy("first.start")
+            for i, (text, places) in enumerate(zip(batch.column("text").to_pylist(), batch.column("places"))):
+                words, _, line = placed_words([text])
+                if len(words) < PASSAGE_WORDS:
+                    continue
+                hashes = window_hashes(words, PASSAGE_WORDS)
+                # Only windows around a shared anchor can stand elsewhere.
+                start = np.unique(places.values.to_numpy()[:, None] - np.arange(PASSAGE_WORDS - ANCHOR_WORDS + 1))
+                start = start[(start >= 0) & (start < len(hashes))]
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch.column("doc_id").take(pa.array(np.full(len(start), i))),
+                        "start": pa.array(start.astype(np.int32)),
+                        "paragraph": pa.array(line[start].astype(np.int32)),
+                        "line_start": pa.array(np.searchsorted(line, line[start]).astype(np.int32)),
+                        "window": pa.array(hashes[start].view(np.int64)),
+                    }
+                )
+
+    held = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted_id"))).select("doc_id", "text", "places")
+    schema = f"doc_id {kind}, start int, paragraph int, line_start int, window long"
+    found = written(held.mapInArrow(windows, schema).distinct(), "passage_windows")
+    # Neighbouring windows that first stand in one text make one group.
+    first = found.groupBy("window").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start")).alias("first"))
+    in_first = Window.partitionBy("first.doc_id").orderBy("first.start")
     groups = first.where("times > 1").select(
         "window", "first",
-        F.xxhash64("first.doc_id", "first.paragraph", F.col("first.start") - F.row_number().over(in_first)).alias("group_id"),
+        F.xxhash64("first.doc_id", F.col("first.start") - F.row_number().over(in_first)).alias("group_id"),
     )
-    place = F.struct("doc_id", "paragraph", "start")
+    place = F.struct("doc_id", "start")
     placed = found.join(groups, "window").select(
-        "doc_id", "paragraph", "start", "group_id", (F.col("start") - F.col("first.start")).alias("shift"), (~place.eqNullSafe(F.col("first"))).alias("removed")
+        "doc_id", "start", "paragraph", "line_start", "group_id", (F.col("start") - F.col("first.start")).alias("shift"), (~place.eqNullSafe(F.col("first"))).alias("removed")
     )
-    copy = ["doc_id", "paragraph", "group_id", "shift", "removed"]
+    copy = ["doc_id", "group_id", "shift", "removed"]
     spans = (
         placed.withColumn("run", F.col("start") - F.row_number().over(Window.partitionBy(*copy).orderBy("start")))
         .groupBy(*copy, "run")
-        .agg(F.min("start").alias("first_word"), (F.count("*") + PASSAGE_WORDS - 1).cast("int").alias("words"))
+        .agg(F.min(F.struct("start", "paragraph", "line_start")).alias("at"), (F.count("*") + PASSAGE_WORDS - 1).cast("int").alias("words"))
+        .select("doc_id", "at.paragraph", "words", "group_id", "removed", (F.col("at.start") - F.col("at.line_start")).alias("first_word"))
     )
     spans = written(spans, "passages")
     return spans.join(spans.groupBy("group_id").agg(F.count("*").alias("copies")), "group_id").select(
@@ -364,8 +379,8 @@ def repeats(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     ``group_id`` names the group of equal and similar paragraphs, ``copies`` is its
     size.  All but the first one, by doc_id and place, are to be removed.  Passages
-    that repeat inside the lines left then have rows of their own: ``words`` words
-    from ``first_word`` on, which is 0 for a whole paragraph.  Null and empty texts
+    that repeat in the text left then have rows of their own: ``words`` words from
+    ``first_word`` of the paragraph on, which is 0 for a whole paragraph, and over its end if need be.  Null and empty texts
     have no paragraphs.
     """
     marks = written(marked_paragraphs(documents), "paragraphs")
@@ -380,6 +395,17 @@ def repeats(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     return whole.unionByName(repeated_passages(documents, whole.where("removed")))
 
 
+def across_documents(repeated: DataFrame) -> DataFrame:
+    """Of the rows of ``repeats``, the groups of passages of at least ``PASSAGE_WORDS`` words that stand in more than one document.
+
+    Stock lines, and what a document repeats of itself, do not make it a copy of another.
+    """
+    doc = F.struct("doc_id")
+    groups = repeated.groupBy("group_id").agg(F.max("words").alias("longest"), F.min(doc).alias("one"), F.max(doc).alias("other"))
+    shared = groups.where((F.col("longest") >= PASSAGE_WORDS) & ~F.col("one").eqNullSafe(F.col("other")))
+    return repeated.join(shared.select("group_id"), "group_id", "left_semi").select(*repeated.columns)
+
+
 def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All repeated paragraphs of the documents table."""
-    return repeats(read_documents(spark, tables_dir, "doc_id", "text"))
+    """All long passages and paragraphs that repeat across the documents table."""
+    return across_documents(repeats(read_documents(spark, tables_dir, "doc_id", "text")))
